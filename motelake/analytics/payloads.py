@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +12,15 @@ from types import EllipsisType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.json_values import json_members, json_number, json_string, json_type, with_json
+from motelake.functions.json_values import (
+    computed_once,
+    json_members,
+    json_number,
+    json_string,
+    json_type,
+    strict_json,
+)
+from motelake.session import prepare
 
 
 @dataclass(frozen=True)
@@ -25,10 +34,13 @@ class PayloadSearch:
     value: str | float | bool | None | EllipsisType = ...
 
     def may_match(self, text: Column) -> Column:
-        """A cheap test that spares parsing: short of escapes, a payload spells out its keys and strings."""
+        """A cheap test that spares parsing: short of escapes, a payload spells out what it holds."""
         spelled_out = text.contains(f'"{self.key}"')
         if isinstance(self.value, str):
             spelled_out &= text.contains(f'"{self.value}"')
+        elif type(self.value) is int:
+            # The number follows its key, either as it is or with a fraction or an exponent.
+            spelled_out &= text.rlike(rf'"{re.escape(self.key)}"\s*:\s*-?({abs(self.value)}\b|\d+[.eE])')
         return spelled_out | text.contains("\\")
 
     def matches(self, payload: Column) -> Column:
@@ -48,11 +60,12 @@ class PayloadSearch:
 
 def search_payload(readings: DataFrame, searches: Mapping[str, PayloadSearch]) -> DataFrame:
     """Run several named searches in one scan: a row per search and matching reading, led by ``search_name``."""
+    prepare(readings.sparkSession)
     text = F.col("raw_object")
     candidates = readings.where(reduce(or_, (search.may_match(text) for search in searches.values())))
     hits = [F.when(search.matches(F.col("_payload")), name) for name, search in searches.items()]
     return (
-        with_json(candidates, "_payload", text)
+        candidates.withColumn("_payload", computed_once(strict_json(text)))
         .select(F.explode(F.array(*hits)).alias("search_name"), *readings.columns)
         .where(F.col("search_name").isNotNull())
     )
@@ -65,10 +78,9 @@ def filter_payload(readings: DataFrame, key: str, value: str | float | bool | No
 
 def payload_key_profile(readings: DataFrame) -> DataFrame:
     """Which keys occur with which JSON type: how often, on how many devices, and from when to when."""
-    payloads = with_json(readings.select("time", "device_name", "raw_object"), "payload", F.col("raw_object"))
-    members = payloads.select(
-        "time", "device_name", F.explode(json_members(F.col("payload"))).alias("payload_key", "value")
-    )
+    prepare(readings.sparkSession)
+    payload = json_members(strict_json(F.col("raw_object")))
+    members = readings.select("time", "device_name", F.explode(payload).alias("payload_key", "value"))
     return members.groupBy("payload_key", json_type(F.col("value")).alias("value_type")).agg(
         F.count("*").alias("readings"),
         F.count_distinct("device_name").alias("devices"),

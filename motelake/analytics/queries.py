@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motelake.analytics import climate, devices, gateways, inventory, payloads, quality, radio_trials, signal
+from motelake.operators.layout import spread
 from motelake.sources.dataset import REPORT_TIME, radio_records, sensor_data, weather_obs
 
 # Payload contents that operators watch for.
@@ -217,7 +218,8 @@ def coverage_islands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that occur in payloads."""
-    return payloads.payload_key_profile(sensor_data(spark, data_dir))
+    readings = sensor_data(spark, data_dir).select("time", "device_name", "raw_object")
+    return payloads.payload_key_profile(spread(readings))
 
 
 def search_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motelake.session import prepare
-
 # JSON type names, by the first three letters of the SQL type of a VARIANT value.
 _JSON_TYPES = {
     "BIG": "number",
@@ -29,18 +27,20 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json(df: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` parsed as the VARIANT column ``name``; null unless it is exactly one JSON value.
+def strict_json(text: Column) -> Column:
+    """``text`` as a VARIANT; null unless it is exactly one JSON value. Needs a prepared session.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the
     first element of a list, and accepted only if the second element is the marker put there: its hash.
     """
-    prepare(df.sparkSession)
-    marked = df.withColumn(name, text).withColumn("_marker", F.xxhash64(name))
-    pair = F.try_parse_json(F.concat(F.lit("["), name, F.lit(","), F.col("_marker").cast("string"), F.lit("]")))
-    ends_at_marker = F.try_variant_get("_pair", "$[1]", "bigint") == F.col("_marker")
-    value = F.when(ends_at_marker, F.try_variant_get("_pair", "$[0]", "variant"))
-    return marked.withColumn("_pair", pair).select(*df.columns, computed_once(value).alias(name))
+    marker = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
+
+    def checked(parsed: Column) -> Column:
+        ends_at_marker = F.try_variant_get(parsed, "$[1]", "bigint") == marker
+        return F.when(ends_at_marker, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.transform(F.array(pair), checked)[0]
 
 
 def json_type(value: Column) -> Column:

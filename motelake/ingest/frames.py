@@ -6,9 +6,6 @@ A line of only white space is blank. Any other line is a valid frame if it passe
 * ``bad_shape``: it must be an object, and so must each of its nested parts that is present. Null is not
   absent, and ``rxInfo`` is a list of which only the first entry is tested.
 * ``bad_value``: its time must be readable, and each value must fit its column.
-
-Each line is parsed once. The conversions are generated from ``FRAME_SCHEMA`` as SQL text, which Spark takes
-in far faster than the several hundred equivalent column operations.
 """
 
 from __future__ import annotations
@@ -17,56 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import EPOCH, in_calendar, parse_instant
-from motelake.functions.json_values import computed_once, with_json
+from motelake.functions.json_values import computed_once
 from motelake.functions.numbers import percentage
-from motelake.schema import BOOLEAN, DOUBLE, FRAME_SCHEMA, READING_COLUMNS, STRING, FrameField
+from motelake.ingest.frame_format import BAD_JSON, BAD_SHAPE, BAD_VALUE, frame_text, with_frame_values
+from motelake.schema import READING_COLUMNS
 
 VALID = "valid"
 BLANK = "blank"
-BAD_JSON = "bad_json"
-BAD_SHAPE = "bad_shape"
-BAD_VALUE = "bad_value"
-
-# Nested parts of a frame: the path that makes the part present, and the path that must then be an object.
-_NESTED_PARTS = {
-    "$._devLocation": "$._devLocation",
-    "$.rxInfo": "$.rxInfo[0]",
-    "$.rxInfo[0].location": "$.rxInfo[0].location",
-    "$.txInfo": "$.txInfo",
-    "$.object": "$.object",
-}
-
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_QUOTED_NUMBER = r'^" *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"$'
 
 
 def parse_frames(lines: DataFrame, require_time: bool = False) -> DataFrame:
-    """Add to every ``line`` its ``outcome``, the parsed ``frame`` and the 34 reading columns.
+    """Add to every ``line`` its ``outcome`` and the 34 reading columns.
 
     The outcome is ``valid``, ``blank`` or the name of the first test that fails; the reading columns mean
     something only for valid lines. A frame without any time is dated 1970, or refused if ``require_time``.
     """
-    text = F.btrim("line", F.lit(_WHITE_SPACE))
-    sources = with_json(lines, "frame", F.try_validate_utf8(text)).selectExpr(
-        "*",
-        f"{_json_text('$._date')} AS _date",
-        f"{_json_text('$._timestamp')} AS _timestamp",
-        *(f"{_source(field)} AS _{field.column}" for field in FRAME_SCHEMA),
-    )
-    converted = sources.selectExpr(
-        "*",
-        *(f"{_converted(field)} AS {field.column}" for field in FRAME_SCHEMA),
-        f"coalesce({_json_text('$.object')}, '{{}}') AS raw_object",
-    ).withColumn("time", _event_time(require_time))
+    has_time = in_calendar("time")
     outcome = (
-        F.when(F.col("frame").isNull(), F.when(text == "", BLANK).otherwise(BAD_JSON))
-        .when(~F.expr(_has_frame_shape()), BAD_SHAPE)
-        .when(F.col("time").isNull() | ~in_calendar("time"), BAD_VALUE)
-        .when(F.expr(" OR ".join(map(_misfits, FRAME_SCHEMA))), BAD_VALUE)
-        .otherwise(VALID)
+        F.when(F.col("fault").isNull(), F.when(has_time, VALID).otherwise(BAD_VALUE))
+        .when(frame_text() == "", BLANK)
+        .otherwise(F.col("fault"))
+    )
+    return (
+        with_frame_values(lines)
+        .withColumn("time", computed_once(_event_time(require_time)))
+        .withColumns({"outcome": outcome, "time": F.when(has_time, F.col("time"))})
+        .selectExpr(*lines.columns, "outcome", *READING_COLUMNS)
     )
-    judged = converted.withColumn("outcome", computed_once(outcome))
-    return judged.selectExpr(*lines.columns, "outcome", "frame", *READING_COLUMNS)
 
 
 def is_valid() -> Column:
@@ -103,52 +77,6 @@ def log_quality(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _json_text(path: str) -> str:
-    """The value at ``path`` as JSON text, in which a string keeps its quotes; null if absent."""
-    return f"to_json(try_variant_get(frame, '{path}'))"
-
-
-def _is_object(path: str) -> str:
-    return f"try_variant_get(frame, '{path}', 'struct<>') IS NOT NULL"
-
-
-def _has_frame_shape() -> str:
-    parts = (f"({_is_object(inner)} OR try_variant_get(frame, '{part}') IS NULL)" for part, inner in _NESTED_PARTS.items())
-    return " AND ".join([_is_object("$"), *parts])
-
-
-def _source(field: FrameField) -> str:
-    if field.data_type == STRING:
-        return f"try_variant_get(frame, '{field.json_path}', 'string')"
-    return _json_text(field.json_path)
-
-
-def _converted(field: FrameField) -> str:
-    """The column's value, from its source text; null if that is null or does not fit."""
-    source, sql_type = f"_{field.column}", field.data_type.simpleString()
-    if field.data_type == STRING:
-        return source
-    if field.data_type == BOOLEAN:
-        return f"CASE {source} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    plain = f"try_cast({source} AS {sql_type})"
-    quoted = f"""try_cast(btrim({source}, '"') AS {sql_type})"""
-    if field.data_type == DOUBLE:
-        quoted = f"if(abs({quoted}) < double('Infinity'), {quoted}, NULL)"
-    else:
-        plain = f"coalesce({plain}, try_cast(round(try_cast({source} AS decimal(38, 18))) AS {sql_type}))"
-    # Of all JSON texts, only numbers sort between the minus sign and the colon.
-    return f"""CASE WHEN {source} > '-' AND {source} < ':' THEN {plain}
-                    WHEN {source} RLIKE '{_QUOTED_NUMBER}' THEN {quoted} END"""
-
-
-def _misfits(field: FrameField) -> str:
-    """Whether the frame has a value for the column that the column cannot take."""
-    if field.data_type == STRING:
-        looks_nested = f"(startswith({field.column}, '{{') OR startswith({field.column}, '['))"
-        return f"""({looks_nested} AND NOT startswith({_json_text(field.json_path)}, '"'))"""
-    return f"({field.column} IS NULL AND _{field.column} <> 'null')"
-
-
 def _event_time(require_time: bool) -> Column:
     """``_date`` unless it is absent, null or empty; otherwise ``_timestamp`` in epoch milliseconds."""
     date, milliseconds = F.col("_date"), F.col("_timestamp")

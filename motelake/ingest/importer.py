@@ -15,7 +15,7 @@ from motelake.operators.joins import null_safe_join, sized_lookup
 from motelake.operators.ranking import first_per_key
 from motelake.rollups.hourly import backfill_hourly
 from motelake.schema import LOG_LINE_SCHEMA, STRING, combined, schema_of
-from motelake.session import cached, checkpoint
+from motelake.session import cached, checkpoint, side_by_side
 from motelake.sources.logs import read_log
 from motelake.store import Mark, SensorStore, Table
 
@@ -98,18 +98,16 @@ def import_lines(
     with cached(_parsed(lines, require_time)) as parsed:
         judged = _with_commits(parsed, batch_size) if stop_on_error else parsed.withColumn("committed", is_valid())
         readings = readings_of(judged.where("committed"))
-        appended = store.append(readings, mark)
-        quarantine(store).append(rejects_of(parsed), mark)
+        is_new = mark is None or not store.readings.listing().has(mark)
+        *_, files = side_by_side(
+            store.spark,
+            lambda: store.append(readings, mark),
+            lambda: quarantine(store).append(rejects_of(parsed), mark),
+            lambda: checkpoint(_file_outcomes(judged, is_new, stop_on_error)),
+        )
         if update_rollup:
             backfill_hourly(store, readings)
-        files = judged.groupBy("log_file").agg(
-            F.count("*").alias("total_lines"),
-            F.count_if(F.col("committed") & F.lit(appended)).alias("imported"),
-            F.count_if(is_rejected()).alias("errors"),
-            F.min(F.when(is_rejected(), F.col("line_id"))).alias("first_bad_line_id"),
-        )
-        status = F.when(F.lit(stop_on_error) & (F.col("errors") > 0), "stopped").otherwise("loaded")
-        report = ImportReport(store, checkpoint(files.withColumn("status", status)))
+    report = ImportReport(store, files)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Import into %s: %s", store.root, report.counters().first().asDict())
     if stop_on_error and (stopped_files := report.files.where(F.col("status") == "stopped").count()):
@@ -138,7 +136,18 @@ def merge_lines(lines: DataFrame, store: SensorStore, require_time: bool = False
 
 def _parsed(lines: DataFrame, require_time: bool) -> DataFrame:
     """Parsed lines, slimmed for caching: only refused lines keep their text."""
-    return parse_frames(lines, require_time).drop("frame").withColumn("line", F.when(is_rejected(), F.col("line")))
+    return parse_frames(lines, require_time).withColumn("line", F.when(is_rejected(), F.col("line")))
+
+
+def _file_outcomes(judged: DataFrame, is_new: bool, stop_on_error: bool) -> DataFrame:
+    errors = F.count_if(is_rejected())
+    return judged.groupBy("log_file").agg(
+        F.count("*").alias("total_lines"),
+        F.count_if(F.col("committed") & F.lit(is_new)).alias("imported"),
+        errors.alias("errors"),
+        F.min(F.when(is_rejected(), F.col("line_id"))).alias("first_bad_line_id"),
+        F.when(F.lit(stop_on_error) & (errors > 0), "stopped").otherwise("loaded").alias("status"),
+    )
 
 
 def _with_commits(parsed: DataFrame, batch_size: int) -> DataFrame:

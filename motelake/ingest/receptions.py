@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.json_values import computed_once, json_number, json_string
+from motelake.ingest.frame_format import frame_text
 from motelake.ingest.frames import is_valid, parse_frames
 
 
@@ -22,7 +23,7 @@ def receptions(lines: DataFrame) -> DataFrame:
             json_number(F.try_variant_get(entry, "$.rssi", "variant")).alias("rssi"),
         )
 
-    listed = F.transform(F.try_variant_get("frame", "$.rxInfo", "array<variant>"), reception)
+    listed = F.transform(F.try_variant_get(F.try_parse_json(frame_text()), "$.rxInfo", "array<variant>"), reception)
     entries, gateway = F.col("entries"), F.col("gateway_id")
     frames = (
         parse_frames(lines)

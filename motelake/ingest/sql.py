@@ -1,6 +1,6 @@
 """What each import query returns, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from motelake.schema import BOOLEAN, DOUBLE, FRAME_SCHEMA, READING_COLUMNS, STRING, FrameField
+from motelake.schema import BOOLEAN, DOUBLE, FRAME_FIELDS, READING_COLUMNS, STRING, FrameField
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -18,9 +18,9 @@ def _value(field: FrameField) -> str:
                     WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS {sql_type}) END"""
 
 
-_VALUES = ", ".join(f"{_value(field)} AS {field.column}" for field in FRAME_SCHEMA)
+_VALUES = ", ".join(f"{_value(field)} AS {field.column}" for field in FRAME_FIELDS)
 _ANY_MISFIT = " OR ".join(
-    f"({field.column} IS NULL AND json_type(doc, '{field.json_path}') <> 'NULL')" for field in FRAME_SCHEMA
+    f"({field.column} IS NULL AND json_type(doc, '{field.json_path}') <> 'NULL')" for field in FRAME_FIELDS
 )
 
 # Every log line with its outcome and reading columns. DuckDB takes the first of a repeated key, so the

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -11,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from motelake.functions.clock import as_utc
+from motelake.operators.joins import sized_lookup
 from motelake.operators.layout import empty_frame
 from motelake.schema import BIGINT, STRING, schema_of
-from motelake.session import checkpoint
 from motelake.store import DAY_COLUMN, SensorStore, Table
 from motelake.store.table import WRITE_COLUMN, Folder
 
 COMPACT_AFTER = timedelta(days=7)
 
 _KIND = "compacted"
-_INPUT_BYTES_PER_TASK = 128 * 1024 * 1024
+# Stored bytes per group of devices. Unpacked for the shuffle, that is about what one task should get.
+_GROUP_BYTES = 16 * 1024 * 1024
 _LOG_SCHEMA = schema_of(day=DateType(), compaction=STRING, before_bytes=BIGINT, after_bytes=BIGINT)
 
 
@@ -29,8 +29,7 @@ def compact_old_days(
 ) -> list[date]:
     """Compact the days that ended at least ``older_than`` before ``as_of``, and return those it rewrote.
 
-    No row changes. A compacted day is left alone until late readings are appended to it. Rows are divided
-    into ranges of day, device and time, so a large day or device is shared among many tasks.
+    No row changes. A compacted day is left alone until late readings are appended to it.
     """
     table = store.readings
     limit = (as_utc(as_of) - older_than).date()
@@ -40,16 +39,8 @@ def compact_old_days(
     if not pending:
         return []
 
-    before = checkpoint(table.file_sizes(pending).groupBy(DAY_COLUMN).agg(F.sum("length").alias("before_bytes")))
-    total_bytes = before.agg(F.sum("before_bytes")).first()[0]
-    tasks = max(store.spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _INPUT_BYTES_PER_TASK))
-    order = [F.col(DAY_COLUMN), F.col("device_name"), F.desc("time")]
-    written = table.write(
-        table.read(pending),
-        _KIND,
-        arrange=lambda rows: rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order),
-        compression="zstd",
-    )
+    before = sized_lookup(table.file_sizes(pending).groupBy(DAY_COLUMN).agg(F.sum("length").alias("before_bytes")))
+    written = table.write(table.read(pending), _KIND, lambda rows: _by_device(rows, before), compression="zstd")
 
     # Logged before publishing: an entry counts only while its write is what the table holds for that day.
     after = table.file_sizes(written).groupBy(DAY_COLUMN, WRITE_COLUMN).agg(F.sum("length").alias("after_bytes"))
@@ -75,6 +66,21 @@ def compaction_sizes(store: SensorStore) -> DataFrame:
     return entries.join(current, [DAY_COLUMN, WRITE_COLUMN], "left_semi").drop(WRITE_COLUMN)
 
 
+def _by_device(rows: DataFrame, day_sizes: DataFrame) -> DataFrame:
+    """Divide each day's devices into as many groups as its size calls for, and sort each newest first.
+
+    Unlike a range partitioning this needs no sampling scan, and Spark splits the group of a very busy device.
+    """
+    group = F.pmod(F.xxhash64("device_name"), F.ceil(F.col("before_bytes") / _GROUP_BYTES))
+    return (
+        rows.join(day_sizes, DAY_COLUMN, "left")
+        .withColumn("device_group", group)
+        .hint("rebalance", DAY_COLUMN, "device_group")
+        .drop("before_bytes", "device_group")
+        .sortWithinPartitions(DAY_COLUMN, "device_name", F.desc("time"))
+    )
+
+
 def _compacted(folders: list[Folder]) -> list[Folder]:
     per_day = Counter(folder.day for folder in folders)
     return [folder for folder in folders if per_day[folder.day] == 1 and folder.write.startswith(_KIND)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motelake.operators.joins import sized_lookup
 from motelake.operators.outliers import is_beyond
-from motelake.session import checkpoint
+from motelake.session import checkpoint, written
 
 # Adds the given aggregates of each device to every one of its rows.
 Attach = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
@@ -100,4 +100,4 @@ def _attach_by_window(levels: DataFrame, aggregates: Mapping[str, Column]) -> Da
 
 def _attach_by_join(levels: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     per_device = levels.groupBy("device_name").agg(*(column.alias(name) for name, column in aggregates.items()))
-    return checkpoint(levels.join(sized_lookup(per_device), "device_name"))
+    return written(levels.join(sized_lookup(per_device), "device_name"))

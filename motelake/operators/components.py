@@ -1,62 +1,81 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node is merged into the member of its neighbourhood with the lowest hash. The graph shrinks by a
-constant factor per pass, so even a long chain takes a logarithmic number of them, and a hub costs only a
-``min_by`` that is pre-aggregated before the shuffle.
+In each pass, every task finds the components of its own bounded share of the edges and offers each node the
+member with the lowest hash. A node is merged into the best offer it gets, and the edges are relabelled. Even
+if no two edges of a task touch, this is the randomised contraction of Bögeholz, Brand and Todor ("In-database
+connected component analysis", ICDE 2020), which shrinks any graph by a constant factor per pass. Edges are
+shared out regardless of their ends, so a hub weighs on no task more than on another.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motelake.operators.joins import sized_lookup
-from motelake.session import checkpoint
+from motelake.session import written
+
+EDGES_PER_TASK = 500_000
 
 
-def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_component(df: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add ``component``, a label that rows share exactly if a chain of ``edges`` joins their ``node``.
 
-    ``edges`` has the columns ``a`` and ``b`` and no direction. The label is an arbitrary node of the
-    component, and a node without edges is its own.
+    ``edges`` has the columns ``a`` and ``b``, text or numbers, and no direction. The label is an arbitrary
+    node of the component, and a node without edges is its own.
     """
+    passes = []
+    while True:
+        edges = written(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        tasks = math.ceil(edges.count() / edges_per_task)
+        if tasks > 0:
+            passes.append(sized_lookup(_merges(edges.repartition(tasks, "a", "b"), seed=len(passes))))
+        if tasks <= 1:
+            break
+        edges = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
+
     labelled = df.withColumn("component", F.col(node))
-    roots = _component_roots(edges)
-    return labelled if roots is None else _renamed(labelled, "component", roots)
+    if not passes:
+        return labelled
+    # Later passes are smaller, so composing from the last one touches the full node set only once.
+    roots = reduce(lambda later, merges: sized_lookup(_renamed(merges, "target", later)), reversed(passes))
+    return _renamed(labelled, "component", roots)
 
 
-def _component_roots(edges: DataFrame) -> DataFrame | None:
-    """A lookup from every linked node to what it is finally merged into; ``None`` without links."""
-    passes = []
-    edges = _without_loops(edges)
-    while not edges.isEmpty():
-        merges = sized_lookup(_lowest_neighbours(edges, seed=len(passes)))
-        passes.append(merges)
-        edges = _without_loops(_renamed(_renamed(edges, "a", merges), "b", merges))
-    # Later passes are smaller, so composing from the last one touches the full node set only once.
-    roots = None
-    for merges in reversed(passes):
-        if roots is not None:
-            chained = _renamed(merges.withColumnRenamed("_target", "_root"), "_root", roots)
-            merges = sized_lookup(chained.withColumnRenamed("_root", "_target"))
-        roots = merges
-    return roots
-
-
-def _without_loops(edges: DataFrame) -> DataFrame:
-    links = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("_node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("_target"),
-        F.least(hash_a, hash_b).alias("_hash"),
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``target`` that each linked ``node`` is merged into."""
+
+    # Nested, so that it travels with the task and executors need not have this package.
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = list(batches)
+        if not share:
+            return
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in share]).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(nodes), dtype=np.int64)
+        hashes[numbers] = np.concatenate([batch[end].to_numpy() for end in ("hash_a", "hash_b") for batch in share])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[numbers], 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch([nodes.take(by_hash), nodes.take(by_hash[root])], names=["node", "target"])
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(offers, f"node {node_type}, target {node_type}")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
     )
-    return offers.groupBy("_node").agg(F.min_by("_target", "_hash").alias("_target"))
 
 
 def _renamed(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def with_neighbourhood(
     """
     reach = chord_m(reach_m)
     side = reach / math.sqrt(len(_AXES)) * (1 - 1e-9)
-    points = positions.withColumns(cartesian(latitude, longitude)).withColumn("cell", _cube(side))
+    points = positions.withColumns(cartesian(latitude, longitude)).withColumn("cell", _cube(side).cast("string"))
     links = _linked_cells(points.select("cell", *_AXES), side, reach, witnesses)
     return with_component(points, "cell", links).drop("cell", *_AXES)
 

@@ -9,10 +9,8 @@ from motelake.functions.clock import HOUR, time_bucket
 from motelake.functions.ordering import ascending
 from motelake.ingest.importer import import_log
 from motelake.operators.joins import null_safe_join, sized_lookup
-from motelake.plans.views import run_sql
 from motelake.schema import HOURLY_KEYS
 from motelake.store import Mark, SensorStore
-from motelake.store.sensor_store import LATEST_VIEW
 
 _NEWEST = ("time", "dev_place", "temperature", "humidity")
 
@@ -28,7 +26,7 @@ def device_dashboard(store: SensorStore) -> DataFrame:
 
     Where several newest readings agree in everything else shown, the lowest voltage is reported.
     """
-    latest = run_sql(store, f"SELECT * FROM {LATEST_VIEW}")
+    latest = store.latest_readings()
     newest = sized_lookup(latest.select("device_name", F.struct(*_NEWEST).alias("newest"), time_bucket(HOUR).alias("hour")))
     totals = (
         null_safe_join(store.readings.read(), newest, ["device_name"])

@@ -43,7 +43,7 @@ class FrameField(NamedTuple):
 
 
 # The uplink frame format. A reading adds `time` in front of these and `raw_object` behind them.
-FRAME_SCHEMA = (
+FRAME_FIELDS = (
     FrameField("application_name", STRING, "$.applicationName"),
     FrameField("device_name", STRING, "$.deviceName"),
     FrameField("dev_eui", STRING, "$.devEUI"),
@@ -80,7 +80,7 @@ FRAME_SCHEMA = (
 
 # Temperatures are in degrees Celsius, humidity in percent, vdd in millivolts, rssi in dBm.
 READING_SCHEMA = schema_of(
-    time=TIMESTAMP, **{field.column: field.data_type for field in FRAME_SCHEMA}, raw_object=STRING
+    time=TIMESTAMP, **{field.column: field.data_type for field in FRAME_FIELDS}, raw_object=STRING
 )
 READING_COLUMNS = tuple(READING_SCHEMA.names)
 

@@ -53,6 +53,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder.
+
+    Loops of joins use this rather than :func:`checkpoint`, which keeps a plan's size estimate and would let
+    it multiply from pass to pass until planning takes longer than the work.
+    """
+    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage is kept, so lost blocks are recomputed."""
@@ -100,5 +111,5 @@ def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
         # A local disk lists folders faster than a listing job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Creating a file costs more than filling it, so even small tables are written on all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }

@@ -82,6 +82,13 @@ class SensorStore:
             for file_name in files.list_names(self.spark, f"{self.root}/views")
         }
 
+    def latest_readings(self) -> DataFrame:
+        """The latest-reading view, over the readings as they are now."""
+        statement = self.saved_views()[LATEST_VIEW]
+        return self.spark.sql(
+            f"WITH {READINGS_TABLE} AS (SELECT * FROM {{readings}}) {statement}", readings=self.readings.read()
+        )
+
     def append(self, readings: DataFrame, mark: Mark | None = None) -> bool:
         """Add readings, however late or repeated, each to the chunk of its day.
 

@@ -118,8 +118,6 @@ class Table:
 
     def folders_touched_by(self, rows: DataFrame) -> list[Folder]:
         """The current folders of the days on which ``rows`` fall."""
-        if self.time_column is None:
-            return self.folders()
         days = distinct_days(rows, self.time_column)
         return self.folders(lambda day: day in days)
 
@@ -177,7 +175,10 @@ class Table:
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows whose ``keys``, the time column among them, occur in ``changes``; add the rest."""
         with cached(changes):
-            touched = self.folders_touched_by(changes)
+            days = distinct_days(changes, self.time_column)
+            if not days:
+                return
+            touched = self.folders(lambda day: day in days)
             kept = null_safe_join(self.read(touched), changes.select(*keys), keys, "left_anti")
             self.replace(touched, kept.unionByName(changes))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -60,6 +62,14 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str
     assert_same_rows(_with_canonical_payloads(found), _with_canonical_payloads(wanted))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan with which ``result`` was computed."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    return plan.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
