@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motelake.functions.clock import HOUR, QUARTER_HOUR, SECOND, arrived_within, micros, time_bucket
+from motelake.functions.clock import EPOCH, HOUR, QUARTER_HOUR, SECOND, arrived_within, micros, time_bucket
 from motelake.functions.thresholds import is_poor_signal
 from motelake.rollups.hourly import HOURLY_MEASURES, REFRESH_START_OFFSET
 from motelake.schema import ARRIVAL_SCHEMA, BIGINT, DOUBLE, HOURLY_KEYS, HOURLY_SCHEMA, STRING, TIMESTAMP, schema_of
@@ -54,12 +54,10 @@ def start_hourly_rollup(
     Returns the two queries that do so.
     """
     timely = arrived_within(lateness, time_bucket(HOUR))
-    # An hour's state goes when the watermark reaches its end, which must be just after its last arrival.
     hours = (
-        _watermarked(arrivals.where(timely), max(lateness - HOUR, timedelta(0)) + SECOND)
-        .groupBy(F.window("time", _duration(HOUR)), "device_name", "dev_place")
+        _by_window(arrivals.where(timely), ["device_name", "dev_place"], slide=HOUR, open_for=lateness)
         .agg(*map(F.expr, HOURLY_MEASURES))
-        .withColumn("hour", F.col("window.start"))
+        .withColumnRenamed("window_start", "hour")
     )
     return (
         _start_upserts(hours, live_hourly_table(store), HOURLY_KEYS, f"{checkpoint_dir}/hours", interval),
@@ -77,22 +75,27 @@ def start_poor_signal_windows(
     """Track each gateway's poor receptions over an hour that slides by quarters."""
     timely = arrivals.where(F.col("gateway_id").isNotNull() & arrived_within(lateness))
     windows = (
-        _watermarked(timely, lateness)
-        .groupBy("gateway_id", F.window("time", _duration(HOUR), _duration(QUARTER_HOUR)))
+        _by_window(timely, ["gateway_id"], slide=QUARTER_HOUR, open_for=HOUR + lateness)
         .agg(F.count("*").alias("readings"), F.count_if(is_poor_signal()).alias("poor_readings"))
-        .withColumns({"window_start": F.col("window.start"), "poor_share": F.col("poor_readings") / F.col("readings")})
+        .withColumn("poor_share", F.col("poor_readings") / F.col("readings"))
     )
     return _start_upserts(windows, signal_table(store), ("gateway_id", "window_start"), checkpoint_dir, interval)
 
 
-def _watermarked(arrivals: DataFrame, delay: timedelta) -> DataFrame:
-    """Watermark on ``time``, but never ahead of the arrival clock.
+def _by_window(arrivals: DataFrame, keys: list[str], slide: timedelta, open_for: timedelta) -> GroupedData:
+    """Group by ``keys`` and the ``window_start`` of one-hour windows, whose state goes once they have closed.
 
-    One device whose clock runs fast would otherwise close everyone's windows. Rows dated after their own
-    arrival therefore bypass the watermark: they are counted but cannot move it.
+    A window takes rows until ``open_for`` after its start. Windows that start after their row's arrival
+    bypass the watermark, or one device with a fast clock would close everyone's windows.
     """
-    plausible = F.col("time") <= F.col("arrived_at")
-    return arrivals.where(plausible).withWatermark("time", _duration(delay)).union(arrivals.where(~plausible))
+    placed = (
+        arrivals.withColumn("window_start", F.window("time", _duration(HOUR), _duration(slide))["start"])
+        # Spark's watermark begins at 1970 and would drop whatever is not later.
+        .withColumn("opened", F.greatest("window_start", F.lit(EPOCH + SECOND)))
+    )
+    plausible = F.col("window_start") <= F.col("arrived_at")
+    watermarked = placed.where(plausible).withWatermark("opened", _duration(open_for + SECOND))
+    return watermarked.union(placed.where(~plausible)).groupBy("opened", "window_start", *keys)
 
 
 def _start_upserts(
