@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from motelake.functions.clock import DAY, HOUR, QUARTER_HOUR, WEEK, time_bucket, trailing
 from motelake.functions.numbers import correlation, level_and_range, round_computed, rounded_mean, whole_mean
 from motelake.functions.ordering import descending, newest_first
+from motelake.operators.layout import sorted_rows
 from motelake.operators.outliers import baselines, outliers
 
 # How many standard deviations from its device's mean make a temperature an anomaly.
@@ -108,17 +109,15 @@ def temperature_extremes(readings: DataFrame) -> DataFrame:
     """Every reading that ties with the highest or the lowest temperature, highest first."""
     highest = readings.agg(F.max("temperature")).scalar()
     lowest = readings.agg(F.min("temperature")).scalar()
-    return (
-        readings.select("time", "device_name", "dev_place", "temperature")
-        .where((F.col("temperature") == highest) | (F.col("temperature") == lowest))
-        .orderBy(descending("temperature", "time", "device_name", "dev_place"))
-    )
+    shown = readings.select("time", "device_name", "dev_place", "temperature")
+    extremes = shown.where((F.col("temperature") == highest) | (F.col("temperature") == lowest))
+    return sorted_rows(extremes, descending("temperature", "time", "device_name", "dev_place"))
 
 
 def temperature_anomalies(readings: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
     """Readings far from their device's all-time mean temperature, newest first. A stuck sensor has none."""
     shown = readings.select("time", "device_name", "dev_place", "temperature")
-    return anomalous(shown, temperature_baselines(readings), deviations).orderBy(newest_first(shown.columns))
+    return sorted_rows(anomalous(shown, temperature_baselines(readings), deviations), newest_first(shown.columns))
 
 
 def temperature_baselines(readings: DataFrame) -> DataFrame:

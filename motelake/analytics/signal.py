@@ -11,6 +11,7 @@ from motelake.functions.numbers import correlation, rounded_mean, varies
 from motelake.functions.ordering import descending, newest_first
 from motelake.functions.thresholds import POOR_RSSI_DBM, POOR_SNR_DB, is_poor_signal
 from motelake.operators.joins import as_of_join
+from motelake.operators.layout import sorted_rows
 
 _SIGNAL_MEASURES = ("rssi", "lora_snr")
 _PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -33,7 +34,7 @@ def signal_by_device(readings: DataFrame) -> DataFrame:
 def poor_signal(readings: DataFrame, rssi: int = POOR_RSSI_DBM, snr: float = POOR_SNR_DB) -> DataFrame:
     """The readings that were received too weakly or too noisily, newest first."""
     poor = readings.where(is_poor_signal(rssi, snr)).select("time", "device_name", "dev_place", *_SIGNAL_MEASURES)
-    return poor.orderBy(newest_first(poor.columns))
+    return sorted_rows(poor, newest_first(poor.columns))
 
 
 def signal_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -139,10 +139,12 @@ def _retain(spark: SparkSession, args: Namespace) -> DataFrame:
     return retention.apply_retention(SensorStore(spark, args.store), args.as_of, args.days).where("dropped")
 
 
-def _storage(spark: SparkSession, args: Namespace) -> DataFrame | list[str]:
+def _storage(spark: SparkSession, args: Namespace) -> list:
     """Show the tables and their sizes."""
     store = SensorStore(spark, args.store)
-    return storage.reclaimable_folders(store) if args.reclaimable else storage.storage_report(store)
+    if args.reclaimable:
+        return storage.reclaimable_folders(store)
+    return [storage.storage_report(store), storage.table_report(store)]
 
 
 def _backup(spark: SparkSession, args: Namespace) -> list:
@@ -151,6 +153,13 @@ def _backup(spark: SparkSession, args: Namespace) -> list:
     return [made.path, made.summary()]
 
 
+def _backups(spark: SparkSession, args: Namespace) -> list[str]:
+    """List the finished backups."""
+    if args.older_than_days is None:
+        return backup.list_backups(spark, args.backups)
+    return backup.expired_backups(spark, args.backups, args.as_of, args.older_than_days)
+
+
 def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check a backup and show the days on which the store differs from it."""
     return backup.verify_backup(backup.Backup(spark, args.backup), SensorStore(spark, args.store)).where("NOT matches")
@@ -212,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_retain, timed=True).add_argument("--days", type=_days, default=retention.KEEP_FOR, help="maximum age")
     add(_storage).add_argument("--reclaimable", action="store_true", help="list the unused folders instead")
     add(_backup, "backups")
+    sub = add(_backups, "backups", timed=True)
+    sub.add_argument("--older-than-days", type=_days, help="only those that can go; never the newest")
     add(_verify, "backup")
     add(_restore, "backup").add_argument("--confirm", action="store_true", help="yes, replace everything")
     sub = add(_upkeep, timed=True)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,6 +98,12 @@ def is_within(time: str, start: datetime | None, end: datetime | None) -> Column
     return inside
 
 
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """Whether the date column ``day`` is among ``days``. Unlike ``isin``, it also takes years before 1000."""
+    literals = ", ".join(f"DATE '{each.isoformat()}'" for each in days)
+    return F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
+
+
 def arrived_within(lateness: timedelta, since: Column | str = "time") -> Column:
     """Whether a row's ``arrived_at`` is at most ``lateness`` after ``since``."""
     return F.unix_micros("arrived_at") - F.unix_micros(since) <= micros(lateness)

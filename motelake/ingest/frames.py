@@ -65,7 +65,8 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
 
 def log_quality(parsed: DataFrame) -> DataFrame:
     """What an import would make of each log file: its lines by outcome, and the frames that have no time."""
-    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in (VALID, BLANK, BAD_JSON, BAD_SHAPE, BAD_VALUE)]
+    names = (VALID, BLANK, BAD_JSON, BAD_SHAPE, BAD_VALUE)
+    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in names]
     return (
         parsed.groupBy("log_file")
         .agg(

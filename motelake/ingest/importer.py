@@ -99,11 +99,11 @@ def import_lines(
         judged = _with_commits(parsed, batch_size) if stop_on_error else parsed.withColumn("committed", is_valid())
         readings = readings_of(judged.where("committed"))
         is_new = mark is None or not store.readings.listing().has(mark)
-        *_, files = side_by_side(
+        files = checkpoint(_file_outcomes(judged, is_new, stop_on_error))
+        side_by_side(
             store.spark,
             lambda: store.append(readings, mark),
             lambda: quarantine(store).append(rejects_of(parsed), mark),
-            lambda: checkpoint(_file_outcomes(judged, is_new, stop_on_error)),
         )
         if update_rollup:
             backfill_hourly(store, readings)

@@ -51,9 +51,8 @@ def deduplicate(readings: DataFrame, within: timedelta = timedelta(seconds=5)) -
     events = known.select(*_FRAME, F.col("time").alias("start"), F.col("time").alias("end"), one)
     transmissions = merge_spans(events, _FRAME, within, {"copies": F.sum})
 
-    tie_breakers = [
-        column for column in dict.fromkeys([*TRANSMISSION_COLUMNS, *readings.columns]) if column not in (*instant, "rssi")
-    ]
+    by_precedence = dict.fromkeys([*TRANSMISSION_COLUMNS, *readings.columns])
+    tie_breakers = [column for column in by_precedence if column not in (*instant, "rssi")]
     best = first_per_key(known, instant, [F.desc_nulls_last("rssi"), *ascending(*tie_breakers)])
     kept = best.join(transmissions.select(*_FRAME, F.col("start").alias("time"), "copies").hint("merge"), instant)
     return readings.where(~identifiable).select("*", one).unionByName(kept)

@@ -28,11 +28,14 @@ _ANY_MISFIT = " OR ".join(
 PARSED_LINES = f"""
 WITH syntax AS (SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS written FROM uplink_log),
 reversed AS (
-    SELECT line_id, ('{{' || string_agg(to_json(key) || ':' || coalesce(value::VARCHAR, 'null'), ',' ORDER BY id DESC) || '}}')::JSON
-        AS members
+    SELECT line_id, (
+        '{{' || string_agg(to_json(key) || ':' || coalesce(value::VARCHAR, 'null'), ',' ORDER BY id DESC) || '}}'
+    )::JSON AS members
     FROM (SELECT * FROM syntax WHERE json_type(written) = 'OBJECT'), json_each(written) GROUP BY line_id
 ),
-documents AS (SELECT line_id, log_file, line, coalesce(members, written) AS doc FROM syntax LEFT JOIN reversed USING (line_id)),
+documents AS (
+    SELECT line_id, log_file, line, coalesce(members, written) AS doc FROM syntax LEFT JOIN reversed USING (line_id)
+),
 converted AS (
     SELECT *, {_VALUES}, coalesce((doc -> '$.object')::VARCHAR, '{{}}') AS raw_object,
            CASE WHEN (doc ->> '$._date') <> '' THEN try_cast(doc ->> '$._date' AS TIMESTAMPTZ)

@@ -11,7 +11,7 @@ import logging
 import platform
 import uuid
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 import motelake
-from motelake.functions.clock import as_utc
+from motelake.functions.clock import as_utc, is_one_of
 from motelake.schema import combined, schema_of
 from motelake.session import checkpoint, prepare, side_by_side
 from motelake.sources import files
@@ -28,6 +28,8 @@ from motelake.store.sensor_store import READINGS_TABLE
 
 logger = logging.getLogger(__name__)
 
+KEEP_BACKUPS_FOR = timedelta(days=7)
+
 _MANIFEST = "manifest.json"
 _SUMMARY_SCHEMA = """tables array<struct<
     table_name: string, row_count: bigint, first_date: date, last_date: date, devices: bigint, backup_bytes: bigint
@@ -112,6 +114,14 @@ def list_backups(spark: SparkSession, backup_root: str, taken_at: datetime | Non
     return [path for path in paths if files.exists(spark, f"{path}/{_MANIFEST}")]
 
 
+def expired_backups(
+    spark: SparkSession, backup_root: str, as_of: datetime | None = None, keep: timedelta = KEEP_BACKUPS_FOR
+) -> list[str]:
+    """The finished backups older than ``keep``, for your storage tool to remove. The newest is never among them."""
+    oldest_kept = f"{backup_root}/{_name_prefix(as_utc(as_of) - keep)}"
+    return [path for path in list_backups(spark, backup_root)[:-1] if path < oldest_kept]
+
+
 def restore_store(spark: SparkSession, backup_path: str, store_root: str, confirm: bool = False) -> RestoreReport:
     """Make the store at ``store_root``, new or existing, hold exactly what the backup holds.
 
@@ -165,7 +175,7 @@ def verify_backup(backup: Backup, store: SensorStore) -> DataFrame:
     on_both_sides = (F.col("backup_rows") > 0) & (F.col("live_rows") > 0)
     disputed = [row[0] for row in days.where(on_both_sides & F.col("differs")).select(DAY_COLUMN).collect()]
     unpaired = (
-        rows.where(F.col(DAY_COLUMN).isin(disputed))
+        rows.where(is_one_of(DAY_COLUMN, disputed))
         .groupBy(DAY_COLUMN, *columns)
         .agg(F.sum(side).alias("surplus"))
         .groupBy(DAY_COLUMN)

@@ -46,6 +46,11 @@ def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.storage_report(store_with_rollup(spark, data_dir))
 
 
+def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time column, chunks, files and size of the readings table and its rollup."""
+    return storage.table_report(store_with_rollup(spark, data_dir))
+
+
 def backup_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a full backup of the readings table and its rollup."""
     return backup.backup_store(store_with_rollup(spark, data_dir), scratch_folder(spark, "backups")).summary()

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import as_utc
+from motelake.functions.clock import as_utc, is_one_of
 from motelake.store import DAY_COLUMN, Mark, SensorStore
 from motelake.store.sensor_store import RETENTION_SOURCE
 
@@ -19,6 +19,8 @@ def drop_expired_days(store: SensorStore, as_of: datetime | None = None, keep: t
 
     A day that the limit cuts through stays whole. No data is read or rewritten.
     """
+    if keep < timedelta(0):
+        raise ValueError("The time to keep readings for must not be negative.")
     limit = (as_utc(as_of) - keep).date()
     listing = store.readings.listing()
     expired = [folder for folder in listing.folders if folder.day < limit]
@@ -38,7 +40,7 @@ def apply_retention(store: SensorStore, as_of: datetime | None = None, keep: tim
         held.union(left)
         .groupBy(DAY_COLUMN)
         .agg(
-            F.col(DAY_COLUMN).isin(dropped).alias("dropped"),
+            is_one_of(DAY_COLUMN, dropped).alias("dropped"),
             F.count_if(~F.col("afterwards")).alias("rows_before"),
             F.count_if("afterwards").alias("rows_after"),
         )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.analytics.inventory import table_overview
+from motelake.functions.clock import is_one_of
 from motelake.functions.numbers import percentage, pretty_size
 from motelake.maintenance.compaction import compacted_days, compaction_sizes
 from motelake.store import DAY_COLUMN, SensorStore, Table
@@ -17,7 +18,7 @@ from motelake.store.sensor_store import READINGS_TABLE
 
 def is_compacted(store: SensorStore) -> Column:
     """Whether the chunk named by ``chunk_date`` is compacted."""
-    return F.col(DAY_COLUMN).isin(compacted_days(store))
+    return is_one_of(DAY_COLUMN, compacted_days(store))
 
 
 def chunk_contents(store: SensorStore) -> DataFrame:
@@ -97,6 +98,21 @@ def storage_report(store: SensorStore) -> DataFrame:
     return together.select(F.inline(F.sort_array("tables")), pretty_size(F.col("bytes")).alias("database_size"))
 
 
+def table_report(store: SensorStore) -> DataFrame:
+    """How each table is laid out: its time column, chunks, files and size. No data is read."""
+    return _stacked(
+        table.file_sizes().agg(
+            F.lit(name).alias("table_name"),
+            F.lit(table.time_column).cast("string").alias("time_column"),
+            F.count_distinct(DAY_COLUMN).alias("chunks"),
+            F.lit(len(compacted_days(store)) if name == READINGS_TABLE else 0).cast("bigint").alias("compacted_chunks"),
+            F.count("*").alias("files"),
+            pretty_size(F.coalesce(F.sum("length"), F.lit(0))).alias("size"),
+        )
+        for name, table in store.tables().items()
+    )
+
+
 def storage_size(store: SensorStore) -> DataFrame:
     """One row: the size of all the store's tables, as ``database_size``."""
     return _total_bytes(store.tables().values()).select(pretty_size(F.col("bytes")).alias("database_size"))
@@ -112,7 +128,9 @@ def table_stats(store: SensorStore) -> DataFrame:
         "Unique Devices": F.col("unique_devices"),
         "Database Size": F.col("database_size"),
     }
-    lines = [F.struct(F.lit(name).alias("metric"), value.cast("string").alias("value")) for name, value in metrics.items()]
+    lines = [
+        F.struct(F.lit(name).alias("metric"), value.cast("string").alias("value")) for name, value in metrics.items()
+    ]
     overview = table_overview(store.readings.read()).withColumn("database_size", storage_size(store).scalar())
     return overview.select(F.inline(F.array(*lines)))
 

@@ -29,9 +29,8 @@ def forecast_temperature(readings: DataFrame, origin: datetime, history_days: in
     """
     origin = as_utc(origin)
     slot, usual, yesterday = F.col("slot"), F.col("usual"), F.col("yesterday")
-    latest_first = F.sort_array(
-        F.collect_list(F.when(yesterday.isNotNull(), F.struct(slot, (yesterday - usual).alias("difference")))), asc=False
-    )
+    deviation = F.when(yesterday.isNotNull(), F.struct(slot, (yesterday - usual).alias("difference")))
+    latest_first = F.sort_array(F.collect_list(deviation), asc=False)
     devices = (
         _daily_slots(readings, origin, history_days)
         .groupBy("device_name")

@@ -25,7 +25,8 @@ WITH samples AS (
     FROM sensor_data WHERE gateway_id IS NOT NULL AND rssi IS NOT NULL AND km BETWEEN 0.01 AND 50
 ),
 fits AS (
-    SELECT gateway_id, regr_intercept(rssi, log10(km)) AS rssi_at_1km, regr_slope(rssi, -10 * log10(km)) AS loss_exponent
+    SELECT gateway_id, regr_intercept(rssi, log10(km)) AS rssi_at_1km,
+           regr_slope(rssi, -10 * log10(km)) AS loss_exponent
     FROM samples GROUP BY ALL HAVING count(*) >= 10 AND max(km) >= 1.1 * min(km)
 )
 SELECT gateway_id, count(*) AS samples, rssi_at_1km, loss_exponent,

@@ -61,14 +61,15 @@ def hourly_runs(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return _join_equal_neighbours(runs, keys, value, time_bucket(HOUR, "valid_from"))
 
 
-def stitch_runs(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Join :func:`hourly_runs` across hours into the longest runs.
+def stitch_runs(runs: DataFrame, keys: Sequence[str], value: str, within: timedelta | None = None) -> DataFrame:
+    """Join :func:`hourly_runs` into the longest runs, or only ``within`` buckets, to be stitched again later.
 
     Only the first and last run of each hour meet per key. The others are complete, and each passes
     through as a group of its own, so even a key whose value changes all the time stays spread out.
     """
     is_complete = F.col("previous_value").isNotNull() & F.col("valid_to").isNotNull()
-    return _join_equal_neighbours(runs, keys, value, F.when(is_complete, F.col("valid_from")))
+    meeting_point = None if within is None else time_bucket(within, "valid_from")
+    return _join_equal_neighbours(runs, keys, value, F.when(is_complete, F.col("valid_from")).otherwise(meeting_point))
 
 
 def running_records(

@@ -27,7 +27,9 @@ def device_dashboard(store: SensorStore) -> DataFrame:
     Where several newest readings agree in everything else shown, the lowest voltage is reported.
     """
     latest = store.latest_readings()
-    newest = sized_lookup(latest.select("device_name", F.struct(*_NEWEST).alias("newest"), time_bucket(HOUR).alias("hour")))
+    newest = sized_lookup(
+        latest.select("device_name", F.struct(*_NEWEST).alias("newest"), time_bucket(HOUR).alias("hour"))
+    )
     totals = (
         null_safe_join(store.readings.read(), newest, ["device_name"])
         .groupBy("device_name")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import as_utc, from_micros, to_micros
+from motelake.functions.clock import as_utc, from_micros, instant_literal, to_micros, utc_date
 from motelake.maintenance.backup import backup_store, list_backups
 from motelake.maintenance.compaction import COMPACT_AFTER, compact_old_days
 from motelake.maintenance.retention import KEEP_FOR, drop_expired_days
@@ -57,7 +57,7 @@ def run_upkeep(
 
 def _day_states(store: SensorStore, days_before: DataFrame) -> DataFrame:
     state = (
-        F.when(F.col(DAY_COLUMN) < store.retained_from().date(), "dropped")
+        F.when(F.col(DAY_COLUMN) < utc_date(instant_literal(store.retained_from())), "dropped")
         .when(is_compacted(store), "compacted")
         .otherwise("fresh")
     )

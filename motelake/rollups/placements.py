@@ -1,7 +1,7 @@
 """Where each device stood and when, corrected as late readings arrive.
 
 A late reading can split a stay anywhere, and the stay alone does not tell which readings surround it. The
-history is therefore built from a second table of each hour's runs. A delivery rereads only its own days to
+history is therefore built from a second table of each day's runs. A delivery rereads only its own days to
 renew those, and only its own devices are stitched together again.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import is_dated
+from motelake.functions.clock import DAY, is_dated
 from motelake.operators.joins import sized_lookup
 from motelake.operators.sequences import hourly_runs, stitch_runs
 from motelake.schema import STRING, TIMESTAMP, combined, schema_of
@@ -69,7 +69,7 @@ def _sightings(readings: DataFrame) -> DataFrame:
 
 def _runs(readings: DataFrame) -> DataFrame:
     points = _sightings(readings).groupBy("device_name", "time").agg(F.min("dev_place").alias("dev_place"))
-    return hourly_runs(points, ["device_name"], "dev_place")
+    return stitch_runs(hourly_runs(points, ["device_name"], "dev_place"), ["device_name"], "dev_place", within=DAY)
 
 
 def _stays(runs: DataFrame) -> DataFrame:

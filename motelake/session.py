@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The application's own folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not _is_local(spark):
+    shared, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and urlparse(shared).path not in (in_use or ""):
+        context.setCheckpointDir(shared)
+    elif in_use is None:
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="motelake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="motelake-"))
     return context.getCheckpointDir()
 
 

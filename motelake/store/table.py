@@ -142,7 +142,8 @@ class Table:
         if not paths:
             return empty_frame(self.spark, combined(schema_of(length=BIGINT), _PARTITION_SCHEMA))
         found = self.spark.read.load(paths, format="binaryFile", basePath=f"{self.path}/data")
-        return found.drop("path", "modificationTime", "content")
+        day = F.col(DAY_COLUMN) if self.time_column else F.lit(None)
+        return found.select("length", WRITE_COLUMN, day.cast("date").alias(DAY_COLUMN))
 
     def unlisted_paths(self) -> list[str]:
         """The data folders that the current version does not use."""

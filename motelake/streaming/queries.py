@@ -22,6 +22,7 @@ def stream_import_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         uplink_log(spark, data_dir),
         F.col("line_id"),
         lambda folder, checkpoint_dir: loading.start_import(log_row_stream(spark, folder), store, checkpoint_dir),
+        count=3,
     )
     return store.readings.read().select(
         "line_id",

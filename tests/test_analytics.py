@@ -105,7 +105,7 @@ def test_motion_and_signal_thresholds_are_strict(spark):
 def test_signal_percentiles_are_within_one_percent_of_their_rank(spark):
     generator = random.Random(1)
     levels = {"busy": [generator.gauss(0, 5) for _ in range(20_000)], None: [3.0, 1.0], "": [2.0]}
-    given = [{"gateway_id": gateway, "lora_snr": level} for gateway, found in levels.items() for level in [*found, None]]
+    given = [row for name, found in levels.items() for row in series("lora_snr", [*found, None], gateway_id=name)]
     estimates = rows(signal.signal_percentiles(readings(spark, given).repartition(9)))
     assert {(gateway, measure) for gateway, measure, *_ in estimates} == {(gateway, "lora_snr") for gateway in levels}
     for gateway, _, count, *percentiles in estimates:
@@ -143,9 +143,11 @@ def test_frame_loss_follows_the_counter_across_hours_and_days(spark):
 
 def test_gateway_summaries_ignore_traffic(spark):
     reports = [("a", 3.0), ("a", 0.0), ("a", -1e-8), (None, 0.0)] + [("b", 0.0)] * 9 + [("c", None)]
-    given = readings(spark, [{"gateway_id": name, "gateway_latitude": north} for name, north in reports], gateway_longitude=1.0)
+    positions = [{"gateway_id": name, "gateway_latitude": north} for name, north in reports]
+    given = readings(spark, positions, gateway_longitude=1.0)
     assert_same_rows(gateways.gateway_overview(given), [(5, 3, 3, (3 - 1e-8) / 5, 1.0)])
-    assert rows(gateways.gateway_locations(given).drop("positions")) == [("a", 3, True), ("b", 1, False), (None, 1, False)]
+    locations = gateways.gateway_locations(given).drop("positions")
+    assert rows(locations) == [("a", 3, True), ("b", 1, False), (None, 1, False)]
     assert_same_rows(
         gateways.gateway_sites(given),
         [("0.000000,1.000000", 0.0, 1.0, ["a", "a", "b", None], 4), ("3.000000,1.000000", 3.0, 1.0, ["a"], 1)],

@@ -254,7 +254,8 @@ ODD_VALUES = st.sampled_from(
     + [[], [{}], [None], [[]], {}, {"rssi": 1}, {"location": None}, "2024-01-03T10:00:00-05:30"]
 )
 PATHS = st.sampled_from(
-    sorted({field.json_path for field in FRAME_FIELDS} | {field.json_path.rpartition(".")[0] for field in FRAME_FIELDS})[1:]
+    [field.json_path for field in FRAME_FIELDS]
+    + ["$._devLocation", "$.rxInfo[0]", "$.rxInfo[0].location", "$.txInfo", "$.object"]
     + ["$._date", "$._date", "$._timestamp", "$._timestamp", "$.rxInfo", "$.rxInfo[1]", "$.rxInfo[1].rssi", "$.other"]
 )
 

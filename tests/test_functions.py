@@ -84,7 +84,8 @@ def test_battery_bands_exclude_their_lower_limit(spark):
 
 
 def test_distances_cross_the_date_line_and_reach_the_antipodes(spark):
-    pairs = table_of(spark, "a double, b double, c double, d double", [(0.0, 179.5, 0.0, -179.5), (10.0, 0.0, -10.0, 180.0)])
+    given = [(0.0, 179.5, 0.0, -179.5), (10.0, 0.0, -10.0, 180.0)]
+    pairs = table_of(spark, "a double, b double, c double, d double", given)
     distances = [metres for (metres,) in rows(pairs.select(geo.great_circle_m("a", "b", "c", "d")))]
     assert distances == pytest.approx([111_194.93, 20_015_086.8])
 

@@ -95,7 +95,8 @@ def test_merging_adds_each_new_frame_once(spark, store):
 
 
 def test_radio_records_become_readings(spark, store, tmp_path):
-    record = {"addr": "0a", "rssi": -90, "snr": -8, "fcount": 1, "volt": 4100, "freq": 2479000000, "cr": "4/5", "sf": None}
+    record = {"addr": "0a", "rssi": -90, "snr": -8, "fcount": 1, "volt": 4100, "freq": 2479000000}
+    record |= {"cr": "4/5", "sf": None}
     lines = [json.dumps({**record, "timestamp": text}) for text in ("2024-01-01T02:00:00+01:00", "2024-01-01", None)]
     (tmp_path / "trial.log").write_text("\n".join([*lines, "noise"]))
     radio.import_radio_records(radio.read_radio_log(spark, str(tmp_path / "trial.log")), store)
@@ -117,4 +118,4 @@ def test_a_transmission_lasts_while_rows_follow_within_five_seconds(spark):
     given = series("time", [at(seconds=second) for second in (-2, 3, 8, 13.000001)], rssi=-50)
     given += [{"time": at(seconds=-2), "rssi": -40}, {"time": at(seconds=-2)}] + [{"frame_counter": None}] * 2
     kept = deduplicate(readings(spark, given, dev_eui="u", frame_counter=7)).select("time", "rssi", "copies")
-    assert_same_rows(kept, [(at(seconds=-2), -40, 5), (at(seconds=13.000001), -50, 1), (at(), None, 1), (at(), None, 1)])
+    assert_same_rows(kept, [(at(seconds=-2), -40, 5), (at(seconds=13.000001), -50, 1)] + [(at(), None, 1)] * 2)

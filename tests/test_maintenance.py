@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -83,14 +83,24 @@ def test_retention_drops_whole_days_and_nothing_else(store, history):
     dropped_folders = {str(path.parent) for path in set(files_of(store.readings)) - set(kept_files)}
     rollup_files = files_of(store.hourly)
     report = retention.apply_retention(store, at(days=8, hours=23), keep=timedelta(days=7))
-    assert_same_rows(
-        report, [(OLD_DAYS[0], True, 8, 0), (OLD_DAYS[1], True, 16, 0), (OLD_DAYS[2], False, 8, 8), (YOUNG_DAY, False, 8, 8)]
-    )
+    dropped = [(OLD_DAYS[0], True, 8, 0), (OLD_DAYS[1], True, 16, 0)]
+    assert_same_rows(report, [*dropped, (OLD_DAYS[2], False, 8, 8), (YOUNG_DAY, False, 8, 8)])
     assert (files_of(store.readings), files_of(store.hourly)) == (sorted(kept_files), rollup_files)
     assert set(storage.reclaimable_folders(store)) == dropped_folders
     assert retention.drop_expired_days(store, at(days=8, hours=23), keep=timedelta(days=7)) == []
 
 
+def test_a_reading_from_a_zeroed_clock_is_a_chunk_like_any_other(spark, store):
+    store.append(readings(spark, [{"time": datetime.min}, {}]))
+    assert compaction.compact_old_days(store, AS_OF) == [date.min, OLD_DAYS[1]]
+    assert rows(storage.table_report(store).drop("size")) == [
+        ("sensor_data", "time", 2, 2, 2),
+        ("sensor_data_hourly", "hour", 0, 0, 0),
+    ]
+    assert rows(storage.chunk_report(store).select("start_date", "compacted"))[-1] == (date.min, True)
+    assert_same_rows(retention.apply_retention(store, AS_OF), [(date.min, True, 1, 0), (OLD_DAYS[1], False, 1, 1)])
+
+
 def test_storage_reports_find_the_tables_and_their_true_sizes(store, history):
     sizes = [bytes_of(store.readings), bytes_of(store.hourly)]
     total = f"{(sum(sizes) + 512) // 1024} kB"
@@ -164,6 +174,13 @@ def test_an_unfinished_or_altered_backup_is_refused(spark, store, history, tmp_p
     assert store.readings.listing().version == version
 
 
+def test_the_newest_backup_never_expires(spark, store, tmp_path):
+    root = str(tmp_path / "backups")
+    paths = [backup.backup_store(store, root, at(days=day)).path for day in (0, 3, 4)]
+    assert backup.expired_backups(spark, root, at(days=10)) == paths[:1]
+    assert backup.expired_backups(spark, root, at(days=99)) == paths[:2]
+
+
 def test_verification_pairs_equal_rows_one_to_one(spark, store, tmp_path):
     same, swapped, repeated = ({"time": at(days=day)} for day in range(3))
     store.append(readings(spark, [same, {**swapped, "x": 1}, repeated, repeated, repeated, {"time": at(days=3)}]))

@@ -17,7 +17,12 @@ from tests.comparing import assert_same_rows, data_dir, records, rows
 
 
 def test_battery_life_comes_from_a_line_through_daily_means(spark):
-    daily_levels = {"draining": [3400, 3390, 3380], "flat": [3000] * 3, "spent": [3210, 3200, 3190], "new": [3400, 3300]}
+    daily_levels = {
+        "draining": [3400, 3390, 3380],
+        "flat": [3000, 3000, 3000],
+        "spent": [3210, 3200, 3190],
+        "new": [3400, 3300],
+    }
     given = [
         {"dev_eui": unit, "time": at(days=day), "vdd": vdd}
         for unit, levels in daily_levels.items()
@@ -40,7 +45,8 @@ def test_path_loss_recovers_a_known_law(spark):
 
     given = [heard(km, level + error, "g") for km, level in [(0.1, -50), (1, -80), (10, -110)] for error in (-2, 2) * 2]
     given += [heard(51, 0, "g"), heard(0.005, 0, "g")] + [heard(1, -80, "one distance")] * 12
-    model = regression.path_loss_model(readings(spark, given, dev_longitude=0.0, gateway_latitude=0.0, gateway_longitude=0.0))
+    on_one_meridian = {"dev_longitude": 0.0, "gateway_latitude": 0.0, "gateway_longitude": 0.0}
+    model = regression.path_loss_model(readings(spark, given, **on_one_meridian))
     assert_same_rows(model, [("g", 12, -80.0, 3.0, 2.0)])
 
 
@@ -75,7 +81,7 @@ def test_the_forecast_follows_the_daily_cycle_and_ignores_glitches_and_the_futur
         return 10 + 5 * math.sin(hour * math.pi / 12)
 
     given = [{"time": at(hours=hour), "temperature": 85.0 if hour == -10 else cycle(hour)} for hour in range(-72, 0)]
-    given += [{"time": at(hours=hour), "temperature": cycle(hour), "device_name": "sparse"} for hour in range(-72, 0, 2)]
+    given += [{**row, "temperature": cycle(hour), "device_name": "sparse"} for hour, row in enumerate(given, -72)][::2]
     given += [{"time": at(days=-1), "temperature": 7.0, "device_name": "once"}, {"time": at(), "temperature": -40.0}]
     given += [{"time": at(days=-1, seconds=-1), "temperature": 7.0, "device_name": "gone"}]
     predicted = rows(forecast.forecast_temperature(readings(spark, given), at()))
@@ -111,7 +117,8 @@ def test_clusters_are_stable_and_tighter_than_bands_of_mean_temperature(spark):
     found = climate_clusters.cluster_places(readings_with_curves(spark, curves))
     _, means, labels, distances = map(np.array, zip(*sorted(rows(found.places))))
     assert means == pytest.approx(curves.mean(axis=1))
-    assert np.array(found.centres) == pytest.approx(np.array([curves[labels == label].mean(axis=0) for label in range(4)]))
+    member_means = np.array([curves[labels == label].mean(axis=0) for label in range(4)])
+    assert np.array(found.centres) == pytest.approx(member_means)
     assert distances == pytest.approx(np.linalg.norm(curves[:, None] - np.array(found.centres), axis=2).min(axis=1))
     bands = np.array_split(curves[np.argsort(means)], 4)
     assert (distances**2).sum() < sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
@@ -129,7 +136,7 @@ def test_risk_falls_back_from_link_to_device_to_everything(spark, store):
     history = series("rssi", [-110] * 98, gateway_id="far") + series("rssi", [-60] * 98, gateway_id=None)
     history += series("rssi", [None] * 196, device_name=None)
     model = signal_risk.fit_risk_model(store, readings(spark, history))
-    asked = [{"gateway_id": "far", "rssi": -1}, {"gateway_id": "far", "rssi": -120}, {}, {"gateway_id": "new"}, {"device_name": "new"}]
+    asked = [*series("rssi", [-1, -120], gateway_id="far"), {}, {"gateway_id": "new"}, {"device_name": "new"}]
     scored = signal_risk.score_risk(model, readings(spark, [{**row, "x": number} for number, row in enumerate(asked)]))
     risks, baselines = zip(*rows(scored.orderBy("x").select("risk", "baseline_risk")))
     assert risks == pytest.approx([1, 1, 0, 0.5, 0.25], abs=0.01)
@@ -169,4 +176,5 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     causes = {**{day: cause for day, (_, cause) in planted.items()}, 35: {"temperature_level", "humidity_level"}}
     assert [row["fault_rank"] for row in ranked] == list(range(1, 92))
     assert all(row["main_cause"] in causes[(row["day"] - at().date()).days] for row in ranked[:4])
-    assert [ranked[-1][name] for name in ("device_name", "fault_score", "main_cause")] == ["measures nothing", 0.0, None]
+    last = ranked[-1]
+    assert (last["device_name"], last["fault_score"], last["main_cause"]) == ("measures nothing", 0.0, None)

@@ -12,9 +12,10 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import HOUR, SECOND
+from motelake.functions.clock import DAY, HOUR, SECOND
 from motelake.operators.components import with_component
 from motelake.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, null_safe_join, sized_lookup
+from motelake.operators.layout import sorted_rows
 from motelake.operators.proximity import with_neighbourhood
 from motelake.operators.ranking import exact_median, newest_per_key, with_global_rank
 from motelake.operators.sequences import hourly_runs, merge_spans, running_records, stitch_runs
@@ -87,11 +88,17 @@ def test_as_of_join_takes_the_latest_observation_within_tolerance(spark):
 
 
 def test_ties_for_newest_go_to_the_first_row_with_nulls_last(spark):
-    given = [("a", at(hours=1), None), ("a", at(hours=1), "b"), ("a", at(hours=1), "B"), ("a", at(), "A"), (None, at(), None)]
+    given = [("a", at(hours=1), value) for value in (None, "b", "B")] + [("a", at(), "A"), (None, at(), None)]
     newest = newest_per_key(table_of(spark, "k string, time timestamp, v string", given), ["k"])
     assert_same_rows(newest, [("a", at(hours=1), "B"), (None, at(), None)])
 
 
+def test_sorted_copies_span_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = sorted_rows(spark.range(0, 800, 1, 8).selectExpr("id div 1000 AS same"), [F.col("same")])
+    assert len(set(rows(copies.select(F.spark_partition_id())))) > 4
+
+
 def test_global_rank_spans_many_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ranked = with_global_rank(spark.range(0, 500, 1, 3), [F.desc("id")], "rank")
@@ -109,7 +116,11 @@ def test_exact_median(spark):
 
 def test_spans_merge_across_slots_and_inside_longer_spans(spark):
     generator = random.Random(4)
-    spans = [(key, start, start + generator.choice([0, 0, 0, 40])) for key in "ab" for start in generator.choices(range(900), k=80)]
+    spans = [
+        (key, start, start + generator.choice([0, 0, 0, 40]))
+        for key in "ab"
+        for start in generator.choices(range(900), k=80)
+    ]
     expected = []
     for key, start, end in sorted(spans):
         if expected and expected[-1][0] == key and start - expected[-1][2] <= 5:
@@ -135,14 +146,21 @@ def test_runs_are_stitched_across_hours(spark, change_rate):
         for before, run, after in zip([None, *runs], runs, [*runs[1:], None])
     ]
     pieces = hourly_runs(table_of(spark, "k string, time timestamp, v string, id int", points), ["k"], "v")
-    stitched = stitch_runs(pieces, ["k"], "v").select("v", "valid_from", "last_seen", "valid_to", "previous_value", "id")
-    assert_same_rows(stitched, expected)
+    for runs_so_far in (pieces, stitch_runs(pieces, ["k"], "v", within=DAY)):
+        stitched = stitch_runs(runs_so_far, ["k"], "v")
+        assert_same_rows(stitched.select("v", "valid_from", "last_seen", "valid_to", "previous_value", "id"), expected)
 
 
 def test_running_records_beat_every_earlier_row(spark):
     generator = random.Random(6)
-    given = [(key, at(seconds=number // 7 / 2), number, number // 3 + generator.randrange(9)) for number in range(200) for key in "ab"]
-    expected = [row for row in given if all(row[3] > other[3] for other in given if other[0] == row[0] and other[2] < row[2])]
+    given = [
+        (key, at(seconds=number // 7 / 2), number, number // 3 + generator.randrange(9))
+        for number in range(200)
+        for key in "ab"
+    ]
+    expected = [
+        row for row in given if all(row[3] > other[3] for other in given if other[0] == row[0] and other[2] < row[2])
+    ]
     frame = table_of(spark, "k string, seen timestamp, id int, v int", given)
     assert_same_rows(running_records(frame, ["k"], ["seen", "id"], "v", timedelta(seconds=2)), expected)
 
@@ -169,7 +187,8 @@ def test_neighbourhoods_equal_those_of_all_pairs(spark, witnesses):
         positions += scattered(0.0, step * (118 + step) / METRES_PER_DEGREE, 25, 25)
     positions += [(10.0, 179.9996), (10.0, -179.9996), (90.0, 0.0), (90.0, 77.0), (89.9995, -120.0)]
     positions += [(20.0, 0.0), (20 + 99.999 / METRES_PER_DEGREE, 0.0), (20 - 100.001 / METRES_PER_DEGREE, 0.0)]
-    labelled = with_neighbourhood(table_of(spark, "north double, east double", positions), "north", "east", 100, witnesses)
+    given = table_of(spark, "north double, east double", positions)
+    labelled = with_neighbourhood(given, "north", "east", 100, witnesses)
     links = [(p, q) for p, q in combinations(positions, 2) if metres_apart(p, q) <= 100]
     found = groups_by_label([((north, east), label) for north, east, label in rows(labelled)])
     assert found == groups_by_links(positions, links)

@@ -49,6 +49,9 @@ def test_one_scan_and_no_join_or_python(spark, query):
 
 def test_top_rows_are_found_without_a_full_sort(spark):
     assert "TakeOrderedAndProject" in plan_of(spark, analytics.recent_readings)
+    newest_poor = executed_plan(analytics.poor_signal(spark, data_dir("sf0.001")).limit(50))
+    assert "TakeOrderedAndProject" in newest_poor
+    assert "PushedFilters: [Or(LessThan(rssi,-100),LessThan(lora_snr,0.0))]" in newest_poor
 
 
 def test_copies_are_dropped_before_the_shuffle(spark):

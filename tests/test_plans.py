@@ -63,7 +63,8 @@ def test_every_value_survives_a_csv_export(spark, tmp_path):
 
 def test_daily_files_run_from_the_oldest_day(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    exports.export_daily_csv(readings(spark, series("time", [at(days=day * 7 % 30) for day in range(30)])), str(tmp_path / "out"))
+    shuffled = readings(spark, series("time", [at(days=day * 7 % 30) for day in range(30)]))
+    exports.export_daily_csv(shuffled, str(tmp_path / "out"))
     paths = sorted((tmp_path / "out").glob("*.csv"))
     days = [row["day"][:10] for path in paths for row in csv.DictReader(path.read_text().splitlines())]
     assert len(paths) > 1
@@ -74,7 +75,7 @@ def test_the_map_is_geojson_with_a_centre(spark, tmp_path):
     given = readings(spark, series("gateway_latitude", [10.0, 10.0, 20.0]), gateway_id="g", gateway_longitude=5.0)
     exports.export_gateway_map(given, str(tmp_path / "map"))
     sites, centre = (
-        [json.loads(line) for path in (tmp_path / "map" / part).glob("*.json") for line in path.read_text().splitlines()]
+        [json.loads(line) for path in tmp_path.glob(f"map/{part}/*.json") for line in path.read_text().splitlines()]
         for part in ("sites", "centre")
     )
     assert sorted(site["geometry"]["coordinates"] for site in sites) == [[5.0, 10.0], [5.0, 20.0]]

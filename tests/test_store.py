@@ -97,7 +97,8 @@ def test_upsert_matches_null_keys_and_leaves_other_days_alone(spark, store):
 
 
 def test_a_lookup_reads_only_its_days_and_pushes_its_filters_down(spark, store):
-    store.append(readings(spark, [{"time": at(hours=12 * step), "device_name": name} for step in range(8) for name in "aA"]))
+    given = [{"time": at(hours=12 * step), "device_name": name} for step in range(8) for name in "aA"]
+    store.append(readings(spark, given))
     found = store.lookup(at(hours=36), at(days=3), device_name="a")
     assert_same_rows(found.select("time"), [(at(hours=36),), (at(hours=48),), (at(hours=60),)])
     assert {Path(path).parent.name for path in found.inputFiles()} == {"chunk_date=2024-01-02", "chunk_date=2024-01-03"}

@@ -82,7 +82,7 @@ def test_the_live_rollup_takes_rows_for_three_hours(store, deliver, stopped_befo
 def test_each_reception_lies_in_four_windows(store, deliver):
     start = windows.start_poor_signal_windows
     deliver(start, [{"rssi": -101}, {"time": at(hours=3), "gateway_id": "other"}], gateway_id="g")
-    later = [{"arrived_at": at(hours=3)}, {"arrived_at": at(hours=3, seconds=1)}, {"time": at(hours=9), "gateway_id": "other"}]
+    later = series("arrived_at", [at(hours=3), at(hours=3, seconds=1)]) + [{"time": at(hours=9), "gateway_id": "other"}]
     query = deliver(start, later, gateway_id="g")
     found = windows.signal_table(store).read().where("gateway_id = 'g'")
     assert_same_rows(found, [("g", at(minutes=-15 * step), 2, 1, 0.5) for step in range(4)])
@@ -102,14 +102,15 @@ def test_alerts_are_raised_once_against_a_fixed_baseline(spark, store, deliver,
     with stopped_before_publishing("temperature_alerts"):
         deliver(events.start_temperature_alerts, series("temperature", [2.0, -3.0, -3.0, None]))
     deliver(events.start_temperature_alerts, series("device_name", ["a", "stuck", "new", None]), temperature=50.0)
-    assert_same_rows(events.alert_table(store).read().select("arrival_id", "std_deviations"), [(1, 3.0), (2, 3.0), (4, 50.0)])
+    alerts = events.alert_table(store).read().select("arrival_id", "std_deviations")
+    assert_same_rows(alerts, [(1, 3.0), (2, 3.0), (4, 50.0)])
 
 
 def test_a_late_reading_joins_two_sessions_across_midnight(store, deliver):
     start = events.start_motion_sessions
     deliver(start, series("time", [at(days=-2), at(minutes=-30), at(minutes=30)]), acc_motion=1)
     closed = events.session_table(store).folders(lambda day: day == at(days=-2).date())
-    deliver(start, [{"arrived_at": at(hours=3), "acc_motion": 9}, {"time": at(hours=1, microseconds=1), "acc_motion": 2}])
+    deliver(start, [{"arrived_at": at(hours=3), "acc_motion": 9}, {"time": at(hours=1, microseconds=1)}], acc_motion=2)
     assert_same_rows(
         events.session_table(store).read().drop("device_name"),
         [
