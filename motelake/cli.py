@@ -143,7 +143,7 @@ def _storage(spark: SparkSession, args: Namespace) -> list:
     """Show the tables and their sizes."""
     store = SensorStore(spark, args.store)
     if args.reclaimable:
-        return storage.reclaimable_folders(store)
+        return storage.reclaimable_paths(store)
     return [storage.storage_report(store), storage.table_report(store)]
 
 
@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_check_rollup)
     add(_compact, timed=True).add_argument("--days", type=_days, default=compaction.COMPACT_AFTER, help="minimum age")
     add(_retain, timed=True).add_argument("--days", type=_days, default=retention.KEEP_FOR, help="maximum age")
-    add(_storage).add_argument("--reclaimable", action="store_true", help="list the unused folders instead")
+    add(_storage).add_argument("--reclaimable", action="store_true", help="list the unused paths instead")
     add(_backup, "backups")
     sub = add(_backups, "backups", timed=True)
     sub.add_argument("--older-than-days", type=_days, help="only those that can go; never the newest")

@@ -79,15 +79,21 @@ class Backup:
         """The rows of a table's copy, with their ``chunk_date``."""
         return _read_copy(self.spark, f"{self.path}/{name}", self.schema(name))
 
-    def check(self) -> None:
-        """Read every copy in full, and fail unless its rows, dates, devices and checksum are as recorded."""
-        side_by_side(self.spark, *(partial(self._check_table, name) for name in self.tables))
+    def check(self) -> dict[str, DataFrame]:
+        """Read every copy in full, and fail unless its rows, dates, devices and checksum are as recorded.
 
-    def _check_table(self, name: str) -> None:
-        found = _statistics(self.read(name))
+        Returns each copy's digest, so that a comparison need not read it again.
+        """
+        digests = side_by_side(self.spark, *(partial(self._checked_digest, name) for name in self.tables))
+        return dict(zip(self.tables, digests))
+
+    def _checked_digest(self, name: str) -> DataFrame:
+        digest = checkpoint(_digest(self.read(name)))
+        found = _statistics(digest)
         recorded = {figure: self.tables[name][figure] for figure in found}
         if found != recorded:
             raise BackupMismatch(f"{self.path}/{name} holds {found}, but its manifest says {recorded}.")
+        return digest
 
 
 def backup_store(store: SensorStore, backup_root: str, taken_at: datetime | None = None) -> Backup:
@@ -159,24 +165,27 @@ def verify_backup(backup: Backup, store: SensorStore) -> DataFrame:
     Equal rows are paired one to one. Each day is first reduced to a count and a checksum, so only the days
     that both sides hold and that differ have their rows shuffled and compared.
     """
-    backup.check()
-    columns = backup.schema(READINGS_TABLE).names
-    saved = backup.read(READINGS_TABLE).withColumn("side", F.lit(1))
-    live = store.readings.read(with_day=True).withColumn("side", F.lit(-1))
-    rows = saved.unionByName(live)
+    saved, live = backup.read(READINGS_TABLE), store.readings.read(with_day=True)
+
+    def both(of_backup: DataFrame, of_store: DataFrame) -> DataFrame:
+        return of_backup.withColumn("side", F.lit(1)).unionByName(of_store.withColumn("side", F.lit(-1)))
+
     side, surplus = F.col("side"), F.col("surplus")
     days = checkpoint(
-        rows.groupBy(DAY_COLUMN).agg(
-            F.count_if(side > 0).alias("backup_rows"),
-            F.count_if(side < 0).alias("live_rows"),
-            ((F.sum(side) != 0) | (F.sum(_row_hash(columns) * side) != 0)).alias("differs"),
+        both(backup.check()[READINGS_TABLE], _digest(live))
+        .groupBy(DAY_COLUMN)
+        .agg(
+            F.sum(F.when(side > 0, F.col("rows")).otherwise(0)).alias("backup_rows"),
+            F.sum(F.when(side < 0, F.col("rows")).otherwise(0)).alias("live_rows"),
+            ((F.sum(side * F.col("rows")) != 0) | (F.sum(side * F.col("checksum")) != 0)).alias("differs"),
         )
     )
     on_both_sides = (F.col("backup_rows") > 0) & (F.col("live_rows") > 0)
     disputed = [row[0] for row in days.where(on_both_sides & F.col("differs")).select(DAY_COLUMN).collect()]
     unpaired = (
-        rows.where(is_one_of(DAY_COLUMN, disputed))
-        .groupBy(DAY_COLUMN, *columns)
+        both(saved, live)
+        .where(is_one_of(DAY_COLUMN, disputed))
+        .groupBy(*saved.columns)
         .agg(F.sum(side).alias("surplus"))
         .groupBy(DAY_COLUMN)
         .agg(F.sum(F.greatest(surplus, F.lit(0))).alias("unpaired"))
@@ -205,7 +214,7 @@ def _copy_table(name: str, table: Table, path: str) -> dict:
     stored_files = table.spark.read.load(path, format="binaryFile")
     statistics, expected_rows, size = side_by_side(
         table.spark,
-        lambda: _statistics(_read_copy(table.spark, path, table.schema)),
+        lambda: _statistics(_digest(_read_copy(table.spark, path, table.schema))),
         rows.count,
         lambda: stored_files.agg(F.sum("length")).first()[0] or 0,
     )
@@ -225,19 +234,22 @@ def _read_copy(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(combined(schema, schema_of(chunk_date=DateType()))).parquet(path)
 
 
-def _statistics(copy: DataFrame) -> dict:
-    devices = F.count_distinct("device_name") if "device_name" in copy.columns else F.lit(0)
-    figures = copy.agg(
-        F.count("*").alias("row_count"),
+def _digest(rows: DataFrame) -> DataFrame:
+    """The number of ``rows`` per day and device, and a ``checksum`` of all their values that ignores row order."""
+    # The hash skips nulls, so their places are hashed too.
+    parts = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
+    device = F.col("device_name") if "device_name" in rows.columns else F.lit(None).cast("string")
+    return rows.groupBy(DAY_COLUMN, device.alias("device_name")).agg(
+        F.count("*").alias("rows"), F.expr(f"sum(CAST(xxhash64({parts}) AS decimal(27, 0))) AS checksum")
+    )
+
+
+def _statistics(digest: DataFrame) -> dict:
+    figures = digest.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.min(DAY_COLUMN).cast("string").alias("first_date"),
         F.max(DAY_COLUMN).cast("string").alias("last_date"),
-        devices.alias("devices"),
-        F.sum(_row_hash(copy.columns)).cast("string").alias("checksum"),
+        F.count_distinct("device_name").alias("devices"),
+        F.sum("checksum").cast("string").alias("checksum"),
     )
     return figures.first().asDict()
-
-
-def _row_hash(columns: list[str]) -> Column:
-    """A hash whose sum does not depend on row order. The hash skips nulls, so their places are added."""
-    parts = ", ".join(f"`{column}`, `{column}` IS NULL" for column in columns)
-    return F.expr(f"xxhash64({parts})").cast("decimal(27,0)")

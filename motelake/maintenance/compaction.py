@@ -1,4 +1,4 @@
-"""Rewriting old days into few, strongly compressed files in which each device's readings lie together."""
+"""Rewriting many small files as few, and old days so that each device's readings lie together, compressed."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from motelake.store.table import WRITE_COLUMN, Folder
 COMPACT_AFTER = timedelta(days=7)
 
 _KIND = "compacted"
+_MERGED_KIND = "merged"
 # Stored bytes per group of devices. Unpacked for the shuffle, that is about what one task should get.
 _GROUP_BYTES = 16 * 1024 * 1024
 _LOG_SCHEMA = schema_of(day=DateType(), compaction=STRING, before_bytes=BIGINT, after_bytes=BIGINT)
@@ -50,6 +51,20 @@ def compact_old_days(
     return sorted({folder.day for folder in pending})
 
 
+def merge_small_writes(table: Table, at_least: int = 50) -> int:
+    """Rewrite as one the appends of each day that has ``at_least`` so many, and return how many that were.
+
+    A stream adds a folder per micro-batch. What has been merged is not merged again, so no row is rewritten
+    more than once this way.
+    """
+    appends = [folder for folder in table.folders() if not folder.write.startswith((_KIND, _MERGED_KIND))]
+    per_day = Counter(folder.day for folder in appends)
+    crowded = [folder for folder in appends if per_day[folder.day] >= at_least]
+    if crowded:
+        table.publish(table.write(table.read(crowded), _MERGED_KIND), crowded)
+    return len(crowded)
+
+
 def compacted_days(store: SensorStore) -> list[date]:
     """The days that have been compacted and have got no rows since."""
     return sorted(folder.day for folder in _compacted(store.readings.folders()))

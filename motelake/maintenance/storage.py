@@ -135,8 +135,8 @@ def table_stats(store: SensorStore) -> DataFrame:
     return overview.select(F.inline(F.array(*lines)))
 
 
-def reclaimable_folders(store: SensorStore) -> list[str]:
-    """The data folders that no table uses: dropped, replaced, or left by a job that was stopped.
+def reclaimable_paths(store: SensorStore) -> list[str]:
+    """What no table uses: old listings, and folders that were dropped, replaced or left by a stopped job.
 
     The library never erases them. Hand the list to your storage tool at a time when no job is running,
     since it also names what a running job has not yet published or is still reading.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motelake.functions.clock import as_utc, from_micros, instant_literal, to_micros, utc_date
 from motelake.maintenance.backup import backup_store, list_backups
-from motelake.maintenance.compaction import COMPACT_AFTER, compact_old_days
+from motelake.maintenance.compaction import COMPACT_AFTER, compact_old_days, merge_small_writes
 from motelake.maintenance.retention import KEEP_FOR, drop_expired_days
 from motelake.maintenance.storage import is_compacted
 from motelake.rollups.hourly import refresh_hourly
@@ -36,7 +36,7 @@ def run_upkeep(
     keep: timedelta | None = KEEP_FOR,
     compact_after: timedelta = COMPACT_AFTER,
 ) -> DataFrame:
-    """Append arrivals, refresh the rollup, drop expired days, compact old ones and back up.
+    """Append arrivals, refresh the rollup, drop expired days, compact old days and small files, and back up.
 
     A step whose input is ``None`` is skipped. Every step can be repeated, so a stopped cycle is finished by
     running it again with the same ``as_of``. Returns a row per day: its ``state`` (``dropped``,
@@ -50,6 +50,8 @@ def run_upkeep(
     if keep is not None:
         drop_expired_days(store, as_of, keep)
     compact_old_days(store, as_of, compact_after)
+    for table in store.tables().values():
+        merge_small_writes(table)
     if backup_root is not None and not list_backups(store.spark, backup_root, as_of):
         backup_store(store, backup_root, as_of)
     return _day_states(store, days_before)

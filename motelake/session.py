@@ -26,15 +26,19 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Helpful settings that take effect only when a session starts.
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column operation makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark release a checkpoint once nothing uses it, which matters to a stream that runs for months.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def get_session(app_name: str = "motelake", master: str | None = None, **settings: str) -> SparkSession:
     """Start or reuse a session that is set up for this library."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    # Recording a Python call site for every column operation makes plans several times slower to build.
-    builder = builder.config(map={"spark.python.sql.dataFrameDebugging.enabled": "false", **settings})
-    return prepare(builder.getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **settings})
+    return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -22,6 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among a glob's matches, if any. However many there are, only one is fetched."""
+    file_system, location = _resolve(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

@@ -9,7 +9,7 @@ current folders names it::
 
 A stopped job thus changes nothing and can be run again, and readers never see half a change. Nothing is
 erased: folders that have left the listing stay for readers that still use them, and
-:func:`motelake.maintenance.storage.reclaimable_folders` names them.
+:func:`motelake.maintenance.storage.reclaimable_paths` names them.
 """
 
 from __future__ import annotations
@@ -90,6 +90,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = prepare(spark)
         self.path = path
+        self._known: Listing | None = None
         listing = self.listing()
         self.schema = listing.schema
         self.time_column = listing.time_column
@@ -97,20 +98,24 @@ class Table:
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None) -> Table:
         """Open the table at ``path``, first creating it empty if there is none."""
-        files.create_text(spark, _listing_path(path, 0), Listing(0, schema, time_column, (), {}).to_json())
+        if not cls.exists(spark, path):
+            files.create_text(spark, _listing_path(path, 0), Listing(0, schema, time_column, (), {}).to_json())
         return cls(spark, path)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table has been created at ``path``."""
-        return bool(files.list_names(spark, f"{path}/listings"))
+        return files.last_name(spark, f"{path}/listings/*.json") is not None
 
     def listing(self) -> Listing:
         """The current version."""
-        versions = files.list_names(self.spark, f"{self.path}/listings")
-        if not versions:
+        newest = files.last_name(self.spark, f"{self.path}/listings/*.json")
+        if newest is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return Listing.from_json(files.read_text(self.spark, f"{self.path}/listings/{versions[-1]}"))
+        known, path = self._known, f"{self.path}/listings/{newest}"
+        if known is None or _listing_path(self.path, known.version) != path:
+            known = self._known = Listing.from_json(files.read_text(self.spark, path))
+        return known
 
     def folders(self, wanted: Callable[[date], bool] | None = None) -> list[Folder]:
         """The current folders, or those of the ``wanted`` days."""
@@ -146,10 +151,11 @@ class Table:
         return found.select("length", WRITE_COLUMN, day.cast("date").alias(DAY_COLUMN))
 
     def unlisted_paths(self) -> list[str]:
-        """The data folders that the current version does not use."""
+        """The data folders that the current version does not use, and the listings of earlier versions."""
+        earlier = files.list_names(self.spark, f"{self.path}/listings")[:-1]
         folders = self.folders()
         used, live_writes = set(self._paths(folders)), {f"{WRITE_COLUMN}={folder.write}" for folder in folders}
-        found = []
+        found = [f"{self.path}/listings/{name}" for name in earlier]
         for write in files.list_names(self.spark, f"{self.path}/data"):
             path = f"{self.path}/data/{write}"
             if write in live_writes and self.time_column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -78,6 +79,30 @@ def test_a_late_reading_reopens_a_compacted_day(spark, store, history):
     assert compaction.compact_old_days(store, AS_OF) == [OLD_DAYS[1]]
 
 
+def test_small_writes_are_merged_once(spark, store, history):
+    assert compaction.merge_small_writes(store.readings, at_least=3) == 0
+    assert compaction.merge_small_writes(store.readings, at_least=2) == 8
+    assert len(files_of(store.readings)) == 4
+    assert_same_rows(store.readings.read(), history)
+    store.append(readings(spark, [{}]))
+    assert compaction.merge_small_writes(store.readings, at_least=2) == 0
+
+
+def test_a_store_is_whole_without_what_it_calls_reclaimable(spark, store, history, tmp_path):
+    compaction.compact_old_days(store, AS_OF)
+    rebuild_hourly(store)
+    unused = set(storage.reclaimable_paths(store))
+
+    def left_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    tidy = SensorStore.create(spark, str(shutil.copytree(store.root, tmp_path / "tidy", ignore=left_out)))
+    assert sorted(Path(tidy.readings.path, "data").rglob("*.parquet")) == files_of(tidy.readings)
+    assert_same_rows(tidy.readings.read(), history)
+    assert rows(storage.compression_report(tidy)) == rows(storage.compression_report(store))
+    assert not tidy.append(readings(spark, [{}]), Mark("feed", 1))
+
+
 def test_retention_drops_whole_days_and_nothing_else(store, history):
     kept_files = files_of(store.readings, OLD_DAYS[2]) + files_of(store.readings, YOUNG_DAY)
     dropped_folders = {str(path.parent) for path in set(files_of(store.readings)) - set(kept_files)}
@@ -86,7 +111,7 @@ def test_retention_drops_whole_days_and_nothing_else(store, history):
     dropped = [(OLD_DAYS[0], True, 8, 0), (OLD_DAYS[1], True, 16, 0)]
     assert_same_rows(report, [*dropped, (OLD_DAYS[2], False, 8, 8), (YOUNG_DAY, False, 8, 8)])
     assert (files_of(store.readings), files_of(store.hourly)) == (sorted(kept_files), rollup_files)
-    assert set(storage.reclaimable_folders(store)) == dropped_folders
+    assert {path for path in storage.reclaimable_paths(store) if "/data/" in path} == dropped_folders
     assert retention.drop_expired_days(store, at(days=8, hours=23), keep=timedelta(days=7)) == []
 
 

@@ -66,7 +66,7 @@ def test_a_stopped_write_is_invisible(spark, store, stopped_before_publishing):
         store.append(readings(spark, [{}]), Mark("feed"))
     assert rows(store.readings.read()) == []
     assert store.append(readings(spark, [{}]), Mark("feed"))
-    assert len(store.readings.unlisted_paths()) == 1
+    assert sum("/data/" in path for path in store.readings.unlisted_paths()) == 1
 
 
 def test_a_rewrite_keeps_rows_appended_meanwhile_and_yields_to_another_rewrite(spark, store):
