@@ -1,22 +1,25 @@
 """Ranking device days by how faulty they look.
 
-Spark reduces the readings to a few features per device and day. Each device then gets its own model of a
-normal day: the median and spread of every feature, and how the features move together. A day's score is its
-Mahalanobis distance from that normal, so both an extreme value and an unusual combination raise it. A model
-sees one row per day, however much its device sends.
+The readings are reduced to a few features per device and day. Each device then gets its own model of a normal
+day at each of its places, since a move is no fault: the median and spread of every feature, and how the features
+move together. A day's score is its Mahalanobis distance from that normal, so both an extreme value and an
+unusual combination raise it. The windows that fit a model see one row per day, however much the device sends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import is_dated, utc_date
+from motelake.functions.numbers import is_finite
 from motelake.operators.ranking import with_global_rank
+from motelake.session import checkpoint
 
 # The features, each with the smallest spread assumed for it, so that a steady device's noise is no fault.
 _MIN_SPREAD = {
@@ -28,8 +31,13 @@ _MIN_SPREAD = {
     "signal_strength": 2.0,
     "signal_noise": 1.0,
 }
+_FEATURES = tuple(_MIN_SPREAD)
+# The resolution of a temperature sensor, added to a swing so that a swing of 0 has a logarithm.
+_SENSOR_STEP = 0.1
 # A day needs this many temperatures before their swing says anything.
 _MIN_VALUES_FOR_SWING = 6
+# A swing below half a degree is never learnt as normal, or a sensor that was always stuck would look healthy.
+_LOWEST_NORMAL = {"temperature_swing": math.log(0.5 + _SENSOR_STEP)}
 # Correlations start from this many imagined days on which the features are unrelated.
 _PRIOR_DAYS = 10
 # Faulty days enter the correlations as if they were at most this many spreads from normal.
@@ -37,16 +45,14 @@ _LEARNING_LIMIT = 2.5
 # Turns a median absolute deviation into the standard deviation of normal data.
 _MAD_TO_DEVIATION = 1.4826
 
-_SCORE_SCHEMA = "device_name string, day date, readings bigint, fault_score double, main_cause string"
-
 
 def daily_features(readings: DataFrame) -> DataFrame:
     """Climate, battery, tilt and signal of each device and day. What a device does not measure is null."""
     swing = F.max("temperature") - F.min("temperature")
-    features: dict[str, Column] = {
+    features = {
         "temperature_level": F.avg("temperature"),
         # On a log scale, a stuck sensor is as far from a normal swing as a glitch is.
-        "temperature_swing": F.when(F.count("temperature") >= _MIN_VALUES_FOR_SWING, F.log(swing + 0.1)),
+        "temperature_swing": F.when(F.count("temperature") >= _MIN_VALUES_FOR_SWING, F.log(swing + _SENSOR_STEP)),
         "humidity_level": F.avg("humidity"),
         "battery_dip": F.avg("vdd") - F.min("vdd"),
         "tilt": F.degrees(F.atan2(F.hypot(F.avg("x"), F.avg("y")), F.avg("z"))),
@@ -56,7 +62,12 @@ def daily_features(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("device_name").isNotNull() & is_dated())
         .groupBy("device_name", utc_date().alias("day"))
-        .agg(F.count("*").alias("readings"), *(column.alias(name) for name, column in features.items()))
+        .agg(
+            F.count("*").alias("readings"),
+            F.max(F.when(F.col("dev_place").isNotNull(), F.xxhash64("dev_place"))).alias("place_id"),
+            *(column.alias(name) for name, column in features.items()),
+        )
+        .withColumns({name: F.when(is_finite(name), F.col(name)) for name in features})
     )
 
 
@@ -65,30 +76,55 @@ def fault_scores(readings: DataFrame) -> DataFrame:
 
     Rank 1 is the most suspicious day of the whole network. An ordinary day scores about 1 to 4.
     """
-    scores = daily_features(readings).groupBy("device_name").applyInPandas(_device_scorer(), _SCORE_SCHEMA)
-    return with_global_rank(scores, [F.desc("fault_score"), F.col("device_name"), F.col("day")], "fault_rank")
-
-
-def _device_scorer() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The scoring function is nested so that it travels with the task, and executors need not have this package."""
-    names, min_spread = np.array(list(_MIN_SPREAD)), np.array(list(_MIN_SPREAD.values()))
-
-    def score(days: pd.DataFrame) -> pd.DataFrame:
-        values = np.ma.masked_invalid(days[names].to_numpy(dtype=float))
-        offsets = values - np.ma.median(values, axis=0)
-        spread = np.maximum(_MAD_TO_DEVIATION * np.ma.median(abs(offsets), axis=0).filled(0), min_spread)
-        standard, present = (offsets / spread).filled(0), ~np.ma.getmaskarray(values)
-
-        tamed = standard.clip(-_LEARNING_LIMIT, _LEARNING_LIMIT)
-        moments = tamed.T @ tamed + _PRIOR_DAYS * np.eye(len(names))
-        correlation = moments / np.sqrt(np.outer(moments.diagonal(), moments.diagonal()))
-
-        # Each day is judged on the features it has: the others are made unrelated to everything.
-        per_day = np.where(present[:, :, None] & present[:, None, :], correlation, np.eye(len(names)))
-        shares = standard * np.linalg.solve(per_day, standard[:, :, None])[:, :, 0]
-        return days[["device_name", "day", "readings"]].assign(
-            fault_score=np.sqrt(shares.sum(axis=1).clip(min=0)),
-            main_cause=np.where(shares.max(axis=1) > 0, names[shares.argmax(axis=1)], None),
-        )
+    shares, largest = F.col("shares"), F.array_max("shares")
+    cause = F.element_at(F.lit(list(_FEATURES)), F.array_position(shares, largest).cast("int"))
+    scores = _with_shares(_standardised(daily_features(readings))).select(
+        "device_name",
+        "day",
+        "readings",
+        F.sqrt(F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)).alias("fault_score"),
+        F.when(largest > 0, cause).alias("main_cause"),
+    )
+    order = [F.desc("fault_score"), F.col("device_name"), F.col("day")]
+    return with_global_rank(checkpoint(scores), order, "fault_rank")
+
+
+def _standardised(days: DataFrame) -> DataFrame:
+    """Each feature as its distance from the device's median, in units of the device's spread."""
+    device = Window.partitionBy("device_name", "place_id")
+    offsets = days.withColumns(
+        {
+            name: F.col(name) - F.greatest(F.median(name).over(device), F.lit(_LOWEST_NORMAL.get(name)))
+            for name in _FEATURES
+        }
+    )
+    return offsets.withColumns(
+        {
+            name: F.col(name) / F.greatest(_MAD_TO_DEVIATION * F.median(F.abs(name)).over(device), F.lit(least))
+            for name, least in _MIN_SPREAD.items()
+        }
+    )
+
 
-    return score
+def _with_shares(days: DataFrame) -> DataFrame:
+    """Add ``shares``: what each standardised feature contributes to the day's squared distance."""
+    size = len(_FEATURES)
+
+    # Nested, so that it travels with the task and executors need not have this package.
+    @F.pandas_udf("array<double>")
+    def shares(values: pd.Series, products: pd.Series) -> pd.Series:
+        standard = np.stack(values).astype(float)
+        present, standard = ~np.isnan(standard), np.nan_to_num(standard)
+        rows, columns = np.triu_indices(size)
+        moments = np.empty((len(standard), size, size))
+        moments[:, rows, columns] = moments[:, columns, rows] = np.stack(products) + _PRIOR_DAYS * (rows == columns)
+        scale = np.sqrt(moments.diagonal(axis1=1, axis2=2))
+        correlation = moments / scale[:, :, None] / scale[:, None, :]
+        # A day is judged on the features it has: the others are made unrelated to everything.
+        correlation = np.where(present[:, :, None] & present[:, None, :], correlation, np.eye(size))
+        return pd.Series(list(standard * np.linalg.solve(correlation, standard[:, :, None])[:, :, 0]))
+
+    tamed = [f"greatest(least(coalesce({name}, 0), {_LEARNING_LIMIT}), -{_LEARNING_LIMIT})" for name in _FEATURES]
+    pairs = combinations_with_replacement(tamed, 2)
+    sums = (f"sum({a} * {b}) OVER (PARTITION BY device_name, place_id)" for a, b in pairs)
+    return days.withColumn("shares", shares(F.array(*_FEATURES), F.expr(f"array({', '.join(sums)})")))

@@ -178,3 +178,13 @@ def test_planted_faults_rank_first_with_their_cause(spark):
     assert all(row["main_cause"] in causes[(row["day"] - at().date()).days] for row in ranked[:4])
     last = ranked[-1]
     assert (last["device_name"], last["fault_score"], last["main_cause"]) == ("measures nothing", 0.0, None)
+
+
+def test_a_move_is_no_fault_but_a_sensor_that_was_always_stuck_is(spark):
+    given = []
+    for hour in range(0, 20 * 24, 3):
+        place, level = ("office", 20) if hour < 15 * 24 else ("cold room", -18)
+        given.append({"time": at(hours=hour), "dev_place": place, "temperature": level + hour % 24 / 12})
+        given.append({"time": at(hours=hour), "device_name": "stuck", "temperature": 21.1})
+    scores = rows(faults.fault_scores(readings(spark, given)).select("device_name", "fault_score"))
+    assert {(name, score > 5) for name, score in scores} == {("a", False), ("stuck", True)}
