@@ -12,14 +12,8 @@ from types import EllipsisType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.json_values import (
-    computed_once,
-    json_members,
-    json_number,
-    json_string,
-    json_type,
-    strict_json,
-)
+from motelake.functions.json_values import json_members, json_number, json_string, json_type, strict_json
+from motelake.operators.layout import computed_once
 from motelake.session import prepare
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import hour_of_day, parse_instant
-from motelake.functions.json_values import computed_once
+from motelake.operators.layout import computed_once
 from motelake.operators.ranking import median_value
 
 

@@ -18,15 +18,6 @@ _JSON_TYPES = {
 }
 
 
-def computed_once(value: Column) -> Column:
-    """Select a costly ``value`` so that later filters use the result instead of repeating the work.
-
-    Spark pushes a filter below a projection by pasting in each expression it names. It does not push one
-    below a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def strict_json(text: Column) -> Column:
     """``text`` as a VARIANT; null unless it is exactly one JSON value. Needs a prepared session.
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import EPOCH, in_calendar, parse_instant
-from motelake.functions.json_values import computed_once
 from motelake.functions.numbers import percentage
 from motelake.ingest.frame_format import BAD_JSON, BAD_SHAPE, BAD_VALUE, frame_text, with_frame_values
+from motelake.operators.layout import computed_once
 from motelake.schema import READING_COLUMNS
 
 VALID = "valid"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motelake.functions.clock import in_calendar, parse_instant
-from motelake.functions.json_values import computed_once
+from motelake.operators.layout import computed_once
 from motelake.schema import RADIO_RECORD_SCHEMA, READING_SCHEMA
 from motelake.store import Mark, SensorStore, Table
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.json_values import computed_once, json_number, json_string
+from motelake.functions.json_values import json_number, json_string
 from motelake.ingest.frame_format import frame_text
 from motelake.ingest.frames import is_valid, parse_frames
+from motelake.operators.layout import computed_once
 
 
 def receptions(lines: DataFrame) -> DataFrame:

@@ -92,18 +92,15 @@ def fault_scores(readings: DataFrame) -> DataFrame:
 def _standardised(days: DataFrame) -> DataFrame:
     """Each feature as its distance from the device's median, in units of the device's spread."""
     device = Window.partitionBy("device_name", "place_id")
-    offsets = days.withColumns(
-        {
-            name: F.col(name) - F.greatest(F.median(name).over(device), F.lit(_LOWEST_NORMAL.get(name)))
-            for name in _FEATURES
-        }
-    )
-    return offsets.withColumns(
-        {
-            name: F.col(name) / F.greatest(_MAD_TO_DEVIATION * F.median(F.abs(name)).over(device), F.lit(least))
-            for name, least in _MIN_SPREAD.items()
-        }
-    )
+    medians = {f"median_{name}": F.median(name).over(device) for name in _FEATURES}
+
+    def standardised(name: str) -> Column:
+        value, median = F.col(name), F.col(f"median_{name}")
+        spread = _MAD_TO_DEVIATION * F.median(F.abs(value - median)).over(device)
+        normal = F.greatest(median, F.lit(_LOWEST_NORMAL.get(name)))
+        return (value - normal) / F.greatest(spread, F.lit(_MIN_SPREAD[name]))
+
+    return days.withColumns(medians).withColumns({name: standardised(name) for name in _FEATURES}).drop(*medians)
 
 
 def _with_shares(days: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How rows are divided among tasks."""
+"""Steering how a plan is run, without changing what it returns."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def computed_once(value: Column) -> Column:
+    """Select a costly ``value`` so that later filters use the result instead of repeating the work.
+
+    Spark pushes a filter below a projection by pasting in each expression it names. It does not push one
+    below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty, so it costs no task at all."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

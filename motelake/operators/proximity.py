@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from motelake.functions.geo import cartesian, chord_m
 from motelake.operators.components import with_component
 from motelake.operators.joins import sized_lookup
+from motelake.operators.layout import computed_once
 from motelake.session import checkpoint
 
 _AXES = ("x", "y", "z")
@@ -57,7 +58,12 @@ def _linked_cells(points: DataFrame, side: float, reach: float, witnesses: int)
 
 
 def _cube(side: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
+    return _per_axis(f"floor({{axis}} / {side!r}D)")
+
+
+def _per_axis(template: str) -> Column:
+    """A struct of ``x``, ``y`` and ``z``, each the SQL ``template`` with that axis filled in."""
+    return F.expr(f"struct({', '.join(f'{template} AS {axis}'.format(axis=axis) for axis in _AXES)})")
 
 
 def _boxes(points: DataFrame, side: float, witnesses: int) -> DataFrame:
@@ -66,8 +72,8 @@ def _boxes(points: DataFrame, side: float, witnesses: int) -> DataFrame:
     boxed = points.withColumn("box", _cube(side))
     bounds = boxed.groupBy(*keys).agg(
         F.count("*").alias("points"),
-        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+        _per_axis("min({axis})").alias("low"),
+        _per_axis("max({axis})").alias("high"),
     )
     chosen = (
         boxed.withColumn("draw", F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(*_AXES))))
@@ -81,16 +87,14 @@ def _boxes(points: DataFrame, side: float, witnesses: int) -> DataFrame:
 def _neighbouring_cells(cells: DataFrame, side: float, reach: float) -> DataFrame:
     """Pairs ``one``, ``other`` of cells that may be within reach, met in the block that holds ``other``."""
     blocks = [f"block_{axis}" for axis in _AXES]
-
-    def block(coordinate: Column) -> Column:
-        return F.floor(coordinate / (side * _BLOCK_CELLS))
-
+    width = f"{side * _BLOCK_CELLS!r}D"
     visitors = cells.select(F.struct("*").alias("one"))
     residents = cells.select(F.struct("*").alias("other"))
     for name, axis in zip(blocks, _AXES):
-        reached = F.sequence(block(F.col(f"one.low.{axis}") - reach), block(F.col(f"one.high.{axis}") + reach))
-        visitors = visitors.withColumn(name, F.explode(reached))
-        residents = residents.withColumn(name, block(F.col(f"other.low.{axis}")))
+        nearest, farthest = f"one.low.{axis} - {reach!r}D", f"one.high.{axis} + {reach!r}D"
+        reached = f"sequence(floor(({nearest}) / {width}), floor(({farthest}) / {width}))"
+        visitors = visitors.withColumn(name, F.explode(F.expr(reached)))
+        residents = residents.withColumn(name, F.expr(f"floor(other.low.{axis} / {width})"))
     return visitors.join(residents, blocks).where(F.col("one.cell") < F.col("other.cell"))
 
 
@@ -104,31 +108,17 @@ def _child_pairs(unsettled: DataFrame, children: DataFrame) -> DataFrame:
 
 def _test_pairs(pairs: DataFrame, reach: float) -> DataFrame:
     """The pairs that are proven ``linked`` or still unsettled; those proven apart are left out."""
-    one, other = F.col("one"), F.col("other")
-
-    def within_reach(offsets: list[Column]) -> Column:
-        return sum(offset * offset for offset in offsets) <= reach * reach
 
-    def fully_witnessed(box: Column) -> Column:
-        return (F.size(box.witnesses) == box.points) | (box.low == box.high)
+    def within_reach(offset: str) -> str:
+        squares = (f"{offset} * {offset}".format(axis=axis) for axis in _AXES)
+        return f"{' + '.join(squares)} <= {reach * reach!r}D"
 
-    gaps = [
-        F.greatest(one.low[axis] - other.high[axis], other.low[axis] - one.high[axis], F.lit(0.0))
-        for axis in _AXES
-    ]
-    linked = F.exists(
-        one.witnesses,
-        lambda p: F.exists(other.witnesses, lambda q: within_reach([p[axis] - q[axis] for axis in _AXES])),
-    )
+    box_gap = "greatest(one.low.{axis} - other.high.{axis}, other.low.{axis} - one.high.{axis}, 0)"
+    linked = f"exists(one.witnesses, p -> exists(other.witnesses, q -> {within_reach('(p.{axis} - q.{axis})')}))"
+    fully_witnessed = (f"(size({box}.witnesses) = {box}.points OR {box}.low = {box}.high)" for box in ("one", "other"))
     return (
-        pairs.where(within_reach(gaps))
-        .select(
-            one.cell.alias("a"),
-            other.cell.alias("b"),
-            one.box.alias("box_a"),
-            other.box.alias("box_b"),
-            linked.alias("linked"),
-            (fully_witnessed(one) & fully_witnessed(other)).alias("settled"),
-        )
-        .where(~F.col("settled") | F.col("linked"))
+        pairs.where(within_reach(box_gap))
+        .withColumn("linked", computed_once(F.expr(linked)))
+        .where(f"linked OR NOT ({' AND '.join(fully_witnessed)})")
+        .selectExpr("one.cell AS a", "other.cell AS b", "one.box AS box_a", "other.box AS box_b", "linked")
     )

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import HOUR, instant_literal, micros, time_bucket
+from motelake.functions.clock import instant_literal, micros, time_bucket
 
 _RUN_COLUMNS = ("valid_from", "last_seen", "valid_to", "previous_value")
 
@@ -43,12 +43,12 @@ def merge_spans(
     )
 
 
-def hourly_runs(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Runs of an unchanged, non-null ``value`` within each key and hour; see :func:`stitch_runs`.
+def sliced_runs(points: DataFrame, keys: Sequence[str], value: str, slice_width: timedelta) -> DataFrame:
+    """Runs of an unchanged, non-null ``value`` within each key and slice of time; see :func:`stitch_runs`.
 
     ``points`` has one row per key and ``time``. A run lasts from ``valid_from`` to ``last_seen`` and keeps
     the other columns of its first point. ``valid_to`` is the start of the next run and ``previous_value``
-    the value of the one before; both are null at the edge of the hour.
+    the value of the one before; both are null at the edge of the slice.
     """
     runs = points.withColumns(
         {
@@ -58,13 +58,13 @@ def hourly_runs(points: DataFrame, keys: Sequence[str], value: str) -> DataFrame
             "previous_value": F.lit(None).cast(points.schema[value].dataType),
         }
     ).drop("time")
-    return _join_equal_neighbours(runs, keys, value, time_bucket(HOUR, "valid_from"))
+    return _join_equal_neighbours(runs, keys, value, time_bucket(slice_width, "valid_from"))
 
 
 def stitch_runs(runs: DataFrame, keys: Sequence[str], value: str, within: timedelta | None = None) -> DataFrame:
-    """Join :func:`hourly_runs` into the longest runs, or only ``within`` buckets, to be stitched again later.
+    """Join :func:`sliced_runs` into the longest runs, or only ``within`` buckets, to be stitched again later.
 
-    Only the first and last run of each hour meet per key. The others are complete, and each passes
+    Only the first and last run of each slice meet per key. The others are complete, and each passes
     through as a group of its own, so even a key whose value changes all the time stays spread out.
     """
     is_complete = F.col("previous_value").isNotNull() & F.col("valid_to").isNotNull()

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import DAY, is_dated
+from motelake.functions.clock import DAY, HOUR, is_dated
 from motelake.operators.joins import sized_lookup
-from motelake.operators.sequences import hourly_runs, stitch_runs
+from motelake.operators.sequences import sliced_runs, stitch_runs
 from motelake.schema import STRING, TIMESTAMP, combined, schema_of
 from motelake.store import SensorStore, Table, distinct_days
 
@@ -69,7 +69,8 @@ def _sightings(readings: DataFrame) -> DataFrame:
 
 def _runs(readings: DataFrame) -> DataFrame:
     points = _sightings(readings).groupBy("device_name", "time").agg(F.min("dev_place").alias("dev_place"))
-    return stitch_runs(hourly_runs(points, ["device_name"], "dev_place"), ["device_name"], "dev_place", within=DAY)
+    hours = sliced_runs(points, ["device_name"], "dev_place", HOUR)
+    return stitch_runs(hours, ["device_name"], "dev_place", within=DAY)
 
 
 def _stays(runs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motelake.analytics.climate import ANOMALY_DEVIATIONS, anomalous, temperature_baselines
 from motelake.functions.clock import SECOND, arrived_within, utc_date
 from motelake.functions.thresholds import battery_band, is_motion
-from motelake.operators.sequences import hourly_runs, merge_spans, running_records, stitch_runs
+from motelake.operators.sequences import merge_spans, running_records, sliced_runs, stitch_runs
 from motelake.schema import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from motelake.session import cached, checkpoint
 from motelake.store import Mark, SensorStore, Table
@@ -132,7 +132,7 @@ def start_battery_changes(
         # A remembered state has no arrival, so it sorts before its device's new rows and opens the first run.
         rows = state.read(remembered).unionByName(batch, allowMissingColumns=True)
         accepted = running_records(rows, ["device_name"], ["arrived_at", "arrival_id"], "time", SECOND)
-        pieces = hourly_runs(accepted.drop("arrived_at"), ["device_name"], "battery_status")
+        pieces = sliced_runs(accepted.drop("arrived_at"), ["device_name"], "battery_status", SECOND)
         runs = checkpoint(stitch_runs(pieces, ["device_name"], "battery_status"))
         opened = runs.withColumnsRenamed({"valid_from": "time", "previous_value": "previous_status"})
         changes.append(opened.where(F.col("arrival_id").isNotNull()).select(*BATTERY_CHANGE_SCHEMA.names), mark)

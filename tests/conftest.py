@@ -19,6 +19,7 @@ class Interrupted(Exception):
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         # On so few rows, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

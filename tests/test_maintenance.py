@@ -23,15 +23,24 @@ OLD_DAYS = [date(1970, 1, 1), date(2024, 1, 1), date(2024, 1, 2)]
 YOUNG_DAY = date(2024, 1, 3)
 
 
-@pytest.fixture
-def history(spark, store) -> list[tuple]:
-    """Four days of readings with repeats and nulls, loaded into the store in two parts and rolled up."""
+@pytest.fixture(scope="module")
+def template(spark, tmp_path_factory) -> tuple[str, list[tuple]]:
+    """A store with four days of readings, repeats and nulls included, loaded in two parts and rolled up."""
+    store = SensorStore.create(spark, str(tmp_path_factory.mktemp("template")))
     times = [UNDATED, at(), at(hours=5), at(days=2, microseconds=-1), at(days=2)]
     given = readings(spark, [{"time": time, "device_name": name} for time in times for name in ("b", None, "a", "")])
     for part in range(2):
         store.append(given, Mark("feed", part))
     rebuild_hourly(store)
-    return rows(given) * 2
+    return store.root, rows(given) * 2
+
+
+@pytest.fixture
+def history(store, template) -> list[tuple]:
+    """Fill the test's store with a copy of the template, and return its readings."""
+    root, stored = template
+    shutil.copytree(root, store.root, dirs_exist_ok=True)
+    return stored
 
 
 def files_of(table, day: date | None = None) -> list[Path]:

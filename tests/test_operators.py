@@ -18,7 +18,7 @@ from motelake.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, null_s
 from motelake.operators.layout import sorted_rows
 from motelake.operators.proximity import with_neighbourhood
 from motelake.operators.ranking import exact_median, newest_per_key, with_global_rank
-from motelake.operators.sequences import hourly_runs, merge_spans, running_records, stitch_runs
+from motelake.operators.sequences import merge_spans, running_records, sliced_runs, stitch_runs
 from tests.building import at, table_of
 from tests.comparing import assert_same_rows, executed_plan, rows
 
@@ -145,7 +145,7 @@ def test_runs_are_stitched_across_hours(spark, change_rate):
         (run[0][2], run[0][1], run[-1][1], after and after[0][1], before and before[0][2], run[0][3])
         for before, run, after in zip([None, *runs], runs, [*runs[1:], None])
     ]
-    pieces = hourly_runs(table_of(spark, "k string, time timestamp, v string, id int", points), ["k"], "v")
+    pieces = sliced_runs(table_of(spark, "k string, time timestamp, v string, id int", points), ["k"], "v", HOUR)
     for runs_so_far in (pieces, stitch_runs(pieces, ["k"], "v", within=DAY)):
         stitched = stitch_runs(runs_so_far, ["k"], "v")
         assert_same_rows(stitched.select("v", "valid_from", "last_seen", "valid_to", "previous_value", "id"), expected)
