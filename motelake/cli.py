@@ -110,6 +110,13 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return views.run_sql(SensorStore(spark, args.store), args.statement)
 
 
+def _save_view(spark: SparkSession, args: Namespace) -> None:
+    """Keep a SELECT under a name, after checking that it is valid."""
+    store = SensorStore(spark, args.store)
+    views.run_sql(store, f"SELECT * FROM ({args.statement})")
+    store.save_view(args.name, args.statement)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export readings or daily means as CSV, or the gateway map as GeoJSON."""
     _EXPORTS[args.what](SensorStore(spark, args.store).readings.scan(args.start, args.end), args.target)
@@ -207,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_dashboard, loads=True).add_argument("log", nargs="?")
     add(_report, timed=True).add_argument("name", choices=reports.REPORTS)
     add(_sql, "statement")
+    add(_save_view, "name", "statement")
     sub = add(_export)
     sub.add_argument("what", choices=_EXPORTS)
     sub.add_argument("target", help="a folder that does not exist yet")

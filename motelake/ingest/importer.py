@@ -98,7 +98,7 @@ def import_lines(
     with cached(_parsed(lines, require_time)) as parsed:
         judged = _with_commits(parsed, batch_size) if stop_on_error else parsed.withColumn("committed", is_valid())
         readings = readings_of(judged.where("committed"))
-        is_new = mark is None or not store.readings.listing().has(mark)
+        is_new = not store.readings.listing().has(mark)
         files = checkpoint(_file_outcomes(judged, is_new, stop_on_error))
         side_by_side(
             store.spark,

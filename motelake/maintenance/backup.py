@@ -163,7 +163,7 @@ def verify_backup(backup: Backup, store: SensorStore) -> DataFrame:
     """Check a backup, then show per day which readings a restore would bring back or lose.
 
     Equal rows are paired one to one. Each day is first reduced to a count and a checksum, so only the days
-    that both sides hold and that differ have their rows shuffled and compared.
+    that both sides hold and that differ are compared row by row, and those by 128 bits of hash per row.
     """
     saved, live = backup.read(READINGS_TABLE), store.readings.read(with_day=True)
 
@@ -185,7 +185,7 @@ def verify_backup(backup: Backup, store: SensorStore) -> DataFrame:
     unpaired = (
         both(saved, live)
         .where(is_one_of(DAY_COLUMN, disputed))
-        .groupBy(*saved.columns)
+        .groupBy(DAY_COLUMN, *(F.expr(_row_hash(saved, seed)) for seed in range(2)))
         .agg(F.sum(side).alias("surplus"))
         .groupBy(DAY_COLUMN)
         .agg(F.sum(F.greatest(surplus, F.lit(0))).alias("unpaired"))
@@ -236,14 +236,18 @@ def _read_copy(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _digest(rows: DataFrame) -> DataFrame:
     """The number of ``rows`` per day and device, and a ``checksum`` of all their values that ignores row order."""
-    # The hash skips nulls, so their places are hashed too.
-    parts = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
     device = F.col("device_name") if "device_name" in rows.columns else F.lit(None).cast("string")
     return rows.groupBy(DAY_COLUMN, device.alias("device_name")).agg(
-        F.count("*").alias("rows"), F.expr(f"sum(CAST(xxhash64({parts}) AS decimal(27, 0))) AS checksum")
+        F.count("*").alias("rows"), F.expr(f"sum(CAST({_row_hash(rows)} AS decimal(27, 0))) AS checksum")
     )
 
 
+def _row_hash(rows: DataFrame, seed: int = 0) -> str:
+    """SQL for a hash of a whole row. The hash function skips nulls, so their places are hashed too."""
+    parts = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
+    return f"xxhash64({seed}, {parts})"
+
+
 def _statistics(digest: DataFrame) -> dict:
     figures = digest.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),

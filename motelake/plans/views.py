@@ -61,6 +61,5 @@ def _offer(spark: SparkSession, tables: Mapping[str, DataFrame], views: Mapping[
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     offer_daily_summary(tables[READINGS_TABLE])
-    # The standard view comes first, so that the others can build on it.
-    for name in sorted(views, key=lambda name: (name != LATEST_VIEW, name)):
-        spark.sql(views[name]).createOrReplaceTempView(name)
+    for name, statement in views.items():
+        spark.sql(statement).createOrReplaceTempView(name)

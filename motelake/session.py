@@ -42,13 +42,13 @@ def get_session(app_name: str = "motelake", master: str | None = None, **setting
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library depends on to a session made elsewhere."""
+    """Apply the settings the library depends on, and defaults for a few that the session leaves unset."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    if _is_local(spark):
-        for key, value in _single_machine_defaults(spark).items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
+    for key, value in (_single_machine_defaults if _is_local(spark) else _cluster_defaults)(cores).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -113,9 +113,20 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+def _cluster_defaults(cores: int) -> dict[str, str]:
     return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Adaptive execution merges partitions that are too small, but does not split a large aggregation.
+        "spark.sql.shuffle.partitions": str(max(200, 3 * cores)),
+        # Keeps the state of streaming windows off the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
+def _single_machine_defaults(cores: int) -> dict[str, str]:
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
         # A local disk lists folders faster than a listing job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Creating a file costs more than filling it, so even small tables are written on all cores.

@@ -53,7 +53,8 @@ class SensorStore:
         Table.create(spark, f"{root}/{READINGS_TABLE}", schema, "time")
         Table.create(spark, f"{root}/{HOURLY_TABLE}", HOURLY_SCHEMA, "hour")
         store = cls(spark, root)
-        store.save_view(LATEST_VIEW, LATEST_VIEW_SQL)
+        if LATEST_VIEW not in store.saved_views():
+            store.save_view(LATEST_VIEW, LATEST_VIEW_SQL)
         return store
 
     def table(self, name: str) -> Table:
@@ -69,16 +70,17 @@ class SensorStore:
         names = files.list_names(self.spark, self.root)
         return {name: self.table(name) for name in names if Table.exists(self.spark, f"{self.root}/{name}")}
 
-    def save_view(self, name: str, statement: str) -> bool:
-        """Keep a ``SELECT`` over the tables under ``name``. Returns false if that view exists already."""
-        if not (name.isidentifier() and name.isascii() and name[0] != "_"):
+    def save_view(self, name: str, statement: str) -> None:
+        """Keep a ``SELECT`` over the tables and earlier views under ``name``, in place of any view of that name."""
+        if not (name.isidentifier() and name.isascii()):
             raise ValueError(f"{name!r} is not a usable view name.")
-        return files.create_text(self.spark, f"{self.root}/views/{name}.sql", statement)
+        number = len(files.list_names(self.spark, f"{self.root}/views"))
+        files.create_text(self.spark, f"{self.root}/views/{number:06d}.{name}.sql", statement)
 
     def saved_views(self) -> dict[str, str]:
-        """The statements of all saved views, by name."""
+        """The current statements of all saved views, by name, oldest view first."""
         return {
-            file_name.removesuffix(".sql"): files.read_text(self.spark, f"{self.root}/views/{file_name}")
+            file_name.split(".")[1]: files.read_text(self.spark, f"{self.root}/views/{file_name}")
             for file_name in files.list_names(self.spark, f"{self.root}/views")
         }
 

@@ -14,11 +14,11 @@ erased: folders that have left the listing stay for readers that still use them,
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -58,7 +58,7 @@ class Mark(NamedTuple):
     position: int = 0
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Listing:
     """One version of a table: its folders, and the position that each source has reached."""
 
@@ -68,9 +68,9 @@ class Listing:
     folders: tuple[Folder, ...]
     marks: Mapping[str, int]
 
-    def has(self, mark: Mark) -> bool:
-        """Whether the mark's source has been loaded at least that far."""
-        return mark.source in self.marks and self.marks[mark.source] >= mark.position
+    def has(self, mark: Mark | None) -> bool:
+        """Whether there is a mark and its source has been loaded at least that far."""
+        return mark is not None and mark.source in self.marks and self.marks[mark.source] >= mark.position
 
     def to_json(self) -> str:
         """The listing as it is stored."""
@@ -166,19 +166,20 @@ class Table:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Add ``rows``. If ``mark`` has been reached before, add nothing and return false."""
-        return self.replace([], rows, mark)
-
-    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> bool:
-        """Replace the whole content by ``rows``, unless ``mark`` has been reached before."""
-        return self.replace(self.folders(), rows, mark)
-
-    def replace(self, folders: Collection[Folder], rows: DataFrame, mark: Mark | None = None) -> bool:
-        """Replace ``folders`` by ``rows``, which may be read from them, unless ``mark`` has been reached."""
-        if mark is not None and self.listing().has(mark):
+        if self.listing().has(mark):
             return False
-        self.publish(self.write(rows), folders, mark)
+        self.publish(self.write(rows), mark=mark)
         return True
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole content by ``rows``."""
+        self.replace(self.folders(), rows)
+
+    def replace(self, folders: Collection[Folder], rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make ``rows`` all that their days hold, in place of ``folders``, unless ``mark`` has been reached."""
+        if not self.listing().has(mark):
+            self.publish(self.write(rows), folders, mark, whole_days=True)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows whose ``keys``, the time column among them, occur in ``changes``; add the rest."""
         with cached(changes):
@@ -208,29 +209,38 @@ class Table:
         days = (name.removeprefix(f"{DAY_COLUMN}=") for name in files.list_names(self.spark, target))
         return [Folder(write, date.fromisoformat(day)) for day in days]
 
-    def publish(self, added: Sequence[Folder], removed: Collection[Folder] = (), mark: Mark | None = None) -> None:
-        """In one step, add and remove folders and record ``mark``. Folders appended meanwhile are kept."""
-        gone = set(removed)
+    def publish(
+        self,
+        added: Sequence[Folder],
+        removed: Collection[Folder] = (),
+        mark: Mark | None = None,
+        whole_days: bool = False,
+    ) -> None:
+        """In one step, add and remove folders and record ``mark``.
+
+        Folders that others have added meanwhile are kept, unless ``added`` are meant to be ``whole_days``.
+        """
+        gone, claimed = set(removed), {folder.day for folder in added if whole_days}
 
         def changed(current: Listing) -> Listing:
-            if not gone.issubset(current.folders) or (mark is not None and current.has(mark)):
+            kept = [folder for folder in current.folders if folder not in gone]
+            if not gone.issubset(current.folders) or current.has(mark) or any(day in claimed for _, day in kept):
                 raise ConcurrentChange(self.path)
-            kept = (folder for folder in current.folders if folder not in gone)
             marks = current.marks if mark is None else {**current.marks, mark.source: mark.position}
-            return replace(current, folders=(*kept, *added), marks=marks)
+            return dataclasses.replace(current, folders=(*kept, *added), marks=marks)
 
         self._advance(changed)
 
     def reset(self, folders: Sequence[Folder], marks: Mapping[str, int]) -> None:
         """In one step, make ``folders`` and ``marks`` all that the table has."""
-        self._advance(lambda current: replace(current, folders=tuple(folders), marks=marks))
+        self._advance(lambda current: dataclasses.replace(current, folders=tuple(folders), marks=marks))
 
     def _advance(self, change: Callable[[Listing], Listing]) -> None:
         """Store the next version, starting over if another application took its number first."""
         with _PUBLISHING:
             while True:
                 current = self.listing()
-                following = replace(change(current), version=current.version + 1)
+                following = dataclasses.replace(change(current), version=current.version + 1)
                 if files.create_text(self.spark, _listing_path(self.path, following.version), following.to_json()):
                     return
 

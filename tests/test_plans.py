@@ -18,7 +18,9 @@ from tests.comparing import assert_same_rows, rows
 
 
 def test_sql_sees_the_current_tables_and_saved_views(spark, store):
-    store.save_view("cold", "SELECT device_name FROM latest_sensor_readings WHERE temperature < 0")
+    store.save_view("frozen", "SELECT * FROM a_mistake")
+    store.save_view("cold", "SELECT device_name FROM frozen")
+    store.save_view("frozen", "SELECT * FROM latest_sensor_readings WHERE temperature < 0")
     assert rows(views.run_sql(store, "SELECT * FROM cold")) == []
     given = readings(spark, series("temperature", [None, -1.0, 5.0], time=at(days=3, minutes=80)))
     store.append(given)

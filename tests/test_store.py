@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motelake.schema import HOURLY_SCHEMA, INT, READING_COLUMNS, STRING, TIMESTAMP, schema_of
-from motelake.session import scratch_folder, side_by_side
+from motelake.session import side_by_side
 from motelake.store import Mark, SensorStore
 from motelake.store.table import ConcurrentChange
 from tests.building import UNDATED, arrivals, at, readings, series, table_of
@@ -81,6 +81,13 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_and_yields_to_another_rewrite(s
     assert_same_rows(table.read().select("vdd"), [(1,), (2,)])
 
 
+def test_two_jobs_cannot_both_be_first_to_fill_a_day(spark, store):
+    nothing_yet = store.readings.folders()
+    store.readings.replace(nothing_yet, readings(spark, [{}]))
+    with pytest.raises(ConcurrentChange):
+        store.readings.replace(nothing_yet, readings(spark, [{}]))
+
+
 def test_appends_side_by_side_are_all_kept(spark, store):
     side_by_side(spark, *[lambda: store.append(readings(spark, [{}]))] * 4)
     assert store.readings.read().count() == 4
@@ -111,7 +118,3 @@ def test_a_hot_day_is_written_by_several_tasks(spark, store, configure):
     table = store.side_table("values", schema_of(time=TIMESTAMP, key=STRING), "time")
     table.append(spark.range(0, 20_000, 1, 8).selectExpr("timestamp_seconds(0) AS time", "md5(string(id)) AS key"))
     assert len(table.read().inputFiles()) > 3
-
-
-def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
-    assert scratch_folder(spark, "test").startswith(spark.sparkContext.getCheckpointDir())
