@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import DAY, HOUR, QUARTER_HOUR, WEEK, time_bucket, trailing
+from motelake.functions.nulls import present
 from motelake.functions.numbers import correlation, level_and_range, round_computed, rounded_mean, whole_mean
 from motelake.functions.ordering import descending, newest_first
 from motelake.operators.layout import sorted_rows
@@ -111,13 +112,14 @@ def temperature_extremes(readings: DataFrame) -> DataFrame:
     lowest = readings.agg(F.min("temperature")).scalar()
     shown = readings.select("time", "device_name", "dev_place", "temperature")
     extremes = shown.where((F.col("temperature") == highest) | (F.col("temperature") == lowest))
-    return sorted_rows(extremes, descending("temperature", "time", "device_name", "dev_place"))
+    return sorted_rows(extremes, descending("temperature", "time", "device_name", "dev_place"), rare=True)
 
 
 def temperature_anomalies(readings: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
     """Readings far from their device's all-time mean temperature, newest first. A stuck sensor has none."""
     shown = readings.select("time", "device_name", "dev_place", "temperature")
-    return sorted_rows(anomalous(shown, temperature_baselines(readings), deviations), newest_first(shown.columns))
+    anomalies = anomalous(shown, temperature_baselines(readings), deviations)
+    return sorted_rows(anomalies, newest_first(shown.columns), rare=True)
 
 
 def temperature_baselines(readings: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ def anomalous(readings: DataFrame, normal: DataFrame, deviations: float = ANOMAL
 def temperature_humidity_corr(readings: DataFrame) -> DataFrame:
     """How temperature and humidity move together at each place; null where either never changes."""
     return (
-        _having(_having(readings, "temperature"), "humidity")
+        _having(readings, "temperature", "humidity")
         .groupBy("dev_place")
         .agg(
             round_computed(correlation("temperature", "humidity"), 3).alias("temp_humidity_correlation"),
@@ -152,8 +154,8 @@ def trend(
     return grouped.agg(*measures).orderBy(descending(period, *keys))
 
 
-def _having(readings: DataFrame, measure: str) -> DataFrame:
-    return readings.where(F.col(measure).isNotNull())
+def _having(readings: DataFrame, *measures: str) -> DataFrame:
+    return readings.where(present(*measures))
 
 
 def _avg_temp(decimals: int = 2) -> Column:

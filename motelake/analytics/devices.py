@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from motelake.analytics.climate import trend
 from motelake.functions.clock import DAY, WEEK, as_utc, trailing
+from motelake.functions.nulls import present
 from motelake.functions.numbers import percentage, whole_mean
 from motelake.functions.ordering import ascending, descending, newest_first
 from motelake.functions.thresholds import (
@@ -91,7 +92,7 @@ def device_health_board(
     as_of = as_utc(as_of)
     this_week = trailing(WEEK, as_of)
     return (
-        readings.where(F.col("device_name").isNotNull())
+        readings.where(present("device_name"))
         .groupBy("device_name")
         .agg(
             F.max("time").alias("last_seen"),
@@ -107,7 +108,7 @@ def device_health_board(
 
 
 def _with_voltage(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("vdd").isNotNull())
+    return readings.where(present("vdd"))
 
 
 def _newest_voltage() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motelake.functions.nulls import present
 from motelake.functions.numbers import six_decimals
 from motelake.functions.ordering import ascending
 from motelake.operators.components import with_component
@@ -18,7 +19,7 @@ LONGITUDE = "gateway_longitude"
 
 def gateway_records(readings: DataFrame) -> DataFrame:
     """Every distinct gateway id and complete position. The other summaries accept these as readings."""
-    located = readings.where(F.col(LATITUDE).isNotNull() & F.col(LONGITUDE).isNotNull())
+    located = readings.where(present(LATITUDE, LONGITUDE))
     return located.select("gateway_id", LATITUDE, LONGITUDE).distinct()
 
 
@@ -103,7 +104,8 @@ def coverage_islands(readings: DataFrame) -> DataFrame:
     A device stands for a link from each of its gateways to its lowest one, so the graph that is searched
     has only the gateways as nodes.
     """
-    links = checkpoint(readings.select("device_name", "gateway_id").dropna().distinct())
+    ends = ("device_name", "gateway_id")
+    links = checkpoint(readings.where(present(*ends)).select(*ends).distinct())
     homes = sized_lookup(links.groupBy("device_name").agg(F.min("gateway_id").alias("home")))
     edges = links.join(homes, "device_name").select(F.col("gateway_id").alias("a"), F.col("home").alias("b"))
     devices = homes.select(F.lit("device").alias("node_type"), F.col("device_name").alias("node_id"), "home")

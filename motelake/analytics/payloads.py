@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.json_values import json_members, json_number, json_string, json_type, strict_json
+from motelake.functions.nulls import present
 from motelake.operators.layout import computed_once
 from motelake.session import prepare
 
@@ -61,7 +62,7 @@ def search_payload(readings: DataFrame, searches: Mapping[str, PayloadSearch]) -
     return (
         candidates.withColumn("_payload", computed_once(strict_json(text)))
         .select(F.explode(F.array(*hits)).alias("search_name"), *readings.columns)
-        .where(F.col("search_name").isNotNull())
+        .where(present("search_name"))
     )
 
 

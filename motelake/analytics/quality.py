@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import HOUR, as_utc, is_dated, micros, time_bucket, utc_date
+from motelake.functions.nulls import present
 from motelake.functions.numbers import percentage
 from motelake.session import checkpoint
 
@@ -59,7 +60,7 @@ def device_outages(
     """
     as_of = as_utc(as_of)
     buckets = (
-        readings.where(F.col("device_name").isNotNull() & is_dated() & (F.col("time") <= as_of))
+        readings.where(present("device_name") & is_dated() & (F.col("time") <= as_of))
         .groupBy("device_name", time_bucket(longer_than))
         .agg(F.min("time").alias("first"), F.max("time").alias("silent_from"))
     )
@@ -75,7 +76,7 @@ def device_outages(
 def hourly_gap_fill(readings: DataFrame, max_hours_apart: int = 6) -> DataFrame:
     """An hourly temperature series per device, with short gaps filled by linear interpolation."""
     measured = (
-        readings.where(F.col("device_name").isNotNull() & F.col("temperature").isNotNull())
+        readings.where(present("device_name", "temperature"))
         .groupBy("device_name", time_bucket(HOUR).alias("hour"))
         .agg(F.avg("temperature").alias("mean"), F.count("*").alias("readings"))
     )
@@ -109,7 +110,7 @@ def frame_loss(readings: DataFrame) -> DataFrame:
     taken within each hour first and then between hours, so no task sorts a busy unit's whole history.
     """
     frames = (
-        readings.where(F.col("dev_eui").isNotNull() & F.col("frame_counter").isNotNull() & is_dated())
+        readings.where(present("dev_eui", "frame_counter") & is_dated())
         .select("dev_eui", "time", F.col("frame_counter").cast("bigint").alias("counter"))
         .distinct()
         .withColumn("hour", time_bucket(HOUR))

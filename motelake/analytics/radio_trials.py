@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import hour_of_day, parse_instant
+from motelake.functions.nulls import present
 from motelake.operators.layout import computed_once
 from motelake.operators.ranking import median_value
 
@@ -16,7 +17,7 @@ def delivery_ratio(records: DataFrame) -> DataFrame:
     What was transmitted is taken from the range of counter values heard under any setting of the trial.
     """
     settings = (
-        records.dropna(subset=["addr", "fcount", "test"])
+        records.where(present("addr", "fcount", "test"))
         .groupBy("log_file", "addr", "test")
         .agg(
             F.min("freq").alias("freq"),
@@ -41,7 +42,7 @@ def channel_profile(records: DataFrame) -> DataFrame:
     keys = ["freq", "sf", "hour_of_day"]
     levels = (
         records.withColumn("time", computed_once(parse_instant(F.col("timestamp"), require_time=True)))
-        .where(F.col("time").isNotNull())
+        .where(present("time"))
         .groupBy("freq", "sf", hour_of_day().alias("hour_of_day"), "snr")
         .agg(
             F.count("*").alias("records"),

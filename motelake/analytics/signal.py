@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motelake.functions.nulls import present
 from motelake.functions.numbers import correlation, rounded_mean, varies
 from motelake.functions.ordering import descending, newest_first
 from motelake.functions.thresholds import POOR_RSSI_DBM, POOR_SNR_DB, is_poor_signal
@@ -20,7 +21,7 @@ _PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def signal_by_device(readings: DataFrame) -> DataFrame:
     """Plain means of the decibel values per device and place, strongest first."""
     return (
-        readings.where(F.col("rssi").isNotNull())
+        readings.where(present("rssi"))
         .groupBy("device_name", "dev_place")
         .agg(
             rounded_mean("rssi", 1).alias("avg_rssi"),
@@ -67,8 +68,8 @@ def signal_weather_corr(
     """Each link's signal strength in dry and wet weather, by the rain last observed before each reading."""
     # Averaging copies of one rate could add noise that makes a constant rain look varying.
     rain = F.when(varies("rain_rate"), F.avg("rain_rate")).otherwise(F.min("rain_rate"))
-    observations = weather.where(F.col("rain_rate").isNotNull()).groupBy("observed_at").agg(rain.alias("rain"))
-    receptions = readings.select("time", "device_name", "gateway_id", "rssi").dropna()
+    observations = weather.where(present("rain_rate")).groupBy("observed_at").agg(rain.alias("rain"))
+    receptions = readings.where(present("device_name", "gateway_id", "rssi"))
     return (
         as_of_join(receptions, observations, "time", "observed_at", max_age)
         .groupBy("device_name", "gateway_id")

@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_import_radio, "log", loads=True)
     add(_follow, "folder", "checkpoint").add_argument("--every", help="such as '1 minute'; default: once")
     add(_dashboard, loads=True).add_argument("log", nargs="?")
-    add(_report, timed=True).add_argument("name", choices=reports.REPORTS)
+    add(_report, timed=True).add_argument("name", choices=reports.REPORTS, metavar="name", help="%(choices)s")
     add(_sql, "statement")
     add(_save_view, "name", "statement")
     sub = add(_export)

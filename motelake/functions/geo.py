@@ -14,7 +14,7 @@ def great_circle_m(latitude_a: str, longitude_a: str, latitude_b: str, longitude
     """The distance along the surface between two positions, by the haversine formula."""
     north = F.sin(F.radians(F.col(latitude_b) - F.col(latitude_a)) / 2)
     east = F.sin(F.radians(F.col(longitude_b) - F.col(longitude_a)) / 2)
-    haversine = north * north + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east * east
+    haversine = north**2 + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * east**2
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motelake.functions.clock import in_calendar, parse_instant
+from motelake.functions.nulls import present
 from motelake.operators.layout import computed_once
 from motelake.schema import RADIO_RECORD_SCHEMA, READING_SCHEMA
 from motelake.store import Mark, SensorStore, Table
@@ -42,7 +43,7 @@ def radio_quarantine(store: SensorStore) -> Table:
 def import_radio_records(records: DataFrame, store: SensorStore, mark: Mark | None = None) -> None:
     """Append one reading per record with a real ISO 8601 timestamp, and quarantine the other records."""
     timed = records.withColumn("time", computed_once(parse_instant(F.col("timestamp"), require_time=True)))
-    readable = F.col("time").isNotNull() & in_calendar("time")
+    readable = present("time") & in_calendar("time")
     accepted = timed.where(readable).withColumn(
         "settings", F.to_json(F.struct(*_SETTINGS), {"ignoreNullFields": "true"})
     )

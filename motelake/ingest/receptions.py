@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.json_values import json_number, json_string
+from motelake.functions.nulls import present
 from motelake.ingest.frame_format import frame_text
 from motelake.ingest.frames import is_valid, parse_frames
 from motelake.operators.layout import computed_once
@@ -45,7 +46,7 @@ def receptions(lines: DataFrame) -> DataFrame:
             "gateway_id",
             "level",
             F.get(entries, 0)["id"].eqNullSafe(gateway).alias("listed_first"),
-            (F.col("level").isNotNull() & (F.col("level") == F.col("best"))).alias("strongest"),
+            (present("level") & (F.col("level") == F.col("best"))).alias("strongest"),
             (F.size("gateways") == 1).alias("sole_receiver"),
         )
     )

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motelake.functions.nulls import present
 from motelake.functions.ordering import ascending
 from motelake.operators.ranking import first_per_key
 from motelake.operators.sequences import merge_spans
@@ -44,7 +45,7 @@ def deduplicate(readings: DataFrame, within: timedelta = timedelta(seconds=5)) -
     dropped its own copies.
     """
     instant = [*_FRAME, "time"]
-    identifiable = F.col("dev_eui").isNotNull() & F.col("frame_counter").isNotNull()
+    identifiable = present("dev_eui", "frame_counter")
     known = readings.where(identifiable)
     one = F.lit(1).cast("bigint").alias("copies")
 

@@ -143,7 +143,11 @@ def restore_store(spark: SparkSession, backup_path: str, store_root: str, confir
         name: Table.create(spark, f"{store_root}/{name}", backup.schema(name), entry["time_column"])
         for name, entry in backup.tables.items()
     }
-    writes = [partial(table.write, backup.read(name).drop(DAY_COLUMN)) for name, table in tables.items()]
+    # A copy keeps the rows of each stored file together, so they need no shuffle to be divided by day again.
+    writes = [
+        partial(table.write, backup.read(name).drop(DAY_COLUMN), arrange=lambda rows: rows)
+        for name, table in tables.items()
+    ]
     written = dict(zip(tables, side_by_side(spark, *writes)))
     store = SensorStore(spark, store_root)
     for name, table in store.tables().items():

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import hour_of_day, is_dated
+from motelake.functions.nulls import present
 from motelake.functions.numbers import is_finite
 from motelake.operators.ranking import with_global_rank
 
@@ -35,7 +36,7 @@ class ClimateClusters:
 def daily_curves(readings: DataFrame) -> DataFrame:
     """``curve``, the mean temperature in each hour of the day, of every place that has all 24."""
     return (
-        readings.where(F.col("dev_place").isNotNull() & is_finite("temperature") & is_dated())
+        readings.where(present("dev_place") & is_finite("temperature") & is_dated())
         .groupBy("dev_place", hour_of_day().alias("hour"))
         .agg(F.avg("temperature").alias("mean"))
         .groupBy("dev_place")

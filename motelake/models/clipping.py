@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motelake.functions.nulls import present
 from motelake.operators.joins import sized_lookup
 from motelake.operators.outliers import is_beyond
 from motelake.session import checkpoint, written
@@ -28,7 +29,7 @@ def clipped_baseline(
     ``kept`` and ``dropped`` count its values, and ``rounds`` the clippings that dropped any.
     """
     levels = checkpoint(
-        readings.where(F.col("device_name").isNotNull() & F.col("temperature").isNotNull())
+        readings.where(present("device_name", "temperature"))
         .groupBy("device_name", F.col("temperature").alias("value"))
         .agg(F.count("*").alias("weight"), F.lit(None).cast("int").alias("dropped_in"))
     )
@@ -41,8 +42,8 @@ def clipped_baseline(
 
 
 def _clip_in_place(levels: DataFrame, deviations: float, max_rounds: int) -> DataFrame:
-    *_, clipped = levels, *_clippings(levels, _attach_by_window, deviations, max_rounds)
-    return _summary(clipped, _attach_by_window)
+    stages = [levels, *_clippings(levels, _attach_by_window, deviations, max_rounds)]
+    return _summary(stages[-1], _attach_by_window)
 
 
 def _clip_spread_out(levels: DataFrame, deviations: float, max_rounds: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import is_dated, utc_date
+from motelake.functions.nulls import present
 from motelake.functions.numbers import is_finite
 from motelake.operators.ranking import with_global_rank
 from motelake.session import checkpoint
@@ -60,11 +61,11 @@ def daily_features(readings: DataFrame) -> DataFrame:
         "signal_noise": F.avg("lora_snr"),
     }
     return (
-        readings.where(F.col("device_name").isNotNull() & is_dated())
+        readings.where(present("device_name") & is_dated())
         .groupBy("device_name", utc_date().alias("day"))
         .agg(
             F.count("*").alias("readings"),
-            F.max(F.when(F.col("dev_place").isNotNull(), F.xxhash64("dev_place"))).alias("place_id"),
+            F.max(F.when(present("dev_place"), F.xxhash64("dev_place"))).alias("place_id"),
             *(column.alias(name) for name, column in features.items()),
         )
         .withColumns({name: F.when(is_finite(name), F.col(name)) for name in features})
@@ -111,14 +112,14 @@ def _with_shares(days: DataFrame) -> DataFrame:
     @F.pandas_udf("array<double>")
     def shares(values: pd.Series, products: pd.Series) -> pd.Series:
         standard = np.stack(values).astype(float)
-        present, standard = ~np.isnan(standard), np.nan_to_num(standard)
+        known, standard = ~np.isnan(standard), np.nan_to_num(standard)
         rows, columns = np.triu_indices(size)
         moments = np.empty((len(standard), size, size))
         moments[:, rows, columns] = moments[:, columns, rows] = np.stack(products) + _PRIOR_DAYS * (rows == columns)
         scale = np.sqrt(moments.diagonal(axis1=1, axis2=2))
         correlation = moments / scale[:, :, None] / scale[:, None, :]
         # A day is judged on the features it has: the others are made unrelated to everything.
-        correlation = np.where(present[:, :, None] & present[:, None, :], correlation, np.eye(size))
+        correlation = np.where(known[:, :, None] & known[:, None, :], correlation, np.eye(size))
         return pd.Series(list(standard * np.linalg.solve(correlation, standard[:, :, None])[:, :, 0]))
 
     tamed = [f"greatest(least(coalesce({name}, 0), {_LEARNING_LIMIT}), -{_LEARNING_LIMIT})" for name in _FEATURES]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import DAY, HOUR, as_utc, is_within, micros, to_micros
+from motelake.functions.nulls import present
 from motelake.functions.numbers import is_finite
 from motelake.operators.ranking import exact_median, median_value
 
@@ -39,7 +40,7 @@ def forecast_temperature(readings: DataFrame, origin: datetime, history_days: in
             F.map_from_entries(F.collect_list(F.struct(slot, F.struct(usual, yesterday)))).alias("slots"),
             _middle(F.slice(latest_first["difference"], 1, _RECENT_HOURS)).alias("difference"),
         )
-        .where(F.col("flat_temp").isNotNull())
+        .where(present("flat_temp"))
     )
 
     def known(shift: int) -> Column:
@@ -82,7 +83,7 @@ def _daily_slots(readings: DataFrame, origin: datetime, history_days: int) -> Da
     keys = ["device_name", "hours_since"]
     history = readings.where(is_within("time", origin - history_days * DAY, origin))
     hours = (
-        history.where(F.col("device_name").isNotNull() & is_finite("temperature"))
+        history.where(present("device_name") & is_finite("temperature"))
         .groupBy("device_name", _hours_since(origin).alias("hours_since"), "temperature")
         .agg(F.count("*").alias("values"))
         .withColumn("middle", median_value(keys, "temperature", "values"))

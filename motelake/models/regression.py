@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from motelake.functions.clock import is_dated, utc_date
 from motelake.functions.geo import great_circle_m
+from motelake.functions.nulls import present
 from motelake.functions.numbers import varies
 from motelake.functions.thresholds import FAIR_BATTERY_MV
+from motelake.operators.layout import computed_once
 
 # A battery that loses less than this per day is not expected to run low.
 _NOTICEABLE_DRAIN_MV = 0.01
@@ -24,7 +26,7 @@ def battery_life_forecast(readings: DataFrame, low_mv: int = FAIR_BATTERY_MV, mi
     The line is fitted to daily means, so a day with a burst of frames weighs no more than another.
     """
     daily = (
-        readings.where(F.col("dev_eui").isNotNull() & F.col("vdd").isNotNull() & is_dated())
+        readings.where(present("dev_eui", "vdd") & is_dated())
         .groupBy("dev_eui", utc_date().alias("day"))
         .agg(F.avg("vdd").alias("mv"))
         .withColumn("day_number", F.unix_date("day"))
@@ -51,8 +53,8 @@ def path_loss_model(readings: DataFrame, min_samples: int = 10) -> DataFrame:
     """Fit ``rssi = rssi_at_1km - 10 * loss_exponent * log10(km)`` for each gateway, with the fit's ``rmse``."""
     km = great_circle_m("dev_latitude", "dev_longitude", "gateway_latitude", "gateway_longitude") / 1000
     samples = (
-        readings.dropna(subset=["gateway_id", "rssi"])
-        .select("gateway_id", "rssi", km.alias("km"))
+        readings.where(present("gateway_id", "rssi"))
+        .select("gateway_id", "rssi", computed_once(km).alias("km"))
         .where(F.col("km").between(*_PLAUSIBLE_KM))
         .withColumn("decades", F.log10("km"))
     )

@@ -13,7 +13,7 @@ from motelake.functions.clock import micros, time_bucket
 from motelake.session import checkpoint, prepare
 
 BROADCAST_LIMIT_SETTING = "spark.motelake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
 def sized_lookup(lookup: DataFrame) -> DataFrame:

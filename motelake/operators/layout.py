@@ -32,9 +32,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def sorted_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def sorted_rows(df: DataFrame, order: Sequence[Column], rare: bool = False) -> DataFrame:
     """Sort unaggregated rows, of which any number may be exact copies.
 
-    A plain sort sends equal rows to one task. Breaking ties by input partition lets them span several.
+    A plain sort sends equal rows to one task; breaking ties by input partition lets them span several. A sort
+    also runs its input twice, first to sample it. Rows that are ``rare`` finds of a large scan are therefore
+    shuffled once beforehand, so that the scan is not repeated.
     """
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return (tagged.repartition("_origin") if rare else tagged).orderBy(*order, "_origin").drop("_origin")

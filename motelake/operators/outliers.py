@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motelake.functions.nulls import present
 from motelake.functions.numbers import varies
 from motelake.operators.joins import sized_lookup
 
@@ -22,7 +23,7 @@ def is_beyond(value: Column, mean: Column, deviation: Column, deviations: float)
 def baselines(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``mean`` and sample ``deviation`` of every key that has at least two different values."""
     return (
-        df.dropna(subset=list(keys))
+        df.where(present(*keys, value))
         .groupBy(*keys)
         .agg(F.avg(value).alias("mean"), F.when(varies(value), F.stddev_samp(value)).alias("deviation"))
         .where(F.col("deviation").isNotNull())

@@ -1,4 +1,4 @@
-"""The everyday reports on a store, by short name."""
+"""Reports on a store, by name: seven everyday ones under short names, and every analysis under its own."""
 
 from __future__ import annotations
 
@@ -7,21 +7,75 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from motelake.analytics.climate import temperature_by_place
-from motelake.analytics.devices import battery_summary
-from motelake.analytics.inventory import device_summary, latest_readings
-from motelake.maintenance.storage import chunk_report, table_stats
-from motelake.rollups.hourly import hourly_last_day
+from motelake.analytics import climate, devices, gateways, inventory, payloads, quality, signal
+from motelake.functions.clock import DAY, as_utc
+from motelake.maintenance import storage
+from motelake.models import clipping, faults, regression
+from motelake.rollups import hourly
 from motelake.store import SensorStore
 
-REPORTS: dict[str, Callable[[SensorStore, datetime | None], DataFrame]] = {
-    "stats": lambda store, as_of: table_stats(store),
-    "devices": lambda store, as_of: device_summary(store.readings.read()),
-    "latest": lambda store, as_of: latest_readings(store.readings.read()),
-    "chunks": lambda store, as_of: chunk_report(store),
-    "hourly": lambda store, as_of: hourly_last_day(store.hourly, as_of),
-    "temp": lambda store, as_of: temperature_by_place(store.readings.read()),
-    "battery": lambda store, as_of: battery_summary(store.readings.read()),
+Report = Callable[[SensorStore, datetime], DataFrame]
+
+
+def _of_all_readings(analysis: Callable[[DataFrame], DataFrame]) -> Report:
+    return lambda store, as_of: analysis(store.readings.read())
+
+
+def _of_last_day(analysis: Callable[[DataFrame, datetime], DataFrame]) -> Report:
+    return lambda store, as_of: analysis(store.readings.scan(start=as_of - DAY), as_of)
+
+
+_ANALYSES = (
+    inventory.records_per_device,
+    inventory.recent_readings,
+    climate.humidity_by_place,
+    climate.daily_temperature,
+    climate.daily_humidity,
+    climate.daily_climate,
+    climate.daily_summary,
+    climate.weekly_summary,
+    climate.moving_average,
+    climate.temperature_extremes,
+    climate.temperature_anomalies,
+    climate.temperature_humidity_corr,
+    devices.battery_status,
+    devices.daily_battery,
+    devices.motion_summary,
+    devices.recent_motion,
+    signal.signal_by_device,
+    signal.poor_signal,
+    signal.signal_percentiles,
+    quality.null_profile,
+    quality.readings_per_day,
+    quality.data_gaps,
+    quality.hourly_gap_fill,
+    quality.frame_loss,
+    gateways.gateway_overview,
+    gateways.gateway_locations,
+    gateways.gateway_site_clusters,
+    gateways.coverage_islands,
+    payloads.payload_key_profile,
+    regression.battery_life_forecast,
+    regression.path_loss_model,
+    clipping.clipped_baseline,
+    faults.fault_scores,
+)
+
+REPORTS: dict[str, Report] = {
+    "stats": lambda store, as_of: storage.table_stats(store),
+    "devices": _of_all_readings(inventory.device_summary),
+    "latest": _of_all_readings(inventory.latest_readings),
+    "chunks": lambda store, as_of: storage.chunk_report(store),
+    "hourly": lambda store, as_of: hourly.hourly_last_day(store.hourly, as_of),
+    "temp": _of_all_readings(climate.temperature_by_place),
+    "battery": _of_all_readings(devices.battery_summary),
+    **{analysis.__name__: _of_all_readings(analysis) for analysis in _ANALYSES},
+    "hourly_temperature": _of_last_day(climate.hourly_temperature),
+    "quarter_hour_summary": _of_last_day(climate.quarter_hour_summary),
+    "hourly_last_week": lambda store, as_of: hourly.hourly_last_week(store.hourly, as_of),
+    "device_health_board": lambda store, as_of: devices.device_health_board(store.readings.read(), as_of),
+    "device_outages": lambda store, as_of: quality.device_outages(store.readings.read(), as_of),
+    "compression_report": lambda store, as_of: storage.compression_report(store),
 }
 
 
@@ -29,4 +83,4 @@ def run_report(store: SensorStore, name: str, as_of: datetime | None = None) ->
     """Run the report called ``name``. Those that look back do so from ``as_of``, by default now."""
     if name not in REPORTS:
         raise ValueError(f"There is no report {name!r}. Choose from: {', '.join(REPORTS)}.")
-    return REPORTS[name](store, as_of)
+    return REPORTS[name](store, as_utc(as_of))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
 from motelake.functions.clock import utc_date
+from motelake.functions.nulls import present
 from motelake.schema import BIGINT, schema_of
 from motelake.store import Mark, SensorStore, Table
 
@@ -49,8 +50,7 @@ def activity_by_period(sketches: DataFrame) -> DataFrame:
 
 def _sketch(*columns: str) -> Column:
     """Aggregate: a sketch of the combinations without a null. They are hashed, as it would skip empty text."""
-    complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-    return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _REGISTER_BITS)
+    return F.hll_sketch_agg(F.when(present(*columns), F.xxhash64(*columns)), _REGISTER_BITS)
 
 
 def _merged(sketches: DataFrame, *keys: str) -> DataFrame:

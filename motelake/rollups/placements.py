@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import DAY, HOUR, is_dated
+from motelake.functions.nulls import present
 from motelake.operators.joins import sized_lookup
 from motelake.operators.sequences import sliced_runs, stitch_runs
 from motelake.schema import STRING, TIMESTAMP, combined, schema_of
@@ -64,7 +65,7 @@ def _runs_table(store: SensorStore) -> Table:
 
 
 def _sightings(readings: DataFrame) -> DataFrame:
-    return readings.where(is_dated()).select("device_name", "time", "dev_place").dropna()
+    return readings.where(present("device_name", "dev_place") & is_dated())
 
 
 def _runs(readings: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motelake.analytics.climate import ANOMALY_DEVIATIONS, anomalous, temperature_baselines
 from motelake.functions.clock import SECOND, arrived_within, utc_date
+from motelake.functions.nulls import present
 from motelake.functions.thresholds import battery_band, is_motion
 from motelake.operators.sequences import merge_spans, running_records, sliced_runs, stitch_runs
 from motelake.schema import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
@@ -90,7 +91,7 @@ def start_motion_sessions(
     Older sessions are never read again.
     """
     table = session_table(store)
-    events = arrivals.where(F.col("device_name").isNotNull() & is_motion() & arrived_within(lateness)).select(
+    events = arrivals.where(present("device_name") & is_motion() & arrived_within(lateness)).select(
         "device_name",
         F.col("time").alias("start"),
         F.col("time").alias("end"),
@@ -123,7 +124,7 @@ def start_battery_changes(
     state = store.side_table("battery_state", BATTERY_STATE_SCHEMA)
     rated = (
         arrivals.select("device_name", "arrived_at", "arrival_id", "time", "vdd")
-        .dropna(subset=["device_name", "vdd"])
+        .where(present("device_name", "vdd"))
         .withColumn("battery_status", battery_band(F.col("vdd")))
     )
 
@@ -135,9 +136,9 @@ def start_battery_changes(
         pieces = sliced_runs(accepted.drop("arrived_at"), ["device_name"], "battery_status", SECOND)
         runs = checkpoint(stitch_runs(pieces, ["device_name"], "battery_status"))
         opened = runs.withColumnsRenamed({"valid_from": "time", "previous_value": "previous_status"})
-        changes.append(opened.where(F.col("arrival_id").isNotNull()).select(*BATTERY_CHANGE_SCHEMA.names), mark)
+        changes.append(opened.where(present("arrival_id")).select(*BATTERY_CHANGE_SCHEMA.names), mark)
         # The state goes last: after a stop in between, the repeated batch still finds the old one.
-        present = runs.where(F.col("valid_to").isNull()).withColumnRenamed("last_seen", "time")
-        state.replace(remembered, present.select(*BATTERY_STATE_SCHEMA.names), mark)
+        newest = runs.where(F.col("valid_to").isNull()).withColumnRenamed("last_seen", "time")
+        state.replace(remembered, newest.select(*BATTERY_STATE_SCHEMA.names), mark)
 
     return start_sink(rated, advance, checkpoint_dir, interval)

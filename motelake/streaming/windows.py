@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motelake.functions.clock import EPOCH, HOUR, QUARTER_HOUR, SECOND, arrived_within, micros, time_bucket
+from motelake.functions.nulls import present
 from motelake.functions.thresholds import is_poor_signal
 from motelake.rollups.hourly import HOURLY_MEASURES, REFRESH_START_OFFSET
 from motelake.schema import ARRIVAL_SCHEMA, BIGINT, DOUBLE, HOURLY_KEYS, HOURLY_SCHEMA, STRING, TIMESTAMP, schema_of
@@ -73,7 +74,7 @@ def start_poor_signal_windows(
     lateness: timedelta = REFRESH_START_OFFSET,
 ) -> StreamingQuery:
     """Track each gateway's poor receptions over an hour that slides by quarters."""
-    timely = arrivals.where(F.col("gateway_id").isNotNull() & arrived_within(lateness))
+    timely = arrivals.where(present("gateway_id") & arrived_within(lateness))
     windows = (
         _by_window(timely, ["gateway_id"], slide=QUARTER_HOUR, open_for=HOUR + lateness)
         .agg(F.count("*").alias("readings"), F.count_if(is_poor_signal()).alias("poor_readings"))

@@ -38,8 +38,11 @@ def test_sql_sees_the_current_tables_and_saved_views(spark, store):
 def test_reports_run_by_name(spark, store):
     store.append(readings(spark, [{"temperature": 1.0, "vdd": 3000}]))
     rebuild_hourly(store)
-    lengths = {name: len(rows(reports.run_report(store, name, at(hours=1)))) for name in reports.REPORTS}
-    assert lengths == {"stats": 5, "devices": 1, "latest": 1, "chunks": 1, "hourly": 1, "temp": 1, "battery": 1}
+    planned = {name: reports.run_report(store, name, at(hours=1)) for name in reports.REPORTS}
+    expected = {"stats": 5, "devices": 1, "latest": 1, "chunks": 1, "hourly": 1, "temp": 1, "battery": 1}
+    assert {name: len(rows(planned[name])) for name in expected} == expected
+    assert rows(planned["hourly_temperature"]) == [(at(), "a", 1.0)]
+    assert reports.run_report(store, "hourly_temperature", at(days=2)).inputFiles() == []
     with pytest.raises(ValueError, match="no report"):
         reports.run_report(store, "weather")
 
