@@ -130,7 +130,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _check_rollup(spark: SparkSession, args: Namespace) -> list:
     """List the rollup's missing and stale buckets."""
-    check = hourly.check_rollup(SensorStore(spark, args.store))
+    store = SensorStore(spark, args.store)
+    if args.repair:
+        hourly.repair_rollup(store)
+    check = hourly.check_rollup(store)
     return [f"The rollup runs from {check.first_hour} to {check.last_hour}.", check.differences]
 
 
@@ -224,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--from-hours", type=_hours, default=hourly.REFRESH_START_OFFSET, help="start this long ago")
     sub.add_argument("--to-hours", type=_hours, default=hourly.REFRESH_END_OFFSET, help="end this long ago")
     sub.add_argument("--all", action="store_true", help="start at the oldest reading")
-    add(_check_rollup)
+    add(_check_rollup).add_argument("--repair", action="store_true", help="recompute their hours first")
     add(_compact, timed=True).add_argument("--days", type=_days, default=compaction.COMPACT_AFTER, help="minimum age")
     add(_retain, timed=True).add_argument("--days", type=_days, default=retention.KEEP_FOR, help="maximum age")
     add(_storage).add_argument("--reclaimable", action="store_true", help="list the unused paths instead")

@@ -25,7 +25,8 @@ _ISO_ANY = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
-_ISO_DEFAULTS = ("", "", "", "00", "00", "00", "0", "Z")
+# Brings any form into the usual one: all separators, then zeros for missing parts of the time, then a zone.
+_ISO_COMPLETIONS = ((_ISO_ANY, r"$1-$2-$3T$4:$5:$6.$7\0$8"), (r"(?<=[T:])(?=[:.])", "00"), (r"\.\d+$", "$0Z"))
 
 
 def micros(span: timedelta) -> int:
@@ -124,12 +125,10 @@ def parse_instant(text: Column, require_time: bool = False) -> Column:
 
     A plain cast is too forgiving: it also reads a lone year, or a time of day as today.
     """
-    parts = [
-        F.coalesce(F.nullif(F.regexp_extract(text, _ISO_ANY, group), F.lit("")), F.lit(default))
-        for group, default in enumerate(_ISO_DEFAULTS, start=1)
-    ]
     readable = text.rlike(_ISO_ANY)
     if require_time:
         readable &= ~text.rlike(_ISO_DATE_ONLY)
-    spelled_out = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
+    spelled_out = text
+    for pattern, replacement in _ISO_COMPLETIONS:
+        spelled_out = F.regexp_replace(spelled_out, pattern, replacement)
     return F.when(text.rlike(_ISO_USUAL), text).when(readable, spelled_out).try_cast("timestamp")

@@ -121,6 +121,11 @@ def check_rollup(store: SensorStore) -> RollupCheck:
     return RollupCheck(*_hours_spanned(store.hourly), differences)
 
 
+def repair_rollup(store: SensorStore) -> None:
+    """Recompute the hours that :func:`check_rollup` finds wrong, when it is not known which rows came late."""
+    backfill_hourly(store, check_rollup(store).differences.select(F.col("hour").alias("time")))
+
+
 def hourly_last_week(hourly: Table, as_of: datetime | None = None) -> DataFrame:
     """The stored rollup's hours that start after ``as_of`` minus seven days, newest first."""
     return _hours_after(hourly, as_utc(as_of) - WEEK).orderBy(descending(*HOURLY_KEYS))

@@ -136,6 +136,7 @@ def test_a_frame_becomes_a_reading_of_its_first_gateway(spark):
 def test_the_date_wins_over_the_timestamp(spark):
     expected = {
         '{"_date":"2024-01-03T11:00:00+01:00","_timestamp":5}': datetime(2024, 1, 3, 10),
+        '{"_date":"2024-01-03"}': datetime(2024, 1, 3),
         '{"_date":"2024-01-03T11:00:00"}': datetime(2024, 1, 3, 11),
         '{"_date":"","_timestamp":1704276420250}': datetime(2024, 1, 3, 10, 7, 0, 250000),
         '{"_date":null,"_timestamp":1.5}': UNDATED + timedelta(microseconds=1500),

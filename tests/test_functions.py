@@ -47,6 +47,8 @@ def test_only_real_iso_instants_are_read(spark):
         "2024-01-01 00:05": at(minutes=5),
         "2024-01-01T00:00:00,5-0100": at(hours=1, milliseconds=500),
         "20240101T020000+02": at(),
+        "2024-01-01T03Z": at(hours=3),
+        "2024-01-01T00:00:00.123456789": at(microseconds=123456),
         **dict.fromkeys(["2024-01-01", "2024", "10:00:00", "2024-02-30T00:00:00Z", "2024-01-01T25:00:00Z"]),
         **dict.fromkeys(["2024-01-01T00:00:00 Europe/Oslo", "now", "", None]),
     }

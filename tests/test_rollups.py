@@ -70,7 +70,7 @@ def test_the_rollup_outlives_its_readings(spark, store):
     assert rows(hourly.check_rollup(store).differences) == []
 
 
-def test_the_check_names_missing_and_stale_buckets(spark, store):
+def test_missing_and_stale_buckets_are_found_and_repaired(spark, store):
     assert hourly.check_rollup(store).first_hour is None
     store.append(at_hours(spark, 0, 1, 1, 30, 50, device_name=None))
     hourly.rebuild_hourly(store, at_hours(spark, 0, 1, 30, device_name=None))
@@ -78,6 +78,8 @@ def test_the_check_names_missing_and_stale_buckets(spark, store):
     assert (check.first_hour, check.last_hour) == (at().replace(tzinfo=UTC), at(hours=30).replace(tzinfo=UTC))
     expected = [(at(hours=1), None, "roof", 2, 1, "stale"), (at(hours=50), None, "roof", 1, 0, "missing")]
     assert_same_rows(check.differences, expected)
+    hourly.repair_rollup(store)
+    assert counts_by_hour(store) == {0: 1, 1: 2, 30: 1, 50: 1}
 
 
 def test_recent_hours_start_strictly_after_the_limit(spark, store):
