@@ -56,7 +56,10 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
 
 
 def rebuild_hourly(store: SensorStore, readings: DataFrame | None = None) -> None:
-    """Replace the whole stored rollup by that of ``readings``, by default the stored ones."""
+    """Replace the whole stored rollup by that of ``readings``, by default the stored ones.
+
+    This also forgets the hours that retention has emptied; a refresh without ``start_offset`` keeps them.
+    """
     store.hourly.overwrite(hourly_rollup(store.readings.read() if readings is None else readings))
 
 
