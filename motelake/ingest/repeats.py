@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motelake.functions.nulls import present
 from motelake.functions.ordering import ascending
 from motelake.operators.ranking import first_per_key
-from motelake.operators.sequences import merge_spans
+from motelake.operators.sequences import count_sessions
 from motelake.schema import BIGINT, READING_COLUMNS, READING_SCHEMA, combined, schema_of
 from motelake.store import SensorStore, Table
 
@@ -47,16 +47,14 @@ def deduplicate(readings: DataFrame, within: timedelta = timedelta(seconds=5)) -
     instant = [*_FRAME, "time"]
     identifiable = present("dev_eui", "frame_counter")
     known = readings.where(identifiable)
-    one = F.lit(1).cast("bigint").alias("copies")
-
-    events = known.select(*_FRAME, F.col("time").alias("start"), F.col("time").alias("end"), one)
-    transmissions = merge_spans(events, _FRAME, within, {"copies": F.sum})
-
+    transmissions = count_sessions(known, _FRAME, within).select(
+        *_FRAME, F.col("start").alias("time"), F.col("events").alias("copies")
+    )
     by_precedence = dict.fromkeys([*TRANSMISSION_COLUMNS, *readings.columns])
     tie_breakers = [column for column in by_precedence if column not in (*instant, "rssi")]
     best = first_per_key(known, instant, [F.desc_nulls_last("rssi"), *ascending(*tie_breakers)])
-    kept = best.join(transmissions.select(*_FRAME, F.col("start").alias("time"), "copies").hint("merge"), instant)
-    return readings.where(~identifiable).select("*", one).unionByName(kept)
+    alone = readings.where(~identifiable).withColumn("copies", F.lit(1).cast("bigint"))
+    return alone.unionByName(best.join(transmissions.hint("merge"), instant))
 
 
 def write_clean_table(store: SensorStore, readings: DataFrame | None = None) -> Table:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import instant_literal, micros, time_bucket
+from motelake.functions.clock import DAY, instant_literal, micros, time_bucket
 
 _RUN_COLUMNS = ("valid_from", "last_seen", "valid_to", "previous_value")
 
@@ -43,6 +43,24 @@ def merge_spans(
     )
 
 
+def count_sessions(events: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """The ``start``, ``end`` and number of ``events`` of each run of a key's times at most ``gap`` apart.
+
+    A gap of seconds leaves a busy key millions of slots, so each day is merged on its own. Only the
+    sessions within ``gap`` of midnight then meet per key.
+    """
+    spans = events.select(
+        *keys,
+        time_bucket(DAY).alias("_day"),
+        F.col("time").alias("start"),
+        F.col("time").alias("end"),
+        F.lit(1).alias("events"),
+    )
+    daily = merge_spans(spans, [*keys, "_day"], gap, {"events": F.sum}).drop("_day")
+    at_midnight = time_bucket(DAY, F.col("start") - gap) != time_bucket(DAY, F.col("end") + gap)
+    return daily.where(~at_midnight).union(merge_spans(daily.where(at_midnight), keys, gap, {"events": F.sum}))
+
+
 def sliced_runs(points: DataFrame, keys: Sequence[str], value: str, slice_width: timedelta) -> DataFrame:
     """Runs of an unchanged, non-null ``value`` within each key and slice of time; see :func:`stitch_runs`.
 

@@ -18,7 +18,7 @@ from motelake.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, null_s
 from motelake.operators.layout import sorted_rows
 from motelake.operators.proximity import with_neighbourhood
 from motelake.operators.ranking import exact_median, newest_per_key, with_global_rank
-from motelake.operators.sequences import merge_spans, running_records, sliced_runs, stitch_runs
+from motelake.operators.sequences import count_sessions, merge_spans, running_records, sliced_runs, stitch_runs
 from tests.building import at, table_of
 from tests.comparing import assert_same_rows, executed_plan, rows
 
@@ -134,6 +134,14 @@ def test_spans_merge_across_slots_and_inside_longer_spans(spark):
     assert_same_rows(merged, [(key, at(seconds=start), at(seconds=end), n) for key, start, end, n in expected])
 
 
+def test_sessions_continue_over_any_number_of_midnights(spark):
+    hours = [-4, 0, 0, 10, *range(20, 100, 4), 100.5, 119.5, 124]
+    events = table_of(spark, "k string, time timestamp", [("a", at(hours=hour)) for hour in hours])
+    expected = [(-4, 0, 3), (10, 10, 1), (20, 96, 20), (100.5, 100.5, 1), (119.5, 119.5, 1), (124, 124, 1)]
+    sessions = count_sessions(events, ["k"], 4 * HOUR)
+    assert_same_rows(sessions, [("a", at(hours=start), at(hours=end), n) for start, end, n in expected])
+
+
 @pytest.mark.parametrize("change_rate", [0.02, 0.7])
 def test_runs_are_stitched_across_hours(spark, change_rate):
     generator, points, value = random.Random(5), [], "x"
