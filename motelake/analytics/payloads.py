@@ -12,7 +12,7 @@ from types import EllipsisType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.json_values import json_members, json_number, json_string, json_type, strict_json
+from motelake.functions.json_values import MEMBERS, json_members, json_number, json_string, json_type, strict_json
 from motelake.functions.nulls import present
 from motelake.operators.layout import computed_once
 from motelake.session import prepare
@@ -74,7 +74,7 @@ def filter_payload(readings: DataFrame, key: str, value: str | float | bool | No
 def payload_key_profile(readings: DataFrame) -> DataFrame:
     """Which keys occur with which JSON type: how often, on how many devices, and from when to when."""
     prepare(readings.sparkSession)
-    payload = json_members(strict_json(F.col("raw_object")))
+    payload = strict_json(F.col("raw_object"), MEMBERS)
     members = readings.select("time", "device_name", F.explode(payload).alias("payload_key", "value"))
     return members.groupBy("payload_key", json_type(F.col("value")).alias("value_type")).agg(
         F.count("*").alias("readings"),

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A JSON object as a map of its top-level members.
+MEMBERS = "map<string,variant>"
+
 # JSON type names, by the first three letters of the SQL type of a VARIANT value.
 _JSON_TYPES = {
     "BIG": "number",
@@ -18,8 +21,8 @@ _JSON_TYPES = {
 }
 
 
-def strict_json(text: Column) -> Column:
-    """``text`` as a VARIANT; null unless it is exactly one JSON value. Needs a prepared session.
+def strict_json(text: Column, as_type: str = "variant") -> Column:
+    """``text`` parsed ``as_type``; null unless it is exactly one JSON value. Needs a prepared session.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the
     first element of a list, and accepted only if the second element is the marker put there: its hash.
@@ -29,7 +32,7 @@ def strict_json(text: Column) -> Column:
 
     def checked(parsed: Column) -> Column:
         ends_at_marker = F.try_variant_get(parsed, "$[1]", "bigint") == marker
-        return F.when(ends_at_marker, F.try_variant_get(parsed, "$[0]", "variant"))
+        return F.when(ends_at_marker, F.try_variant_get(parsed, "$[0]", as_type))
 
     return F.transform(F.array(pair), checked)[0]
 
@@ -42,7 +45,7 @@ def json_type(value: Column) -> Column:
 
 def json_members(value: Column) -> Column:
     """The top-level members of a JSON object as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return F.try_variant_get(value, "$", MEMBERS)
 
 
 def json_string(value: Column) -> Column:
