@@ -66,9 +66,10 @@ class SensorStore:
         return Table.create(self.spark, f"{self.root}/{name}", schema, time_column)
 
     def tables(self) -> dict[str, Table]:
-        """All tables found under the root, by name."""
+        """All tables found under the root, by name. It is an error if the two main ones are not among them."""
         names = files.list_names(self.spark, self.root)
-        return {name: self.table(name) for name in names if Table.exists(self.spark, f"{self.root}/{name}")}
+        found = {name for name in names if Table.exists(self.spark, f"{self.root}/{name}")}
+        return {name: self.table(name) for name in sorted(found | {READINGS_TABLE, HOURLY_TABLE})}
 
     def save_view(self, name: str, statement: str) -> None:
         """Keep a ``SELECT`` over the tables and earlier views under ``name``, in place of any view of that name."""

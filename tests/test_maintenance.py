@@ -208,6 +208,13 @@ def test_an_unfinished_or_altered_backup_is_refused(spark, store, history, tmp_p
     assert store.readings.listing().version == version
 
 
+def test_a_store_that_cannot_be_read_leaves_no_backup(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "root", str(tmp_path / "unmounted"))
+    with pytest.raises(FileNotFoundError):
+        backup.backup_store(store, str(tmp_path / "backups"))
+    assert backup.list_backups(spark, str(tmp_path / "backups")) == []
+
+
 def test_the_newest_backup_never_expires(spark, store, tmp_path):
     root = str(tmp_path / "backups")
     paths = [backup.backup_store(store, root, at(days=day)).path for day in (0, 3, 4)]
