@@ -11,24 +11,29 @@ from motelake.session import get_session
 from motelake.store import SensorStore, Table
 
 
+# On so few rows, compiling code and claiming memory cost more than the work itself.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
 class Interrupted(Exception):
     """Stands for the end of the application in the middle of a job."""
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.default.parallelism": "3",
-        "spark.driver.memory": "4g",
-        # On so few rows, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = get_session("motelake-tests", "local[*]", **settings)
+    session = get_session("motelake-tests", "local[*]", **SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
