@@ -52,7 +52,7 @@ def compact_old_days(
 
 
 def merge_small_writes(table: Table, at_least: int = 50) -> int:
-    """Rewrite as one the appends of each day that has ``at_least`` so many, and return how many that were.
+    """Merge the appended folders of each day that has ``at_least`` that many, and return their number.
 
     A stream adds a folder per micro-batch. What has been merged is not merged again, so no row is rewritten
     more than once this way.

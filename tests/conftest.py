@@ -12,7 +12,7 @@ from motelake.store import SensorStore, Table
 
 
 # On so few rows, compiling code and claiming memory cost more than the work itself.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "3",

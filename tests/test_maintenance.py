@@ -75,6 +75,17 @@ def test_compaction_rewrites_old_days_without_changing_a_row(store, history, sto
     assert report[1]["compression_ratio_percent"] == pytest.approx(100 - 100 * size_after / size_before, abs=0.005)
 
 
+def test_a_large_day_is_divided_by_device(spark, store, monkeypatch, configure):
+    monkeypatch.setattr(compaction, "_GROUP_BYTES", 1000)
+    store.append(readings(spark, [{"time": at(minutes=step), "device_name": str(step % 20)} for step in range(200)]))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    compaction.compact_old_days(store, AS_OF)
+    contents = [rows(pq.ParquetFile(path).read(["device_name"])) for path in files_of(store.readings)]
+    assert len(contents) > 2
+    assert all(names == sorted(names) for names in contents)
+    assert (sum(map(len, contents)), sum(len(set(names)) for names in contents)) == (200, 20)
+
+
 def test_a_late_reading_reopens_a_compacted_day(spark, store, history):
     compaction.compact_old_days(store, AS_OF)
     store.append(readings(spark, [{}]))

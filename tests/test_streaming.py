@@ -95,6 +95,22 @@ def test_an_older_arrival_never_replaces_a_newer_one(store, deliver):
     assert_same_rows(latest_table(store).read().select("device_name", "vdd"), [("a", 1), (None, None)])
 
 
+def test_with_an_interval_a_job_keeps_running(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = arrival_stream(spark, str(inbox))
+    query = loading.start_latest_readings(stream, store, str(tmp_path / "checkpoint"), interval="200 milliseconds")
+    try:
+        for hour in range(2):
+            arrivals(spark, [{"time": at(hours=hour)}], hour).write.parquet(str(inbox), mode="append")
+            # The first wait may end with a trigger that had listed the folder before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(latest_table(store).read().select("time")) == [(at(hours=hour),)]
+    finally:
+        query.stop()
+
+
 def test_alerts_are_raised_once_against_a_fixed_baseline(spark, store, deliver, stopped_before_publishing):
     history = series("temperature", [-1.0, 0.0, 1.0]) + series("temperature", [5.0, 5.0], device_name="stuck")
     store.append(readings(spark, history))
