@@ -35,7 +35,8 @@ def with_component(df: DataFrame, node: str, edges: DataFrame, edges_per_task: i
         edges = written(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         tasks = math.ceil(edges.count() / edges_per_task)
         if tasks > 0:
-            passes.append(sized_lookup(_merges(edges.repartition(tasks, "a", "b"), seed=len(passes))))
+            shares = edges.coalesce(1) if tasks == 1 else edges.repartition(tasks, "a", "b")
+            passes.append(sized_lookup(_merges(shares, seed=len(passes))))
         if tasks <= 1:
             break
         edges = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
