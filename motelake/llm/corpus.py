@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ BATCH_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +28,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a step's shuffle files when it ends, and not at some later garbage collection.
+
+    A chain of stored steps then needs the disk of its largest step instead of the sum of all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty."""
     return F.coalesce(column, F.lit(""))
@@ -64,3 +81,22 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     joined = docs.withColumn(own_key, key).join(lookup, F.col(own_key) == F.col(spare["key"]), "left")
     found = {name: F.col(column) for name, column in spare.items() if name != "key"}
     return joined.withColumns(found).drop(own_key, *spare.values())
+
+
+def rewrite_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` drop rows or change their ``text``, and return just the columns of ``docs``.
+
+    The step sees no other column by name, so none can clash with its own. A changed text gets a new ``n_chars``.
+    """
+    original = F.col(name := spare_name())
+    rows = step(docs.select("text", F.struct("*").withField("text", F.xxhash64("text")).alias(name)))
+    columns = {column: original[column] for column in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.xxhash64("text") != original["text"], length).otherwise(original["n_chars"])
+    return rows.select(*(value.alias(column) for column, value in columns.items()))
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """Add (or replace) ``n_chars``, the code points of the text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -8,7 +8,19 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motelake.llm import credentials, decontamination, language, mixing, personal_data, ppm, spans, toxicity, unigram
+from motelake.llm import (
+    credentials,
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    passages,
+    personal_data,
+    ppm,
+    spans,
+    toxicity,
+    unigram,
+)
 from motelake.llm.corpus import fold, read_table
 
 
@@ -58,6 +70,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too, exactly or nearly."""
+    found = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        (F.size("repeated_spans") > 0).alias("has_duplicate"),
+        F.coalesce(F.length("text") - F.length("deduplicated_text"), F.lit(0)).cast("long").alias("n_removed_chars"),
+        F.sort_array(F.array_distinct("repeated_spans.origin_id")).alias("origin_doc_ids"),
+        F.col("repeated_spans").alias("spans"),
+        F.col("deduplicated_text").alias("text"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id, and whether it is the one to keep."""
+    groups = near_duplicates.find_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The plan for one and a half times the corpus, in which sources in name order weigh 5, 2, 1, 5, 2, 1 and so on."""
     inventory = mixing.take_inventory(docs)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,10 @@ from motelake.llm.arrays import ALPHANUMERIC, GOLDEN, Words, eight_bytes, expand
 from motelake.llm.batches import per_text
 from motelake.llm.corpus import with_fields
 from motelake.llm.sampling import texts_by_label
+from motelake.session import written
 
 GRAM_BYTES = (3, 4, 5, 6)
+TOXIC_MINUS_CLEAN = np.array([-1.0, 1.0])
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,19 @@ class Training:
     """The size of the model and of the sample it is fitted on.
 
     At most ``max_labels`` labels are drawn, and of their documents at most ``bytes_per_class`` bytes for each class.
-    The table has ``2 ** bucket_bits`` rows. ``sparsity`` pulls the rows that do not help to zero.
+    Of the table's ``2 ** bucket_bits`` rows only those are trained whose subwords are ``min_ratio`` times as frequent
+    in one class, with a G statistic of ``min_evidence``. The others would only memorise the sample, and stay zero.
     """
 
     max_labels: int = 100_000
     bytes_per_class: int = 4 << 20
     bucket_bits: int = 20
     dimensions: int = 8
-    steps: int = 120
-    learning_rate: float = 0.1
-    sparsity: float = 1e-4
+    min_ratio: float = 2.7
+    min_evidence: float = 15.0
+    steps: int = 200
+    learning_rate: float = 0.3
+    weight_decay: float = 5e-5
     seed: int = 0
 
 
@@ -45,14 +51,15 @@ class Training:
 class Bags:
     """Texts as bags of subwords, kept as two sparse steps so that each distinct word is taken apart only once.
 
-    Subword ``i`` is row ``rows[i]`` of the table and belongs to distinct word ``owners[i]``. Text ``t`` has the
-    distinct words ``tokens[bounds[t]:bounds[t + 1]]``.
+    Subword ``i`` is row ``rows[i]`` of the table and belongs to distinct word ``owners[i]``. Text ``t`` has
+    ``sizes[t]`` words, of which ``tokens[bounds[t]:bounds[t + 1]]`` have subwords in the table.
     """
 
     rows: np.ndarray
     owners: np.ndarray
     tokens: np.ndarray
     bounds: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[bytes], bucket_bits: int) -> Bags:
@@ -69,23 +76,30 @@ class Bags:
             hashes.append((blocks[fits] & np.uint64(256**size - 1)) * GOLDEN)
             owners.append(owner[fits])
         rows = (np.concatenate(hashes) >> np.uint64(64 - bucket_bits)).view(np.int64)
-        return cls(rows, np.concatenate(owners), encoded.indices.to_numpy().astype(np.int64), words.bounds)
+        tokens = encoded.indices.to_numpy().astype(np.int64)
+        return cls(rows, np.concatenate(owners), tokens, words.bounds, np.diff(words.bounds))
+
+    def only(self, rows: np.ndarray) -> Bags:
+        """The same texts over a smaller table, made of these sorted rows."""
+        is_kept = np.isin(self.rows, rows)
+        kept_tokens = np.flatnonzero(np.isin(self.tokens, self.owners[is_kept]))
+        renumbered, bounds = np.searchsorted(rows, self.rows[is_kept]), np.searchsorted(kept_tokens, self.bounds)
+        return Bags(renumbered, self.owners[is_kept], self.tokens[kept_tokens], bounds, self.sizes)
 
     def mean(self, by_row: np.ndarray) -> np.ndarray:
         """Each text's mean over its words of the sum of ``by_row`` over their subwords; 0 without words."""
-        by_word = np.bincount(self.owners, by_row[self.rows]).astype(float, copy=False)
-        return group_sums(by_word[self.tokens], self.bounds) / np.maximum(np.diff(self.bounds), 1)
+        by_word = np.bincount(self.owners, by_row[self.rows])
+        return group_sums(by_word[self.tokens], self.bounds) / np.maximum(self.sizes, 1)
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
         """The transpose of :meth:`mean`, which carries a gradient from the texts back to the rows."""
-        sizes = np.diff(self.bounds)
-        by_word = np.bincount(self.tokens, np.repeat(by_text / np.maximum(sizes, 1), sizes))
+        by_word = np.bincount(self.tokens, np.repeat(by_text / np.maximum(self.sizes, 1), np.diff(self.bounds)))
         return np.bincount(self.rows, by_word[self.owners])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of the table's ``rows`` that training saw (all others are zero), and the softmax layer."""
+    """The ``embeddings`` of the table's trained ``rows``, and the ``weights`` and ``bias`` of the softmax layer."""
 
     bucket_bits: int
     rows: np.ndarray
@@ -95,9 +109,9 @@ class ToxicityModel:
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each text is toxic. The layer is linear, so it is applied before averaging."""
-        evidence = np.zeros(1 << self.bucket_bits, np.float32)
-        evidence[self.rows] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        return _softmax_of_two(Bags.of(texts, self.bucket_bits).mean(evidence) + self.bias[1] - self.bias[0])
+        by_row = np.zeros(1 << self.bucket_bits, np.float32)
+        by_row[self.rows] = self.embeddings @ self.weights @ TOXIC_MINUS_CLEAN
+        return _softmax_of_two(Bags.of(texts, self.bucket_bits).mean(by_row) + self.bias @ TOXIC_MINUS_CLEAN)
 
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -106,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     Labels with a null id or any other value are ignored, a repeated one counts once, and a text marked both ways
     serves both classes. Without examples of both classes the model finds nothing toxic.
     """
-    drawn = (
+    drawn = written(
         labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .distinct()
@@ -115,33 +129,43 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = texts_by_label(labelled, training.bytes_per_class, training.seed)
-    return train(sample.get(0, []), sample.get(1, []), training)
+    return train(sample.get(0, []), sample.get(1, []), drawn.agg(F.avg("label")).first()[0], training)
+
 
+def train(
+    clean: Sequence[bytes], toxic: Sequence[bytes], toxic_share: float, training: Training = Training()
+) -> ToxicityModel:
+    """Minimise the cross entropy over the table and the softmax layer at once, by full-batch Adam.
 
-def train(clean: Sequence[bytes], toxic: Sequence[bytes], training: Training = Training()) -> ToxicityModel:
-    """Minimise the cross entropy over the table and the softmax layer at once, by full-batch Adam."""
+    The examples are weighted so that the toxic ones count for ``toxic_share``, their share before sampling.
+    """
+    weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
+    if not (clean and toxic):
+        nothing = np.empty(0, np.int64), np.empty((0, training.dimensions))
+        return ToxicityModel(training.bucket_bits, *nothing, weights, np.array([0.0, -np.inf]))
+
+    is_toxic = np.repeat([0, 1], [len(clean), len(toxic)])
+    shares = np.array([1 - toxic_share, toxic_share])
+    importance = (shares / [len(clean), len(toxic)])[is_toxic]
     bags = Bags.of([*clean, *toxic], training.bucket_bits)
-    rows, renumbered = np.unique(bags.rows, return_inverse=True)
-    bags = Bags(renumbered, bags.owners, bags.tokens, bags.bounds)
-    embeddings = np.zeros((len(rows), training.dimensions), np.float32)
-    weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2)).astype(np.float32)
-    if not (clean and toxic and len(rows)):
-        return ToxicityModel(training.bucket_bits, rows, embeddings, weights, np.array([0.0, -np.inf]))
-
-    is_toxic = np.repeat([0.0, 1.0], [len(clean), len(toxic)])
-    bias = np.log(np.array([len(clean), len(toxic)], np.float32))
-    both_classes = np.array([-1, 1], np.float32)
+    rows = _telling_rows(bags, is_toxic, training)
+    bags, embeddings, bias = bags.only(rows), np.zeros((len(rows), training.dimensions)), np.log(shares)
+
     parameters = embeddings, weights, bias
-    moments = [np.zeros((2, *values.shape), np.float32) for values in parameters]
+    moments = [np.zeros((2, *values.shape)) for values in parameters]
     for step in range(1, training.steps + 1):
-        direction = weights @ both_classes
-        errors = (_softmax_of_two(bags.mean(embeddings @ direction) + bias @ both_classes) - is_toxic) / len(is_toxic)
-        by_row = bags.spread(errors).astype(np.float32)
-        gradients = np.outer(by_row, direction), np.outer(by_row @ embeddings, both_classes), errors.sum() * both_classes
+        direction = weights @ TOXIC_MINUS_CLEAN
+        errors = importance * (_softmax_of_two(bags.mean(embeddings @ direction) + bias @ TOXIC_MINUS_CLEAN) - is_toxic)
+        by_row = bags.spread(errors)
+        gradients = (
+            np.outer(by_row, direction) + training.weight_decay * embeddings,
+            np.outer(by_row @ embeddings, TOXIC_MINUS_CLEAN) + training.weight_decay * weights,
+            errors.sum() * TOXIC_MINUS_CLEAN,
+        )
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            values -= training.learning_rate * mean / (np.sqrt(square / (1 - 0.99**step)) + training.sparsity)
+            values -= training.learning_rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return ToxicityModel(training.bucket_bits, rows, embeddings, weights, bias)
 
 
@@ -154,6 +178,22 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(lambda texts: {"toxicity": model.probabilities(texts)}, "toxicity double"))
 
 
+def _telling_rows(bags: Bags, is_toxic: np.ndarray, training: Training) -> np.ndarray:
+    """The rows whose frequency clearly depends on the class. A word counts once per text."""
+    counts = np.zeros((2, 1 << training.bucket_bits))
+    for label in (0, 1):
+        texts = np.flatnonzero(is_toxic == label)
+        words = np.concatenate([np.unique(bags.tokens[bags.bounds[text] : bags.bounds[text + 1]]) for text in texts])
+        by_word = np.bincount(words, minlength=bags.tokens.max(initial=0) + 1)
+        counts[label] = np.bincount(bags.rows, by_word[bags.owners], counts.shape[1])
+    rows = np.flatnonzero(counts.any(axis=0))
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    observed = counts[:, rows] + shares
+    surprise = np.log(observed / (observed.sum(axis=0) * shares))
+    is_lopsided = np.abs(surprise[1] - surprise[0]) >= np.log(training.min_ratio)
+    return rows[is_lopsided & (2 * (observed * surprise).sum(axis=0) >= training.min_evidence)]
+
+
 def _softmax_of_two(difference: np.ndarray) -> np.ndarray:
     """The second class's probability, from the difference of the two logits."""
     return 0.5 + 0.5 * np.tanh(difference / 2)
@@ -161,4 +201,4 @@ def _softmax_of_two(difference: np.ndarray) -> np.ndarray:
 
 def _spaced(words: pa.Array) -> bytes:
     one_list = pa.LargeListArray.from_arrays([0, len(words)], words)
-    return pa.compute.binary_join(one_list, pa.scalar(b" ", words.type))[0].as_py()
+    return pc.binary_join(one_list, pa.scalar(b" ", words.type))[0].as_py()
