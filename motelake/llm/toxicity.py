@@ -43,7 +43,7 @@ class Training:
     min_evidence: float = 15.0
     steps: int = 200
     learning_rate: float = 0.3
-    weight_decay: float = 5e-5
+    weight_decay: float = 1e-5
     seed: int = 0
 
 
