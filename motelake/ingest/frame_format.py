@@ -36,11 +36,12 @@ _QUOTED_NUMBER = r'^" *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"$'
 # and escapes that could hide either.
 _MISLEADING = r'"(_devLocation|rxInfo|location|txInfo|object|_timestamp)"\s*:\s*null|"\{|\\u00[2-7]'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
+_TEXT_FIELDS = tuple(field for field in FRAME_FIELDS if field.data_type == STRING)
 
 
-def _members(parent: str) -> str:
+def _members(parent: str, fields: Iterable[FrameField] = FRAME_FIELDS) -> str:
     """The declared members of the object at ``parent``, as the fields of a struct type."""
-    places = ((field.json_path.rpartition("."), field.data_type) for field in FRAME_FIELDS)
+    places = ((field.json_path.rpartition("."), field.data_type) for field in fields)
     return ", ".join(f"{key}: {kind.simpleString()}" for (path, _, key), kind in places if path == parent)
 
 
@@ -71,7 +72,8 @@ def with_frame_values(lines: DataFrame) -> DataFrame:
         .withColumn("typed", F.expr("get(read.frames, 0)"))
         .withColumn("payload", F.from_json("typed.object", f"struct<{_members('$.object')}, _misfit: string>", _STRICT))
         .withColumn("regular", _is_regular())
-        .withColumn("frame", F.when(~F.col("regular"), strict_json(F.try_validate_utf8(frame_text()))))
+        .withColumn("trimmed", F.when(~F.col("regular"), F.try_validate_utf8(frame_text())))
+        .withColumn("frame", F.when(~F.col("regular"), strict_json(F.col("trimmed"))))
         .selectExpr(*lines.columns, f"if(regular, {_typed_values()}, {_examined_values()}) AS found")
         # A generator keeps later filters from being pushed below it, where each would parse the line again.
         .selectExpr(*lines.columns, "inline(array(found))")
@@ -138,16 +140,25 @@ def _examined_values() -> str:
             "_date": _json_text("$._date"),
             "_timestamp": _json_text("$._timestamp"),
             **{field.column: f"converted.{field.column}" for field in FRAME_FIELDS},
-            "raw_object": f"coalesce({_json_text('$.object')}, '{{}}')",
+            "raw_object": "coalesce(spelled.object, '{}')",
         }
     )
-    return f"transform(array({sources}), source -> transform(array({converted}), converted -> {result})[0])[0]"
+    for name, value in (("converted", converted), ("source", sources), ("spelled", _spelled_texts())):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
+def _spelled_texts() -> str:
+    """The members that are stored as text, spelled as the typed parse spells them. VARIANT turns 10.0 into 10."""
+    place = f"_devLocation: struct<{_members('$._devLocation', _TEXT_FIELDS)}>"
+    return f"from_json(trimmed, 'struct<{_members('$', _TEXT_FIELDS)}, {place}, rxInfo: array<string>, object: string>')"
 
 
 def _source(field: FrameField) -> str:
-    if field.data_type == STRING:
-        return f"try_variant_get(frame, '{field.json_path}', 'string')"
-    return _json_text(field.json_path)
+    if field.data_type != STRING:
+        return _json_text(field.json_path)
+    first_reception = f"from_json(get($.rxInfo, 0), 'struct<{_members('$.rxInfo[0]', _TEXT_FIELDS)}>')"
+    return field.json_path.replace("$.rxInfo[0]", first_reception).replace("$", "spelled")
 
 
 def _converted(field: FrameField) -> str:

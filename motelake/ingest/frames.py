@@ -82,8 +82,9 @@ def _event_time(require_time: bool) -> Column:
     """``_date`` unless it is absent, null or empty; otherwise ``_timestamp`` in epoch milliseconds."""
     date, milliseconds = F.col("_date"), F.col("_timestamp")
     since_epoch = F.round(milliseconds.try_cast("decimal(30,9)") * 1000).try_cast("bigint")
+    unquoted = F.when(date.startswith('"'), date.substr(F.lit(2), F.length(date) - 2))
     return (
-        F.when(~date.isin("null", '""'), parse_instant(F.when(date.startswith('"'), F.btrim(date, F.lit('"')))))
+        F.when(~date.isin("null", '""'), parse_instant(unquoted))
         .when(milliseconds.isNotNull(), F.timestamp_micros(since_epoch))
         .otherwise(None if require_time else EPOCH)
     )

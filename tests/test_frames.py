@@ -97,6 +97,7 @@ OUTCOMES = {
         '{"_timestamp":999999999999999}',
         '{"_date":"soon"}',
         '{"_date":"2024"}',
+        '{"_date":"\\"2024-01-01T00:00:00Z\\""}',
         '{"_date":20240103}',
         '{"_date":"2024-02-30T00:00:00Z"}',
         '{"fCnt":3000000000}',
@@ -161,6 +162,14 @@ def test_values_are_converted_to_their_columns(spark):
     assert (row["temperature"], row["humidity"]) == (-7.25, None)
 
 
+def test_a_number_in_a_text_column_is_spelled_alike_by_both_parsers(spark):
+    spellings = {"10": "10", "10.0": "10.0", "1e2": "100.0", "-0.50": "-0.5", "9" * 42: "9" * 42}
+    template = '{"deviceName":#,"_devLocation":{"place":#},"rxInfo":[{"gatewayID":#}%s]}'
+    lines = [template.replace("#", number) % doubt for number in spellings for doubt in ("", ",7")]
+    found = [(row["device_name"], row["dev_place"], row["gateway_id"]) for row in parsed(spark, *lines)]
+    assert found == [(text,) * 3 for text in spellings.values() for _ in range(2)]
+
+
 def test_log_quality_accounts_for_every_line(spark):
     lines = log_lines(spark, ["{}", frame(), "", "junk", "[]", '{"adr":0}'])
     assert rows(log_quality(parse_frames(lines))) == [("a.log", 6, 2, 1, 1, 1, 1, 1, 33.33)]
@@ -252,7 +261,7 @@ def assert_parsed_as_by_hand(found: list[dict]) -> None:
 
 ODD_VALUES = st.sampled_from(
     [None, True, False, 0, -3, 2**31, 2**63, 2.5, -0.5, "", "12", " 12 ", "1.5", "1e2", "null", "{}", "[1]", 'a"b\\é']
-    + [[], [{}], [None], [[]], {}, {"rssi": 1}, {"location": None}, "2024-01-03T10:00:00-05:30"]
+    + [10.0, [], [{}], [None], [[]], {}, {"rssi": 1}, {"location": None}, "2024-01-03T10:00:00-05:30"]
 )
 PATHS = st.sampled_from(
     [field.json_path for field in FRAME_FIELDS]
@@ -289,5 +298,15 @@ def test_damaged_frames_are_judged_as_by_hand(spark, lines):
     assert_parsed_as_by_hand(parsed(spark, *lines))
 
 
+@settings(max_examples=3, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@given(st.lists(damaged_lines(), min_size=250, max_size=250))
+def test_a_counter_written_as_text_changes_no_other_column(spark, lines):
+    as_number, as_text = (
+        [row | {"line": None} if row["outcome"] == "valid" else row["outcome"] for row in parsed(spark, *changed)]
+        for changed in ([f'{line[:-1]},"fCnt":{value}}}' for line in lines] for value in ("7", '"7"'))
+    )
+    assert as_number == as_text
+
+
 def test_the_recorded_log_is_parsed_as_by_hand(spark):
     assert_parsed_as_by_hand(records(parse_frames(spark.read.parquet(f"{data_dir('sf0.01')}/uplink_log.parquet"))))
