@@ -7,8 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motelake.functions.clock import time_bucket
 from motelake.functions.nulls import present
 from motelake.functions.ordering import ascending
+from motelake.operators.joins import sized_lookup
 from motelake.operators.ranking import first_per_key
 from motelake.operators.sequences import count_sessions
 from motelake.schema import BIGINT, READING_COLUMNS, READING_SCHEMA, combined, schema_of
@@ -33,6 +35,7 @@ TRANSMISSION_COLUMNS = (
 )
 
 _FRAME = ("dev_eui", "frame_counter")
+_MINUTE = timedelta(minutes=1)
 
 
 def deduplicate(readings: DataFrame, within: timedelta = timedelta(seconds=5)) -> DataFrame:
@@ -41,20 +44,27 @@ def deduplicate(readings: DataFrame, within: timedelta = timedelta(seconds=5)) -
     Rows of one unit and counter value are one transmission while each follows the last ``within`` that
     time; after a longer pause the counter has restarted. Rows that lack either value stand alone.
 
-    Transmissions are worked out on three columns. Whole rows are shuffled once, after each task has
-    dropped its own copies.
+    The transmissions that have several rows are worked out on three columns. Only their earliest rows are ranked,
+    after each task has dropped its own copies; all other rows just pass a lookup.
     """
+    sessions = count_sessions(readings.where(present(*_FRAME)), _FRAME, within).where(F.col("events") > 1)
+    # With the minute in the key, a row meets only a few transmissions even if its counter is stuck.
+    minutes = F.sequence(time_bucket(_MINUTE, "start"), time_bucket(_MINUTE, "end"), F.lit(_MINUTE))
+    keyed = sessions.withColumn("frame", F.struct(*_FRAME)).drop(*_FRAME)
+    repeated = sized_lookup(keyed.withColumn("minute", F.explode(minutes)))
+    is_part = [
+        F.col("frame") == F.struct(*_FRAME),
+        F.col("minute") == time_bucket(_MINUTE),
+        F.col("time").between(F.col("start"), F.col("end")),
+    ]
+    alone = readings.join(repeated, is_part, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
+    earliest = readings.join(repeated, is_part).where(F.col("time") == F.col("start"))
+
     instant = [*_FRAME, "time"]
-    identifiable = present("dev_eui", "frame_counter")
-    known = readings.where(identifiable)
-    transmissions = count_sessions(known, _FRAME, within).select(
-        *_FRAME, F.col("start").alias("time"), F.col("events").alias("copies")
-    )
     by_precedence = dict.fromkeys([*TRANSMISSION_COLUMNS, *readings.columns])
     tie_breakers = [column for column in by_precedence if column not in (*instant, "rssi")]
-    best = first_per_key(known, instant, [F.desc_nulls_last("rssi"), *ascending(*tie_breakers)])
-    alone = readings.where(~identifiable).withColumn("copies", F.lit(1).cast("bigint"))
-    return alone.unionByName(best.join(transmissions.hint("merge"), instant))
+    candidates = earliest.select(*readings.columns, F.col("events").alias("copies"))
+    return alone.unionByName(first_per_key(candidates, instant, [F.desc_nulls_last("rssi"), *ascending(*tie_breakers)]))
 
 
 def write_clean_table(store: SensorStore, readings: DataFrame | None = None) -> Table:

@@ -60,7 +60,14 @@ def test_copies_are_dropped_before_the_shuffle(spark):
         assert re.search(r"WindowGroupLimit .*, 1, Partial", plan)
 
 
+def test_deduplication_shuffles_only_the_rows_of_repeated_transmissions(spark):
+    plan = executed_plan(deduplicate(dataset.sensor_data(spark, data_dir("sf0.001"))))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning"), plan.count("SortMergeJoin")) == (2, 1, 0)
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin [^\n]* Inner", plan, re.DOTALL)
+
+
 def test_filters_do_not_repeat_the_parsing_of_a_line(spark):
     frames = readings_of(parse_frames(dataset.uplink_log(spark, data_dir("sf0.001"))))
     plan = executed_plan(frames.where("rssi < -100 AND temperature > 0"))
-    assert (plan.count("from_json("), plan.count("parseJson(")) == (2, 1)
+    # Two typed parses for every line; for a doubtful one, a strict parse and two for the spelling of its texts.
+    assert (plan.count("from_json("), plan.count("parseJson(")) == (4, 1)
