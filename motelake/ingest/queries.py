@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motelake.ingest import frames, importer, radio, receptions, repeats
-from motelake.session import scratch_folder
-from motelake.sources.csv_files import write_csv
+from motelake.sources.csv_files import write_side_report
 from motelake.sources.dataset import radio_records, sensor_data, uplink_log, uplink_log_files
 from motelake.store import scratch_store
 
@@ -19,7 +18,7 @@ logger = logging.getLogger(__name__)
 def import_uplink_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after the log's text files are imported into an empty store."""
     store = scratch_store(spark)
-    importer.import_log(uplink_log_files(spark, data_dir), store)
+    write_side_report(importer.import_log(uplink_log_files(spark, data_dir), store).counters(), "import_counters")
     return store.readings.read()
 
 
@@ -27,9 +26,7 @@ def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load counters and the table's statistics after the log is imported on top of the readings."""
     store = scratch_store(spark, sensor_data(spark, data_dir))
     report = importer.import_lines(uplink_log(spark, data_dir), store)
-    devices_path = f"{scratch_folder(spark, 'report')}/records_per_device"
-    write_csv(report.devices(), devices_path)
-    logger.info("Records per device and place are in %s", devices_path)
+    write_side_report(report.devices(), "records_per_device")
     return report.summary()
 
 

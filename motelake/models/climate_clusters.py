@@ -21,10 +21,16 @@ from motelake.operators.ranking import with_global_rank
 _HOURS = 24
 # The search ends once a pass moves no more than this share of the places.
 _SETTLED_SHARE = 0.001
+# When the passes run out, at most this share of the places may lie nearer to another cluster's centre.
+_TOLERATED_SHARE = 0.05
 
 Centres = list[list[float]]
 
 
+class ClustersUnsettled(RuntimeError):
+    """The passes ran out before the grouping was usable. Allow more."""
+
+
 @dataclass(frozen=True)
 class ClimateClusters:
     """``places`` with their ``cluster_id`` and ``centre_distance``, and each cluster's mean curve by id."""
@@ -32,6 +38,11 @@ class ClimateClusters:
     places: DataFrame
     centres: Centres
 
+    def mean_curves(self) -> DataFrame:
+        """The centres as rows: each cluster's mean ``temperature`` in each ``hour`` of the day."""
+        curves = self.places.sparkSession.range(1).select(F.posexplode(F.expr(_literal(self.centres))))
+        return curves.selectExpr("pos AS cluster_id", "posexplode(col) AS (hour, temperature)")
+
 
 def daily_curves(readings: DataFrame) -> DataFrame:
     """``curve``, the mean temperature in each hour of the day, of every place that has all 24."""
@@ -49,7 +60,10 @@ def daily_curves(readings: DataFrame) -> DataFrame:
 
 
 def cluster_places(readings: DataFrame, clusters: int = 4, max_passes: int = 100) -> ClimateClusters:
-    """Form that many non-empty ``clusters`` of places, or one per distinct curve if there are fewer."""
+    """Form that many non-empty ``clusters`` of places, or one per distinct curve if there are fewer.
+
+    Raises :class:`ClustersUnsettled` if after ``max_passes`` a cluster is empty or over 5 % of places would still move.
+    """
     curves = with_global_rank(daily_curves(readings), [F.col("mean_temp"), F.col("dev_place")], "position")
     places, distinct_curves = curves.agg(F.count("*"), F.count_distinct("curve")).first()
     clusters = min(clusters, distinct_curves)
@@ -57,7 +71,12 @@ def cluster_places(readings: DataFrame, clusters: int = 4, max_passes: int = 100
     assignment, previous = _equal_bands(places, max(clusters, 1)), F.lit(-1)
     for passes in range(max_passes + 1):
         centres, moved = _cluster_means(curves, assignment, previous)
-        if passes == max_passes or (len(centres) == clusters and moved <= _SETTLED_SHARE * places):
+        if len(centres) == clusters and moved <= _SETTLED_SHARE * places:
+            break
+        if passes == max_passes:
+            _, restless = _cluster_means(curves, _nearest(centres), assignment)
+            if len(centres) < clusters or restless > _TOLERATED_SHARE * places:
+                raise ClustersUnsettled(f"{len(centres)} clusters, and {restless} of {places} places would still move.")
             break
         # A cluster that has lost all its places starts again from the place that fits worst.
         while len(centres) < clusters:
@@ -89,10 +108,14 @@ def _cluster_means(curves: DataFrame, assignment: Column, previous: Column) -> t
     return [centre for _, centre, _ in sorted(found)], sum(moved for _, _, moved in found)
 
 
+def _literal(centres: Centres) -> str:
+    return f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+
+
 def _squared_distances(centres: Centres) -> Column:
     return F.expr(
         f"""transform(
-            from_json('{json.dumps(centres)}', 'array<array<double>>'),
+            {_literal(centres)},
             centre -> aggregate(zip_with(curve, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d)
         )"""
     )

@@ -2,8 +2,9 @@
 
 The readings are reduced to a few features per device and day. Each device then gets its own model of a normal
 day at each of its places, since a move is no fault: the median and spread of every feature, and how the features
-move together. A day's score is its Mahalanobis distance from that normal, so both an extreme value and an
-unusual combination raise it. The windows that fit a model see one row per day, however much the device sends.
+move together. A day without a place, or at one that the device has hardly seen, is held against all the device's days.
+A day's score is its Mahalanobis distance from that normal, so both an extreme value and an unusual combination raise
+it. The windows that fit a model see one row per day, however much the device sends.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _MIN_SPREAD = {
     "temperature_level": 1.0,
     "temperature_swing": 0.25,
     "humidity_level": 3.0,
+    "battery_level": 20.0,
     "battery_dip": 15.0,
     "tilt": 2.0,
     "signal_strength": 2.0,
@@ -39,6 +41,10 @@ _SENSOR_STEP = 0.1
 _MIN_VALUES_FOR_SWING = 6
 # A swing below half a degree is never learnt as normal, or a sensor that was always stuck would look healthy.
 _LOWEST_NORMAL = {"temperature_swing": math.log(0.5 + _SENSOR_STEP)}
+# A place has a model of its own once the device has spent this many days there.
+_MIN_DAYS_AT_PLACE = 3
+# A battery's trend is its median over this many days on either side, which follows both a slow drain and a new battery.
+_TREND_DAYS = 7
 # Correlations start from this many imagined days on which the features are unrelated.
 _PRIOR_DAYS = 10
 # Faulty days enter the correlations as if they were at most this many spreads from normal.
@@ -55,11 +61,13 @@ def daily_features(readings: DataFrame) -> DataFrame:
         # On a log scale, a stuck sensor is as far from a normal swing as a glitch is.
         "temperature_swing": F.when(F.count("temperature") >= _MIN_VALUES_FOR_SWING, F.log(swing + _SENSOR_STEP)),
         "humidity_level": F.avg("humidity"),
+        "battery_level": F.avg("vdd"),
         "battery_dip": F.avg("vdd") - F.min("vdd"),
         "tilt": F.degrees(F.atan2(F.hypot(F.avg("x"), F.avg("y")), F.avg("z"))),
         "signal_strength": F.avg("rssi"),
         "signal_noise": F.avg("lora_snr"),
     }
+    around = Window.partitionBy("device_name").orderBy("day").rowsBetween(-_TREND_DAYS, _TREND_DAYS)
     return (
         readings.where(present("device_name") & is_dated())
         .groupBy("device_name", utc_date().alias("day"))
@@ -69,6 +77,7 @@ def daily_features(readings: DataFrame) -> DataFrame:
             *(column.alias(name) for name, column in features.items()),
         )
         .withColumns({name: F.when(is_finite(name), F.col(name)) for name in features})
+        .withColumn("battery_level", F.col("battery_level") - F.percentile("battery_level", 0.5).over(around))
     )
 
 
@@ -91,17 +100,22 @@ def fault_scores(readings: DataFrame) -> DataFrame:
 
 
 def _standardised(days: DataFrame) -> DataFrame:
-    """Each feature as its distance from the device's median, in units of the device's spread."""
-    device = Window.partitionBy("device_name", "place_id")
-    medians = {f"median_{name}": F.median(name).over(device) for name in _FEATURES}
+    """Each feature as its distance from the median of the day's model, in units of that model's spread."""
+    models = {"device": Window.partitionBy("device_name"), "place": Window.partitionBy("device_name", "place_id")}
+    medians = {f"{model}_{name}": F.median(name).over(models[model]) for model in models for name in _FEATURES}
 
-    def standardised(name: str) -> Column:
-        value, median = F.col(name), F.col(f"median_{name}")
-        spread = _MAD_TO_DEVIATION * F.median(F.abs(value - median)).over(device)
+    def standardised(name: str, model: str) -> Column:
+        value, median = F.col(name), F.col(f"{model}_{name}")
+        spread = _MAD_TO_DEVIATION * F.median(F.abs(value - median)).over(models[model])
         normal = F.greatest(median, F.lit(_LOWEST_NORMAL.get(name)))
         return (value - normal) / F.greatest(spread, F.lit(_MIN_SPREAD[name]))
 
-    return days.withColumns(medians).withColumns({name: standardised(name) for name in _FEATURES}).drop(*medians)
+    knows_place = F.count("place_id").over(models["place"]) >= _MIN_DAYS_AT_PLACE
+    scaled = {
+        name: F.when(knows_place, standardised(name, "place")).otherwise(standardised(name, "device"))
+        for name in _FEATURES
+    }
+    return days.withColumns(medians).withColumns(scaled).drop(*medians)
 
 
 def _with_shares(days: DataFrame) -> DataFrame:

@@ -1,18 +1,15 @@
-"""The models, fitted on a dataset folder. Their errors and centres are logged."""
+"""The models, fitted on a dataset folder. Their errors and centres are written as side reports."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from motelake.models import climate_clusters, clipping, faults, forecast, regression, signal_risk
 from motelake.session import checkpoint
+from motelake.sources.csv_files import write_side_report
 from motelake.sources.dataset import FORECAST_TIME, incoming_readings, sensor_data
 from motelake.store import scratch_store
 
-logger = logging.getLogger(__name__)
-
 
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hardware unit's battery drain and the days left until it is Low."""
@@ -33,15 +30,14 @@ def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's forecast for the 24 hours after the snapshot, beside what then arrived."""
     predicted = forecast.forecast_temperature(sensor_data(spark, data_dir), FORECAST_TIME)
     compared = checkpoint(forecast.with_actuals(predicted, incoming_readings(spark, data_dir), FORECAST_TIME))
-    logger.info("Mean absolute errors: %s", forecast.forecast_errors(compared).first().asDict())
+    write_side_report(forecast.forecast_errors(compared), "forecast_errors")
     return compared.select("device_name", "hour", "forecast_temp", "actual_temp")
 
 
 def place_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places, grouped into four kinds by their daily temperature curve."""
     found = climate_clusters.cluster_places(sensor_data(spark, data_dir))
-    for cluster_id, centre in enumerate(found.centres):
-        logger.info("Mean curve of cluster %d: %s", cluster_id, centre)
+    write_side_report(found.mean_curves(), "cluster_curves")
     return found.places
 
 
@@ -49,7 +45,7 @@ def poor_signal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's predicted chance of a poor reception, beside whether it was one."""
     model = signal_risk.fit_risk_model(scratch_store(spark), sensor_data(spark, data_dir))
     scored = signal_risk.score_risk(model, incoming_readings(spark, data_dir))
-    logger.info("Mean squared errors: %s", signal_risk.risk_errors(scored).first().asDict())
+    write_side_report(signal_risk.risk_errors(scored), "risk_errors")
     return scored.select("arrival_id", signal_risk.poor_label().alias("is_poor"), "risk")
 
 

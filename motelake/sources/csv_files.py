@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from motelake.session import scratch_folder
+
+logger = logging.getLogger(__name__)
+
+REPORT_FOLDER_SETTING = "spark.motelake.reportDir"
+
 # RFC 4180 quoting (inner quotes are doubled), and UTC times to the microsecond.
 _DIALECT = {
     "header": True,
@@ -25,6 +32,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(path)
 
 
+def write_side_report(report: DataFrame, name: str) -> str:
+    """Write what a job has to say beside its result, such as counters or errors, and return the new folder.
+
+    It lies under ``spark.motelake.reportDir``, or without that setting among the application's scratch folders.
+    """
+    spark = report.sparkSession
+    path = f"{spark.conf.get(REPORT_FOLDER_SETTING, None) or scratch_folder(spark, 'report')}/{name}-{uuid.uuid4().hex}"
+    write_csv(report, path)
+    logger.info("The report %s is in %s", name, path)
+    return path
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on any row that does not fit ``schema``."""
     # Spark reads an empty field as `nullValue`. Left at "", that would also swallow quoted empty text.

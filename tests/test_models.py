@@ -10,8 +10,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from motelake.models import climate_clusters, clipping, faults, forecast, regression, signal_risk
+from motelake.models import climate_clusters, clipping, faults, forecast, queries, regression, signal_risk
 from motelake.sources import dataset
+from motelake.sources.csv_files import REPORT_FOLDER_SETTING
 from tests.building import UNDATED, at, readings, series
 from tests.comparing import assert_same_rows, data_dir, records, rows
 
@@ -124,6 +125,20 @@ def test_clusters_are_stable_and_tighter_than_bands_of_mean_temperature(spark):
     assert (distances**2).sum() < sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    curves = np.outer(np.resize([-9, 9], 40), np.sin(np.arange(24) * np.pi / 12)) + np.arange(40)[:, None] / 100
+    with pytest.raises(climate_clusters.ClustersUnsettled):
+        climate_clusters.cluster_places(readings_with_curves(spark, curves[:-2]), max_passes=0)
+
+
+def test_errors_and_centres_are_written_beside_the_results(spark, tmp_path, configure):
+    configure({REPORT_FOLDER_SETTING: str(tmp_path)})
+    for query in (queries.temperature_forecast, queries.place_climate_clusters, queries.poor_signal_risk):
+        query(spark, data_dir("sf0.001"))
+    sizes = {path.name.split("-")[0]: spark.read.csv(str(path), header=True).count() for path in tmp_path.iterdir()}
+    assert sizes == {"forecast_errors": 1, "cluster_curves": 4 * 24, "risk_errors": 1}
+
+
 @pytest.mark.parametrize("levels", [[], [0.1] * 5, [0.1] * 9 + [7.0], [0.1] * 20 + [7.0, 8.0, 9.0]])
 def test_few_distinct_curves_get_a_cluster_each(spark, levels):
     found = climate_clusters.cluster_places(readings_with_curves(spark, np.outer(levels, np.ones(24))))
@@ -188,3 +203,18 @@ def test_a_move_is_no_fault_but_a_sensor_that_was_always_stuck_is(spark):
         given.append({"time": at(hours=hour), "device_name": "stuck", "temperature": 21.1})
     scores = rows(faults.fault_scores(readings(spark, given)).select("device_name", "fault_score"))
     assert {(name, score > 5) for name, score in scores} == {("a", False), ("stuck", True)}
+
+
+def test_a_day_on_a_flat_battery_and_a_hot_day_without_a_place_outrank_a_move(spark):
+    faulty = {10: {"vdd": 2000}, 20: {"dev_place": None, "temperature": 85}, 25: {"dev_place": "x", "temperature": 85}}
+    given = []
+    for hour in range(0, 40 * 24, 3):
+        day = hour // 24
+        place, level = ("office", 20) if day < 34 else ("cold room", -18)
+        # The battery drains, and is replaced after 30 days.
+        usual = {"dev_place": place, "temperature": level, "vdd": 3600 - day % 30 * 8} | faulty.get(day, {})
+        given.append({**usual, "time": at(hours=hour), "temperature": usual["temperature"] + hour % 24 / 12})
+    ranked = sorted(records(faults.fault_scores(readings(spark, given))), key=lambda row: row["fault_rank"])
+    causes = {(row["day"] - at().date()).days: row["main_cause"] for row in ranked[:3]}
+    assert causes == {10: "battery_level", 20: "temperature_level", 25: "temperature_level"}
+    assert ranked[3]["fault_score"] < 5
