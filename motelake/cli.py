@@ -12,16 +12,18 @@ from datetime import datetime, timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from motelake.ingest.arrivals import backfill_arrivals
 from motelake.ingest.importer import DEFAULT_BATCH_SIZE, ImportStopped, import_log, merge_lines
 from motelake.ingest.radio import import_radio_records, read_radio_log
 from motelake.maintenance import backup, compaction, retention, storage
-from motelake.plans import dashboard, exports, reports, upkeep, views
+from motelake.plans import dashboard, exports, recovery, reports, upkeep, views
 from motelake.rollups import hourly
+from motelake.schema import ARRIVAL_SCHEMA
 from motelake.session import get_session
 from motelake.sources.logs import read_log
 from motelake.store import Mark, SensorStore
-from motelake.streaming.loading import start_import
-from motelake.streaming.sources import log_file_stream
+from motelake.streaming.loading import start_arrivals, start_import
+from motelake.streaming.sources import arrival_stream, log_file_stream
 
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -87,9 +89,20 @@ def _import_radio(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Import log files as they land in a folder."""
-    stream = log_file_stream(spark, args.folder)
-    start_import(stream, SensorStore(spark, args.store), args.checkpoint, args.every).awaitTermination()
+    """Import log files as they land in a folder, and keep the rollup current."""
+    stream, store = log_file_stream(spark, args.folder), SensorStore(spark, args.store)
+    start_import(stream, store, args.checkpoint, args.every, args.update_rollup).awaitTermination()
+
+
+def _follow_arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Load Parquet deliveries of arrivals as they land in a folder, and keep the rollup's open hours current."""
+    stream = arrival_stream(spark, args.folder)
+    start_arrivals(stream, SensorStore(spark, args.store), args.checkpoint, args.every).awaitTermination()
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Take the arrivals that came too late into the rollup."""
+    backfill_arrivals(SensorStore(spark, args.store))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -105,16 +118,24 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.run_report(SensorStore(spark, args.store), args.name, args.as_of)
 
 
-def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a Spark SQL statement over the tables and views."""
-    return views.run_sql(SensorStore(spark, args.store), args.statement)
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a Spark SQL statement over the tables and views, and show its result or write it as CSV."""
+    store = SensorStore(spark, args.store)
+    ranges = views.same_range(store, args.start, args.end)
+    if args.csv is None:
+        return views.run_sql(store, args.statement, ranges)
+    exports.export_sql_csv(store, args.statement, args.csv, ranges)
+    return None
 
 
 def _save_view(spark: SparkSession, args: Namespace) -> None:
-    """Keep a SELECT under a name, after checking that it is valid."""
-    store = SensorStore(spark, args.store)
-    views.run_sql(store, f"SELECT * FROM ({args.statement})")
-    store.save_view(args.name, args.statement)
+    """Keep a SELECT under a name, after checking that it works and breaks no other view."""
+    views.save_view(SensorStore(spark, args.store), args.name, args.statement)
+
+
+def _drop_view(spark: SparkSession, args: Namespace) -> None:
+    """Forget a saved view."""
+    SensorStore(spark, args.store).drop_view(args.name)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +150,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check_rollup(spark: SparkSession, args: Namespace) -> list:
-    """List the rollup's missing and stale buckets."""
+    """List the rollup's missing, stale and frozen buckets."""
     store = SensorStore(spark, args.store)
     if args.repair:
         hourly.repair_rollup(store)
@@ -150,11 +171,11 @@ def _retain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _storage(spark: SparkSession, args: Namespace) -> list:
-    """Show the tables and their sizes."""
+    """Show the tables, their sizes, and how much of that can be reclaimed."""
     store = SensorStore(spark, args.store)
     if args.reclaimable:
         return storage.reclaimable_paths(store)
-    return [storage.storage_report(store), storage.table_report(store)]
+    return [storage.storage_report(store), storage.table_report(store), storage.space_report(store)]
 
 
 def _backup(spark: SparkSession, args: Namespace) -> list:
@@ -180,10 +201,18 @@ def _restore(spark: SparkSession, args: Namespace) -> backup.RestoreReport:
     return backup.restore_store(spark, args.backup, args.store, args.confirm)
 
 
+def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restore a backup, then load the arrivals that it lacks from a folder of deliveries."""
+    arrivals = spark.read.schema(ARRIVAL_SCHEMA).parquet(args.arrivals)
+    return recovery.restore_and_catch_up(args.backup, args.store, arrivals, args.confirm)
+
+
 def _upkeep(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one maintenance cycle."""
     store = SensorStore(spark, args.store)
-    return upkeep.run_upkeep(store, args.as_of, backup_root=args.backups, keep=args.keep_days)
+    return upkeep.run_upkeep(
+        store, args.as_of, backfill=True, backup_root=args.backups, backup_every=args.backup_days, keep=args.keep_days
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -213,16 +242,23 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--statistics", action="store_true", help="also scan the table for its new statistics")
     add(_merge, "log")
     add(_import_radio, "log", loads=True)
-    add(_follow, "folder", "checkpoint").add_argument("--every", help="such as '1 minute'; default: once")
+    for follower in (_follow_arrivals, _follow):
+        sub = add(follower, "folder", "checkpoint")
+        sub.add_argument("--every", help="such as '1 minute'; default: once")
+    sub.add_argument("--update-rollup", action=argparse.BooleanOptionalAction, default=True)
+    add(_backfill)
     add(_dashboard, loads=True).add_argument("log", nargs="?")
     add(_report, timed=True).add_argument("name", choices=reports.REPORTS, metavar="name", help="%(choices)s")
-    add(_sql, "statement")
+    sql = add(_sql, "statement")
+    sql.add_argument("--csv", help="write the whole result into this new folder")
     add(_save_view, "name", "statement")
-    sub = add(_export)
-    sub.add_argument("what", choices=_EXPORTS)
-    sub.add_argument("target", help="a folder that does not exist yet")
-    sub.add_argument("--start", type=datetime.fromisoformat, help="leave out earlier readings")
-    sub.add_argument("--end", type=datetime.fromisoformat, help="leave out readings from this time on")
+    add(_drop_view, "name")
+    export = add(_export)
+    export.add_argument("what", choices=_EXPORTS)
+    export.add_argument("target", help="a folder that does not exist yet")
+    for sub in (sql, export):
+        sub.add_argument("--start", type=datetime.fromisoformat, help="leave earlier rows unread")
+        sub.add_argument("--end", type=datetime.fromisoformat, help="leave rows from this time on unread")
     sub = add(_refresh, timed=True)
     sub.add_argument("--from-hours", type=_hours, default=hourly.REFRESH_START_OFFSET, help="start this long ago")
     sub.add_argument("--to-hours", type=_hours, default=hourly.REFRESH_END_OFFSET, help="end this long ago")
@@ -235,9 +271,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(_backups, "backups", timed=True)
     sub.add_argument("--older-than-days", type=_days, help="only those that can go; never the newest")
     add(_verify, "backup")
-    add(_restore, "backup").add_argument("--confirm", action="store_true", help="yes, replace everything")
+    for sub in (add(_restore, "backup"), add(_recover, "backup", "arrivals")):
+        sub.add_argument("--confirm", action="store_true", help="yes, replace everything")
     sub = add(_upkeep, timed=True)
     sub.add_argument("--backups", help="also back up into this folder")
+    sub.add_argument("--backup-days", type=_days, default=upkeep.BACKUP_EVERY, help="days between backups")
     sub.add_argument("--keep-days", type=_days, help="also drop days older than this")
     return parser
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -15,8 +17,8 @@ from motelake.operators.joins import null_safe_join, sized_lookup
 from motelake.operators.ranking import first_per_key
 from motelake.rollups.hourly import backfill_hourly
 from motelake.schema import LOG_LINE_SCHEMA, STRING, combined, schema_of
-from motelake.session import cached, checkpoint, side_by_side
-from motelake.sources.logs import read_log
+from motelake.session import checkpoint, side_by_side, staged
+from motelake.sources.logs import number_lines, read_log, with_positions
 from motelake.store import Mark, SensorStore, Table
 
 logger = logging.getLogger(__name__)
@@ -85,17 +87,18 @@ def import_lines(
     batch_size: int = DEFAULT_BATCH_SIZE,
     require_time: bool = False,
     update_rollup: bool = False,
+    roll_up: Callable[[SensorStore, DataFrame], None] = backfill_hourly,
     mark: Mark | None = None,
 ) -> ImportReport:
     """Append the valid frames among ``lines`` to the readings table and quarantine the invalid ones.
 
     With ``stop_on_error``, a file keeps only its full batches of ``batch_size`` frames before its first
-    invalid line, and :class:`ImportStopped` is raised once all files are done. ``update_rollup`` recomputes
-    the hours that got rows. Importing a log twice doubles it, unless both runs carry the same ``mark``.
+    invalid line, and :class:`ImportStopped` is raised once all files are done. ``update_rollup`` has ``roll_up``
+    recompute the hours that got rows. Importing a log twice doubles it, unless both runs carry the same ``mark``.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1.")
-    with cached(_parsed(lines, require_time)) as parsed:
+    with _parsed(lines, require_time) as parsed:
         judged = _with_commits(parsed, batch_size) if stop_on_error else parsed.withColumn("committed", is_valid())
         readings = readings_of(judged.where("committed"))
         is_new = not store.readings.listing().has(mark)
@@ -106,7 +109,7 @@ def import_lines(
             lambda: quarantine(store).append(rejects_of(parsed), mark),
         )
         if update_rollup:
-            backfill_hourly(store, readings)
+            roll_up(store, readings)
     report = ImportReport(store, files)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Import into %s: %s", store.root, report.counters().first().asDict())
@@ -121,7 +124,7 @@ def merge_lines(lines: DataFrame, store: SensorStore, require_time: bool = False
     Frames are the same if unit, counter and time are; the earliest line wins. Only the days that the log
     mentions are searched, and only for those three columns. Running it again adds nothing anywhere.
     """
-    with cached(_parsed(lines, require_time)) as parsed:
+    with _parsed(lines, require_time) as parsed:
         readings = readings_of(parsed)
         stored = store.readings.read(store.readings.folders_touched_by(readings))
         # As one struct, the identity matches nulls too, and one shuffle serves both the ranking and the join.
@@ -134,9 +137,16 @@ def merge_lines(lines: DataFrame, store: SensorStore, require_time: bool = False
     return added
 
 
-def _parsed(lines: DataFrame, require_time: bool) -> DataFrame:
-    """Parsed lines, slimmed for caching: only refused lines keep their text."""
-    return parse_frames(lines, require_time).withColumn("line", F.when(is_rejected(), F.col("line")))
+@contextmanager
+def _parsed(lines: DataFrame, require_time: bool) -> Iterator[DataFrame]:
+    """The lines, read and parsed once into shared storage. Only refused ones keep their text.
+
+    Lines that come straight from files get their ``line_id`` there.
+    """
+    is_numbered = "line_id" in lines.columns
+    parsed = parse_frames(lines if is_numbered else with_positions(lines), require_time)
+    with staged(parsed.withColumn("line", F.when(is_rejected(), F.col("line")))) as stored:
+        yield stored if is_numbered else number_lines(stored)
 
 
 def _file_outcomes(judged: DataFrame, is_new: bool, stop_on_error: bool) -> DataFrame:

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 import motelake
-from motelake.functions.clock import as_utc, is_one_of
+from motelake.functions.clock import SECOND, as_utc, is_one_of
+from motelake.maintenance.compaction import uncompacted_sizes, write_compacted
 from motelake.schema import combined, schema_of
 from motelake.session import checkpoint, prepare, side_by_side
 from motelake.sources import files
 from motelake.store import DAY_COLUMN, SensorStore, Table
-from motelake.store.sensor_store import READINGS_TABLE
+from motelake.store.listings import Folder, Listing
+from motelake.store.sensor_store import HOURLY_TABLE, READINGS_TABLE
 
 logger = logging.getLogger(__name__)
 
@@ -100,12 +102,16 @@ def backup_store(store: SensorStore, backup_root: str, taken_at: datetime | None
     """Copy all tables and saved views into a new folder under ``backup_root``, named for ``taken_at``."""
     spark, taken_at = store.spark, as_utc(taken_at)
     path = f"{backup_root}/{_name_prefix(taken_at)}{uuid.uuid4().hex[:8]}"
-    copies = [partial(_copy_table, name, table, f"{path}/{name}") for name, table in store.tables().items()]
+    tables = store.tables()
+    # A load writes its records, then readings, then the rollup. Versions taken in the opposite order fit together.
+    versions = {name: tables[name].listing() for name in dict.fromkeys([HOURLY_TABLE, READINGS_TABLE, *tables])}
+    copies = [partial(_copy_table, name, table, versions[name], f"{path}/{name}") for name, table in tables.items()]
     manifest = {
         "taken_at": taken_at.isoformat(),
         "store": store.root,
         "software": {"motelake": motelake.__version__, "spark": spark.version, "python": platform.python_version()},
         "views": store.saved_views(),
+        "compacted_days": uncompacted_sizes(store),
         "tables": side_by_side(spark, *copies),
     }
     files.create_text(spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
@@ -113,11 +119,11 @@ def backup_store(store: SensorStore, backup_root: str, taken_at: datetime | None
     return Backup(spark, path)
 
 
-def list_backups(spark: SparkSession, backup_root: str, taken_at: datetime | None = None) -> list[str]:
-    """The paths of the finished backups, oldest first; with ``taken_at``, only those of that second."""
-    prefix = "backup_" if taken_at is None else _name_prefix(as_utc(taken_at))
-    paths = (f"{backup_root}/{name}" for name in files.list_names(spark, backup_root) if name.startswith(prefix))
-    return [path for path in paths if files.exists(spark, f"{path}/{_MANIFEST}")]
+def list_backups(spark: SparkSession, backup_root: str, after: datetime | None = None) -> list[str]:
+    """The paths of the finished backups, oldest first; with ``after``, only those taken in a later second."""
+    first = "" if after is None else _name_prefix(as_utc(after) + SECOND)
+    names = (name for name in files.list_names(spark, backup_root) if name.startswith("backup_") and name >= first)
+    return [f"{backup_root}/{name}" for name in names if files.exists(spark, f"{backup_root}/{name}/{_MANIFEST}")]
 
 
 def expired_backups(
@@ -132,7 +138,8 @@ def restore_store(spark: SparkSession, backup_path: str, store_root: str, confir
     """Make the store at ``store_root``, new or existing, hold exactly what the backup holds.
 
     The backup is checked first, and all tables are written before any is switched over. Tables that the
-    backup lacks are emptied. Load marks go back too, so whatever was loaded since can be loaded again.
+    backup lacks are emptied, and views that it lacks are dropped. Compacted days come back compacted, together with
+    any late rows they had. Load marks go back too, so whatever was loaded since can be loaded again.
     """
     backup = Backup(spark, backup_path)
     if confirm is not True:
@@ -143,17 +150,12 @@ def restore_store(spark: SparkSession, backup_path: str, store_root: str, confir
         name: Table.create(spark, f"{store_root}/{name}", backup.schema(name), entry["time_column"])
         for name, entry in backup.tables.items()
     }
-    # A copy keeps the rows of each stored file together, so they need no shuffle to be divided by day again.
-    writes = [
-        partial(table.write, backup.read(name).drop(DAY_COLUMN), arrange=lambda rows: rows)
-        for name, table in tables.items()
-    ]
+    writes = [partial(_write_back, backup, name, table) for name, table in tables.items()]
     written = dict(zip(tables, side_by_side(spark, *writes)))
     store = SensorStore(spark, store_root)
     for name, table in store.tables().items():
         table.reset(written.get(name, []), backup.tables[name]["marks"] if name in written else {})
-    for name, statement in backup.manifest["views"].items():
-        store.save_view(name, statement)
+    store.reset_views(backup.manifest["views"])
 
     restored = store.readings.read(with_day=True).agg(
         F.count("*"), F.min(DAY_COLUMN), F.max(DAY_COLUMN), F.count_distinct("device_name")
@@ -210,9 +212,19 @@ def _name_prefix(taken_at: datetime) -> str:
     return f"backup_{taken_at:%Y%m%d_%H%M%S}_"
 
 
-def _copy_table(name: str, table: Table, path: str) -> dict:
+def _write_back(backup: Backup, name: str, table: Table) -> list[Folder]:
+    """A copy keeps the rows of each stored file together, so they need no shuffle to be divided by day again."""
+    rows, compacted = backup.read(name), backup.manifest.get("compacted_days")
+    write_plain = partial(table.write, arrange=lambda plain: plain)
+    if name != READINGS_TABLE or not compacted:
+        return write_plain(rows.drop(DAY_COLUMN))
+    was_compacted = is_one_of(DAY_COLUMN, map(date.fromisoformat, compacted))
+    old, fresh = rows.where(was_compacted).drop(DAY_COLUMN), rows.where(~was_compacted).drop(DAY_COLUMN)
+    return write_compacted(table, old, compacted) + write_plain(fresh)
+
+
+def _copy_table(name: str, table: Table, listing: Listing, path: str) -> dict:
     """Copy one version of a table without a shuffle, read the copy back, and return its manifest entry."""
-    listing = table.listing()
     rows = table.read(listing.folders, with_day=True)
     rows.write.parquet(path, compression="zstd")
     stored_files = table.spark.read.load(path, format="binaryFile")

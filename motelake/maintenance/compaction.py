@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from motelake.operators.joins import sized_lookup
 from motelake.operators.layout import empty_frame
 from motelake.schema import BIGINT, STRING, schema_of
 from motelake.store import DAY_COLUMN, SensorStore, Table
-from motelake.store.table import WRITE_COLUMN, Folder
+from motelake.store.listings import REST, Folder
+from motelake.store.table import WRITE_COLUMN
 
 COMPACT_AFTER = timedelta(days=7)
 
@@ -22,6 +24,8 @@ _KIND = "compacted"
 _MERGED_KIND = "merged"
 # Stored bytes per group of devices. Unpacked for the shuffle, that is about what one task should get.
 _GROUP_BYTES = 16 * 1024 * 1024
+# A day's additions of late rows are compacted into one when there are more than this many.
+_MAX_ADDITIONS = 16
 _LOG_SCHEMA = schema_of(day=DateType(), compaction=STRING, before_bytes=BIGINT, after_bytes=BIGINT)
 
 
@@ -30,34 +34,45 @@ def compact_old_days(
 ) -> list[date]:
     """Compact the days that ended at least ``older_than`` before ``as_of``, and return those it rewrote.
 
-    No row changes. A compacted day is left alone until late readings are appended to it.
+    No row changes. Late readings are compacted on their own, beside their day's first compaction, whose files are
+    never touched again.
     """
     table = store.readings
     limit = (as_utc(as_of) - older_than).date()
-    old = table.folders(lambda day: day < limit)
-    done = set(_compacted(old))
-    pending = [folder for folder in old if folder not in done]
+    pending = [folder for day in _by_day(table.folders(lambda day: day < limit)).values() for folder in _pending(day)]
     if not pending:
         return []
 
     before = sized_lookup(table.file_sizes(pending).groupBy(DAY_COLUMN).agg(F.sum("length").alias("before_bytes")))
     written = table.write(table.read(pending), _KIND, lambda rows: _by_device(rows, before), compression="zstd")
-
-    # Logged before publishing: an entry counts only while its write is what the table holds for that day.
-    after = table.file_sizes(written).groupBy(DAY_COLUMN, WRITE_COLUMN).agg(F.sum("length").alias("after_bytes"))
-    entries = after.join(before, DAY_COLUMN).withColumnsRenamed({DAY_COLUMN: "day", WRITE_COLUMN: "compaction"})
-    Table.create(store.spark, _log_path(store), _LOG_SCHEMA).append(entries)
+    _log_sizes(table, written, before)
     table.publish(written, pending)
     return sorted({folder.day for folder in pending})
 
 
+def uncompacted_sizes(store: SensorStore) -> dict[str, int]:
+    """For each ISO day with compacted files, the bytes that their rows took before: all a backup needs to know."""
+    folders = list(filter(_is_compacted, store.readings.folders()))
+    sizes = _logged_sizes(store.readings, folders).select(F.col(DAY_COLUMN).cast("string"), "before_bytes")
+    return dict(sizes.collect()) if folders else {}
+
+
+def write_compacted(table: Table, rows: DataFrame, before_bytes: Mapping[str, int]) -> list[Folder]:
+    """Write the rows of compacted days back from a copy, in which they are still grouped by device."""
+    written = table.write(rows, _KIND, _newest_first, compression="zstd")
+    before = table.spark.createDataFrame(list(before_bytes.items()), f"{DAY_COLUMN} string, before_bytes bigint")
+    _log_sizes(table, written, before.withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("date")))
+    return written
+
+
 def merge_small_writes(table: Table, at_least: int = 50) -> int:
     """Merge the appended folders of each day that has ``at_least`` that many, and return their number.
 
     A stream adds a folder per micro-batch. What has been merged is not merged again, so no row is rewritten
     more than once this way.
     """
-    appends = [folder for folder in table.folders() if not folder.write.startswith((_KIND, _MERGED_KIND))]
+    whole_days = (folder for folder in table.folders() if folder.section == REST)
+    appends = [folder for folder in whole_days if not folder.write.startswith((_KIND, _MERGED_KIND))]
     per_day = Counter(folder.day for folder in appends)
     crowded = [folder for folder in appends if per_day[folder.day] >= at_least]
     if crowded:
@@ -66,19 +81,46 @@ def merge_small_writes(table: Table, at_least: int = 50) -> int:
 
 
 def compacted_days(store: SensorStore) -> list[date]:
-    """The days that have been compacted and have got no rows since."""
-    return sorted(folder.day for folder in _compacted(store.readings.folders()))
+    """The days all of whose rows have been compacted."""
+    return sorted(day for day, folders in _by_day(store.readings.folders()).items() if all(map(_is_compacted, folders)))
 
 
 def compaction_sizes(store: SensorStore) -> DataFrame:
-    """``before_bytes`` and ``after_bytes`` of each compacted day, as its compaction recorded them."""
-    if not Table.exists(store.spark, _log_path(store)):
-        log = empty_frame(store.spark, _LOG_SCHEMA)
+    """``before_bytes`` and ``after_bytes`` of each compacted day, as its compactions recorded them."""
+    days = set(compacted_days(store))
+    return _logged_sizes(store.readings, store.readings.folders(lambda day: day in days))
+
+
+def log_path(table: Table) -> str:
+    """Where the sizes of a table's compactions are recorded."""
+    return f"{table.path}/compactions"
+
+
+def _pending(day: list[Folder]) -> list[Folder]:
+    """Those of a day's folders, given oldest first, that are to be compacted."""
+    additions = list(filter(_is_compacted, day))[1:]
+    fresh = [folder for folder in day if not _is_compacted(folder)]
+    return fresh + additions if fresh and len(additions) >= _MAX_ADDITIONS else fresh
+
+
+def _log_sizes(table: Table, written: list[Folder], before: DataFrame) -> None:
+    """Done before publishing: an entry counts only while the table holds its write for that day."""
+    after = table.file_sizes(written).groupBy(DAY_COLUMN, WRITE_COLUMN).agg(F.sum("length").alias("after_bytes"))
+    entries = after.join(before, DAY_COLUMN).withColumnsRenamed({DAY_COLUMN: "day", WRITE_COLUMN: "compaction"})
+    Table.create(table.spark, log_path(table), _LOG_SCHEMA).append(entries)
+
+
+def _logged_sizes(table: Table, folders: list[Folder]) -> DataFrame:
+    if not Table.exists(table.spark, log_path(table)):
+        log = empty_frame(table.spark, _LOG_SCHEMA)
     else:
-        log = Table(store.spark, _log_path(store)).read()
-    current = store.readings.file_sizes(_compacted(store.readings.folders()))
-    entries = log.withColumnsRenamed({"day": DAY_COLUMN, "compaction": WRITE_COLUMN})
-    return entries.join(current, [DAY_COLUMN, WRITE_COLUMN], "left_semi").drop(WRITE_COLUMN)
+        log = Table(table.spark, log_path(table)).read()
+    return (
+        log.withColumnsRenamed({"day": DAY_COLUMN, "compaction": WRITE_COLUMN})
+        .join(table.file_sizes(folders), [DAY_COLUMN, WRITE_COLUMN], "left_semi")
+        .groupBy(DAY_COLUMN)
+        .agg(*(F.sum(size).alias(size) for size in ("before_bytes", "after_bytes")))
+    )
 
 
 def _by_device(rows: DataFrame, day_sizes: DataFrame) -> DataFrame:
@@ -87,19 +129,24 @@ def _by_device(rows: DataFrame, day_sizes: DataFrame) -> DataFrame:
     Unlike a range partitioning this needs no sampling scan, and Spark splits the group of a very busy device.
     """
     group = F.pmod(F.xxhash64("device_name"), F.ceil(F.col("before_bytes") / _GROUP_BYTES))
-    return (
+    return _newest_first(
         rows.join(day_sizes, DAY_COLUMN, "left")
         .withColumn("device_group", group)
         .hint("rebalance", DAY_COLUMN, "device_group")
         .drop("before_bytes", "device_group")
-        .sortWithinPartitions(DAY_COLUMN, "device_name", F.desc("time"))
     )
 
 
-def _compacted(folders: list[Folder]) -> list[Folder]:
-    per_day = Counter(folder.day for folder in folders)
-    return [folder for folder in folders if per_day[folder.day] == 1 and folder.write.startswith(_KIND)]
+def _newest_first(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(DAY_COLUMN, "device_name", F.desc("time"))
+
+
+def _is_compacted(folder: Folder) -> bool:
+    return folder.write.startswith(_KIND)
 
 
-def _log_path(store: SensorStore) -> str:
-    return f"{store.readings.path}/compactions"
+def _by_day(folders: list[Folder]) -> dict[date, list[Folder]]:
+    grouped = defaultdict(list)
+    for folder in folders:
+        grouped[folder.day].append(folder)
+    return grouped

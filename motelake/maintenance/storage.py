@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from motelake.analytics.inventory import table_overview
 from motelake.functions.clock import is_one_of
 from motelake.functions.numbers import percentage, pretty_size
-from motelake.maintenance.compaction import compacted_days, compaction_sizes
+from motelake.maintenance.compaction import compacted_days, compaction_sizes, log_path
+from motelake.operators.layout import empty_frame
+from motelake.schema import BIGINT, schema_of
+from motelake.sources import files
 from motelake.store import DAY_COLUMN, SensorStore, Table
 from motelake.store.sensor_store import READINGS_TABLE
 
@@ -86,7 +89,7 @@ def compression_report(store: SensorStore) -> DataFrame:
 
 
 def storage_report(store: SensorStore) -> DataFrame:
-    """Rows, days and bytes of every table found in the store, beside the size of the whole store."""
+    """Rows, days and bytes on disk of every table found in the store, beside the size of the whole store."""
     tables = store.tables()
     figures = _stacked(
         table.read(with_day=True)
@@ -113,8 +116,23 @@ def table_report(store: SensorStore) -> DataFrame:
     )
 
 
+def space_report(store: SensorStore) -> DataFrame:
+    """Per table: the bytes of the data files in use, and of those that :func:`reclaimable_paths` would free."""
+    return _stacked(
+        table.file_sizes()
+        .select(F.col("length").alias("used"), F.lit(0).alias("stored"))
+        .union(_data_files(table, table.path).select(F.lit(0), "length"))
+        .agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("used"), F.lit(0)).alias("used_bytes"),
+            F.coalesce(F.sum("stored") - F.sum("used"), F.lit(0)).alias("reclaimable_bytes"),
+        )
+        for name, table in store.tables().items()
+    )
+
+
 def storage_size(store: SensorStore) -> DataFrame:
-    """One row: the size of all the store's tables, as ``database_size``."""
+    """One row: the size of all data files on disk, reclaimable ones included, as ``database_size``."""
     return _total_bytes(store.tables().values()).select(pretty_size(F.col("bytes")).alias("database_size"))
 
 
@@ -149,9 +167,17 @@ def _chunk_counts(store: SensorStore) -> DataFrame:
 
 
 def _total_bytes(tables: Iterable[Table]) -> DataFrame:
-    lengths = _stacked(table.file_sizes().select("length") for table in tables)
+    lengths = _stacked(_data_files(table, table.path, log_path(table)) for table in tables)
     return lengths.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
 
 
+def _data_files(table: Table, *roots: str) -> DataFrame:
+    """The ``length`` of every data file under these table folders, whether or not a listing names it."""
+    paths = [f"{root}/data" for root in roots if files.exists(table.spark, f"{root}/data")]
+    if not paths:
+        return empty_frame(table.spark, schema_of(length=BIGINT))
+    return table.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True).select("length")
+
+
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

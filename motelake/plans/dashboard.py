@@ -12,7 +12,7 @@ from motelake.operators.joins import null_safe_join, sized_lookup
 from motelake.schema import HOURLY_KEYS
 from motelake.store import Mark, SensorStore
 
-_NEWEST = ("time", "dev_place", "temperature", "humidity")
+_NEWEST = ("device_name", "time", "dev_place", "temperature", "humidity")
 
 
 def log_to_dashboard(log_path: str, store: SensorStore, mark: Mark | None = None) -> DataFrame:
@@ -24,26 +24,24 @@ def log_to_dashboard(log_path: str, store: SensorStore, mark: Mark | None = None
 def device_dashboard(store: SensorStore) -> DataFrame:
     """Per device: its newest reading, its number of readings, and the rollup of that reading's hour.
 
-    Where several newest readings agree in everything else shown, the lowest voltage is reported.
+    Where several newest readings agree in everything else shown, the lowest voltage is reported; only their own days
+    are searched for it. The count reads one column and is added up before the shuffle.
     """
     latest = store.latest_readings()
-    newest = sized_lookup(
-        latest.select("device_name", F.struct(*_NEWEST).alias("newest"), time_bucket(HOUR).alias("hour"))
+    newest = sized_lookup(latest.select(F.struct(*_NEWEST).alias("newest"), "time", time_bucket(HOUR).alias("hour")))
+    voltages = (
+        store.readings.read(store.readings.folders_touched_by(newest))
+        .select(F.struct(*_NEWEST).alias("newest"), "vdd")
+        .join(newest, "newest")
+        .groupBy("newest", "hour")
+        .agg(F.min("vdd").alias("vdd"))
     )
-    totals = (
-        null_safe_join(store.readings.read(), newest, ["device_name"])
-        .groupBy("device_name")
-        .agg(
-            F.min(F.when(F.struct(*_NEWEST) == F.col("newest"), F.col("vdd"))).alias("vdd"),
-            F.count("*").alias("records"),
-        )
-    )
-    devices = null_safe_join(totals, newest.select("device_name", "newest.*", "hour"), ["device_name"])
+    totals = store.readings.read().groupBy("device_name").agg(F.count("*").alias("records"))
+    devices = null_safe_join(totals, voltages.select("newest.*", "hour", "vdd"), ["device_name"])
     hours = store.hourly.read(store.hourly.folders_touched_by(newest))
     return (
         null_safe_join(devices, hours, HOURLY_KEYS, "left")
         .select(
-            "device_name",
             *_NEWEST,
             "vdd",
             "records",

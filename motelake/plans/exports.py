@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.analytics.gateways import gateway_centre, gateway_records, gateway_sites
 from motelake.functions.clock import DAY, instant_literal, time_bucket
+from motelake.plans.views import TimeRanges, run_sql
 from motelake.session import checkpoint
 from motelake.sources.csv_files import read_csv, write_csv
+from motelake.store import SensorStore
 
-DEFAULT_EXPORT_START = datetime(2021, 6, 1, tzinfo=UTC)
 
+def export_readings_csv(readings: DataFrame, path: str, since: datetime | None = None) -> DataFrame:
+    """Write the climate readings, all or those strictly after ``since``, as CSV, and return what the files hold."""
+    if since is not None:
+        readings = readings.where(F.col("time") > instant_literal(since))
+    return _written_as_csv(readings.select("time", "device_name", "dev_place", "temperature", "humidity"), path)
 
-def export_readings_csv(readings: DataFrame, path: str, since: datetime = DEFAULT_EXPORT_START) -> DataFrame:
-    """Write the climate readings strictly after ``since`` as CSV, and return what the files hold."""
-    exported = readings.where(F.col("time") > instant_literal(since)).select(
-        "time", "device_name", "dev_place", "temperature", "humidity"
-    )
-    return _written_as_csv(exported, path)
+
+def export_sql_csv(store: SensorStore, statement: str, path: str, ranges: TimeRanges | None = None) -> DataFrame:
+    """Write the whole result of any ``SELECT`` as CSV, and return what the files hold.
+
+    Taken in the order of their names, the files keep the statement's row order. Nested values are written as JSON.
+    """
+    result = run_sql(store, statement, ranges)
+    numbered = result.toDF(*(f"column{place}" for place in range(len(result.columns))))
+    flat = numbered.select(*(_flat(F.col(name), kind) for name, kind in numbered.dtypes))
+    return _written_as_csv(flat.toDF(*result.columns), path)
 
 
 def export_daily_csv(readings: DataFrame, path: str) -> DataFrame:
@@ -51,6 +61,15 @@ def export_gateway_map(readings: DataFrame, path: str) -> DataFrame:
     return sites
 
 
+def _flat(value: Column, kind: str) -> Column:
+    """The value in a type that CSV can hold."""
+    if kind.startswith(("array", "map", "struct", "variant")):
+        return F.to_json(value)
+    if kind == "binary":
+        return F.hex(value)
+    return value.cast("string") if kind in ("void", "interval") else value
+
+
 def _written_as_csv(rows: DataFrame, path: str) -> DataFrame:
     write_csv(rows, path)
     return read_csv(rows.sparkSession, path, rows.schema)

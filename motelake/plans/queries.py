@@ -8,11 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motelake.functions.clock import DAY, WEEK
 from motelake.plans import dashboard, exports, reports, upkeep, views
 from motelake.rollups.queries import store_with_rollup
 from motelake.session import scratch_folder
-from motelake.sources.dataset import UPKEEP_TIME, incoming_readings, sensor_data, uplink_log_files
+from motelake.sources.dataset import REPORT_TIME, UPKEEP_TIME, incoming_readings, sensor_data, uplink_log_files
 from motelake.store import scratch_store
+from motelake.store.sensor_store import HOURLY_TABLE, READINGS_TABLE
+
+EXPORT_START = datetime(2021, 6, 1, tzinfo=UTC)
 
 # Lookups around the test bench, one for each kind of key.
 BENCH_LOOKUPS = {
@@ -32,17 +36,39 @@ BENCH_LOOKUPS = {
 
 DEVICE_FOOTPRINT = """
 SELECT raw.device_name, readings, weeks, hourly_rows, daily_rows, latest.time AS latest_time
-FROM (
-    SELECT device_name, count(*) AS readings, count(DISTINCT time_bucket('1 week', time)) AS weeks
-    FROM sensor_data GROUP BY device_name
-) raw
-JOIN (SELECT device_name, count(*) AS hourly_rows FROM sensor_data_hourly GROUP BY device_name) hourly
-    ON hourly.device_name <=> raw.device_name
+FROM (SELECT device_name, count(*) AS readings FROM sensor_data GROUP BY device_name) raw
+JOIN (
+    SELECT device_name, count(*) AS hourly_rows, count(DISTINCT time_bucket('1 week', hour)) AS weeks
+    FROM sensor_data_hourly GROUP BY device_name
+) hourly ON hourly.device_name <=> raw.device_name
 JOIN (SELECT device_name, count(*) AS daily_rows FROM daily_summary GROUP BY device_name) daily
     ON daily.device_name <=> raw.device_name
 JOIN latest_sensor_readings latest ON latest.device_name <=> raw.device_name
 """
 
+WEEK_AND_DAY = f"""
+SELECT week.*, coalesce(day_readings, 0) AS day_readings, coalesce(day_quarters, 0) AS day_quarters, day_avg_temp
+FROM (
+    SELECT device_name, sum(reading_count) AS week_readings,
+           min(min_temperature) AS week_min_temp, max(max_temperature) AS week_max_temp
+    FROM sensor_data_hourly WHERE hour > TIMESTAMP '{REPORT_TIME - WEEK}' GROUP BY device_name
+) week
+LEFT JOIN (
+    SELECT device_name, count(*) AS day_readings, avg(temperature) AS day_avg_temp,
+           count(DISTINCT time_bucket(INTERVAL '15 minutes', time)) AS day_quarters
+    FROM sensor_data WHERE time > TIMESTAMP '{REPORT_TIME - DAY}' GROUP BY device_name
+) day ON day.device_name <=> week.device_name
+"""
+
+READINGS_IN_THEIR_HOUR = """
+SELECT time, to_date(time) AS day, raw.device_name, raw.dev_place, frequency, adr, vdd, temperature, raw_object,
+       reading_count AS hour_readings, avg_temperature AS hour_avg_temperature
+FROM sensor_data raw
+JOIN sensor_data_hourly hourly
+    ON hour = date_trunc('hour', time) AND hourly.device_name <=> raw.device_name AND hourly.dev_place <=> raw.dev_place
+ORDER BY time
+"""
+
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``daily_summary`` view: counts, climate and battery per day, device and place."""
@@ -51,7 +77,19 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's footprint in the readings, the rollup and both views, asked in SQL."""
-    return views.run_sql(sensor_data(spark, data_dir), DEVICE_FOOTPRINT)
+    return views.run_sql(store_with_rollup(spark, data_dir), DEVICE_FOOTPRINT)
+
+
+def sql_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's last week from the rollup and last day from the readings, in SQL that reads only those days."""
+    ranges = {HOURLY_TABLE: (REPORT_TIME - WEEK, None), READINGS_TABLE: (REPORT_TIME - DAY, None)}
+    return views.run_sql(store_with_rollup(spark, data_dir), WEEK_AND_DAY, ranges)
+
+
+def export_sql_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading beside the rollup of its hour, selected in SQL, exported as CSV and read back."""
+    path = f"{scratch_folder(spark, 'export')}/selection"
+    return exports.export_sql_csv(store_with_rollup(spark, data_dir), READINGS_IN_THEIR_HOUR, path)
 
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +106,9 @@ def lookup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The climate readings, exported as CSV and read back."""
-    return exports.export_readings_csv(sensor_data(spark, data_dir), f"{scratch_folder(spark, 'export')}/readings")
+    """The climate readings since June 2021, exported as CSV and read back."""
+    path = f"{scratch_folder(spark, 'export')}/readings"
+    return exports.export_readings_csv(sensor_data(spark, data_dir), path, EXPORT_START)
 
 
 def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What each workflow query returns, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from motelake.analytics.sql import AVG_HUMIDITY, AVG_TEMP, GATEWAY_POSITIONS, TEMP_RANGE
+from motelake.analytics.sql import AVG_HUMIDITY, AVG_TEMP, GATEWAY_POSITIONS, REPORT_TIME, TEMP_RANGE
 from motelake.ingest.sql import VALID_FRAMES
 from motelake.rollups.sql import ALL_READINGS, IN_REFRESHED_HOURS, UPKEEP_TIME
 
@@ -17,6 +17,21 @@ SELECT device_name, count(*) AS readings, count(DISTINCT date_trunc('week', time
 FROM sensor_data GROUP BY ALL
 """
 
+SQL_TIME_RANGE = f"""
+SELECT device_name, count(*) AS week_readings, min(temperature) AS week_min_temp, max(temperature) AS week_max_temp,
+       count(*) FILTER (in_day) AS day_readings,
+       count(DISTINCT epoch_us(time) // 900000000) FILTER (in_day) AS day_quarters,
+       mean(temperature) FILTER (in_day) AS day_avg_temp
+FROM (SELECT *, time > {REPORT_TIME} - INTERVAL 24 HOUR AS in_day FROM sensor_data)
+WHERE date_trunc('hour', time) > {REPORT_TIME} - INTERVAL 7 DAY GROUP BY ALL
+"""
+
+EXPORT_SQL_CSV = """
+SELECT time, time::DATE AS day, device_name, dev_place, frequency, adr, vdd, temperature, raw_object,
+       count(*) OVER bucket AS hour_readings, mean(temperature) OVER bucket AS hour_avg_temperature
+FROM sensor_data WINDOW bucket AS (PARTITION BY date_trunc('hour', time), device_name, dev_place)
+"""
+
 LOOKUP_READINGS = """
 WITH found AS (
     SELECT unnest([

@@ -7,24 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import as_utc, from_micros, instant_literal, to_micros, utc_date
+from motelake.functions.clock import as_utc, instant_literal, utc_date
+from motelake.ingest.arrivals import backfill_arrivals, load_arrivals
 from motelake.maintenance.backup import backup_store, list_backups
 from motelake.maintenance.compaction import COMPACT_AFTER, compact_old_days, merge_small_writes
 from motelake.maintenance.retention import KEEP_FOR, drop_expired_days
 from motelake.maintenance.storage import is_compacted
 from motelake.rollups.hourly import refresh_hourly
-from motelake.store import DAY_COLUMN, Mark, SensorStore
+from motelake.store import DAY_COLUMN, SensorStore
 
-_ARRIVALS_SOURCE = "arrivals"
-
-
-def append_arrivals(store: SensorStore, arrivals: DataFrame, as_of: datetime) -> None:
-    """Append the rows that arrived since the last call, up to and including ``as_of``, each exactly once."""
-    due = arrivals.where(F.col("arrived_at") <= as_utc(as_of))
-    loaded_until = from_micros(store.readings.listing().marks.get(_ARRIVALS_SOURCE))
-    if loaded_until is not None:
-        due = due.where(F.col("arrived_at") > loaded_until)
-    store.append(due, Mark(_ARRIVALS_SOURCE, to_micros(as_of)))
+BACKUP_EVERY = timedelta(days=1)
 
 
 def run_upkeep(
@@ -32,27 +24,34 @@ def run_upkeep(
     as_of: datetime | None = None,
     *,
     arrivals: DataFrame | None = None,
+    backfill: bool = False,
     backup_root: str | None = None,
+    backup_every: timedelta = BACKUP_EVERY,
     keep: timedelta | None = KEEP_FOR,
     compact_after: timedelta = COMPACT_AFTER,
 ) -> DataFrame:
     """Append arrivals, refresh the rollup, drop expired days, compact old days and small files, and back up.
 
+    With ``backfill``, the rollup also takes in the arrivals that came too late for a refresh. A backup is taken only
+    once the last is ``backup_every`` old.
+
     A step whose input is ``None`` is skipped. Every step can be repeated, so a stopped cycle is finished by
     running it again with the same ``as_of``. Returns a row per day: its ``state`` (``dropped``,
     ``compacted`` or ``fresh``), its ``readings``, and the ``rolled_up_readings`` that the rollup counts.
     """
     as_of = as_utc(as_of)
     if arrivals is not None:
-        append_arrivals(store, arrivals, as_of)
+        load_arrivals(store, arrivals.where(F.col("arrived_at") <= as_of))
     days_before = store.readings.file_sizes().select(DAY_COLUMN)
     refresh_hourly(store, as_of)
+    if backfill:
+        backfill_arrivals(store)
     if keep is not None:
         drop_expired_days(store, as_of, keep)
     compact_old_days(store, as_of, compact_after)
     for table in store.tables().values():
         merge_small_writes(table)
-    if backup_root is not None and not list_backups(store.spark, backup_root, as_of):
+    if backup_root is not None and not list_backups(store.spark, backup_root, after=as_of - backup_every):
         backup_store(store, backup_root, as_of)
     return _day_states(store, days_before)
 

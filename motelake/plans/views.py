@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from motelake.analytics.climate import daily_summary
@@ -13,15 +16,27 @@ from motelake.session import prepare
 from motelake.store import SensorStore
 from motelake.store.sensor_store import HOURLY_TABLE, LATEST_VIEW, LATEST_VIEW_SQL, READINGS_TABLE
 
+logger = logging.getLogger(__name__)
+
 DAILY_VIEW = "daily_summary"
 
-# time_bucket('15 minutes', time), with any width of fixed length. Spark inlines it and folds the width.
+# For some tables by name, the first instant to show and the first not to show. None leaves that side open.
+TimeRanges = Mapping[str, tuple[datetime | None, datetime | None]]
+
+# An interval reaches the function as text such as INTERVAL '01:30' HOUR TO MINUTE, which only its own type can read.
+_SPANNED_UNITS = ("DAY TO HOUR", "DAY TO MINUTE", "DAY TO SECOND", "HOUR TO MINUTE", "HOUR TO SECOND", "MINUTE TO SECOND")
+_WIDTH_READINGS = (
+    *(f"try_cast(width AS INTERVAL {units})" for units in _SPANNED_UNITS),
+    """try_cast(if(lower(width) RLIKE 'month|year', NULL, replace(width, "'")) AS INTERVAL)""",
+)
+_WIDTH = f"coalesce({', '.join(f'unix_micros(timestamp_micros(0) + {reading})' for reading in _WIDTH_READINGS)})"
+
+# time_bucket('15 minutes', time) or time_bucket(INTERVAL '1 hour', time). Spark inlines it and folds the width.
 _TIME_BUCKET = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION time_bucket(width STRING, instant TIMESTAMP) RETURNS TIMESTAMP
 RETURN timestamp_micros(unix_micros(instant) - pmod(
     unix_micros(instant) - {to_micros(BUCKET_ORIGIN)},
-    if(lower(width) RLIKE 'month|year|-', raise_error('time_bucket needs a positive width of fixed length'),
-       unix_micros(timestamp_micros(0) + CAST(width AS INTERVAL)))
+    if({_WIDTH} > 0, {_WIDTH}, raise_error('time_bucket needs a positive width of fixed length'))
 ))
 """
 
@@ -38,28 +53,65 @@ def offer_readings(readings: DataFrame) -> None:
     _offer(readings.sparkSession, tables, {LATEST_VIEW: LATEST_VIEW_SQL})
 
 
-def offer_store(store: SensorStore) -> None:
+def offer_store(store: SensorStore, ranges: TimeRanges | None = None) -> None:
     """Make the store's tables, as they are now, its saved views and ``time_bucket`` available to SQL.
 
-    Tables divided by day also show ``chunk_date``. A condition on it skips whole days.
+    A table named in ``ranges`` shows only that time, to the views too, and its other days are not even listed.
+    Tables divided by day also show ``chunk_date``. A view that no longer works is left out with a warning.
     """
-    tables = {name: table.read(with_day=table.time_column is not None) for name, table in store.tables().items()}
-    _offer(store.spark, tables, store.saved_views())
+    for name, reason in _offer(store.spark, _tables(store, ranges or {}), store.saved_views()).items():
+        logger.warning("The view %s is left out: %s", name, reason)
+
+
+def run_sql(store: SensorStore, statement: str, ranges: TimeRanges | None = None) -> DataFrame:
+    """Run any SQL ``statement`` over the current content of a store, or over the ``ranges`` of it."""
+    offer_store(store, ranges)
+    return store.spark.sql(statement)
+
+
+def same_range(store: SensorStore, start: datetime | None, end: datetime | None) -> TimeRanges:
+    """One time range for all tables that have a time."""
+    return {name: (start, end) for name, table in store.tables().items() if table.time_column}
+
+
+def save_view(store: SensorStore, name: str, statement: str) -> None:
+    """Save a view, unless it does not work, hides a table, or breaks a view that works now, as a cycle would."""
+    tables, saved = _tables(store, {}), store.saved_views()
+    if name.lower() in (*tables, DAILY_VIEW):
+        raise ValueError(f"The name {name!r} is taken.")
+    broken_before = _offer(store.spark, tables, saved).keys() - {name}
+    for view, reason in _offer(store.spark, tables, {**saved, name: statement}).items():
+        if view not in broken_before:
+            raise ValueError(f"The view {view} would not work: {reason}")
+    store.save_view(name, statement)
 
 
-def run_sql(source: SensorStore | DataFrame, statement: str) -> DataFrame:
-    """Run any SQL ``statement`` over the current content of a store, or over a readings DataFrame."""
-    if isinstance(source, SensorStore):
-        offer_store(source)
-        return source.spark.sql(statement)
-    offer_readings(source)
-    return source.sparkSession.sql(statement)
+def _tables(store: SensorStore, ranges: TimeRanges) -> dict[str, DataFrame]:
+    tables = store.tables()
+    if unknown := [name for name in ranges if name not in tables or not tables[name].time_column]:
+        raise ValueError(f"There is no table with a time among {unknown}.")
+    return {
+        name: table.scan(*ranges.get(name, (None, None)), with_day=True) if table.time_column else table.read()
+        for name, table in tables.items()
+    }
 
 
-def _offer(spark: SparkSession, tables: Mapping[str, DataFrame], views: Mapping[str, str]) -> None:
+def _offer(spark: SparkSession, tables: Mapping[str, DataFrame], views: Mapping[str, str]) -> dict[str, str]:
+    """Offer each view as soon as all that it reads is there. Returns, for those that never are, what they lack."""
     prepare(spark).sql(_TIME_BUCKET)
+    for name in views:
+        spark.catalog.dropTempView(name)
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     offer_daily_summary(tables[READINGS_TABLE])
-    for name, statement in views.items():
-        spark.sql(statement).createOrReplaceTempView(name)
+    waiting = list(views)
+    while True:
+        failures = {}
+        for name in waiting:
+            try:
+                spark.sql(f"SELECT * FROM ({views[name]}\n)").createOrReplaceTempView(name)
+            except AnalysisException as failure:
+                failures[name] = failure.getMessage().partition("\n")[0]
+        if len(failures) == len(waiting):
+            return failures
+        waiting = list(failures)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.functions.clock import (
@@ -17,13 +19,16 @@ from motelake.functions.clock import (
     floor_instant,
     from_micros,
     is_within,
+    micros,
     time_bucket,
 )
 from motelake.functions.numbers import round_computed
 from motelake.functions.ordering import descending
-from motelake.operators.joins import sized_lookup
+from motelake.operators.joins import null_safe_join
 from motelake.schema import HOURLY_KEYS
-from motelake.store import Mark, SensorStore, Table, distinct_days
+from motelake.store import Mark, SensorStore, Table
+from motelake.store.listings import Folder
+from motelake.store.table import ConcurrentChange
 
 # A scheduled refresh covers the hours from the first offset before now to the second.
 REFRESH_START_OFFSET = timedelta(hours=3)
@@ -38,17 +43,47 @@ HOURLY_MEASURES = (
     "avg(vdd) AS avg_battery",
     "count(*) AS reading_count",
 )
+_SOURCE_COLUMNS = ("time", "device_name", "dev_place", "temperature", "humidity", "vdd")
+# Streams, refreshes and backfills share the rollup. One that another overtakes starts over, this many times.
+_RETRIES = 3
 
 
 @dataclass(frozen=True)
 class RollupCheck:
-    """The hours a stored rollup spans, and its buckets that are ``missing`` or ``stale``."""
+    """The hours a stored rollup spans, and its buckets that are ``missing``, ``stale`` or ``frozen``.
+
+    A frozen bucket lies on a day that retention has dropped and has readings again. It keeps its totals, since it
+    could only be recomputed from that remnant.
+    """
 
     first_hour: datetime | None
     last_hour: datetime | None
     differences: DataFrame
 
 
+class _Hours:
+    """The hours in which some rows fall. The calendar bounds how many there are."""
+
+    def __init__(self, rows: DataFrame):
+        self.starts = sorted(row[0] for row in rows.select(F.unix_micros(time_bucket(HOUR))).distinct().collect())
+        self.sections = {(start.date(), start.hour) for start in map(from_micros, self.starts)}
+        self.days = {day for day, _ in self.sections}
+
+    def hold(self, time: str) -> Column:
+        """Whether ``time`` lies in one of the hours."""
+        starts = ", ".join(map(str, self.starts))
+        return F.expr(f"unix_micros({time}) - pmod(unix_micros({time}), {micros(HOUR)}) IN ({starts})")
+
+    def folders(self, table: Table) -> list[Folder]:
+        """The table's folders of the hours' days."""
+        return table.folders(lambda day: day in self.days)
+
+    def readings(self, store: SensorStore) -> DataFrame:
+        """The stored readings of the hours. The plain lower bound lets Parquet skip the earlier part of a day."""
+        days = store.readings.read(self.folders(store.readings))
+        return days.where(is_within("time", from_micros(self.starts[0]), None) & self.hold("time"))
+
+
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Unrounded climate and battery statistics per hour, device and place."""
     buckets = readings.groupBy(time_bucket(HOUR).alias("hour"), "device_name", "dev_place")
@@ -75,58 +110,94 @@ def refresh_hourly(
     rewritten, with their other hours carried over. Hours that retention has emptied keep their rollup.
     """
     as_of = as_utc(as_of)
-    start = store.retained_from()
-    if start_offset is not None:
-        start = max(start, ceil_instant(as_of - start_offset, HOUR))
+    start = as_utc(datetime.min) if start_offset is None else ceil_instant(as_of - start_offset, HOUR)
     end = floor_instant(as_of - end_offset, HOUR)
-    if start >= end:
-        return
-    days = store.hourly.folders(lambda day: start.date() <= day <= (end - HOUR).date())
-    other_hours = store.hourly.read(days).where(~is_within("hour", start, end))
-    store.hourly.replace(days, other_hours.unionByName(hourly_rollup(store.readings.scan(start, end))))
+    is_due = is_within("hour", start, end)
+
+    def rewrite() -> None:
+        days = store.hourly.folders(lambda day: start.date() <= day <= (end - HOUR).date())
+        store.hourly.replace(days, _renewed(store, store.hourly.read(days), is_due, store.readings.scan(start, end)))
+
+    if start < end:
+        _persistently(rewrite)
 
 
 def backfill_hourly(store: SensorStore, late_rows: DataFrame) -> None:
     """Recompute exactly the hours of ``late_rows``, which are in the readings table already.
 
-    Hours that retention has emptied keep their rollup, since it could only be recomputed from a remnant.
+    On days that retention has dropped, missing buckets are created and the others stay frozen.
+    """
+    hours = _Hours(late_rows)
+
+    def rewrite() -> None:
+        days = hours.folders(store.hourly)
+        store.hourly.replace(days, _renewed(store, store.hourly.read(days), hours.hold("hour"), hours.readings(store)))
+
+    if hours.sections:
+        _persistently(rewrite)
+
+
+def update_open_hours(store: SensorStore, new_rows: DataFrame, left_out: DataFrame | None = None) -> None:
+    """As :func:`backfill_hourly`, for a stream that comes back to the same few hours with every micro-batch.
+
+    Those hours get files of their own, so the rest of their day is not rewritten again. The stored readings
+    ``left_out`` are not counted yet.
+    """
+    hours = _Hours(new_rows)
+
+    def renewed(stored: DataFrame) -> DataFrame:
+        readings = hours.readings(store).select(*_SOURCE_COLUMNS)
+        if left_out is not None:
+            readings = readings.exceptAll(left_out.where(hours.hold("time")).select(*_SOURCE_COLUMNS))
+        return _renewed(store, stored, hours.hold("hour"), readings)
+
+    _persistently(lambda: store.hourly.revise(hours.sections, renewed))
+
+
+def append_and_backfill(store: SensorStore, late_rows: DataFrame, mark: Mark) -> DataFrame:
+    """Store readings of any age and repair their hours. Run again with the same ``mark``, it doubles nothing.
+
+    Returns the rollup with each bucket's ``late_readings`` and ``status``: ``unchanged`` without any, and else
+    ``created``, ``updated``, or ``frozen`` if its day has been dropped and its totals leave them out.
     """
-    retained = late_rows.where(is_within("time", store.retained_from(), None))
-    hours = sized_lookup(retained.select(time_bucket(HOUR).alias("hour")).distinct())
-    days = distinct_days(hours, "hour")
-    readings = store.readings.read(store.readings.folders(lambda day: day in days))
-    affected = readings.join(hours, time_bucket(HOUR) == F.col("hour"), "left_semi")
-    stale = store.hourly.folders(lambda day: day in days)
-    other_hours = store.hourly.read(stale).join(hours, "hour", "left_anti")
-    store.hourly.replace(stale, other_hours.unionByName(hourly_rollup(affected)))
-
-
-def append_and_backfill(store: SensorStore, late_rows: DataFrame, mark: Mark) -> None:
-    """Store readings of any age and repair their hours. Run again with the same ``mark``, it doubles nothing."""
+    before = store.hourly.read().select(*HOURLY_KEYS, F.lit(True).alias("existed"))
     store.append(late_rows, mark)
     backfill_hourly(store, late_rows)
+    late = hourly_rollup(late_rows).select(*HOURLY_KEYS, F.col("reading_count").alias("late_readings"))
+    status = (
+        F.when(F.col("late_readings").isNull(), "unchanged")
+        .when(F.col("existed").isNull(), "created")
+        .when(_is_dropped(store), "frozen")
+        .otherwise("updated")
+    )
+    touched = null_safe_join(late, before, HOURLY_KEYS, "left")
+    return null_safe_join(store.hourly.read(), touched, HOURLY_KEYS, "left").select(
+        *store.hourly.schema.names, F.coalesce("late_readings", F.lit(0)).alias("late_readings"), status.alias("status")
+    )
 
 
 def check_rollup(store: SensorStore) -> RollupCheck:
-    """Compare each bucket's count in the stored rollup with the retained readings, changing neither."""
+    """Compare each bucket's count in the stored rollup with the stored readings, changing neither."""
     hourly = store.hourly.read()
     raw = store.readings.read().select(
         time_bucket(HOUR).alias("hour"), "device_name", "dev_place", F.lit(1).alias("raw"), F.lit(0).alias("rolled")
     )
+    is_dropped = _is_dropped(store)
+    status = F.when(F.col("rolled_up_count") == 0, "missing").when(is_dropped, "frozen").otherwise("stale")
     differences = (
         raw.union(hourly.select(*HOURLY_KEYS, F.lit(0), "reading_count"))
-        .where(is_within("hour", store.retained_from(), None))
         .groupBy(*HOURLY_KEYS)
         .agg(F.sum("raw").alias("raw_count"), F.sum("rolled").alias("rolled_up_count"))
-        .where(F.col("raw_count") != F.col("rolled_up_count"))
-        .withColumn("status", F.when(F.col("rolled_up_count") == 0, "missing").otherwise("stale"))
+        .where((F.col("raw_count") != F.col("rolled_up_count")) & (~is_dropped | (F.col("raw_count") > 0)))
+        .withColumn("status", status)
     )
     return RollupCheck(*_hours_spanned(store.hourly), differences)
 
 
 def repair_rollup(store: SensorStore) -> None:
     """Recompute the hours that :func:`check_rollup` finds wrong, when it is not known which rows came late."""
-    backfill_hourly(store, check_rollup(store).differences.select(F.col("hour").alias("time")))
+    wrong = check_rollup(store).differences.where(F.col("status") != "frozen")
+    backfill_hourly(store, wrong.select(F.col("hour").alias("time")))
 
 
 def hourly_last_week(hourly: Table, as_of: datetime | None = None) -> DataFrame:
@@ -150,6 +221,26 @@ def hourly_last_day(hourly: Table, as_of: datetime | None = None) -> DataFrame:
     )
 
 
+def _renewed(store: SensorStore, stored: DataFrame, is_due: Column, readings: DataFrame) -> DataFrame:
+    """The ``stored`` buckets, with those that are due replaced by the rollup of ``readings`` unless frozen."""
+    fresh = hourly_rollup(readings)
+    if store.retained_from() == as_utc(datetime.min):
+        return stored.where(~is_due).unionByName(fresh)
+    frozen = stored.where(is_due & _is_dropped(store))
+    return stored.where(~is_due).unionByName(frozen).unionByName(null_safe_join(fresh, frozen, HOURLY_KEYS, "left_anti"))
+
+
+def _is_dropped(store: SensorStore) -> Column:
+    return is_within("hour", None, store.retained_from())
+
+
+def _persistently(rewrite: Callable[[], None]) -> None:
+    for _ in range(_RETRIES):
+        with suppress(ConcurrentChange):
+            return rewrite()
+    return rewrite()
+
+
 def _hours_after(hourly: Table, instant: datetime) -> DataFrame:
     return hourly.scan(start=floor_instant(instant, HOUR) + HOUR)
 

@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motelake.functions.ordering import newest_first
+from motelake.operators.joins import null_safe_join
 from motelake.operators.ranking import first_per_key, newest_per_key
-from motelake.schema import LATEST_COLUMNS, READING_SCHEMA, STRING, combined, schema_of
+from motelake.schema import LATEST_COLUMNS, READING_SCHEMA
+from motelake.session import checkpoint
 from motelake.store import SensorStore, Table
+from motelake.store.sensor_store import DEVICE_SECTIONS
 
 LATEST_TABLE = "latest_readings"
-LATEST_SCHEMA = combined(StructType([READING_SCHEMA[name] for name in LATEST_COLUMNS]), schema_of(action=STRING))
+LATEST_SCHEMA = StructType([READING_SCHEMA[name] for name in LATEST_COLUMNS])
 
 
 def latest_table(store: SensorStore) -> Table:
-    """The table. Its ``action`` tells what the last merge did: ``inserted``, ``updated`` or ``kept``."""
-    return store.side_table(LATEST_TABLE, LATEST_SCHEMA)
+    """The table, in sections by device."""
+    return store.side_table(LATEST_TABLE, LATEST_SCHEMA, section_by=DEVICE_SECTIONS)
 
 
 def merge_latest(table: Table, delivery: DataFrame) -> None:
-    """Upsert a delivery of readings. An older one never replaces a newer one, so a repeat changes none."""
-    current = table.folders()
-    stored = table.read(current).select(*LATEST_COLUMNS, F.lit(True).alias("was_stored"))
-    offered = newest_per_key(delivery.select(*LATEST_COLUMNS), ["device_name"]).withColumn("was_stored", F.lit(False))
-    candidates = stored.unionByName(offered).withColumn(
-        "is_known", F.max("was_stored").over(Window.partitionBy("device_name"))
-    )
-    winners = first_per_key(candidates, ["device_name"], [*newest_first(LATEST_COLUMNS), F.desc("was_stored")])
-    action = F.when(F.col("was_stored"), "kept").when(F.col("is_known"), "updated").otherwise("inserted")
-    table.replace(current, winners.select(*LATEST_COLUMNS, action.alias("action")))
+    """Upsert a delivery of readings. An older one never replaces a newer one, so a repeat changes none.
+
+    Only the sections of the delivery's devices are read, and only those in which a device has news are rewritten.
+    """
+    offered = checkpoint(newest_per_key(delivery.select(*LATEST_COLUMNS), ["device_name"]))
+    stored = table.read(table.listing().holding(table.sections_of(offered)))
+    candidates = stored.withColumn("is_new", F.lit(False)).unionByName(offered.withColumn("is_new", F.lit(True)))
+    winners = first_per_key(candidates, ["device_name"], [*newest_first(LATEST_COLUMNS), F.col("is_new")])
+    table.upsert(winners.where("is_new").drop("is_new"), ["device_name"])
+
+
+def with_actions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The table ``after`` a merge, with the ``action`` that took each device there: inserted, updated or kept."""
+    row = F.struct(*LATEST_COLUMNS)
+    action = F.when(F.col("earlier").isNull(), "inserted").when(F.col("earlier") == row, "kept").otherwise("updated")
+    compared = null_safe_join(after, before.select("device_name", row.alias("earlier")), ["device_name"], "left")
+    return compared.select(*LATEST_COLUMNS, action.alias("action"))

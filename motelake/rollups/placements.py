@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motelake.functions.clock import DAY, HOUR, is_dated
+from motelake.functions.clock import DAY, HOUR, is_dated, is_within, utc_date
 from motelake.functions.nulls import present
 from motelake.operators.joins import sized_lookup
 from motelake.operators.sequences import sliced_runs, stitch_runs
@@ -45,19 +45,29 @@ def rebuild_history(store: SensorStore, readings: DataFrame | None = None) -> No
     history_table(store).overwrite(_stays(runs.read()))
 
 
-def merge_into_history(store: SensorStore, delivery: DataFrame) -> None:
-    """Correct the stored history for ``delivery``, which is in the readings table already."""
+def merge_into_history(store: SensorStore, delivery: DataFrame) -> DataFrame:
+    """Correct the stored history for ``delivery``, which is in the readings table already.
+
+    On a day that retention has dropped, a device's runs are created if it has none, and are otherwise frozen: they
+    could only be renewed from a remnant. Returns the rows of the delivery that were left out for that reason.
+    """
     sightings = _sightings(delivery)
-    days = {day for day in distinct_days(sightings, "time") if day >= store.retained_from().date()}
+    days = distinct_days(sightings, "time")
     runs = _runs_table(store)
+    stale = runs.folders(lambda day: day in days)
+    frozen = runs.read(stale).where(is_within("valid_from", None, store.retained_from()))
+    frozen_days = frozen.select(F.col("device_name").alias("device"), utc_date("valid_from").alias("day")).distinct()
+    is_frozen = (F.col("device_name") == F.col("device")) & (utc_date() == F.col("day"))
     readings = store.readings.read(store.readings.folders(lambda day: day in days))
-    runs.replace(runs.folders(lambda day: day in days), _runs(readings))
+    renewed = _runs(readings).withColumn("time", F.col("valid_from")).join(frozen_days, is_frozen, "left_anti")
+    runs.replace(stale, frozen.unionByName(renewed.drop("time")))
 
     devices = sized_lookup(sightings.select("device_name").distinct())
     history = history_table(store)
     current = history.folders()
     unaffected = history.read(current).join(devices, "device_name", "left_anti")
     history.replace(current, unaffected.unionByName(_stays(runs.read().join(devices, "device_name", "left_semi"))))
+    return sightings.join(frozen_days, is_frozen, "left_semi")
 
 
 def _runs_table(store: SensorStore) -> Table:

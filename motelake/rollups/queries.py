@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motelake.maintenance.retention import drop_expired_days
 from motelake.rollups import activity, hourly, latest, placements
 from motelake.session import side_by_side
-from motelake.sources.dataset import REPORT_TIME, UPKEEP_TIME, incoming_readings, sensor_data
+from motelake.sources.dataset import A_YEAR_ON, REPORT_TIME, UPKEEP_TIME, incoming_readings, sensor_data
 from motelake.store import Mark, SensorStore, Table, scratch_store
 
 
@@ -48,12 +49,20 @@ def backfill_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.hourly.read()
 
 
+def backfill_after_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the arrivals do to each bucket of the rollup if retention has dropped nearly all days before they come."""
+    store = store_with_rollup(spark, data_dir)
+    drop_expired_days(store, A_YEAR_ON)
+    return hourly.append_and_backfill(store, incoming_readings(spark, data_dir), Mark("incoming_readings"))
+
+
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest-reading table after the arrivals are merged into it."""
     table = latest.latest_table(scratch_store(spark))
     latest.merge_latest(table, sensor_data(spark, data_dir))
+    before = table.read()
     latest.merge_latest(table, incoming_readings(spark, data_dir))
-    return table.read()
+    return latest.with_actions(before, table.read())
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,16 @@ WHERE arrived_at IS NULL OR (arrived_at <= {UPKEEP_TIME} AND {IN_REFRESHED_HOURS
 
 BACKFILL_HOURLY_ROLLUP = f"{SELECT_HOURLY} FROM {ALL_READINGS} GROUP BY ALL"
 
+BACKFILL_AFTER_RETENTION = f"""
+WITH judged AS (
+    SELECT *, count(arrived_at) OVER bucket AS late_readings,
+           CASE WHEN late_readings = 0 THEN 'unchanged' WHEN late_readings = count(*) OVER bucket THEN 'created'
+                WHEN time::DATE <= DATE '2025-03-01' THEN 'frozen' ELSE 'updated' END AS status
+    FROM {ALL_READINGS} WINDOW bucket AS (PARTITION BY date_trunc('hour', time), device_name, dev_place)
+)
+{SELECT_HOURLY}, late_readings, status FROM judged WHERE status <> 'frozen' OR arrived_at IS NULL GROUP BY ALL
+"""
+
 UPSERT_LATEST_READINGS = f"""
 WITH earlier AS ({LATEST_READINGS}),
 merged AS (SELECT {LATEST_COLUMNS} FROM {ALL_READINGS} {ONLY_NEWEST_PER_DEVICE})

@@ -69,6 +69,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`written`, but only for the length of a block, so that a long-running stream leaves nothing behind."""
+    spark = df.sparkSession
+    with files.passing_folder(spark, _checkpoint_root(spark)) as folder:
+        df.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage is kept, so lost blocks are recomputed."""

@@ -19,6 +19,7 @@ from motelake.sources.logs import write_log
 REPORT_TIME = datetime(2025, 3, 3, 10, 10, tzinfo=UTC)
 FORECAST_TIME = datetime(2025, 3, 3, 11, 0, tzinfo=UTC)
 UPKEEP_TIME = datetime(2025, 3, 3, 12, 0, tzinfo=UTC)
+A_YEAR_ON = datetime(2026, 3, 2, 10, 10, tzinfo=UTC)
 
 
 def sensor_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,17 +41,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file, whole or not at all. If it exists already, leave it and return false."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file. A reader may catch it half written."""
     file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        return False
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file, whole or not at all. If it exists already, leave it and return false."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        return False
+    draft_path = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft_path, text)
+    _, draft = _resolve(spark, draft_path)
     if not file_system.exists(location) and file_system.rename(draft, location):
         return True
     file_system.delete(draft, False)
@@ -67,6 +76,18 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and remove that folder again at the end of the block."""
+    path = f"{parent}/passing-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

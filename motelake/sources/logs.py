@@ -1,4 +1,4 @@
-"""Text log files as rows of ``line_id``, ``log_file`` and ``line``."""
+"""Text log files as rows, and the numbering of their lines."""
 
 from __future__ import annotations
 
@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 from motelake.operators.joins import sized_lookup
 from motelake.session import prepare
 
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
-
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the UTF-8 files at ``path`` (a file, folder or glob), blank ones included.
+    """Every line of the UTF-8 files at ``path`` (a file, folder or glob), blank ones included, with its split.
 
-    ``line_id`` is the line's number in its file, from 1. A path that matches nothing is an error.
+    A path that matches nothing is an error.
     """
-    prepare(spark)
-    # Numbering scans the files twice, and both scans must cut them alike even if executors come and go.
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    return number_lines(located_lines(spark.read.text(path)))
+    return located_lines(prepare(spark).read.text(path))
 
 
 def write_log(lines: DataFrame, path: str) -> None:
@@ -37,19 +31,23 @@ def located_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number each file's lines without shuffling them or reading a large file in one task.
+def with_positions(located: DataFrame) -> DataFrame:
+    """Add a ``position`` that counts up by one within each split. It differs from scan to scan, so store it."""
+    return located.withColumn("position", F.monotonically_increasing_id())
+
 
-    A first scan counts the lines of every split, which tells each split where its numbers begin.
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Turn stored positions into ``line_id``, a line's number in its file from 1.
+
+    Counting the lines of every split tells each split where its numbers begin, so no line is shuffled and no large
+    file is read by one task.
     """
     split = ["log_file", "split_start"]
-    positioned = located.withColumn("position", F.monotonically_increasing_id())
     in_file = Window.partitionBy("log_file").orderBy("split_start")
     shifts = (
-        positioned.groupBy(*split)
+        stored.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select(*split, (F.sum("lines").over(in_file) - F.col("last_position")).alias("shift"))
     )
-    return positioned.join(sized_lookup(shifts), split, "left").select(
-        (F.col("position") + F.col("shift")).alias("line_id"), "log_file", "line"
-    )
+    numbered = stored.join(sized_lookup(shifts), split, "left").withColumn("line_id", F.expr("position + shift"))
+    return numbered.drop("split_start", "position", "shift")

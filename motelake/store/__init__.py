@@ -1,6 +1,7 @@
 """The stored readings, their rollup and side tables: Parquet files in one folder per day."""
 
+from motelake.store.listings import Mark
 from motelake.store.sensor_store import SensorStore, scratch_store
-from motelake.store.table import DAY_COLUMN, Mark, Table, distinct_days
+from motelake.store.table import DAY_COLUMN, Table, distinct_days
 
 __all__ = ["DAY_COLUMN", "Mark", "SensorStore", "Table", "distinct_days", "scratch_store"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ from motelake.functions.clock import as_utc
 from motelake.schema import HOURLY_SCHEMA, LATEST_COLUMNS, ORIGIN_SCHEMA, READING_SCHEMA, combined
 from motelake.session import scratch_folder
 from motelake.sources import files
-from motelake.store.table import Mark, Table
+from motelake.store.listings import Mark
+from motelake.store.table import Table
 
 READINGS_TABLE = "sensor_data"
 HOURLY_TABLE = "sensor_data_hourly"
 LATEST_VIEW = "latest_sensor_readings"
 
+# Divides a table with a row per device into sections, so that a few devices' news rewrites only a part of it.
+DEVICE_SECTIONS = "pmod(xxhash64(device_name), 32)"
+
 # The mark by which retention records the first day it has kept.
 RETENTION_SOURCE = "retention"
 
@@ -51,7 +56,7 @@ class SensorStore:
         """
         schema = combined(READING_SCHEMA, ORIGIN_SCHEMA) if track_origin else READING_SCHEMA
         Table.create(spark, f"{root}/{READINGS_TABLE}", schema, "time")
-        Table.create(spark, f"{root}/{HOURLY_TABLE}", HOURLY_SCHEMA, "hour")
+        Table.create(spark, f"{root}/{HOURLY_TABLE}", HOURLY_SCHEMA, "hour", section_by="hour(hour)")
         store = cls(spark, root)
         if LATEST_VIEW not in store.saved_views():
             store.save_view(LATEST_VIEW, LATEST_VIEW_SQL)
@@ -61,9 +66,9 @@ class SensorStore:
         """An existing table of the store."""
         return Table(self.spark, f"{self.root}/{name}")
 
-    def side_table(self, name: str, schema: StructType, time_column: str | None = None) -> Table:
+    def side_table(self, name: str, schema: StructType, time_column: str | None = None, section_by: str = "") -> Table:
         """A table that one of the jobs keeps, created on first use."""
-        return Table.create(self.spark, f"{self.root}/{name}", schema, time_column)
+        return Table.create(self.spark, f"{self.root}/{name}", schema, time_column, section_by)
 
     def tables(self) -> dict[str, Table]:
         """All tables found under the root, by name. It is an error if the two main ones are not among them."""
@@ -72,18 +77,33 @@ class SensorStore:
         return {name: self.table(name) for name in sorted(found | {READINGS_TABLE, HOURLY_TABLE})}
 
     def save_view(self, name: str, statement: str) -> None:
-        """Keep a ``SELECT`` over the tables and earlier views under ``name``, in place of any view of that name."""
+        """Keep a ``SELECT`` over the tables and other views under ``name``, in place of any view of that name."""
         if not (name.isidentifier() and name.isascii()):
             raise ValueError(f"{name!r} is not a usable view name.")
         number = len(files.list_names(self.spark, f"{self.root}/views"))
         files.create_text(self.spark, f"{self.root}/views/{number:06d}.{name}.sql", statement)
 
+    def drop_view(self, name: str) -> None:
+        """Forget a saved view other than the latest-reading view."""
+        if name == LATEST_VIEW or name not in self.saved_views():
+            raise ValueError(f"There is no view {name!r} that can be dropped.")
+        self.save_view(name, "")
+        self.spark.catalog.dropTempView(name)
+
+    def reset_views(self, views: Mapping[str, str]) -> None:
+        """Make these statements, by name, the only saved views."""
+        current = self.saved_views()
+        for name in current.keys() - views.keys():
+            self.drop_view(name)
+        for name, statement in views.items():
+            if current.get(name) != statement:
+                self.save_view(name, statement)
+
     def saved_views(self) -> dict[str, str]:
         """The current statements of all saved views, by name, oldest view first."""
-        return {
-            file_name.split(".")[1]: files.read_text(self.spark, f"{self.root}/views/{file_name}")
-            for file_name in files.list_names(self.spark, f"{self.root}/views")
-        }
+        newest = {name.split(".")[1]: name for name in files.list_names(self.spark, f"{self.root}/views")}
+        saved = {view: files.read_text(self.spark, f"{self.root}/views/{name}") for view, name in newest.items()}
+        return {view: statement for view, statement in saved.items() if statement}
 
     def latest_readings(self) -> DataFrame:
         """The latest-reading view, over the readings as they are now."""
@@ -95,16 +115,19 @@ class SensorStore:
     def append(self, readings: DataFrame, mark: Mark | None = None) -> bool:
         """Add readings, however late or repeated, each to the chunk of its day.
 
-        Arrival columns are left out, and so are origin columns unless the store tracks them. Any other
-        difference from the table's schema, or a null time, is refused and stores nothing.
+        A difference from the table's schema that :meth:`fitted` leaves, or a null time, is refused and stores nothing.
         """
+        return self.readings.append(self.fitted(readings), mark)
+
+    def fitted(self, readings: DataFrame) -> DataFrame:
+        """The readings without arrival columns, and with origin columns exactly if the store tracks them."""
         rows = readings.drop("arrival_id", "arrived_at")
         for field in ORIGIN_SCHEMA:
             if field.name not in self.readings.schema.names:
                 rows = rows.drop(field.name)
             elif field.name not in rows.columns:
                 rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
-        return self.readings.append(rows, mark)
+        return rows
 
     def lookup(self, start: datetime | None = None, end: datetime | None = None, **keys: str) -> DataFrame:
         """The readings from ``start`` up to ``end`` that match all ``keys``, such as ``dev_place="roof"``."""

@@ -4,7 +4,7 @@ Overwriting a partition in place loses it if the job stops halfway. Here every w
 ``partitionBy`` write into a new folder, and becomes part of the table only when a small JSON listing of the
 current folders names it::
 
-    <table>/data/write=<kind>-<id>/chunk_date=<day>/part-*.parquet
+    <table>/data/write=<kind>-<id>/chunk_date=<day>[/section=<number>]/part-*.parquet
     <table>/listings/<version>.json
 
 A stopped job thus changes nothing and can be run again, and readers never see half a change. Nothing is
@@ -15,14 +15,12 @@ erased: folders that have left the listing stay for readers that still use them,
 from __future__ import annotations
 
 import dataclasses
-import json
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -32,9 +30,15 @@ from motelake.operators.layout import empty_frame
 from motelake.schema import BIGINT, STRING, combined, schema_of
 from motelake.session import cached, prepare
 from motelake.sources import files
+from motelake.store import listings
+from motelake.store.listings import REST, Folder, Listing, Mark
 
 DAY_COLUMN = "chunk_date"
 WRITE_COLUMN = "write"
+SECTION_COLUMN = "section"
+
+# A day, or None in a table without days, and the number of a section in it.
+Section = tuple[date | None, int]
 
 _PARTITION_SCHEMA = schema_of(write=STRING, chunk_date=DateType())
 _PUBLISHING = threading.Lock()
@@ -44,77 +48,38 @@ class ConcurrentChange(RuntimeError):
     """Another job changed what this one was about to change. Nothing was published; run it again."""
 
 
-class Folder(NamedTuple):
-    """The files that one write left for one day; ``day`` is ``None`` in a table without days."""
-
-    write: str
-    day: date | None
-
-
-class Mark(NamedTuple):
-    """How far a source has been loaded. Published together with the rows, it makes a replay harmless."""
-
-    source: str
-    position: int = 0
-
-
-@dataclasses.dataclass(frozen=True)
-class Listing:
-    """One version of a table: its folders, and the position that each source has reached."""
-
-    version: int
-    schema: StructType
-    time_column: str | None
-    folders: tuple[Folder, ...]
-    marks: Mapping[str, int]
-
-    def has(self, mark: Mark | None) -> bool:
-        """Whether there is a mark and its source has been loaded at least that far."""
-        return mark is not None and mark.source in self.marks and self.marks[mark.source] >= mark.position
-
-    def to_json(self) -> str:
-        """The listing as it is stored."""
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, default=date.isoformat)
-
-    @classmethod
-    def from_json(cls, text: str) -> Listing:
-        """Read a stored listing."""
-        stored = json.loads(text)
-        folders = tuple(Folder(write, day and date.fromisoformat(day)) for write, day in stored["folders"])
-        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "folders": folders})
-
-
 class Table:
-    """An existing table, divided by the UTC date of ``time_column`` unless that is ``None``."""
+    """An existing table, divided by the UTC date of ``time_column`` unless that is ``None``.
+
+    A table that streams keep current also has ``section_by``: SQL for a small number, such as an hour or a hash
+    bucket. A section gets a folder of its own once it is revised, and from then on is rewritten alone.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = prepare(spark)
         self.path = path
-        self._known: Listing | None = None
-        listing = self.listing()
-        self.schema = listing.schema
-        self.time_column = listing.time_column
+        self._known = listings.newest(spark, path)
+        self.schema = self._known.schema
+        self.time_column = self._known.time_column
+        self.section_by = self._known.section_by
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None) -> Table:
+    def create(
+        cls, spark: SparkSession, path: str, schema: StructType, time_column: str | None = None, section_by: str = ""
+    ) -> Table:
         """Open the table at ``path``, first creating it empty if there is none."""
         if not cls.exists(spark, path):
-            files.create_text(spark, _listing_path(path, 0), Listing(0, schema, time_column, (), {}).to_json())
+            listings.add(spark, path, Listing(0, schema, time_column, (), {}, section_by))
         return cls(spark, path)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table has been created at ``path``."""
-        return files.last_name(spark, f"{path}/listings/*.json") is not None
+        return listings.newest_version(spark, path) is not None
 
     def listing(self) -> Listing:
         """The current version."""
-        newest = files.last_name(self.spark, f"{self.path}/listings/*.json")
-        if newest is None:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        known, path = self._known, f"{self.path}/listings/{newest}"
-        if known is None or _listing_path(self.path, known.version) != path:
-            known = self._known = Listing.from_json(files.read_text(self.spark, path))
+        known = self._known = listings.newest(self.spark, self.path, self._known)
         return known
 
     def folders(self, wanted: Callable[[date], bool] | None = None) -> list[Folder]:
@@ -126,19 +91,23 @@ class Table:
         days = distinct_days(rows, self.time_column)
         return self.folders(lambda day: day in days)
 
+    def sections_of(self, rows: DataFrame) -> set[Section]:
+        """The sections in which ``rows`` fall. The calendar and the sections per day bound what is collected."""
+        return {tuple(row) for row in rows.select(self._day(), self._section()).distinct().collect()}
+
     def read(self, folders: Collection[Folder] | None = None, with_day: bool = False) -> DataFrame:
         """The rows of ``folders``, by default all. Later changes do not alter the returned DataFrame."""
         paths = self._paths(self.folders() if folders is None else folders)
         schema = combined(self.schema, _PARTITION_SCHEMA)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*paths) if paths else empty_frame(self.spark, schema)
+        rows = reader.parquet(*paths).drop(SECTION_COLUMN) if paths else empty_frame(self.spark, schema)
         return rows.drop(WRITE_COLUMN) if with_day else rows.drop(WRITE_COLUMN, DAY_COLUMN)
 
-    def scan(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    def scan(self, start: datetime | None = None, end: datetime | None = None, with_day: bool = False) -> DataFrame:
         """The rows from ``start`` up to but excluding ``end``. Other days are not even listed."""
         first = date.min if start is None else as_utc(start).date()
         last = date.max if end is None else (as_utc(end) - datetime.resolution).date()
-        rows = self.read(self.folders(lambda day: first <= day <= last))
+        rows = self.read(self.folders(lambda day: first <= day <= last), with_day)
         return rows.where(is_within(self.time_column, start, end))
 
     def file_sizes(self, folders: Collection[Folder] | None = None) -> DataFrame:
@@ -152,17 +121,16 @@ class Table:
 
     def unlisted_paths(self) -> list[str]:
         """The data folders that the current version does not use, and the listings of earlier versions."""
-        earlier = files.list_names(self.spark, f"{self.path}/listings")[:-1]
-        folders = self.folders()
-        used, live_writes = set(self._paths(folders)), {f"{WRITE_COLUMN}={folder.write}" for folder in folders}
-        found = [f"{self.path}/listings/{name}" for name in earlier]
-        for write in files.list_names(self.spark, f"{self.path}/data"):
-            path = f"{self.path}/data/{write}"
-            if write in live_writes and self.time_column:
-                found += [f"{path}/{day}" for day in files.list_names(self.spark, path)]
-            else:
-                found.append(path)
-        return [path for path in found if path not in used]
+
+        def unused(parent: str, used: list[str]) -> list[str]:
+            found = []
+            for path in (f"{parent}/{name}" for name in files.list_names(self.spark, parent)):
+                below = [other for other in used if other.startswith(f"{path}/")]
+                if path not in used:
+                    found += unused(path, below) if below else [path]
+            return found
+
+        return listings.earlier_paths(self.spark, self.path) + unused(f"{self.path}/data", self._paths(self.folders()))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Add ``rows``. If ``mark`` has been reached before, add nothing and return false."""
@@ -178,53 +146,80 @@ class Table:
     def replace(self, folders: Collection[Folder], rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` all that their days hold, in place of ``folders``, unless ``mark`` has been reached."""
         if not self.listing().has(mark):
-            self.publish(self.write(rows), folders, mark, whole_days=True)
+            self.publish(self.write(rows), folders, mark, beside=())
+
+    def revise(
+        self, sections: Collection[Section], change: Callable[[DataFrame], DataFrame], mark: Mark | None = None
+    ) -> None:
+        """Replace the folders that hold ``sections`` by ``change`` of their rows, unless ``mark`` has been reached.
+
+        ``change`` must pass on the rows of other sections that it is given, and add none to them.
+        """
+        listing = self.listing()
+        if sections and not listing.has(mark):
+            held = listing.holding(sections)
+            self.publish(self.write(change(self.read(held)), sections=sections), held, mark, beside=listing.folders)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
+        """Replace the rows whose ``keys``, which settle day and section, occur in ``changes``; add the rest."""
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return null_safe_join(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows whose ``keys``, the time column among them, occur in ``changes``; add the rest."""
         with cached(changes):
-            days = distinct_days(changes, self.time_column)
-            if not days:
-                return
-            touched = self.folders(lambda day: day in days)
-            kept = null_safe_join(self.read(touched), changes.select(*keys), keys, "left_anti")
-            self.replace(touched, kept.unionByName(changes))
+            self.revise(self.sections_of(changes), merged, mark)
 
     def write(
-        self, rows: DataFrame, kind: str = "rows", arrange: Callable[[DataFrame], DataFrame] | None = None, **options
+        self,
+        rows: DataFrame,
+        kind: str = "rows",
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        sections: Collection[Section] = (),
+        **options,
     ) -> list[Folder]:
         """Write ``rows`` into new folders that are not part of the table until they are published.
 
-        Rows are gathered by day, and Spark splits a large day over many tasks. ``arrange`` replaces that
-        layout, and ``options`` go to the Parquet writer.
+        Rows are gathered by day, with the given ``sections`` apart, and Spark splits a large day over many tasks.
+        ``arrange`` replaces that layout, and ``options`` go to the Parquet writer.
         """
         rows = self._checked(rows)
         partitions = [DAY_COLUMN] if self.time_column else []
+        if self.section_by:
+            names = [f"{day}/{number}" if day else f"{number}" for day, number in sections]
+            is_apart = F.concat_ws("/", self._day(), self._section()).isin(names)
+            rows = rows.withColumn(SECTION_COLUMN, F.when(is_apart, self._section()).otherwise(REST))
+            partitions.append(SECTION_COLUMN)
         rows = arrange(rows) if arrange else rows.hint("rebalance", *partitions)
         write = f"{kind}-{uuid.uuid4().hex}"
         target = f"{self.path}/data/{WRITE_COLUMN}={write}"
         rows.write.options(**options).partitionBy(partitions).parquet(target)
-        if not partitions:
-            return [Folder(write, None)]
-        days = (name.removeprefix(f"{DAY_COLUMN}=") for name in files.list_names(self.spark, target))
-        return [Folder(write, date.fromisoformat(day)) for day in days]
+
+        def values_in(path: str) -> list[str]:
+            return [name.partition("=")[2] for name in files.list_names(self.spark, path)]
+
+        days = map(date.fromisoformat, values_in(target)) if self.time_column else [None]
+        if not (self.section_by and sections):
+            return [Folder(write, day) for day in days]
+        return [Folder(write, day, int(number)) for day in days for number in values_in(self._day_path(write, day))]
 
     def publish(
         self,
         added: Sequence[Folder],
         removed: Collection[Folder] = (),
         mark: Mark | None = None,
-        whole_days: bool = False,
+        beside: Collection[Folder] | None = None,
     ) -> None:
         """In one step, add and remove folders and record ``mark``.
 
-        Folders that others have added meanwhile are kept, unless ``added`` are meant to be ``whole_days``.
+        Folders that others have added meanwhile are kept, unless ``beside`` names all that the added days may have.
         """
-        gone, claimed = set(removed), {folder.day for folder in added if whole_days}
+        gone, expected = set(removed), set(beside or ())
+        claimed = {folder.day for folder in added if beside is not None}
 
         def changed(current: Listing) -> Listing:
             kept = [folder for folder in current.folders if folder not in gone]
-            if not gone.issubset(current.folders) or current.has(mark) or any(day in claimed for _, day in kept):
+            is_overtaken = any(folder.day in claimed and folder not in expected for folder in kept)
+            if is_overtaken or not gone.issubset(current.folders) or current.has(mark):
                 raise ConcurrentChange(self.path)
             marks = current.marks if mark is None else {**current.marks, mark.source: mark.position}
             return dataclasses.replace(current, folders=(*kept, *added), marks=marks)
@@ -241,7 +236,7 @@ class Table:
             while True:
                 current = self.listing()
                 following = dataclasses.replace(change(current), version=current.version + 1)
-                if files.create_text(self.spark, _listing_path(self.path, following.version), following.to_json()):
+                if listings.add(self.spark, self.path, following):
                     return
 
     def _checked(self, rows: DataFrame) -> DataFrame:
@@ -255,17 +250,22 @@ class Table:
         day = F.when(in_calendar(self.time_column), utc_date(self.time_column)).otherwise(refusal)
         return rows.withColumn(DAY_COLUMN, day)
 
+    def _day(self) -> Column:
+        return utc_date(self.time_column) if self.time_column else F.lit(None).cast("date")
+
+    def _section(self) -> Column:
+        return F.expr(self.section_by) if self.section_by else F.lit(REST)
+
+    def _day_path(self, write: str, day: date | None) -> str:
+        return f"{self.path}/data/{WRITE_COLUMN}={write}" + (f"/{DAY_COLUMN}={day}" if day else "")
+
     def _paths(self, folders: Collection[Folder]) -> list[str]:
         return [
-            f"{self.path}/data/{WRITE_COLUMN}={write}" + (f"/{DAY_COLUMN}={day}" if day else "")
-            for write, day in folders
+            self._day_path(write, day) + (f"/{SECTION_COLUMN}={section}" if self.section_by else "")
+            for write, day, section in folders
         ]
 
 
 def distinct_days(rows: DataFrame, time: str) -> set[date]:
     """The dates on which ``rows`` fall. The calendar bounds what is collected."""
     return {row[0] for row in rows.select(utc_date(time)).distinct().collect()}
-
-
-def _listing_path(table_path: str, version: int) -> str:
-    return f"{table_path}/listings/{version:012d}.json"

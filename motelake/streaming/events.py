@@ -7,19 +7,21 @@ pass all of a busy device's rows through one task, and would show an episode onl
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motelake.analytics.climate import ANOMALY_DEVIATIONS, anomalous, temperature_baselines
-from motelake.functions.clock import SECOND, arrived_within, utc_date
+from motelake.functions.clock import DAY, HOUR, arrived_within
 from motelake.functions.nulls import present
 from motelake.functions.thresholds import battery_band, is_motion
 from motelake.operators.sequences import merge_spans, running_records, sliced_runs, stitch_runs
 from motelake.schema import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from motelake.session import cached, checkpoint
 from motelake.store import Mark, SensorStore, Table
+from motelake.store.sensor_store import DEVICE_SECTIONS
 from motelake.streaming.sinks import start_sink
 
 BASELINE_SCHEMA = schema_of(device_name=STRING, mean=DOUBLE, deviation=DOUBLE)
@@ -50,7 +52,7 @@ def alert_table(store: SensorStore) -> Table:
 
 def session_table(store: SensorStore) -> Table:
     """Each device's episodes of motion, those still going on included."""
-    return store.side_table("motion_sessions", SESSION_SCHEMA, "session_end")
+    return store.side_table("motion_sessions", SESSION_SCHEMA, "session_end", section_by="hour(session_end)")
 
 
 def battery_change_table(store: SensorStore) -> Table:
@@ -87,7 +89,7 @@ def start_motion_sessions(
 ) -> StreamingQuery:
     """Group each device's motion readings into sessions, which last while readings are at most ``gap`` apart.
 
-    A batch is merged with the stored sessions of the days it can reach, and may join two of them into one.
+    A batch is merged with the stored sessions of the hours it can reach, and may join two of them into one.
     Older sessions are never read again.
     """
     table = session_table(store)
@@ -100,14 +102,16 @@ def start_motion_sessions(
     )
 
     def merge(batch: DataFrame, mark: Mark) -> None:
-        with cached(batch):
-            first_day = batch.agg(utc_date(F.min("start") - gap)).first()[0]
-            if first_day is None:
-                return
-            reachable = table.folders(lambda day: day >= first_day)
-            spans = table.read(reachable).toDF(*batch.columns).union(batch)
+        def merged(stored: DataFrame) -> DataFrame:
+            spans = stored.toDF(*batch.columns).union(batch)
             sessions = merge_spans(spans, ["device_name"], gap, {"motion_events": F.sum, "peak_motion": F.max})
-            table.replace(reachable, sessions.toDF(*SESSION_SCHEMA.names), mark)
+            return sessions.toDF(*SESSION_SCHEMA.names)
+
+        with cached(batch):
+            ends = table.sections_of(batch.select(F.explode(F.array(F.col("end") - gap, "end")).alias("session_end")))
+            if ends:
+                first, days = min(ends), {day for day, _ in ends} | {folder.day for folder in table.folders()}
+                table.revise({hour for hour in product(days, range(24)) if hour >= first}, merged, mark)
 
     return start_sink(events, merge, checkpoint_dir, interval)
 
@@ -118,10 +122,10 @@ def start_battery_changes(
     """Record each device's first battery rating and every change of it.
 
     A reading counts only if it is newer than all that arrived from its device before, which leaves out late
-    and repeated frames.
+    and repeated frames. Only the batch's devices are looked up, and a busy one is reduced by hour and then by day.
     """
     changes = battery_change_table(store)
-    state = store.side_table("battery_state", BATTERY_STATE_SCHEMA)
+    state = store.side_table("battery_state", BATTERY_STATE_SCHEMA, section_by=DEVICE_SECTIONS)
     rated = (
         arrivals.select("device_name", "arrived_at", "arrival_id", "time", "vdd")
         .where(present("device_name", "vdd"))
@@ -129,16 +133,19 @@ def start_battery_changes(
     )
 
     def advance(batch: DataFrame, mark: Mark) -> None:
-        remembered = state.folders()
+        device = ["device_name"]
+        remembered = state.read(state.listing().holding(state.sections_of(batch)))
+        remembered = remembered.join(batch.select(device).distinct(), device, "left_semi")
         # A remembered state has no arrival, so it sorts before its device's new rows and opens the first run.
-        rows = state.read(remembered).unionByName(batch, allowMissingColumns=True)
-        accepted = running_records(rows, ["device_name"], ["arrived_at", "arrival_id"], "time", SECOND)
-        pieces = sliced_runs(accepted.drop("arrived_at"), ["device_name"], "battery_status", SECOND)
-        runs = checkpoint(stitch_runs(pieces, ["device_name"], "battery_status"))
+        rows = remembered.unionByName(batch, allowMissingColumns=True)
+        accepted = running_records(rows, device, ["arrived_at", "arrival_id"], "time", HOUR)
+        hours = sliced_runs(accepted.drop("arrived_at"), device, "battery_status", HOUR)
+        days = stitch_runs(hours, device, "battery_status", within=DAY)
+        runs = checkpoint(stitch_runs(days, device, "battery_status"))
         opened = runs.withColumnsRenamed({"valid_from": "time", "previous_value": "previous_status"})
         changes.append(opened.where(present("arrival_id")).select(*BATTERY_CHANGE_SCHEMA.names), mark)
         # The state goes last: after a stop in between, the repeated batch still finds the old one.
         newest = runs.where(F.col("valid_to").isNull()).withColumnRenamed("last_seen", "time")
-        state.replace(remembered, newest.select(*BATTERY_STATE_SCHEMA.names), mark)
+        state.upsert(newest.select(*BATTERY_STATE_SCHEMA.names), device, mark)
 
     return start_sink(rated, advance, checkpoint_dir, interval)

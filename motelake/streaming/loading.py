@@ -1,29 +1,62 @@
-"""Keeping the readings table and the latest-reading table current as deliveries land."""
+"""Keeping the readings, their hourly rollup and the latest-reading table current as deliveries land.
+
+These jobs hold no streaming state. The rollup's hours are recomputed from the stored readings, so streams, imports and
+backfills can all feed the one rollup that reports read, and repeating a micro-batch does no harm.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from motelake.functions.clock import HOUR, arrived_within, time_bucket
+from motelake.ingest.arrivals import awaiting_backfill, load_arrivals
 from motelake.ingest.importer import import_lines
+from motelake.rollups.hourly import REFRESH_START_OFFSET, update_open_hours
 from motelake.rollups.latest import latest_table, merge_latest
 from motelake.schema import LATEST_COLUMNS
-from motelake.sources.logs import number_lines
 from motelake.store import Mark, SensorStore
 from motelake.streaming.sinks import start_sink
 
 
 def start_import(
-    lines: DataFrame, store: SensorStore, checkpoint_dir: str, interval: str | None = None
+    lines: DataFrame, store: SensorStore, checkpoint_dir: str, interval: str | None = None, update_rollup: bool = False
 ) -> StreamingQuery:
-    """Import a stream of log rows or log files. Each line is loaded or quarantined exactly once."""
+    """Import a stream of log rows or log files. Each line is loaded or quarantined exactly once.
+
+    With ``update_rollup``, every micro-batch also recomputes the hours that it brings rows for.
+    """
 
     def load(batch: DataFrame, mark: Mark) -> None:
-        import_lines(batch if "line_id" in batch.columns else number_lines(batch), store, mark=mark)
+        import_lines(batch, store, update_rollup=update_rollup, roll_up=update_open_hours, mark=mark)
 
     return start_sink(lines, load, checkpoint_dir, interval)
 
 
+def start_arrivals(
+    arrivals: DataFrame,
+    store: SensorStore,
+    checkpoint_dir: str,
+    interval: str | None = None,
+    lateness: timedelta = REFRESH_START_OFFSET,
+) -> StreamingQuery:
+    """Store every arrival once, and roll up those that come within ``lateness`` of their hour's start.
+
+    That keeps a micro-batch's work to the few open hours. Later rows wait in the readings table for
+    :func:`motelake.ingest.arrivals.backfill_arrivals`. Lateness is judged by each row's own ``arrived_at``, so the
+    result does not depend on how the stream is cut.
+    """
+    is_timely = arrived_within(lateness, time_bucket(HOUR))
+
+    def load(batch: DataFrame, _: Mark) -> None:
+        load_arrivals(store, batch)
+        update_open_hours(store, batch.where(is_timely), left_out=awaiting_backfill(store, batch.where(~is_timely)))
+
+    return start_sink(arrivals, load, checkpoint_dir, interval)
+
+
 def start_latest_readings(
     readings: DataFrame, store: SensorStore, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -6,13 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from motelake.ingest.arrivals import backfill_arrivals
 from motelake.rollups.latest import latest_table
+from motelake.rollups.queries import store_with_rollup
 from motelake.sources.dataset import incoming_readings, sensor_data, uplink_log
 from motelake.store import SensorStore, scratch_store
 from motelake.streaming import events, loading, windows
 from motelake.streaming.replay import replay
-from motelake.streaming.sources import arrival_stream, log_row_stream
+from motelake.streaming.sources import arrival_stream, log_file_stream, log_row_stream
 
 
 def stream_import_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +45,19 @@ def stream_import_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rollup of the arrivals that came within three hours of their hour's start."""
-    store = _replay_arrivals(scratch_store(spark), data_dir, windows.start_hourly_rollup)
-    return windows.live_hourly_table(store).read()
+    return _replay_arrivals(scratch_store(spark), data_dir, loading.start_arrivals).hourly.read()
+
+
+def live_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollup of a filled store after streams of the arrivals and of the log's files, and a closing backfill."""
+    store = _replay_arrivals(store_with_rollup(spark, data_dir), data_dir, loading.start_arrivals)
+
+    def follow(folder: str, checkpoint_dir: str) -> StreamingQuery:
+        return loading.start_import(log_file_stream(spark, folder), store, checkpoint_dir, update_rollup=True)
+
+    replay(uplink_log(spark, data_dir), F.col("line_id"), follow, as_log=True)
+    backfill_arrivals(store)
+    return store.hourly.read()
 
 
 def stream_poor_signal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +69,7 @@ def stream_poor_signal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest of each device's arrivals."""
     store = _replay_arrivals(scratch_store(spark), data_dir, loading.start_latest_readings)
-    return latest_table(store).read().drop("action")
+    return latest_table(store).read()
 
 
 def stream_temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

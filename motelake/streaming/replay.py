@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motelake.session import scratch_folder
 
-StartJob = Callable[[str, str], StreamingQuery | Sequence[StreamingQuery]]
+StartJob = Callable[[str, str], StreamingQuery]
 
 
 def deliveries(recording: DataFrame, position: Column, count: int) -> list[DataFrame]:
@@ -25,17 +25,20 @@ def deliveries(recording: DataFrame, position: Column, count: int) -> list[DataF
     return parts
 
 
-def replay(recording: DataFrame, position: Column, start_job: StartJob, count: int = 2) -> None:
+def replay(recording: DataFrame, position: Column, start_job: StartJob, count: int = 2, as_log: bool = False) -> None:
     """Land the recording in a scratch folder one delivery at a time, and run the job after each.
 
     ``start_job(folder, checkpoint_dir)`` starts a run that ends once it has read what is there, so every
-    delivery but the first is handled by a job that has resumed from its checkpoint.
+    delivery but the first is handled by a job that has resumed from its checkpoint. Deliveries are Parquet files,
+    or with ``as_log`` text files of the column ``line``.
     """
     root = scratch_folder(recording.sparkSession, "replay")
     for delivery in deliveries(recording, position, count):
-        delivery.write.parquet(f"{root}/inbox", mode="append")
-        started = start_job(f"{root}/inbox", f"{root}/checkpoint")
-        finish(*([started] if isinstance(started, StreamingQuery) else started))
+        if as_log:
+            delivery.select("line").write.mode("append").text(f"{root}/inbox")
+        else:
+            delivery.write.parquet(f"{root}/inbox", mode="append")
+        finish(start_job(f"{root}/inbox", f"{root}/checkpoint"))
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -2,7 +2,7 @@
 
 from motelake.analytics.sql import LATEST_COLUMNS, ONLY_NEWEST_PER_DEVICE
 from motelake.ingest.sql import VALID_FRAMES
-from motelake.rollups.sql import SELECT_HOURLY
+from motelake.rollups.sql import ALL_READINGS, SELECT_HOURLY
 
 STREAM_IMPORT_RESUME = f"""
 SELECT line_id, time, device_name, dev_eui, dev_place, gateway_id, rssi, lora_snr, frame_counter,
@@ -14,6 +14,10 @@ STREAM_HOURLY_ROLLUP = f"""
 {SELECT_HOURLY} FROM incoming_readings WHERE arrived_at <= date_trunc('hour', time) + INTERVAL 3 HOUR GROUP BY ALL
 """
 
+LIVE_STORE_ROLLUP = f"""
+{SELECT_HOURLY} FROM (FROM {ALL_READINGS} UNION ALL BY NAME FROM ({VALID_FRAMES})) GROUP BY ALL
+"""
+
 STREAM_POOR_SIGNAL_WINDOWS = """
 WITH placed AS (
     SELECT gateway_id, rssi, lora_snr,

@@ -1,4 +1,4 @@
-"""Windowed aggregates kept in Spark's streaming state and upserted into a table as they change.
+"""Sliding windows kept in Spark's streaming state and upserted into a table as they change.
 
 Whether a row is too late is decided by its own ``arrived_at``, not by the watermark, so results do not
 depend on how the stream is cut into micro-batches. The watermark only releases state.
@@ -8,62 +8,26 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motelake.functions.clock import EPOCH, HOUR, QUARTER_HOUR, SECOND, arrived_within, micros, time_bucket
 from motelake.functions.nulls import present
 from motelake.functions.thresholds import is_poor_signal
-from motelake.rollups.hourly import HOURLY_MEASURES, REFRESH_START_OFFSET
-from motelake.schema import ARRIVAL_SCHEMA, BIGINT, DOUBLE, HOURLY_KEYS, HOURLY_SCHEMA, STRING, TIMESTAMP, schema_of
+from motelake.schema import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from motelake.store import SensorStore, Table
 from motelake.streaming.sinks import start_sink
 
-LIVE_HOURLY_TABLE = "live_hourly"
-LATE_TABLE = "late_arrivals"
 SIGNAL_TABLE = "poor_signal_windows"
 SIGNAL_SCHEMA = schema_of(
     gateway_id=STRING, window_start=TIMESTAMP, readings=BIGINT, poor_readings=BIGINT, poor_share=DOUBLE
 )
 
 
-def live_hourly_table(store: SensorStore) -> Table:
-    """The hourly rollup of the streamed readings, open hours included."""
-    return store.side_table(LIVE_HOURLY_TABLE, HOURLY_SCHEMA, "hour")
-
-
-def late_table(store: SensorStore) -> Table:
-    """The arrivals that came too late for the live rollup, kept for a backfill."""
-    return store.side_table(LATE_TABLE, ARRIVAL_SCHEMA, "arrived_at")
-
-
 def signal_table(store: SensorStore) -> Table:
     """Each gateway's share of poor receptions per sliding window, open windows included."""
-    return store.side_table(SIGNAL_TABLE, SIGNAL_SCHEMA, "window_start")
-
-
-def start_hourly_rollup(
-    arrivals: DataFrame,
-    store: SensorStore,
-    checkpoint_dir: str,
-    interval: str | None = None,
-    lateness: timedelta = REFRESH_START_OFFSET,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Roll up the rows that arrive within ``lateness`` of their hour's start, and set the others aside.
-
-    Returns the two queries that do so.
-    """
-    timely = arrived_within(lateness, time_bucket(HOUR))
-    hours = (
-        _by_window(arrivals.where(timely), ["device_name", "dev_place"], slide=HOUR, open_for=lateness)
-        .agg(*map(F.expr, HOURLY_MEASURES))
-        .withColumnRenamed("window_start", "hour")
-    )
-    return (
-        _start_upserts(hours, live_hourly_table(store), HOURLY_KEYS, f"{checkpoint_dir}/hours", interval),
-        start_sink(arrivals.where(~timely), late_table(store).append, f"{checkpoint_dir}/late", interval),
-    )
+    return store.side_table(SIGNAL_TABLE, SIGNAL_SCHEMA, "window_start", section_by="hour(window_start)")
 
 
 def start_poor_signal_windows(
@@ -71,41 +35,38 @@ def start_poor_signal_windows(
     store: SensorStore,
     checkpoint_dir: str,
     interval: str | None = None,
-    lateness: timedelta = REFRESH_START_OFFSET,
+    lateness: timedelta = timedelta(hours=3),
 ) -> StreamingQuery:
-    """Track each gateway's poor receptions over an hour that slides by quarters."""
-    timely = arrivals.where(present("gateway_id") & arrived_within(lateness))
+    """Track each gateway's poor receptions over an hour that slides by quarters.
+
+    Each batch holds the new totals of the windows it changed, so storing it twice does no harm.
+    """
+    table, keys = signal_table(store), ["gateway_id", "window_start"]
+    counts = present("gateway_id") & arrived_within(lateness)
     windows = (
-        _by_window(timely, ["gateway_id"], slide=QUARTER_HOUR, open_for=HOUR + lateness)
+        _by_window(arrivals, counts, "gateway_id", open_for=HOUR + lateness)
         .agg(F.count("*").alias("readings"), F.count_if(is_poor_signal()).alias("poor_readings"))
         .withColumn("poor_share", F.col("poor_readings") / F.col("readings"))
+        .select(*SIGNAL_SCHEMA.names)
     )
-    return _start_upserts(windows, signal_table(store), ("gateway_id", "window_start"), checkpoint_dir, interval)
+    return start_sink(windows, lambda changes, _: table.upsert(changes, keys), checkpoint_dir, interval, "update")
 
 
-def _by_window(arrivals: DataFrame, keys: list[str], slide: timedelta, open_for: timedelta) -> GroupedData:
-    """Group by ``keys`` and the ``window_start`` of one-hour windows, whose state goes once they have closed.
+def _by_window(arrivals: DataFrame, counts: Column, key: str, open_for: timedelta) -> GroupedData:
+    """Group the rows that count by ``key`` and ``window_start``. A window's state goes ``open_for`` after its start.
 
-    A window takes rows until ``open_for`` after its start. Windows that start after their row's arrival
-    bypass the watermark, or one device with a fast clock would close everyone's windows.
+    Every arrival also passes the watermark once without a window, bearing its ``arrived_at``, so that time moves on
+    even while only late rows come. Windows that start after their row's arrival bypass the watermark, or one device
+    with a fast clock would close everyone's windows.
     """
-    placed = (
-        arrivals.withColumn("window_start", F.window("time", _duration(HOUR), _duration(slide))["start"])
-        # Spark's watermark begins at 1970 and would drop whatever is not later.
-        .withColumn("opened", F.greatest("window_start", F.lit(EPOCH + SECOND)))
-    )
-    plausible = F.col("window_start") <= F.col("arrived_at")
-    watermarked = placed.where(plausible).withWatermark("opened", _duration(open_for + SECOND))
-    return watermarked.union(placed.where(~plausible)).groupBy("opened", "window_start", *keys)
-
-
-def _start_upserts(
-    aggregates: DataFrame, table: Table, keys: tuple[str, ...], checkpoint_dir: str, interval: str | None
-) -> StreamingQuery:
-    """Each batch holds the new totals of the keys it changed, so storing it twice does no harm."""
-    rows = aggregates.select(*table.schema.names)
-    return start_sink(rows, lambda changes, _: table.upsert(changes, keys), checkpoint_dir, interval, "update")
-
-
-def _duration(span: timedelta) -> str:
-    return f"{micros(span)} microseconds"
+    starts = [time_bucket(QUARTER_HOUR) - step * QUARTER_HOUR for step in range(HOUR // QUARTER_HOUR)]
+    windows = F.when(counts, F.array(F.lit(None), *starts))
+    # Spark's watermark begins at 1970 and would drop whatever is not later.
+    opened = F.when(present("window_start"), F.greatest("window_start", F.lit(EPOCH + SECOND)))
+    placed = arrivals.withColumn("window_start", F.explode_outer(windows))
+    placed = placed.withColumn("opened", F.coalesce(opened, "arrived_at"))
+    is_plausible = F.col("opened") <= F.col("arrived_at")
+    watermarked = placed.where(is_plausible).withWatermark("opened", f"{micros(open_for + SECOND)} microseconds")
+    # A filter that names the watermark's column is not pushed below it.
+    in_a_window = F.nvl2("window_start", "opened", "window_start").isNotNull()
+    return watermarked.where(in_a_window).union(placed.where(~is_plausible)).groupBy("opened", "window_start", key)

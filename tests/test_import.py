@@ -7,26 +7,39 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from motelake.ingest import radio
 from motelake.ingest.importer import ImportStopped, import_lines, import_log, merge_lines, quarantine
 from motelake.ingest.repeats import deduplicate
 from motelake.schema import LOG_LINE_SCHEMA
+from motelake.sources.files import list_names
 from motelake.sources.logs import read_log
 from motelake.store import Mark, SensorStore
 from tests.building import at, frame, log_lines, readings, series, table_of
 from tests.comparing import assert_same_rows, records, rows
 
 
-def test_lines_are_numbered_per_file_across_splits(spark, tmp_path, configure):
+def test_lines_are_numbered_per_file_across_splits(spark, tmp_path_factory, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     lengths = {"long.log": 700, "short one.log": 3, "packed.log.gz": 50}
     for name, length in lengths.items():
         text = "".join(f"{number if number % 5 else ''}\r\n" for number in range(1, length + 1)).encode()
         (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
-    found = rows(read_log(spark, str(tmp_path)))
-    assert len(set(found)) == sum(lengths.values())
-    assert all(line == (str(number) if number % 5 else "") for number, _, line in found)
+    store = SensorStore.create(spark, str(tmp_path_factory.mktemp("store")))
+    assert records(import_log(str(tmp_path), store).counters())[0]["total_lines"] == sum(lengths.values())
+    expected = [(number, str(number)) for length in lengths.values() for number in range(length + 1) if number % 5]
+    assert_same_rows(quarantine(store).read().select("line_id", "line"), expected)
+
+
+def test_the_text_is_read_once_and_nothing_of_it_is_kept(spark, store, tmp_path, monkeypatch):
+    (tmp_path / "a.log").write_text(f"{frame()}\n\n{{\n")
+    reads = spark.sparkContext.accumulator(0)
+    lines = read_log(spark, str(tmp_path / "a.log")).withColumn("line", F.udf(lambda line: reads.add(1) or line)("line"))
+    monkeypatch.setattr(type(lines), "persist", None)
+    assert rows(import_lines(lines, store, update_rollup=True).counters()) == [(3, 1, 1, 33.33)]
+    assert reads.value == 3
+    assert not any(name.startswith("passing") for name in list_names(spark, spark.sparkContext.getCheckpointDir()))
 
 
 def test_a_missing_log_fails(store, tmp_path):

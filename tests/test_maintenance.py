@@ -99,6 +99,20 @@ def test_a_late_reading_reopens_a_compacted_day(spark, store, history):
     assert compaction.compact_old_days(store, AS_OF) == [OLD_DAYS[1]]
 
 
+def test_late_readings_leave_a_compacted_day_s_files_untouched(spark, store, history, monkeypatch):
+    monkeypatch.setattr(compaction, "_MAX_ADDITIONS", 2)
+    compaction.compact_old_days(store, AS_OF)
+    [first], counts = files_of(store.readings, OLD_DAYS[1]), []
+    for _ in range(3):
+        store.append(readings(spark, [{}]))
+        compaction.compact_old_days(store, AS_OF)
+        assert first in files_of(store.readings)
+        counts.append(len(files_of(store.readings, OLD_DAYS[1])))
+    assert counts == [2, 3, 2]
+    day = records(storage.compression_report(store))[1]
+    assert (day["readings"], day["after_bytes"]) == (19, bytes_of(store.readings, OLD_DAYS[1]))
+
+
 def test_small_writes_are_merged_once(spark, store, history):
     assert compaction.merge_small_writes(store.readings, at_least=3) == 0
     assert compaction.merge_small_writes(store.readings, at_least=2) == 8
@@ -162,6 +176,22 @@ def test_storage_reports_find_the_tables_and_their_true_sizes(store, history):
     ]
 
 
+def test_the_database_size_counts_what_is_still_on_disk(store, history):
+    loaded = bytes_of(store.readings)
+    compaction.compact_old_days(store, AS_OF)
+    rewritten = bytes_of(store.readings) - bytes_of(store.readings, YOUNG_DAY)
+    retention.drop_expired_days(store, at(days=8), keep=timedelta(days=7))
+    on_disk = sum(path.stat().st_size for path in Path(store.root).rglob("*.parquet"))
+    assert rows(storage.table_stats(store))[-1] == ("Database Size", f"{(on_disk + 512) // 1024} kB")
+    assert_same_rows(
+        storage.space_report(store),
+        [
+            ("sensor_data", bytes_of(store.readings), loaded + rewritten - bytes_of(store.readings)),
+            ("sensor_data_hourly", bytes_of(store.hourly), 0),
+        ],
+    )
+
+
 def test_an_empty_store_can_be_reported_and_backed_up(store, tmp_path):
     assert [value for _, value in rows(storage.table_stats(store))] == ["0", None, None, "0", "0 bytes"]
     assert rows(storage.chunk_report(store)) == rows(storage.compression_report(store)) == []
@@ -198,6 +228,20 @@ def test_a_restore_brings_back_exactly_the_backup(spark, store, history, tmp_pat
     assert rows(later.read()) == []
 
 
+def test_a_restore_brings_back_compaction_and_exactly_the_backup_s_views(spark, store, history, tmp_path):
+    compaction.compact_old_days(store, AS_OF)
+    store.save_view("names", "SELECT device_name FROM sensor_data")
+    views, sizes = store.saved_views(), rows(storage.compression_report(store))
+    made = backup.backup_store(store, str(tmp_path / "backups"))
+    store.save_view("names", "SELECT 1")
+    store.save_view("newer", "SELECT 2")
+    backup.restore_store(spark, made.path, store.root, confirm=True)
+    assert store.saved_views() == views
+    assert rows(storage.compression_report(store)) == sizes
+    assert compaction.compact_old_days(store, AS_OF) == []
+    assert_same_rows(store.readings.read(), history)
+
+
 def test_an_unfinished_or_altered_backup_is_refused(spark, store, history, tmp_path, monkeypatch):
     root = tmp_path / "backups"
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 from datetime import date, timedelta
 
 import pytest
 
 from motelake.analytics.inventory import latest_readings
 from motelake.cli import main
-from motelake.maintenance.backup import list_backups
-from motelake.plans import dashboard, exports, reports, upkeep, views
+from motelake.maintenance.backup import RestoreNotConfirmed, list_backups
+from motelake.maintenance.retention import drop_expired_days
+from motelake.plans import dashboard, exports, recovery, reports, upkeep, views
 from motelake.rollups.hourly import rebuild_hourly
-from tests.building import arrivals, at, frame, readings, series
-from tests.comparing import assert_same_rows, rows
+from tests.building import UNDATED, arrivals, at, frame, readings, series
+from tests.comparing import assert_same_rows, executed_plan, rows
 
 
 def test_sql_sees_the_current_tables_and_saved_views(spark, store):
@@ -35,6 +37,66 @@ def test_sql_sees_the_current_tables_and_saved_views(spark, store):
         spark.sql("SELECT time_bucket('1 month', time) FROM sensor_data").collect()
 
 
+def test_time_buckets_take_intervals_and_refuse_what_they_cannot_read(spark):
+    views.offer_readings(readings(spark, [{"time": at(days=3, minutes=100)}]))
+    widths = {
+        "INTERVAL '15 minutes'": at(days=3, minutes=90),
+        "INTERVAL 1 HOUR": at(days=3, hours=1),
+        "INTERVAL '1 week'": at(),
+        "INTERVAL '1 hour 20 minutes'": at(days=3, minutes=80),
+        "make_dt_interval(0, 0, 45)": at(days=3, minutes=90),
+    }
+    buckets = ", ".join(f"time_bucket({width}, time)" for width in widths)
+    assert rows(spark.sql(f"SELECT {buckets} FROM sensor_data")) == [tuple(widths.values())]
+    for width in ("'soon'", "'0 hours'", "NULL", "INTERVAL '-1' HOUR", "INTERVAL '1' MONTH"):
+        with pytest.raises(Exception, match="fixed length"):
+            spark.sql(f"SELECT time_bucket({width}, time) FROM sensor_data").collect()
+
+
+def test_a_view_may_build_on_a_newer_one_and_a_broken_one_blocks_nothing(store):
+    views.save_view(store, "older", "SELECT 1 AS n")
+    views.save_view(store, "newer", "SELECT 2 AS n")
+    views.save_view(store, "older", "SELECT n + 1 AS n FROM newer")
+    for name, statement in (("newer", "SELECT * FROM older"), ("newer", "SELECT 2 AS m"), ("sensor_data", "SELECT 1")):
+        with pytest.raises(ValueError):
+            views.save_view(store, name, statement)
+    assert rows(views.run_sql(store, "SELECT * FROM older")) == [(3,)]
+
+    store.drop_view("newer")
+    assert rows(views.run_sql(store, "SELECT count(*) FROM sensor_data")) == [(0,)]
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        views.run_sql(store, "SELECT * FROM older")
+    views.save_view(store, "older", "SELECT 4")
+    assert rows(views.run_sql(store, "SELECT * FROM older")) == [(4,)]
+
+
+def test_a_time_range_leaves_other_days_unread(spark, store):
+    store.append(readings(spark, series("time", [at(hours=12 * step) for step in range(8)])))
+    found = views.run_sql(store, "SELECT sum(reading_count) FROM daily_summary", {"sensor_data": (at(hours=60), None)})
+    assert rows(found) == [(3,)]
+    assert {re.search("chunk_date=([0-9-]+)", path)[1] for path in found.inputFiles()} == {"2024-01-03", "2024-01-04"}
+    with pytest.raises(ValueError, match="no table"):
+        views.run_sql(store, "SELECT 1", {"sensors": (at(), None)})
+
+
+def test_any_selection_is_exported_in_its_order(spark, store, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store.append(readings(spark, series("vdd", [step * 7 % 30 for step in range(30)])))
+    statement = "SELECT vdd AS `a.b`, array(vdd) AS nested, NULL AS nothing FROM sensor_data ORDER BY vdd DESC"
+    assert main([store.root, "sql", statement, "--csv", str(tmp_path / "out")], spark) == 0
+    paths = sorted((tmp_path / "out").glob("*.csv"))
+    written = [row for path in paths for row in csv.DictReader(path.read_text().splitlines())]
+    assert len(paths) > 1
+    assert written == [{"a.b": f"{vdd}", "nested": f"[{vdd}]", "nothing": ""} for vdd in range(29, -1, -1)]
+
+
+def test_an_export_has_no_floor_but_the_one_asked_for(spark, store, tmp_path):
+    store.append(readings(spark, series("time", [UNDATED, at(days=-1400), at()])))
+    assert main([store.root, "export", "readings", str(tmp_path / "out"), "--start", "2019-01-01"], spark) == 0
+    lines = [line for path in (tmp_path / "out").glob("*.csv") for line in path.read_text().splitlines()[1:]]
+    assert sorted(line[:4] for line in lines) == ["2020", "2024"]
+
+
 def test_reports_run_by_name(spark, store):
     store.append(readings(spark, [{"temperature": 1.0, "vdd": 3000}]))
     rebuild_hourly(store)
@@ -95,6 +157,41 @@ def test_the_dashboard_settles_ties_by_the_columns_it_shows(spark, store, tmp_pa
     assert rows(board) == [("a", at(minutes=5), None, 4.0, None, 3300, 3, 3, 3.0)]
 
 
+def test_the_dashboard_counts_on_one_column_and_settles_ties_on_the_newest_day(spark, store, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    store.append(readings(spark, series("time", [at(days=day) for day in range(5)])))
+    rebuild_hourly(store)
+    scans = re.findall(r"FileIndex\((\d+) paths.*ReadSchema: struct<(.*)>", executed_plan(dashboard.device_dashboard(store)))
+    assert [columns for days, columns in scans if days != "1"] == ["device_name:string"] and len(scans) == 3
+
+
+def test_an_undated_frame_is_rolled_up_even_after_retention(spark, store, tmp_path):
+    store.append(readings(spark, [{}]))
+    drop_expired_days(store, at(days=400))
+    (tmp_path / "a.log").write_text('{"deviceName":"clockless"}')
+    board = dashboard.log_to_dashboard(str(tmp_path / "a.log"), store)
+    assert rows(board.select("device_name", "time", "hour_readings")) == [("clockless", UNDATED, 1)]
+
+
+def test_a_delivery_that_lands_after_its_cycle_is_loaded_once(spark, store, tmp_path, stopped_before_publishing):
+    backups = str(tmp_path / "backups")
+    first, second = (arrivals(spark, [{"time": at(hours=11, minutes=59 - n), "vdd": n}], 9 - n) for n in range(2))
+    with stopped_before_publishing("sensor_data"):
+        upkeep.run_upkeep(store, at(hours=12), arrivals=second)
+    upkeep.run_upkeep(store, at(hours=12), arrivals=first, backup_root=backups)
+    for hour in (13, 14):
+        upkeep.run_upkeep(store, at(hours=hour), arrivals=first.union(second), backup_root=backups)
+    assert_same_rows(store.readings.read().select("vdd"), [(0,), (1,)])
+
+    [only_backup] = list_backups(spark, backups)
+    with pytest.raises(RestoreNotConfirmed):
+        recovery.restore_and_catch_up(only_backup, store.root, first.union(second))
+    recovered = recovery.restore_and_catch_up(only_backup, store.root, first.union(second), confirm=True)
+    assert rows(recovered) == [(date(2024, 1, 1), 1, False, 1, 2, 2)]
+    upkeep.run_upkeep(store, at(hours=36), backup_root=backups)
+    assert len(list_backups(spark, backups)) == 2
+
+
 def test_a_restarted_cycle_ends_in_the_same_state(spark, store, tmp_path, stopped_before_publishing):
     as_of, backups = at(days=20, hours=12), str(tmp_path / "backups")
     store.append(readings(spark, series("time", [at(), at(days=10)])))

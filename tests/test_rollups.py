@@ -67,7 +67,24 @@ def test_the_rollup_outlives_its_readings(spark, store):
     hourly.append_and_backfill(store, at_hours(spark, 0, 48), Mark("late"))
     hourly.refresh_hourly(store, at(days=3), start_offset=None)
     assert counts_by_hour(store) == {0: 2, 48: 2}
-    assert rows(hourly.check_rollup(store).differences) == []
+    assert rows(hourly.check_rollup(store).differences) == [(at(), "a", "roof", 1, 2, "frozen")]
+
+
+def test_a_dropped_day_gets_the_buckets_that_it_lacks(spark, store):
+    store.append(at_hours(spark, 0, 0, 5, 48))
+    hourly.rebuild_hourly(store)
+    drop_expired_days(store, at(days=3), timedelta(days=1))
+    report = hourly.append_and_backfill(store, at_hours(spark, 0, 1, 48), Mark("late"))
+    assert rows(report.orderBy("hour").select("reading_count", "late_readings", "status")) == [
+        (2, 1, "frozen"),
+        (1, 1, "created"),
+        (1, 0, "unchanged"),
+        (2, 1, "updated"),
+    ]
+    store.append(at_hours(spark, 2))
+    assert_same_rows(hourly.check_rollup(store).differences.select("status"), [("frozen",), ("missing",)])
+    hourly.repair_rollup(store)
+    assert counts_by_hour(store) == {0: 2, 1: 1, 2: 1, 5: 1, 48: 2}
 
 
 def test_missing_and_stale_buckets_are_found_and_repaired(spark, store):
@@ -94,10 +111,11 @@ def test_merging_a_delivery_again_keeps_every_reading(spark, store):
     delivery = [("old", 0, 1), ("tied", 1, 1), (None, 1, 2), ("new", 0, 1)]
     given = readings(spark, [{"device_name": name, "time": at(hours=hour), "vdd": vdd} for name, hour, vdd in delivery])
     expected = [("old", 2, "kept"), ("tied", 1, "updated"), (None, 2, "kept"), ("new", 1, "inserted")]
-    latest.merge_latest(table, given)
-    assert_same_rows(table.read().select("device_name", "vdd", "action"), expected)
-    latest.merge_latest(table, given)
-    assert_same_rows(table.read().select("device_name", "vdd", "action"), [(*row[:2], "kept") for row in expected])
+    for actions in (expected, [(*row[:2], "kept") for row in expected]):
+        before = table.read()
+        latest.merge_latest(table, given)
+        assert_same_rows(latest.with_actions(before, table.read()).select("device_name", "vdd", "action"), actions)
+    assert set(before.inputFiles()) == set(table.read().inputFiles())
 
 
 def test_activity_estimates_are_close_and_ignore_repeats(spark, store):
@@ -139,3 +157,14 @@ def test_a_late_reading_splits_a_stay(spark, store):
         placements.merge_into_history(store, late)
         assert_same_rows(placements.history_table(store).read(), expected)
     assert_same_rows(placements.placement_history(store.readings.read()), expected)
+
+
+def test_stays_on_a_dropped_day_are_kept_and_what_cannot_be_merged_is_returned(spark, store):
+    store.append(at_hours(spark, 0, 9))
+    placements.rebuild_history(store)
+    drop_expired_days(store, at(days=3), timedelta(days=1))
+    late = readings(spark, series("device_name", ["a", "b"]), time=at(hours=5), dev_place="cellar")
+    store.append(late)
+    assert rows(placements.merge_into_history(store, late).select("device_name")) == [("a",)]
+    expected = [("a", "roof", at(), at(hours=9), None), ("b", "cellar", at(hours=5), at(hours=5), None)]
+    assert_same_rows(placements.history_table(store).read(), expected)

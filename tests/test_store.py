@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from motelake.schema import HOURLY_SCHEMA, INT, READING_COLUMNS, STRING, TIMESTAMP, schema_of
 from motelake.session import side_by_side
-from motelake.store import Mark, SensorStore
+from motelake.sources import files
+from motelake.store import Mark, SensorStore, Table
 from motelake.store.table import ConcurrentChange
 from tests.building import UNDATED, arrivals, at, readings, series, table_of
 from tests.comparing import assert_same_rows, executed_plan, rows
@@ -103,6 +104,33 @@ def test_upsert_matches_null_keys_and_leaves_other_days_alone(spark, store):
     assert set(second_day) < set(table.folders())
 
 
+def test_a_section_that_another_job_has_filled_meanwhile_is_not_doubled(spark, store):
+    columns = schema_of(time=TIMESTAMP)
+    table, row = store.side_table("values", columns, "time", "hour(time)"), table_of(spark, columns, [(at(),)])
+
+    def overtaken(stored):
+        table.overwrite(row)
+        return stored.union(row)
+
+    with pytest.raises(ConcurrentChange):
+        table.revise(table.sections_of(row), overtaken)
+    table.upsert(row, ["time"])
+    assert rows(table.read()) == [(at(),)]
+    assert sum("/data/" in path for path in table.unlisted_paths()) == 2
+
+
+def test_a_long_history_is_never_enumerated(spark, store, monkeypatch):
+    idle = Table(spark, store.readings.path)
+    for position in range(45):
+        store.readings.publish([], mark=Mark("feed", position))
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "last_name")
+        patch.delattr(files, "list_names")
+        assert idle.listing().version == Table(spark, idle.path).listing().version == 45
+    Path(idle.path, "pointer").write_text("torn")
+    assert Table(spark, idle.path).listing().version == 45
+
+
 def test_a_lookup_reads_only_its_days_and_pushes_its_filters_down(spark, store):
     given = [{"time": at(hours=12 * step), "device_name": name} for step in range(8) for name in "aA"]
     store.append(readings(spark, given))

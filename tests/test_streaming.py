@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from motelake.ingest.arrivals import backfill_arrivals
 from motelake.ingest.importer import quarantine
+from motelake.plans.reports import run_report
+from motelake.rollups.hourly import hourly_rollup, rebuild_hourly
 from motelake.rollups.latest import latest_table
 from motelake.streaming import events, loading, windows
 from motelake.streaming.replay import deliveries, finish
@@ -13,20 +16,21 @@ from motelake.streaming.sources import arrival_stream, log_file_stream
 from tests.building import arrivals, at, frame, readings, series
 from tests.comparing import assert_same_rows, rows
 
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 
 @pytest.fixture
 def deliver(spark, store, tmp_path):
     """Land some arrivals, if any are given, and run a job until it has read all there is."""
     landed = []
 
-    def run(start, given: list[dict] = (), **shared):
+    def run(start, given: list[dict] = (), checkpoint: str = "checkpoint", **shared):
         if given:
             arrivals(spark, given, len(landed), **shared).write.parquet(str(tmp_path / "inbox"), mode="append")
             landed.extend(given)
-        started = start(arrival_stream(spark, str(tmp_path / "inbox")), store, str(tmp_path / "checkpoint"))
-        queries = started if isinstance(started, tuple) else (started,)
-        finish(*queries)
-        return queries[0]
+        query = start(arrival_stream(spark, str(tmp_path / "inbox")), store, str(tmp_path / checkpoint))
+        finish(query)
+        return query
 
     return run
 
@@ -49,7 +53,7 @@ def test_log_files_are_loaded_once_despite_a_failure(spark, store, tmp_path, sto
 
     def run(checkpoint: str = "checkpoint") -> None:
         stream = log_file_stream(spark, str(inbox), maxFilesPerTrigger=2)
-        finish(loading.start_import(stream, store, str(tmp_path / checkpoint)))
+        finish(loading.start_import(stream, store, str(tmp_path / checkpoint), update_rollup=True))
 
     (inbox / "a.log").write_text(f"{frame()}\n\n{{\n{frame()}\n")
     with stopped_before_publishing("rejected_lines"):
@@ -60,39 +64,65 @@ def test_log_files_are_loaded_once_despite_a_failure(spark, store, tmp_path, sto
     assert_same_rows(quarantine(store).read().select("line_id", "line"), [(3, "{"), (1, "[]")])
     run("another checkpoint")
     assert store.readings.read().count() == 6
+    assert_same_rows(store.hourly.read(), hourly_rollup(store.readings.read()))
 
 
-def test_the_live_rollup_takes_rows_for_three_hours(store, deliver, stopped_before_publishing):
-    start = windows.start_hourly_rollup
+def test_the_rollup_takes_rows_for_three_hours_and_the_rest_by_backfill(store, deliver, stopped_before_publishing):
+    start = loading.start_arrivals
     fast_clock = {"time": at(days=400), "arrived_at": at(hours=3)}
-    deliver(start, [{"temperature": 1.0}, {"time": at(hours=3)}, fast_clock])
+    with stopped_before_publishing("sensor_data"):
+        deliver(start, [{"temperature": 1.0}, {"time": at(hours=3)}, fast_clock])
+    deliver(start)
     just_in_time = {"arrived_at": at(hours=3), "temperature": 3.0}
     too_late = {"time": at(minutes=59), "arrived_at": at(hours=3, microseconds=1)}
-    with stopped_before_publishing("live_hourly"):
+    with stopped_before_publishing("sensor_data_hourly"):
         deliver(start, [just_in_time, too_late, fast_clock])
     query = deliver(start, [{"time": at(hours=9)}])
     assert_same_rows(
-        windows.live_hourly_table(store).read().select("hour", "avg_temperature", "reading_count"),
+        run_report(store, "hourly", at(hours=9)).select("hour", "avg_temp", "reading_count"),
         [(at(), 2.0, 2), (at(hours=3), None, 1), (at(hours=9), None, 1), (at(days=400), None, 2)],
     )
-    assert rows(windows.late_table(store).read().select("time")) == [(at(minutes=59),)]
-    assert rows_in_state(query) == 2
+    assert store.readings.read().count() == 7 and query.lastProgress["stateOperators"] == []
+
+    backfill_arrivals(store)
+    deliver(start, checkpoint="lost and started afresh")
+    assert store.readings.read().count() == 7
+    assert_same_rows(store.hourly.read(), hourly_rollup(store.readings.read()))
+
+
+def test_a_stream_adds_to_stored_hours_and_then_leaves_the_others_files_alone(spark, store, deliver):
+    store.append(readings(spark, series("time", [at(hours=hour) for hour in (-5, 1, 8)])))
+    rebuild_hourly(store)
+    deliver(loading.start_arrivals, series("time", [at(hours=8), at(hours=9)]))
+    before = set(store.hourly.folders())
+    deliver(loading.start_arrivals, [{"time": at(hours=9)}])
+    assert [folder.section for folder in before - set(store.hourly.folders())] == [9]
+    expected = [(at(hours=hour), count) for hour, count in ((-5, 1), (1, 1), (8, 2), (9, 2))]
+    assert_same_rows(store.hourly.read().select("hour", "reading_count"), expected)
 
 
-def test_each_reception_lies_in_four_windows(store, deliver):
+@pytest.mark.parametrize("state_store", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_each_reception_lies_in_four_windows(store, deliver, configure, state_store):
+    configure({"spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.{state_store}"})
     start = windows.start_poor_signal_windows
     deliver(start, [{"rssi": -101}, {"time": at(hours=3), "gateway_id": "other"}], gateway_id="g")
+    untouched = {folder for folder in windows.signal_table(store).folders() if folder.section in (2, 3)}
     later = series("arrived_at", [at(hours=3), at(hours=3, seconds=1)]) + [{"time": at(hours=9), "gateway_id": "other"}]
     query = deliver(start, later, gateway_id="g")
     found = windows.signal_table(store).read().where("gateway_id = 'g'")
     assert_same_rows(found, [("g", at(minutes=-15 * step), 2, 1, 0.5) for step in range(4)])
     assert rows_in_state(query) == 4
+    assert len(untouched) == 2 and untouched < set(windows.signal_table(store).folders())
+    assert rows_in_state(deliver(start, [{"arrived_at": at(hours=13, minutes=1)}], gateway_id="g")) == 0
 
 
 def test_an_older_arrival_never_replaces_a_newer_one(store, deliver):
     deliver(loading.start_latest_readings, [{"time": at(days=9), "vdd": 1}, {"device_name": None, "vdd": 2}])
+    before = set(latest_table(store).folders())
     deliver(loading.start_latest_readings, [{"vdd": 3}, {"device_name": None, "time": at(hours=1)}])
     assert_same_rows(latest_table(store).read().select("device_name", "vdd"), [("a", 1), (None, None)])
+    unchanged = before & set(latest_table(store).folders())
+    assert rows(latest_table(store).read(unchanged).select("device_name")) == [("a",)]
 
 
 def test_with_an_interval_a_job_keeps_running(spark, store, tmp_path):
@@ -124,18 +154,18 @@ def test_alerts_are_raised_once_against_a_fixed_baseline(spark, store, deliver,
 
 def test_a_late_reading_joins_two_sessions_across_midnight(store, deliver):
     start = events.start_motion_sessions
-    deliver(start, series("time", [at(days=-2), at(minutes=-30), at(minutes=30)]), acc_motion=1)
-    closed = events.session_table(store).folders(lambda day: day == at(days=-2).date())
+    deliver(start, series("time", [at(hours=-5), at(minutes=-30), at(minutes=30)]), acc_motion=1)
+    [closed] = (folder for folder in events.session_table(store).folders() if folder.section == 19)
     deliver(start, [{"arrived_at": at(hours=3), "acc_motion": 9}, {"time": at(hours=1, microseconds=1)}], acc_motion=2)
     assert_same_rows(
         events.session_table(store).read().drop("device_name"),
         [
-            (at(days=-2), at(days=-2), 1, 1),
+            (at(hours=-5), at(hours=-5), 1, 1),
             (at(minutes=-30), at(minutes=30), 3, 9),
             (at(hours=1, microseconds=1), at(hours=1, microseconds=1), 1, 2),
         ],
     )
-    assert set(closed) < set(events.session_table(store).folders())
+    assert closed in events.session_table(store).folders()
 
 
 def test_battery_status_is_remembered_across_a_failure(store, deliver, stopped_before_publishing):
