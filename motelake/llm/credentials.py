@@ -17,6 +17,8 @@ from motelake.operators.joins import sized_lookup
 from motelake.session import written
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
+# How the tokens of well-known services begin.
+SERVICE_PREFIXES = "gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza"
 # Words and runs by which authors mark a value as a stand-in.
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|xxxxx|00000000|12345678"
 
@@ -37,11 +39,11 @@ CERTAIN = (
     Detector("access", "AKIA[A-Z0-9]{16,}", clue="AKIA"),
     Detector("hex", "[0-9a-f]{24,}"),
 )
-# Reported only if the corpus shows them to be somebody's own. The prefixes are those of well-known services' tokens.
+# Reported only if the corpus shows them to be somebody's own.
 SUSPECTED = (
     Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]+-----", clue="KEY--"),
     Detector("web_token", r"\beyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", clue="eyJ"),
-    Detector("service_token", r"(?=[gxsrA])\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)[\w-]{16,}"),
+    Detector("service_token", rf"(?=[gxsrA])\b(?:{SERVICE_PREFIXES})[\w-]{{16,}}"),
     Detector("url_login", r"(?<=://)[^\s:/@]++:[^\s/@]{6,}+(?=@)", clue="://"),
     Detector("opaque", "[A-Za-z0-9+/_-]{24,}={0,2}", _is_scrambled),
 )

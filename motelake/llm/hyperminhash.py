@@ -35,7 +35,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: Sequence[bytes], shingle_words: int) -> ShingleSets:
-        """The distinct runs of ``shingle_words`` words of each text. A shorter text is one shingle; a blank one none."""
+        """Each text's distinct runs of ``shingle_words`` words. A shorter text is one shingle, a blank one none."""
         words = Words.of(texts)
         # Zeros between the texts keep a short text's shingle from running on into the next.
         gap = shingle_words - 1

@@ -33,7 +33,7 @@ WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 @dataclass(frozen=True)
 class Recipe:
-    """A mix of ``total_words``, shared among sources by ``weights``, that reads no source more than ``max_epochs`` times.
+    """A mix of ``total_words``, shared by ``weights``, that reads no source more than ``max_epochs`` times.
 
     A source without a weight gets nothing; the key ``None`` stands for the null source.
     """
@@ -85,12 +85,13 @@ def plan_mix(inventory: Inventory, recipe: Recipe) -> DataFrame:
     rows = null_safe_join(inventory.rows, per_source.select("source", "number", "source_size", "target"), ["source"])
 
     draw = (F.col("seat") - F.col("certain")).cast("decimal(19,0)") * F.col("stride") + F.col("shift")
-    chosen = F.col("certain") + F.pmod(draw, F.col("pool")).cast("long")
+    drawn = F.col("certain") + F.pmod(draw, F.col("pool")).cast("long")
+    block = F.when(F.col("seat") < F.col("certain"), F.col("seat")).otherwise(drawn)
     seats = (
         shard_quotas(spark, sources, recipe.shard_blocks)
         .select("shard", "number", F.explode(F.sequence("first_seat", F.expr("first_seat + quota - 1"))).alias("seat"))
         .join(per_source, "number")
-        .select("number", "shard", "seat", F.when(F.expr("seat < certain"), F.col("seat")).otherwise(chosen).alias("block"))
+        .select("number", "shard", "seat", block.alias("block"))
     )
     taken = (
         _pieces(_with_offsets(rows.where("size > 0"), recipe.seed), recipe)
@@ -129,7 +130,8 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     epochs = F.explode(F.transform(F.array_distinct(F.col("pieces").epoch), of_epoch))
     wishes = plan.select(identity_of(F.col("key")).alias(identity), epochs.alias(wanted))
     is_whole = F.col(wanted).taken == F.col(wanted)["size"]
-    text = F.when(is_whole, F.col("text")).otherwise(let(F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), 0), excerpt))
+    all_words = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), 0)
+    text = F.when(is_whole, F.col("text")).otherwise(let(all_words, excerpt))
     return (
         docs.withColumn(identity, identity_of(text_key()))
         .dropDuplicates([identity])

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.llm import hyperminhash
@@ -49,7 +49,7 @@ class Similarity:
 
 
 def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, and the text's ``key`` and ``group``.
+    """Per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, and the text's ``key`` and ``group``.
 
     ``component_id`` is the smallest id that a chain of links reaches, and ``kept`` says whether that is the row's own.
     A null or blank text has no shingles and no group, and is linked with nothing. A row with a null id is linked like
@@ -93,7 +93,8 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     rows = written(find_groups(docs, similarity).where(F.col("group").isNotNull()).select("doc_id", "key", "group"))
     copies = rows.groupBy("group", "doc_id", "key").count()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "key", "count"))
-    winners = written(copies.groupBy("group").agg(first.alias("winner"), F.sum("count").alias("rows")).where("rows > 1"))
+    groups = copies.groupBy("group").agg(first.alias("winner"), F.sum("count").alias("rows"))
+    winners = written(groups.where("rows > 1"))
 
     winner, won = spare_name(), spare_name()
     verdicts = rows.select("key", "group").distinct().join(winners, "group")
@@ -126,8 +127,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """A row for each ``node`` of each ``bucket`` that has several, with the bucket's ``size`` and ``pivot``."""
     width = BAND_REGISTERS * REGISTER_BYTES
-    bands = F.array(*(F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(BANDS)))
-    members = nodes.select("node", F.explode(bands).alias("bucket"))
+    bands = (F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(BANDS))
+    members = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
     return written(members.join(sized_lookup(buckets.where("size > 1")), "bucket"))
 
@@ -145,7 +146,8 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     def verified(chunks: Chunks) -> Iterator[Columns]:
         for pairs, own_texts in chunks:
             distinct = pairs["pivot_text"].dictionary_encode()
-            own, pivots = (ShingleSets.of(side, similarity.shingle_words) for side in (own_texts, as_bytes(distinct.dictionary)))
+            own = ShingleSets.of(own_texts, similarity.shingle_words)
+            pivots = ShingleSets.of(as_bytes(distinct.dictionary), similarity.shingle_words)
             is_link = [
                 hyperminhash.is_similar(similarity.threshold, own[number], pivots, pivot)[0]
                 for number, pivot in enumerate(distinct.indices.to_numpy()[:, None])
@@ -185,9 +187,10 @@ def _unsettled(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     members = written(in_several_components(members, "bucket").select("bucket", "node", "component"))
     suspects = texts.select("node", "text").join(members.select("node", "component").distinct(), "node")
     sets = written(map_chunks(suspects, shingles, "node long, component long, shingles array<long>"))
-    postings = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    postings = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = in_several_components(postings, "shingle").groupBy("node", "size").count()
-    return written(members.join(shared.where(F.col("count") / F.col("size") >= similarity.threshold), "node", "left_semi"))
+    mostly_shared = shared.where(F.col("count") / F.col("size") >= similarity.threshold)
+    return written(members.join(mostly_shared, "node", "left_semi"))
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -201,6 +204,9 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     def compare(tile: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return _join_components(rows, tile[1].as_py(), tile[2].as_py(), similarity)
 
+    def blocks_for(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("n_shingles") + NODE_WEIGHT).otherwise(0)) / similarity.block_shingles)
+
     anchors = (
         members.groupBy("bucket", "component")
         .count()
@@ -211,17 +217,15 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     entrants = members.join(written(anchors), "bucket").select("anchor", "node", "component").distinct()
     entrants = written(entrants.join(texts.select("node", "n_shingles"), "node"))
 
-    is_outside, weight = F.col("component") != F.col("anchor"), F.col("n_shingles") + NODE_WEIGHT
-    outside, inside = (
-        F.ceil(F.sum(F.when(side, weight).otherwise(0)) / similarity.block_shingles) for side in (is_outside, ~is_outside)
-    )
-    block_counts = entrants.groupBy("anchor").agg(outside.alias("outside"), inside.alias("inside"))
+    is_outside = F.col("component") != F.col("anchor")
+    sides = {"outside": is_outside, "inside": ~is_outside}
+    block_counts = entrants.groupBy("anchor").agg(*(blocks_for(side).alias(name) for name, side in sides.items()))
     block = F.expr("if(component <> anchor, pmod(xxhash64(node), outside), outside + pmod(xxhash64(node), inside))")
     partners = F.sequence(F.lit(0), F.col("outside") + F.when(is_outside, F.col("inside")).otherwise(0) - 1)
     return (
         entrants.join(sized_lookup(block_counts), "anchor")
         .join(texts.drop("n_shingles"), "node")
-        .select("anchor", "node", "component", "registers", "text", block.alias("block"), F.explode(partners).alias("other"))
+        .withColumns({"block": block, "other": F.explode(partners)})
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
         .groupBy("anchor", "first", "second")
         .applyInArrow(compare, LINKS)

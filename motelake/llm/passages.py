@@ -60,7 +60,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         return F.struct(start, end, span.origin_id.alias("origin_id"))
 
     found = found.withColumn("repeated_spans", F.coalesce(F.transform("repeated_spans", in_code_points), F.array()))
-    return found.withColumn("deduplicated_text", spans.replace(F.col("text"), F.col("repeated_spans"), lambda _: F.lit("")))
+    without_repeats = spans.replace(F.col("text"), F.col("repeated_spans"), lambda _: F.lit(""))
+    return found.withColumn("deduplicated_text", without_repeats)
 
 
 def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:

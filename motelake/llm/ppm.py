@@ -55,12 +55,12 @@ def train(docs: DataFrame, order: int = 4) -> PpmModel:
     suffixes = F.array(*(_suffix(F.col("event"), F.lit(depth + 1)) for depth in range(order + 1)))
     edges = longest.select(F.posexplode(suffixes).alias("depth", "path"), "count")
     edges = written(edges.groupBy("depth", "path").agg(F.sum("count").alias("count")))
-    shorter = edges.select(F.col("path").alias("suffix"), F.col("count").alias("count_in_suffix"))
+    shorter = edges.select(F.col("path").alias("suffix"), F.col("count").alias("in_suffix"))
     nodes = (
         edges.withColumn("suffix", _suffix(F.col("path"), F.col("depth")))
         .join(shorter, "suffix", "left")
         .groupBy(F.shiftright("path", 8).alias("context"))
-        .agg(F.sum("count").alias("total"), F.count("*").alias("successors"), F.sum("count_in_suffix").alias("excluded"))
+        .agg(F.sum("count").alias("total"), F.count("*").alias("successors"), F.sum("in_suffix").alias("excluded"))
     )
     return PpmModel(order, edges, written(nodes))
 

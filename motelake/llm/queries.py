@@ -120,7 +120,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def with_verdict(verdict: str) -> Column:
         return F.size(F.filter("secrets", lambda each: each.verdict == verdict)).cast("long").alias(f"n_{verdict}")
 
-    return found.select("doc_id", *_span_report("secrets", credentials.CERTAIN), *map(with_verdict, ["live", "example"]))
+    verdicts = with_verdict("live"), with_verdict("example")
+    return found.select("doc_id", *_span_report("secrets", credentials.CERTAIN), *verdicts)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

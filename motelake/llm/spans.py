@@ -55,13 +55,14 @@ def replace(text: Column, spans: Column, replacement: Callable[[Column], Column]
 def merged(spans: Column) -> Column:
     """The ``start`` and ``end`` of the stretches that ``spans`` cover, in order."""
 
-    def stretches(starts: Column, ends: Column) -> Column:
+    def stretches(edges: Column) -> Column:
         # With starts and ends sorted apart, a gap lies wherever an end comes before the next start.
+        starts, ends = edges[0], edges[1]
         opening = F.filter(starts, lambda start, at: (at == 0) | (F.get(ends, at - 1) < start))
         closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.sort_array(spans.start), lambda starts: let(F.sort_array(spans.end), lambda ends: stretches(starts, ends)))
+    return let(F.array(F.sort_array(spans.start), F.sort_array(spans.end)), stretches)
 
 
 def overlaps_any(span: Column, others: Column) -> Column:

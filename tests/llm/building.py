@@ -33,7 +33,7 @@ def words_of(content: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[s
     return re.findall(pattern, (content or "").translate(UPPER_TO_LOWER))
 
 
-def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence | None = None, **more: Sequence) -> DataFrame:
+def documents(spark: SparkSession, texts: Sequence, ids: Sequence | None = None, **more: Sequence) -> DataFrame:
     """Documents over three partitions, numbered from 0 unless ``ids`` are given. Further columns are strings."""
     columns = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64())}
     columns |= {name: pa.array(values, pa.string()) for name, values in {"text": texts, **more}.items()}

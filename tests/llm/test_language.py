@@ -35,7 +35,10 @@ def model(spark):
 
 
 @settings(deadline=None, max_examples=50)
-@given(st.lists(st.text("abé ", max_size=30), max_size=3), st.lists(st.text("abéz ", max_size=40), min_size=1, max_size=3))
+@given(
+    sample=st.lists(st.text("abé ", max_size=30), max_size=3),
+    texts=st.lists(st.text("abéz ", max_size=40), min_size=1, max_size=3),
+)
 def test_phrase_counts_equal_a_greedy_search_of_the_sample(sample, texts):
     sample, texts = [each.encode() for each in sample], [each.encode() * 9 for each in texts]
     counts = LanguageModel({"only": Parser.of(sample)}).phrases(texts)[:, 0]

@@ -55,7 +55,7 @@ def test_ppm_scores_equal_those_of_a_walk_through_the_trie(spark, model, common_
 
 def test_the_probabilities_of_all_bytes_in_a_context_add_up_to_one(spark, model):
     contexts = [int.from_bytes(b"\x01" + context) << 8 for context in (b"abra", b"zzra", b"zzzz", b"\xff" * 4)]
-    events = spark.range(256).select(F.explode(F.lit(contexts)).alias("context"), "id").selectExpr("context + id AS event")
+    events = spark.range(256).select(F.explode(F.lit(contexts)), "id").selectExpr("col + id AS event")
     sums = ppm.price(model, events).groupBy(F.shiftright("event", 8)).agg(F.sum(F.pow(F.lit(10), "log10_probability")))
     assert [total for _, total in sums.collect()] == pytest.approx([1] * 4)
 

@@ -12,7 +12,8 @@ from motelake.llm.personal_data import Policy, disclosures, sanitise
 from tests.llm.building import by_id, documents, with_clashes
 
 # Every name, address and number in this file is made up for the test.
-FRAGMENTS = ["a@b", ".cc", ".", "@", "10.2", ".0255", ".256", "+1", " ", "-", "(555)", "4111 1111 1111 1111", "18", "é𝄞", "x"]
+FRAGMENTS = ["a@b", ".cc", ".", "@", "10.2", ".0255", ".256", "+1", " ", "-", "(555)"]
+FRAGMENTS += ["4111 1111 1111 1111", "18", "é𝄞", "x"]
 CORPUS = [
     "ask the luthier quenby at q@example.org today",
     "q@example.org is the luthier Quenby." + " and so on" * 20 + " Regards, QUENBY",

@@ -20,7 +20,8 @@ SPECIAL = [CLEAN[0], CLEAN[1] + " more", f"{text(200, 60)} {QUESTION}", QUESTION
 
 
 def write_corpus(spark, folder, texts):
-    docs = with_length(documents(spark, texts, lang=[None] * len(texts), source=[(*"abc", None)[n % 4] for n in range(len(texts))]))
+    sources = [("a", "b", "c", None)[number % 4] for number in range(len(texts))]
+    docs = with_length(documents(spark, texts, lang=[None] * len(texts), source=sources))
     with_clashes(docs, "toxicity", "n_words", "sanitised_text", "taken").write.parquet(f"{folder}/documents.parquet")
     labels = docs.select("doc_id", F.col("text").contains("snarfface").cast("int").alias("toxic"))
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -36,7 +37,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
         after = {row.doc_id: row for row in result.collect()}
         assert result.dtypes == docs.dtypes
         assert all(row.n_chars == len(row.text) for row in after.values() if row.text is not None)
-        changes[name] = {key: after[key].text if key in after else "gone" for key in before if before[key] != after.get(key)}
+        changed = [doc_id for doc_id in before if before[doc_id] != after.get(doc_id)]
+        changes[name] = {doc_id: after[doc_id].text if doc_id in after else "gone" for doc_id in changed}
         docs = result
     assert changes == {
         "toxicity": dict.fromkeys(range(92, 122), "gone"),
@@ -54,12 +56,14 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
 
 def test_held_out_languages_of_the_recorded_corpus_are_predicted(spark):
     folder = data_dir("sf0.01")
-    judged = queries.document_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
+    held_out = queries.document_languages(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "documents"), "doc_id")
     assert judged.agg(F.expr("avg(int(lang = lang_pred))")).first()[0] > 0.97
 
 
 def test_held_out_toxic_documents_of_the_recorded_corpus_are_found(spark):
     folder = data_dir("sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01

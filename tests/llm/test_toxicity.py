@@ -21,7 +21,8 @@ def example(number: int, insult: str | None) -> str:
 def model(spark):
     texts = [example(number, INSULTS[number % 3] if number % 4 == 0 else None) for number in range(300)] + [None, ""]
     labels = [(number, int(number % 4 == 0)) for number in range(302)] + [(0, 1), (1, None), (None, 1), (2, 7), (3, 1)]
-    return toxicity.fit(with_clashes(documents(spark, texts), "toxic"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    docs = with_clashes(documents(spark, texts), "toxic")
+    return toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
 def test_held_out_texts_are_told_apart(model):
