@@ -151,7 +151,8 @@ def _examined_values() -> str:
 def _spelled_texts() -> str:
     """The members that are stored as text, spelled as the typed parse spells them. VARIANT turns 10.0 into 10."""
     place = f"_devLocation: struct<{_members('$._devLocation', _TEXT_FIELDS)}>"
-    return f"from_json(trimmed, 'struct<{_members('$', _TEXT_FIELDS)}, {place}, rxInfo: array<string>, object: string>')"
+    members = f"{_members('$', _TEXT_FIELDS)}, {place}, rxInfo: array<string>, object: string"
+    return f"from_json(trimmed, 'struct<{members}>')"
 
 
 def _source(field: FrameField) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,9 @@ DAILY_VIEW = "daily_summary"
 TimeRanges = Mapping[str, tuple[datetime | None, datetime | None]]
 
 # An interval reaches the function as text such as INTERVAL '01:30' HOUR TO MINUTE, which only its own type can read.
-_SPANNED_UNITS = ("DAY TO HOUR", "DAY TO MINUTE", "DAY TO SECOND", "HOUR TO MINUTE", "HOUR TO SECOND", "MINUTE TO SECOND")
+_UNIT_SPANS = combinations(("DAY", "HOUR", "MINUTE", "SECOND"), 2)
 _WIDTH_READINGS = (
-    *(f"try_cast(width AS INTERVAL {units})" for units in _SPANNED_UNITS),
+    *(f"try_cast(width AS INTERVAL {largest} TO {smallest})" for largest, smallest in _UNIT_SPANS),
     """try_cast(if(lower(width) RLIKE 'month|year', NULL, replace(width, "'")) AS INTERVAL)""",
 )
 _WIDTH = f"coalesce({', '.join(f'unix_micros(timestamp_micros(0) + {reading})' for reading in _WIDTH_READINGS)})"

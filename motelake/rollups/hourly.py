@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -224,10 +224,10 @@ def hourly_last_day(hourly: Table, as_of: datetime | None = None) -> DataFrame:
 def _renewed(store: SensorStore, stored: DataFrame, is_due: Column, readings: DataFrame) -> DataFrame:
     """The ``stored`` buckets, with those that are due replaced by the rollup of ``readings`` unless frozen."""
     fresh = hourly_rollup(readings)
-    if store.retained_from() == as_utc(datetime.min):
-        return stored.where(~is_due).unionByName(fresh)
-    frozen = stored.where(is_due & _is_dropped(store))
-    return stored.where(~is_due).unionByName(frozen).unionByName(null_safe_join(fresh, frozen, HOURLY_KEYS, "left_anti"))
+    if store.retained_from() > as_utc(datetime.min):
+        frozen = stored.where(is_due & _is_dropped(store))
+        fresh = frozen.unionByName(null_safe_join(fresh, frozen, HOURLY_KEYS, "left_anti"))
+    return stored.where(~is_due).unionByName(fresh)
 
 
 def _is_dropped(store: SensorStore) -> Column:

@@ -286,19 +286,16 @@ def damaged_lines(draw) -> str:
     return line[: draw(st.sampled_from([None] * 18 + [-1, 40]))] + draw(st.sampled_from([""] * 18 + [" ", "]", "{}"]))
 
 
-@settings(
-    max_examples=6,
-    deadline=None,
-    derandomize=True,
-    phases=[Phase.generate],
-    suppress_health_check=list(HealthCheck),
-)
+SAME_EXAMPLES = settings(deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=[*HealthCheck])
+
+
+@settings(SAME_EXAMPLES, max_examples=6)
 @given(st.lists(damaged_lines(), min_size=250, max_size=250))
 def test_damaged_frames_are_judged_as_by_hand(spark, lines):
     assert_parsed_as_by_hand(parsed(spark, *lines))
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(SAME_EXAMPLES, max_examples=3)
 @given(st.lists(damaged_lines(), min_size=250, max_size=250))
 def test_a_counter_written_as_text_changes_no_other_column(spark, lines):
     as_number, as_text = (

@@ -35,7 +35,8 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path_factory, tmp_
 def test_the_text_is_read_once_and_nothing_of_it_is_kept(spark, store, tmp_path, monkeypatch):
     (tmp_path / "a.log").write_text(f"{frame()}\n\n{{\n")
     reads = spark.sparkContext.accumulator(0)
-    lines = read_log(spark, str(tmp_path / "a.log")).withColumn("line", F.udf(lambda line: reads.add(1) or line)("line"))
+    counted = F.udf(lambda line: reads.add(1) or line)
+    lines = read_log(spark, str(tmp_path / "a.log")).withColumn("line", counted("line"))
     monkeypatch.setattr(type(lines), "persist", None)
     assert rows(import_lines(lines, store, update_rollup=True).counters()) == [(3, 1, 1, 33.33)]
     assert reads.value == 3

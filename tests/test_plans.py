@@ -161,7 +161,8 @@ def test_the_dashboard_counts_on_one_column_and_settles_ties_on_the_newest_day(s
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     store.append(readings(spark, series("time", [at(days=day) for day in range(5)])))
     rebuild_hourly(store)
-    scans = re.findall(r"FileIndex\((\d+) paths.*ReadSchema: struct<(.*)>", executed_plan(dashboard.device_dashboard(store)))
+    plan = executed_plan(dashboard.device_dashboard(store))
+    scans = re.findall(r"FileIndex\((\d+) paths.*ReadSchema: struct<(.*)>", plan)
     assert [columns for days, columns in scans if days != "1"] == ["device_name:string"] and len(scans) == 3
 
 
