@@ -100,13 +100,7 @@ def scan(docs: DataFrame, owner: str, repository: str, example_owners: int = 3)
 
 
 def _hashed_candidates(matches: Column) -> Column:
-    """Replace each match's value by its hash. A suspected match gives way to any earlier detector's that covers it."""
-
-    def stands_alone(match: Column) -> Column:
-        def covers(other: Column) -> Column:
-            return (other.rank < match.rank) & (other.start <= match.start) & (match.end <= other.end)
-
-        return (match.rank < len(CERTAIN)) | ~F.exists(matches, covers)
+    """Replace each match's value by its hash. A suspected match inside another match is dropped."""
 
     def hashed(match: Column) -> Column:
         value = F.when(match.kind == "assign", _assigned_value(match.value)).otherwise(match.value)
@@ -117,4 +111,4 @@ def _hashed_candidates(matches: Column) -> Column:
             (is_varied & ~value.rlike(PLACEHOLDER)).alias("looks_live"),
         )
 
-    return F.transform(F.filter(matches, stands_alone), hashed)
+    return F.transform(spans.without_nested(matches, lambda match: match.rank < len(CERTAIN)), hashed)

@@ -121,8 +121,9 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
         return F.struct(epoch.alias("epoch"), taken.alias("taken"), pieces.alias("pieces"), F.col("size"))
 
     def excerpt(words: Column) -> Column:
-        parts = F.transform(F.col(wanted).pieces, lambda piece: F.slice(words, piece.first_word + 1, piece.words))
-        return F.array_join(F.flatten(parts), "")
+        pieces = F.col(wanted).pieces
+        numbers = F.transform(pieces, lambda piece: F.sequence(piece.first_word, piece.first_word + piece.words - 1))
+        return F.array_join(F.transform(F.flatten(numbers), lambda number: words[number]), "")
 
     def identity_of(key: Column) -> Column:
         return F.to_json(F.struct("doc_id", F.col("source").cast("string").alias("source"), key.alias("key")))

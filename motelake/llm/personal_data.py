@@ -27,6 +27,7 @@ from motelake.session import written
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERM = f"[{TERM_CHARACTERS}]+"
+REVEALING = "revealing"
 REMOVED = "[REDACTED]"
 
 
@@ -180,15 +181,15 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFr
 
 def _all_spans(replacements: Column, policy: Policy) -> Column:
     """The mentions of entities, and outside them the terms that are keys of the map ``replacements``."""
-    revealing = Detector("revealing", TERM, lambda term: F.try_element_at(replacements, F.lower(term)).isNotNull())
 
-    def with_terms(mentions: Column) -> Column:
-        terms = F.filter(spans.find(whole_text(), [revealing]), lambda term: ~spans.overlaps_any(term, mentions))
-        return F.when(replacements.isNull(), mentions).otherwise(F.sort_array(F.concat(mentions, terms)))
+    def replacement_of(term: Column) -> Column:
+        return F.try_element_at(replacements, F.lower(term))
 
     def masked(span: Column) -> Column:
         label = F.format_string("[%s]", F.upper(span.kind))
-        by = F.when(span.kind == revealing.kind, F.try_element_at(replacements, F.lower(span.value))).otherwise(label)
+        by = F.when(span.kind == REVEALING, replacement_of(span.value)).otherwise(label)
         return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), by.alias("replacement"))
 
-    return F.transform(let(spans.find(whole_text(), policy.detectors()), with_terms), masked)
+    terms = Detector(REVEALING, TERM, lambda term: replacement_of(term).isNotNull(), clue=replacements.isNotNull())
+    found = spans.find(whole_text(), [*policy.detectors(), terms])
+    return F.transform(let(found, lambda each: spans.without_nested(each, lambda span: span.kind != REVEALING)), masked)

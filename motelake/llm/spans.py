@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 class Detector:
     """A ``kind`` of span: those leftmost, non-overlapping matches of a Java ``pattern`` that pass ``accept``.
 
-    A text that lacks the ``clue``, a string that every match contains, is not searched.
+    A text is searched only if it has the ``clue``: a string that every match contains, or a condition on the row.
     """
 
     kind: str
     pattern: str
     accept: Callable[[Column], Column] = lambda value: F.lit(True)
-    clue: str = ""
+    clue: str | Column = ""
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,8 +48,7 @@ def replace(text: Column, spans: Column, replacement: Callable[[Column], Column]
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.array_max(reach) + 1))
 
-    ends = F.transform(spans, lambda span: span.end)
-    return F.when(F.size(spans) > 0, let(_running(ends, F.greatest), rewrite)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(_running(spans.end, F.greatest), rewrite)).otherwise(text)
 
 
 def merged(spans: Column) -> Column:
@@ -65,9 +64,13 @@ def merged(spans: Column) -> Column:
     return let(F.array(F.sort_array(spans.start), F.sort_array(spans.end)), stretches)
 
 
-def overlaps_any(span: Column, others: Column) -> Column:
-    """Whether ``span`` shares a code point with one of ``others``."""
-    return F.exists(others, lambda other: (other.start < span.end) & (span.start < other.end))
+def without_nested(spans: Column, stays: Callable[[Column], Column]) -> Column:
+    """Drop each of the sorted ``spans`` that lies wholly inside an earlier one, unless it ``stays``."""
+
+    def outermost(reach: Column) -> Column:
+        return F.filter(spans, lambda span, at: stays(span) | (span.end > F.coalesce(F.get(reach, at - 1), F.lit(0))))
+
+    return let(_running(spans.end, F.greatest), outermost)
 
 
 def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
@@ -93,8 +96,8 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
         spans = F.zip_with(values, _running(steps, lambda a, b: a + b), span)
         return F.when(F.exists(values, detector.accept), F.filter(spans, lambda each: detector.accept(each.value)))
 
-    found = F.when(text.contains(detector.clue), let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), located))
-    return F.coalesce(found, F.array())
+    has_clue = text.contains(detector.clue) if isinstance(detector.clue, str) else detector.clue
+    return F.coalesce(F.when(has_clue, let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), located)), F.array())
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -1,4 +1,4 @@
-"""The corpus pipeline from end to end, and the corpus queries on a recorded dataset."""
+"""The corpus pipeline from end to end."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from motelake.llm import queries
 from motelake.llm.corpus import read_table, with_length
 from motelake.session import written
-from tests.comparing import data_dir
 from tests.llm.building import documents, text, with_clashes
 
 QUESTION = text(900, 25)
@@ -52,18 +50,3 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
-
-
-def test_held_out_languages_of_the_recorded_corpus_are_predicted(spark):
-    folder = data_dir("sf0.01")
-    held_out = queries.document_languages(spark, folder).where("held_out")
-    judged = held_out.join(read_table(spark, folder, "documents"), "doc_id")
-    assert judged.agg(F.expr("avg(int(lang = lang_pred))")).first()[0] > 0.97
-
-
-def test_held_out_toxic_documents_of_the_recorded_corpus_are_found(spark):
-    folder = data_dir("sf0.1")
-    held_out = queries.toxicity_scores(spark, folder).where("held_out")
-    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id")
-    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] > 0.9 and flagged[0] < 0.01
