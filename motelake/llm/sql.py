@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+_WORD_ROWS = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs"
 
 BENCHMARK_LEAKS = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
@@ -15,14 +16,14 @@ windows AS (
     SELECT item, size, words[start:start + size - 1] AS passage
     FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start FROM items WHERE size > 0)
 ),
-passages AS (
-    SELECT doc_id, size,
-           unnest([{{'start': n, 'passage': words[n:n + size - 1]}} FOR n IN range(1, len(words) + 1)]) AS own
-    FROM docs, (SELECT DISTINCT size FROM windows)
+ahead AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+    FROM ({_WORD_ROWS})
 ),
+passages AS (SELECT doc_id, place, size, ten[1:size] AS passage FROM ahead, (SELECT DISTINCT size FROM windows)),
 hits AS (
-    SELECT doc_id, item, unnest(range(own.start, own.start + size)) AS word
-    FROM passages JOIN windows USING (size) WHERE own.passage = passage
+    SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM passages JOIN windows USING (size, passage)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
@@ -30,13 +31,13 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE docs AS MATERIALIZED (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
+WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
 sets AS (
-    SELECT doc_id, greatest(len(words) - 4, least(len(words), 1)) AS runs,
-           list_distinct([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, runs + 1)]) AS shingles
-    FROM docs
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM ({_WORD_ROWS})
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5 OR place = 1
 ),
-postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+postings AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM sets),
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
@@ -44,6 +45,7 @@ links AS (
 reached AS (
     SELECT doc_id, doc_id AS other FROM sets UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+SELECT doc_id, (SELECT count(*) FROM sets WHERE sets.doc_id = reached.doc_id) AS n_shingles,
+       min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached GROUP BY doc_id
 """
