@@ -1,8 +1,8 @@
 """Substring deduplication: removing the passages that an earlier document has too, exactly or nearly.
 
 1. Compact windows give the stretches of each text in which all passages share a min-hash signature.
-2. A stretch is joined to the first stretch in the corpus with its signature, its *origin*. A passage that a million
-   documents share therefore makes a million candidates, not all their pairs.
+2. A stretch is joined to those with its signature in the first document that has it, its *origin*. A passage that a
+   million documents share therefore makes a million candidates, not all their pairs.
 3. The stretches of each pair of documents are merged, cut out of both texts, and verified on their shingle sets.
 4. An origin may hold only a part of a passage and so hide two later copies from each other. The passages that
    verification leaves over in such company are therefore matched once more, exactly.
@@ -28,15 +28,16 @@ from motelake.session import written
 # The version, a hash of the text, tells apart rows that share an id.
 DOCUMENT = ("doc_id", "version")
 PAIR = (*DOCUMENT, "origin_id", "origin_version")
-FINDINGS = ("doc_id", "version", "origin_id", "start", "end", "is_repeat", "digest")
+FINDINGS = (*PAIR, "start", "end", "is_repeat", "digest")
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Add ``repeated_spans`` and ``deduplicated_text``, the text without them, replacing any such columns.
+    """Add ``repeated_spans``, the ``deduplicated_text`` without them, and ``repeated_by``, replacing any such columns.
 
     A span has a ``start`` and ``end`` in code points, and the ``origin_id`` of a document with a smaller id that has
-    the passage too. Spans of different origins may overlap. The first document with a passage keeps it, and repeats
-    within one document are left alone, as are those between rows that share an id.
+    the passage too. Spans of different origins may overlap. The first document with a passage keeps it, and
+    ``repeated_by`` counts the documents that name it as an origin. Repeats within one document are left alone, as are
+    those between rows that share an id.
 
     A text that is null, or shorter than a passage, has no spans and stays as it is; so does a row with a null id, which
     is no origin either. Texts are read whole, repeated rows are returned, and an empty table stays empty.
@@ -46,14 +47,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     with prompt_shuffle_cleanup(docs.sparkSession):
         findings = written(_verified(_excerpts(texts, _candidates(written(_stretches(texts, rule)))), rule))
         repeats = findings.where("is_repeat = 1").unionByName(_hidden_repeats(findings.where("is_repeat = 0")))
-        per_document = (
-            repeats.groupBy(*DOCUMENT, "origin_id")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-            .select(F.array(*DOCUMENT).alias("key"), "origin_id", F.inline(spans.merged(F.col("spans"))))
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end", "origin_id"))).alias("repeated_spans"))
-        )
-        found = attach(docs, F.array(F.col("doc_id").cast("long"), version), per_document)
+        found = attach(docs, F.array(F.col("doc_id").cast("long"), version), _per_document(repeats))
 
     def in_code_points(span: Column) -> Column:
         start, end = (F.length(_bytes(F.lit(0), span[edge]).cast("string")).alias(edge) for edge in ("start", "end"))
@@ -61,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     found = found.withColumn("repeated_spans", F.coalesce(F.transform("repeated_spans", in_code_points), F.array()))
     without_repeats = spans.replace(F.col("text"), F.col("repeated_spans"), lambda _: F.lit(""))
-    return found.withColumn("deduplicated_text", without_repeats)
+    return found.withColumns({"deduplicated_text": without_repeats, "repeated_by": F.coalesce("repeated_by", F.lit(0))})
 
 
 def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -90,15 +84,15 @@ def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
 def _candidates(stretches: DataFrame) -> DataFrame:
     """For each document and origin that share signatures: the merged stretches on either side."""
     shared = written(_in_several_documents(stretches, "signature"))
-    first = F.min(F.struct("version", "start", "length"))
-    origins = written(shared.where("doc_id = origin_id").groupBy("signature").agg(first.alias("origin")))
+    stretch = F.expr("struct(start, start + length AS end)")
+    origins = shared.where("doc_id = origin_id").groupBy("signature", F.col("version").alias("origin_version"))
     return (
         shared.where("doc_id > origin_id")
-        .join(origins, "signature")
-        .groupBy(*DOCUMENT, "origin_id", F.col("origin.version").alias("origin_version"))
+        .join(written(origins.agg(F.collect_list(stretch).alias("in_origin"))), "signature")
+        .groupBy(*PAIR)
         .agg(
-            F.expr("collect_list(struct(start, start + length AS end)) AS own"),
-            F.expr("collect_list(struct(origin.start AS start, origin.start + origin.length AS end)) AS theirs"),
+            F.collect_list(stretch).alias("own"),
+            F.flatten(F.collect_set("in_origin")).alias("theirs"),
             F.expr("max(rows) > 2 AS has_company"),
         )
     )
@@ -151,13 +145,29 @@ def _compare(pair: dict, rule: PassageRule) -> np.ndarray:
     offset = np.array(pair["starts"])[piece]
     is_repeat = np.arange(len(piece)) < len(first)
     digests = np.append(np.zeros(len(first), np.int64), own.digests()[is_left_over])
-    identity = pair["doc_id"], pair["version"], pair["origin_id"]
+    identity = (pair[name] for name in PAIR)
     return np.stack(np.broadcast_arrays(*identity, offset + start, offset + stop, is_repeat, digests))
 
 
 def _hidden_repeats(left_over: DataFrame) -> DataFrame:
     """The left-over passages that an earlier document has left over too."""
-    return _in_several_documents(left_over.drop("origin_id"), "digest").where("doc_id > origin_id").drop("rows")
+    shared = written(_in_several_documents(left_over.drop("origin_id", "origin_version"), "digest"))
+    origins = shared.where("doc_id = origin_id").groupBy("digest").agg(F.min("version").alias("origin_version"))
+    return shared.where("doc_id > origin_id").join(written(origins), "digest").select(*FINDINGS)
+
+
+def _per_document(repeats: DataFrame) -> DataFrame:
+    """Each document's merged ``repeated_spans``, and by how many others it is repeated."""
+    merged = spans.merged(F.collect_list(F.struct("start", "end")))
+    pairs = written(repeats.groupBy(*PAIR).agg(merged.alias("spans")))
+    as_copy = pairs.select(F.array(*DOCUMENT).alias("key"), F.explode("spans").alias("span"), "origin_id")
+    as_origin = pairs.select(F.array("origin_id", "origin_version").alias("key"))
+    span = F.col("span").withField("origin_id", F.col("origin_id"))
+    return (
+        as_copy.unionByName(as_origin, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(span)).alias("repeated_spans"), F.count_if(span.isNull()).alias("repeated_by"))
+    )
 
 
 def _bytes(start: Column, end: Column) -> Column:

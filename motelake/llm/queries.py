@@ -75,7 +75,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
-        (F.size("repeated_spans") > 0).alias("has_duplicate"),
+        (F.size("repeated_spans") + F.col("repeated_by") > 0).alias("has_duplicate"),
+        "repeated_by",
         F.coalesce(F.length("text") - F.length("deduplicated_text"), F.lit(0)).cast("long").alias("n_removed_chars"),
         F.sort_array(F.array_distinct("repeated_spans.origin_id")).alias("origin_doc_ids"),
         F.col("repeated_spans").alias("spans"),

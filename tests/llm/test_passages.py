@@ -62,6 +62,7 @@ def test_exact_and_near_repeats_go_and_everything_else_stays(spark):
     assert [row.deduplicated_text == each for row, each in zip(rows, expected)] == [True] * len(texts)
     (span,) = rows[1].repeated_spans
     assert (texts[1][span.start : span.end], span.origin_id) == (" ".join(PASSAGE), 0)
+    assert [row.repeated_by for row in rows] == [4] + [0] * 9
 
 
 def test_no_passage_survives_in_two_documents_even_where_an_earlier_one_quotes_a_part(spark, configure):
@@ -81,6 +82,15 @@ def test_no_passage_survives_in_two_documents_even_where_an_earlier_one_quotes_a
             assert holders.setdefault(tuple(words[at : at + 50]), row.doc_id) == row.doc_id
 
 
+def test_a_passage_is_found_in_an_origin_that_first_quotes_a_part_of_it(spark):
+    texts = []
+    for pair in range(1, 41):
+        passage = prose(1000 + pair, 50)
+        texts += [f"{around(3 * pair, passage[6:44])} {around(3 * pair + 1, passage)}", " ".join(passage)]
+    rows = by_id(remove_repeated_passages(documents(spark, texts), PassageRule(bands=1)))
+    assert [row.deduplicated_text for row in rows[1::2]] == [""] * 40
+
+
 def test_nearly_all_shortest_passages_with_a_changed_word_are_found(spark):
     texts = []
     for pair in range(1, 101):
