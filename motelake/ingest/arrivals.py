@@ -48,10 +48,9 @@ def awaiting_backfill(store: SensorStore, arrivals: DataFrame) -> DataFrame:
 
 def backfill_arrivals(store: SensorStore) -> None:
     """Bring the rollup up to date for all hours that have got arrivals since the last call, however late those were."""
-    done = Mark(_LOADS, _last_load(store.readings))
-    if done.position > _last_load(store.hourly):
-        backfill_hourly(store, _ledger(store).read().where(F.col("load") > _last_load(store.hourly)))
-        store.hourly.publish([], mark=done)
+    repaired, loaded = _last_load(store.hourly), _last_load(store.readings)
+    if loaded > repaired:
+        backfill_hourly(store, _ledger(store).read().where(F.col("load") > repaired), Mark(_LOADS, loaded))
 
 
 def _ledger(store: SensorStore) -> Table:

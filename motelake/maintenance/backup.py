@@ -146,10 +146,7 @@ def restore_store(spark: SparkSession, backup_path: str, store_root: str, confir
         raise RestoreNotConfirmed(f"Restoring would replace everything in {store_root}; confirm to go ahead.")
     backup.check()
 
-    tables = {
-        name: Table.create(spark, f"{store_root}/{name}", backup.schema(name), entry["time_column"])
-        for name, entry in backup.tables.items()
-    }
+    tables = {name: _table_like(backup, name, store_root) for name in backup.tables}
     writes = [partial(_write_back, backup, name, table) for name, table in tables.items()]
     written = dict(zip(tables, side_by_side(spark, *writes)))
     store = SensorStore(spark, store_root)
@@ -212,6 +209,13 @@ def _name_prefix(taken_at: datetime) -> str:
     return f"backup_{taken_at:%Y%m%d_%H%M%S}_"
 
 
+def _table_like(backup: Backup, name: str, store_root: str) -> Table:
+    """The store's table of that name, created as the backup describes it if there is none."""
+    entry = backup.tables[name]
+    layout = entry["time_column"], entry.get("section_by", "")
+    return Table.create(backup.spark, f"{store_root}/{name}", backup.schema(name), *layout)
+
+
 def _write_back(backup: Backup, name: str, table: Table) -> list[Folder]:
     """A copy keeps the rows of each stored file together, so they need no shuffle to be divided by day again."""
     rows, compacted = backup.read(name), backup.manifest.get("compacted_days")
@@ -241,6 +245,7 @@ def _copy_table(name: str, table: Table, listing: Listing, path: str) -> dict:
         **statistics,
         "backup_bytes": size,
         "time_column": table.time_column,
+        "section_by": table.section_by,
         "marks": listing.marks,
         "schema": table.schema.jsonValue(),
     }

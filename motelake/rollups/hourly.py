@@ -122,8 +122,8 @@ def refresh_hourly(
         _persistently(rewrite)
 
 
-def backfill_hourly(store: SensorStore, late_rows: DataFrame) -> None:
-    """Recompute exactly the hours of ``late_rows``, which are in the readings table already.
+def backfill_hourly(store: SensorStore, late_rows: DataFrame, mark: Mark | None = None) -> None:
+    """Recompute exactly the hours of ``late_rows``, which are in the readings table already, and record ``mark``.
 
     On days that retention has dropped, missing buckets are created and the others stay frozen.
     """
@@ -131,24 +131,25 @@ def backfill_hourly(store: SensorStore, late_rows: DataFrame) -> None:
 
     def rewrite() -> None:
         days = hours.folders(store.hourly)
-        store.hourly.replace(days, _renewed(store, store.hourly.read(days), hours.hold("hour"), hours.readings(store)))
+        renewed = _renewed(store, store.hourly.read(days), hours.hold("hour"), hours.readings(store))
+        store.hourly.replace(days, renewed, mark)
 
     if hours.sections:
         _persistently(rewrite)
 
 
-def update_open_hours(store: SensorStore, new_rows: DataFrame, left_out: DataFrame | None = None) -> None:
+def update_open_hours(store: SensorStore, new_rows: DataFrame, waiting: Callable[[], DataFrame] | None = None) -> None:
     """As :func:`backfill_hourly`, for a stream that comes back to the same few hours with every micro-batch.
 
-    Those hours get files of their own, so the rest of their day is not rewritten again. The stored readings
-    ``left_out`` are not counted yet.
+    Those hours get files of their own, so the rest of their day is not rewritten again. ``waiting`` gives
+    the stored readings that are not to be counted yet, and is asked anew if a backfill gets in between.
     """
     hours = _Hours(new_rows)
 
     def renewed(stored: DataFrame) -> DataFrame:
         readings = hours.readings(store).select(*_SOURCE_COLUMNS)
-        if left_out is not None:
-            readings = readings.exceptAll(left_out.where(hours.hold("time")).select(*_SOURCE_COLUMNS))
+        if waiting is not None:
+            readings = readings.exceptAll(waiting().where(hours.hold("time")).select(*_SOURCE_COLUMNS))
         return _renewed(store, stored, hours.hold("hour"), readings)
 
     _persistently(lambda: store.hourly.revise(hours.sections, renewed))

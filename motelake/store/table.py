@@ -198,7 +198,7 @@ class Table:
             return [name.partition("=")[2] for name in files.list_names(self.spark, path)]
 
         days = map(date.fromisoformat, values_in(target)) if self.time_column else [None]
-        if not (self.section_by and sections):
+        if not self.section_by or (self.time_column and not sections):
             return [Folder(write, day) for day in days]
         return [Folder(write, day, int(number)) for day in days for number in values_in(self._day_path(write, day))]
 

@@ -52,7 +52,7 @@ def start_arrivals(
 
     def load(batch: DataFrame, _: Mark) -> None:
         load_arrivals(store, batch)
-        update_open_hours(store, batch.where(is_timely), left_out=awaiting_backfill(store, batch.where(~is_timely)))
+        update_open_hours(store, batch.where(is_timely), lambda: awaiting_backfill(store, batch.where(~is_timely)))
 
     return start_sink(arrivals, load, checkpoint_dir, interval)
 

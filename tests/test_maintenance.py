@@ -13,6 +13,7 @@ import pytest
 
 from motelake.maintenance import backup, compaction, retention, storage
 from motelake.rollups.hourly import rebuild_hourly
+from motelake.rollups.latest import latest_table
 from motelake.schema import INT, schema_of
 from motelake.store import Mark, SensorStore
 from tests.building import UNDATED, at, readings, table_of
@@ -242,6 +243,14 @@ def test_a_restore_brings_back_compaction_and_exactly_the_backup_s_views(spark,
     assert_same_rows(store.readings.read(), history)
 
 
+def test_an_empty_table_with_sections_is_restored_elsewhere_with_its_layout(spark, store, tmp_path):
+    layout = latest_table(store).section_by
+    made = backup.backup_store(store, str(tmp_path / "backups"))
+    backup.restore_store(spark, made.path, str(tmp_path / "elsewhere"), confirm=True)
+    restored = latest_table(SensorStore(spark, str(tmp_path / "elsewhere")))
+    assert (restored.section_by, rows(restored.read())) == (layout, [])
+
+
 def test_an_unfinished_or_altered_backup_is_refused(spark, store, history, tmp_path, monkeypatch):
     root = tmp_path / "backups"
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -90,6 +90,17 @@ def test_the_rollup_takes_rows_for_three_hours_and_the_rest_by_backfill(store, d
     assert_same_rows(store.hourly.read(), hourly_rollup(store.readings.read()))
 
 
+def test_a_backfill_that_overtakes_the_stream_is_not_undone(store, deliver, monkeypatch):
+    def overtaken(*arguments, **options):
+        monkeypatch.undo()
+        backfill_arrivals(store)
+        store.hourly.publish(*arguments, **options)
+
+    monkeypatch.setattr(store.hourly, "publish", overtaken)
+    deliver(loading.start_arrivals, series("arrived_at", [at(hours=2), at(hours=4)]))
+    assert rows(store.hourly.read().select("hour", "reading_count")) == [(at(), 2)]
+
+
 def test_a_stream_adds_to_stored_hours_and_then_leaves_the_others_files_alone(spark, store, deliver):
     store.append(readings(spark, series("time", [at(hours=hour) for hour in (-5, 1, 8)])))
     rebuild_hourly(store)
