@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.llm import spans
-from motelake.llm.arrays import ALPHANUMERIC, Words, code_points_before, lists, merge_intervals
+from motelake.llm.arrays import ALPHANUMERIC, Words, code_points_before, expand, lists, merge_intervals
 from motelake.llm.automaton import SuffixAutomaton
 from motelake.llm.batches import Columns, as_bytes, per_text
 from motelake.llm.corpus import attach, spare_name, text_key
@@ -32,6 +32,7 @@ from motelake.session import written
 SHARD_BYTES = 2 << 20
 MATCHES = "n_words long, spans array<struct<start:int,end:int,first_word:int,end_word:int>>, items array<string>"
 NONE = -1
+LANE_WINDOWS = 24
 
 
 @dataclass(frozen=True)
@@ -112,18 +113,29 @@ class ItemIndex:
         span_bounds = np.searchsorted(first, words.bounds)
         return {"n_words": np.diff(words.bounds), "spans": lists(found, span_bounds), "items": items}
 
-    def _stream(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state and the length of the longest match after each word.
+    def _lanes(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the stretches of words that can be read independently.
 
-        A word that no item has resets the automaton, so the stretches between such words are independent. All that
-        are long enough to hold a window are read in step: each takes an edge, or else falls back along a link.
+        A word that no item has resets the automaton, and a stretch between such words may be too short for any window.
+        A long one is cut into lanes that overlap by a window.
         """
         cuts = np.zeros(len(tokens) + 1, bool)
         cuts[bounds] = True
         cuts[1:-1] |= np.diff(tokens == NONE)
         cuts = np.flatnonzero(cuts)
         is_wanted = (tokens[cuts[:-1]] != NONE) & (np.diff(cuts) >= self.window_words.min(initial=len(tokens) + 1))
-        at, end = cuts[:-1][is_wanted], cuts[1:][is_wanted]
+        overlap = self.window_words.max(initial=1)
+        spacing = LANE_WINDOWS * overlap
+        stretch, lane = expand(is_wanted * -(-np.diff(cuts) // spacing))
+        starts = cuts[stretch] + lane * spacing
+        return starts, np.minimum(starts + spacing + overlap, cuts[stretch + 1])
+
+    def _stream(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state and the length of the longest match in a lane after each word.
+
+        All lanes are read in step: each takes an edge, or else falls back along a link.
+        """
+        at, end = self._lanes(tokens, bounds)
         state, matched = np.zeros((2, len(at)), np.int64)
         states, lengths = np.zeros((2, len(tokens)), np.int64)
         while len(at):
@@ -132,7 +144,8 @@ class ItemIndex:
             has_edge = self.edge_keys[edge] == key
             state = np.where(has_edge, self.edge_targets[edge], self.link[state])
             matched = np.where(has_edge, matched + 1, self.length[state])
-            states[at], lengths[at] = state, matched
+            is_longer = has_edge & (matched > lengths[at])
+            states[at[is_longer]], lengths[at[is_longer]] = state[is_longer], matched[is_longer]
             at = at + has_edge
             is_open = at < end
             at, end, state, matched = at[is_open], end[is_open], state[is_open], matched[is_open]

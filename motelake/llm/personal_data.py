@@ -110,7 +110,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .groupBy("key", "term")
         .agg(F.when(F.every("can_generalise"), policy.generalise(F.col("term"))).otherwise(REMOVED).alias("by"))
         .groupBy("key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "by"))).alias(replacements))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "by"))).alias(replacements))
     )
     found = attach(docs, text_key(), per_text).withColumn("personal_spans", _all_spans(F.col(replacements), policy))
     masked = spans.replace(F.col("text"), F.col("personal_spans"), lambda span: span.replacement)
@@ -180,10 +180,11 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFr
 
 
 def _all_spans(replacements: Column, policy: Policy) -> Column:
-    """The mentions of entities, and outside them the terms that are keys of the map ``replacements``."""
+    """The mentions of entities, and outside them the terms that have one of the sorted ``replacements``."""
 
     def replacement_of(term: Column) -> Column:
-        return F.try_element_at(replacements, F.lower(term))
+        nearest = F.get(replacements, spans.last_at_most(replacements, lambda entry: entry.term <= F.lower(term)))
+        return let(nearest, lambda entry: F.when(entry.term == F.lower(term), entry.by))
 
     def masked(span: Column) -> Column:
         label = F.format_string("[%s]", F.upper(span.kind))

@@ -30,6 +30,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def last_at_most(ordered: Column, is_at_most: Callable[[Column], Column]) -> Column:
+    """By bisection, the position from 0 of the last element of a sorted array that ``is_at_most`` a limit, else 0."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(is_at_most(F.get(ordered, at + step)), at + step).otherwise(at)
+
+    return F.aggregate(F.reverse(_doubling_steps(ordered)), F.lit(0), advance)
+
+
 def find(text: Column, detectors: Sequence[Detector]) -> Column:
     """The spans of all detectors, by ``start`` and then by ``rank``, the detector's place in the list.
 
@@ -103,11 +112,13 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of non-negative numbers, by doubling the reach: appending one by one is quadratic."""
 
-    def widen(partial: Column, power: Column) -> Column:
-        back = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - back), F.lit(0))))
+    def widen(partial: Column, step: Column) -> Column:
+        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - step), F.lit(0))))
+
+    return let(numbers.cast("array<int>"), lambda values: F.aggregate(_doubling_steps(values), values, widen))
 
-    def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
 
-    return let(numbers.cast("array<int>"), scan)
+def _doubling_steps(values: Column) -> Column:
+    """1, 2, 4 and so on, far enough to span an array."""
+    powers = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+    return F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))

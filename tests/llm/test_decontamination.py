@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -53,6 +54,15 @@ def test_the_automaton_finds_every_occurrence_of_every_window(items, texts, max_
         assert (n_words, hit, sorted(named)) == brute_force(each, items, max_words, max_coverage)
 
 
+def test_a_long_text_of_nothing_but_the_items_words_loses_no_window():
+    chance = random.Random(0)
+    items = {"long": " ".join(chance.choices("ab", k=60)), "short": "b a a a a b b b"}
+    content = " ".join(chance.choices("ab", k=20_000))
+    found = ItemIndex.of(list(items), [item.encode() for item in items.values()], 10, 1).match([content.encode()])
+    hit = {word for span in found["spans"][0].as_py() for word in range(span["first_word"], span["end_word"])}
+    assert hit == brute_force(content, items)[1]
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 150], ids=["one automaton", "three"])
 def test_documents_get_the_words_and_items_of_a_brute_force_search(spark, shard_bytes):
     found = find_leaks(documents(spark, TEXTS), item_table(spark, ITEMS), shard_bytes=shard_bytes).drop("text")
