@@ -22,8 +22,7 @@ from motelake.llm.arrays import merge_intervals
 from motelake.llm.batches import Chunks, Columns, map_chunks
 from motelake.llm.compact_windows import PassageRule, Passages
 from motelake.llm.corpus import attach, prompt_shuffle_cleanup
-from motelake.operators.joins import sized_lookup
-from motelake.session import written
+from motelake.session import staged, written
 
 # The version, a hash of the text, tells apart rows that share an id.
 DOCUMENT = ("doc_id", "version")
@@ -45,7 +44,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     version = F.hash("text").cast("long")
     texts = docs.select(F.col("doc_id").cast("long"), version.alias("version"), "text").dropna()
     with prompt_shuffle_cleanup(docs.sparkSession):
-        findings = written(_verified(_excerpts(texts, _candidates(written(_stretches(texts, rule)))), rule))
+        with staged(_stretches(texts, rule)) as stretches:
+            shared = _in_several_documents(stretches, "signature")
+        findings = written(_verified(_excerpts(texts, _candidates(shared)), rule))
         repeats = findings.where("is_repeat = 1").unionByName(_hidden_repeats(findings.where("is_repeat = 0")))
         found = attach(docs, F.array(F.col("doc_id").cast("long"), version), _per_document(repeats))
 
@@ -74,16 +75,15 @@ def _stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in several documents, with the first of those and the key's number of ``rows``."""
+    """Store the rows whose ``key`` is in several documents, with the first of those and their number of ``rows``."""
     holders = rows.groupBy(key).agg(
         F.min("doc_id").alias("origin_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("rows")
     )
-    return rows.join(sized_lookup(holders.where("origin_id < last_id").drop("last_id")), key)
+    return written(rows.join(written(holders.where("origin_id < last_id").drop("last_id")), key))
 
 
-def _candidates(stretches: DataFrame) -> DataFrame:
-    """For each document and origin that share signatures: the merged stretches on either side."""
-    shared = written(_in_several_documents(stretches, "signature"))
+def _candidates(shared: DataFrame) -> DataFrame:
+    """For each document and origin that share signatures: the stretches on either side."""
     stretch = F.expr("struct(start, start + length AS end)")
     origins = shared.where("doc_id = origin_id").groupBy("signature", F.col("version").alias("origin_version"))
     return (
@@ -109,7 +109,7 @@ def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     requests = candidates.select(F.struct(*PAIR, "has_company").alias("pair"), F.inline(sides))
     pieces = F.transform("stretches", lambda stretch: _bytes(stretch.start, stretch.end))
     return (
-        texts.join(sized_lookup(requests), list(DOCUMENT))
+        texts.join(written(requests), list(DOCUMENT))
         .select("pair", "is_own", F.col("stretches.start").alias("starts"), pieces.alias("pieces"))
         .repartition("pair")
         .groupBy("pair")
@@ -151,7 +151,7 @@ def _compare(pair: dict, rule: PassageRule) -> np.ndarray:
 
 def _hidden_repeats(left_over: DataFrame) -> DataFrame:
     """The left-over passages that an earlier document has left over too."""
-    shared = written(_in_several_documents(left_over.drop("origin_id", "origin_version"), "digest"))
+    shared = _in_several_documents(left_over.drop("origin_id", "origin_version"), "digest")
     origins = shared.where("doc_id = origin_id").groupBy("digest").agg(F.min("version").alias("origin_version"))
     return shared.where("doc_id > origin_id").join(written(origins), "digest").select(*FINDINGS)
 
