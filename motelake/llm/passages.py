@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.llm import spans
-from motelake.llm.arrays import merge_intervals
+from motelake.llm.arrays import expand, merge_intervals, mix
 from motelake.llm.batches import Chunks, Columns, map_chunks
 from motelake.llm.compact_windows import PassageRule, Passages
 from motelake.llm.corpus import attach, prompt_shuffle_cleanup
@@ -28,6 +29,7 @@ from motelake.session import staged, written
 DOCUMENT = ("doc_id", "version")
 PAIR = (*DOCUMENT, "origin_id", "origin_version")
 FINDINGS = (*PAIR, "start", "end", "is_repeat", "digest")
+PAIRS_AT_ONCE = 64
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -127,26 +129,35 @@ def _verified(excerpts: DataFrame, rule: PassageRule) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = np.hstack([_compare(pair, rule) for pair in batch.to_pylist()])
-            yield pa.record_batch(list(columns), names=FINDINGS)
+            for first in range(0, len(batch), PAIRS_AT_ONCE):
+                yield _compare(batch.slice(first, PAIRS_AT_ONCE), rule)
 
     return excerpts.mapInArrow(verify, ", ".join(f"{name} long" for name in FINDINGS))
 
 
-def _compare(pair: dict, rule: PassageRule) -> np.ndarray:
-    """The ``FINDINGS`` of one document and origin, one per column."""
-    own = Passages.of(pair["own"], rule)
-    first, end = merge_intervals(*own.repeats_of(Passages.of(pair["theirs"], rule)))
+def _compare(pairs: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """The ``FINDINGS`` of some documents and their origins."""
+
+    def side(name: str) -> tuple[np.ndarray, Passages, Passages]:
+        """The pair of each piece, their passages, and the same with tokens that match only within a pair."""
+        pair_of, _ = expand(pairs[name].value_lengths().to_numpy())
+        plain = Passages.of(pairs[name].flatten().to_pylist(), rule)
+        salt = np.repeat(mix(pair_of.view(np.uint64)), np.diff(plain.words.bounds))
+        return pair_of, plain, replace(plain, tokens=plain.tokens ^ salt)
+
+    pair_of, own, salted = side("own")
+    first, end = merge_intervals(*salted.repeats_of(side("theirs")[2]))
     covered_until = np.append(0, end)[np.searchsorted(first, own.starts, "right")]
-    is_left_over = (covered_until < own.starts + rule.min_words) & pair["has_company"]
+    has_company = np.asarray(pairs["has_company"])[pair_of[own.text_of(own.starts)]]
+    is_left_over = (covered_until < own.starts + rule.min_words) & has_company
     left_over = own.starts[is_left_over]
 
     piece, start, stop = own.in_bytes(np.append(first, left_over), np.append(end, left_over + rule.min_words))
-    offset = np.array(pair["starts"])[piece]
-    is_repeat = np.arange(len(piece)) < len(first)
+    offset = pairs["starts"].flatten().to_numpy()[piece]
+    is_repeat = np.repeat([1, 0], [len(first), len(left_over)])
     digests = np.append(np.zeros(len(first), np.int64), own.digests()[is_left_over])
-    identity = (pair[name] for name in PAIR)
-    return np.stack(np.broadcast_arrays(*identity, offset + start, offset + stop, is_repeat, digests))
+    identity = (pairs[name].take(pair_of[piece]) for name in PAIR)
+    return pa.record_batch([*identity, offset + start, offset + stop, is_repeat, digests], names=FINDINGS)
 
 
 def _hidden_repeats(left_over: DataFrame) -> DataFrame:
