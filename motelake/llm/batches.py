@@ -1,6 +1,6 @@
 """Running numpy steps over a text column, in chunks whose size does not depend on the partition's."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ def per_text(step: Callable[[list[bytes]], Columns], schema: str, text: Column |
 
     @F.arrow_udf(schema)
     def compute(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_batch(step(texts), layout).to_struct_array() for _, texts in _chunks(column)])
+        results = (_batch(step(texts), layout) for _, texts in in_chunks(as_bytes(column)))
+        return pa.concat_arrays([result.to_struct_array() for result in results])
 
     # Keeps the optimizer from running the step a second time in order to push a filter below it.
     return compute.asNondeterministic()(text)
@@ -33,9 +34,13 @@ def map_chunks(rows: DataFrame, step: Callable[[Chunks], Iterable[Columns]], sch
     """The rows that ``step`` makes of each partition, which it gets as chunks of rows with their UTF-8 ``text``."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Chunks:
+        for batch in batches:
+            for first, texts in in_chunks(as_bytes(batch["text"])):
+                yield batch.slice(first, len(texts)), texts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ((batch.slice(at, len(texts)), texts) for batch in batches for at, texts in _chunks(batch["text"]))
-        for columns in step(chunks):
+        for columns in step(chunks(batches)):
             yield _batch(columns, layout)
 
     return rows.mapInArrow(run, schema)
@@ -46,10 +51,9 @@ def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def _chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of whole texts of about ``CHUNK_BYTES``, each with the position of its first text."""
-    texts = as_bytes(column)
-    chunk_numbers = bounds_of([len(text) + 1 for text in texts])[:-1] // CHUNK_BYTES
+def in_chunks(texts: Sequence[bytes], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, Sequence[bytes]]]:
+    """Runs of whole texts of about ``chunk_bytes``, each with the position of its first text."""
+    chunk_numbers = bounds_of([len(text) + 1 for text in texts])[:-1] // chunk_bytes
     cuts = [0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1), len(texts)]
     for first, end in zip(cuts, cuts[1:]):
         yield first, texts[first:end]

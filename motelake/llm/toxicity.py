@@ -7,7 +7,7 @@ misspelt insult that was never seen still gets most of the vectors of the one th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motelake.llm.arrays import ALPHANUMERIC, GOLDEN, Words, eight_bytes, expand, group_sums
-from motelake.llm.batches import per_text
+from motelake.llm.arrays import ALPHANUMERIC, GOLDEN, Words, bounds_of, eight_bytes, expand, group_sums
+from motelake.llm.batches import in_chunks, per_text
 from motelake.llm.corpus import with_fields
 from motelake.llm.sampling import texts_by_label
 from motelake.session import written
 
 GRAM_BYTES = (3, 4, 5, 6)
+TRAINING_CHUNK_BYTES = 256 << 10
 TOXIC_MINUS_CLEAN = np.array([-1.0, 1.0])
 
 
@@ -79,6 +80,18 @@ class Bags:
         tokens = encoded.indices.to_numpy().astype(np.int64)
         return cls(rows, np.concatenate(owners), tokens, words.bounds, np.diff(words.bounds))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Bags]) -> Bags:
+        """The texts of all parts in a row. Each part keeps its own distinct words."""
+        firsts = bounds_of([part.owners.max(initial=0) + 1 for part in parts])
+        return cls(
+            rows=np.concatenate([part.rows for part in parts]),
+            owners=np.concatenate([part.owners + first for part, first in zip(parts, firsts)]),
+            tokens=np.concatenate([part.tokens + first for part, first in zip(parts, firsts)]),
+            bounds=bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+            sizes=np.concatenate([part.sizes for part in parts]),
+        )
+
     def only(self, rows: np.ndarray) -> Bags:
         """The same texts over a smaller table, made of these sorted rows."""
         is_kept = np.isin(self.rows, rows)
@@ -147,9 +160,9 @@ def train(
     is_toxic = np.repeat([0, 1], [len(clean), len(toxic)])
     shares = np.array([1 - toxic_share, toxic_share])
     importance = (shares / [len(clean), len(toxic)])[is_toxic]
-    bags = Bags.of([*clean, *toxic], training.bucket_bits)
-    rows = _telling_rows(bags, is_toxic, training)
-    bags, embeddings, bias = bags.only(rows), np.zeros((len(rows), training.dimensions)), np.log(shares)
+    rows = _telling_rows(clean, toxic, training)
+    bags = Bags.joined([part.only(rows) for part in _bags_in_parts([*clean, *toxic], training)])
+    embeddings, bias = np.zeros((len(rows), training.dimensions)), np.log(shares)
 
     parameters = embeddings, weights, bias
     moments = [np.zeros((2, *values.shape)) for values in parameters]
@@ -178,14 +191,18 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(lambda texts: {"toxicity": model.probabilities(texts)}, "toxicity double"))
 
 
-def _telling_rows(bags: Bags, is_toxic: np.ndarray, training: Training) -> np.ndarray:
+def _bags_in_parts(texts: Sequence[bytes], training: Training) -> Iterator[Bags]:
+    """All subwords take some thirty times the room of their text, so a sample is taken apart bit by bit."""
+    return (Bags.of(chunk, training.bucket_bits) for _, chunk in in_chunks(texts, TRAINING_CHUNK_BYTES))
+
+
+def _telling_rows(clean: Sequence[bytes], toxic: Sequence[bytes], training: Training) -> np.ndarray:
     """The rows whose frequency clearly depends on the class. A word counts once per text."""
     counts = np.zeros((2, 1 << training.bucket_bits))
-    for label in (0, 1):
-        texts = np.flatnonzero(is_toxic == label)
-        words = np.concatenate([np.unique(bags.tokens[bags.bounds[text] : bags.bounds[text + 1]]) for text in texts])
-        by_word = np.bincount(words, minlength=bags.tokens.max(initial=0) + 1)
-        counts[label] = np.bincount(bags.rows, by_word[bags.owners], counts.shape[1])
+    for of_class, texts in zip(counts, (clean, toxic)):
+        for bags in _bags_in_parts(texts, training):
+            words = np.concatenate([np.unique(own) for own in np.split(bags.tokens, bags.bounds[1:-1])])
+            np.add.at(of_class, bags.rows, np.bincount(words)[bags.owners].astype(float))
     rows = np.flatnonzero(counts.any(axis=0))
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     observed = counts[:, rows] + shares
