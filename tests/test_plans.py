@@ -234,3 +234,24 @@ def test_the_command_line_from_log_to_restore(spark, tmp_path, capsys):
     assert run("restore", backup_path)[0] == 1
     assert "records=1" in run("restore", backup_path, "--confirm")[1]
     assert "|1 " in run("sql", "SELECT sum(reading_count) FROM sensor_data_hourly")[1]
+
+
+def test_the_command_line_keeps_one_rollup_current_and_recovers_it(spark, store, tmp_path, capsys):
+    def run(*arguments: object) -> str:
+        assert main([store.root, *map(str, arguments)], spark) == 0
+        return capsys.readouterr().out
+
+    def rolled_up() -> list[tuple]:
+        return rows(reports.run_report(store, "hourly", at(hours=9)).select("reading_count"))
+
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.log").write_text(frame())
+    run("follow", tmp_path / "logs", tmp_path / "log checkpoint")
+    backup_path = run("backup", tmp_path / "backups").splitlines()[0]
+    arrivals(spark, series("arrived_at", [at(), at(hours=9)]), dev_place=None).write.parquet(str(tmp_path / "inbox"))
+    run("follow-arrivals", tmp_path / "inbox", tmp_path / "arrival checkpoint")
+    assert rolled_up() == [(2,)]
+    run("backfill")
+    assert rolled_up() == [(3,)]
+    run("recover", backup_path, tmp_path / "inbox", "--confirm")
+    assert rolled_up() == [(3,)] and "reclaimable_bytes" in run("storage")
