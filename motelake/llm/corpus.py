@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motelake.operators.joins import sized_lookup
-from motelake.session import prepare
+from motelake.session import prepare, written
 
 # Rows of text are far wider than the rows that Spark's batch sizes are meant for.
 BATCH_DEFAULTS = {
@@ -70,14 +70,14 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, key: Column, findings: DataFrame, are_rare: bool = True) -> DataFrame:
     """Give each document the other columns of the row of ``findings`` whose unique ``key`` it has, or nulls.
 
-    Findings are measured first. While they are small the texts stay where they are; beyond that the join is a
-    sort-merge in which Spark splits the key of a much-copied text.
+    Findings that ``are_rare`` are measured first, and while they are small the texts stay where they are. Otherwise
+    the join is a sort-merge in which Spark splits the key of a much-copied text.
     """
     own_key, spare = spare_name(), {name: spare_name() for name in findings.columns}
-    lookup = sized_lookup(findings.withColumnsRenamed(spare))
+    lookup = (sized_lookup if are_rare else written)(findings.withColumnsRenamed(spare))
     joined = docs.withColumn(own_key, key).join(lookup, F.col(own_key) == F.col(spare["key"]), "left")
     found = {name: F.col(column) for name, column in spare.items() if name != "key"}
     return joined.withColumns(found).drop(own_key, *spare.values())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from motelake.llm import scoring
 from motelake.llm.arrays import bounds_of
+from motelake.llm.corpus import attach, text_key
 from motelake.session import written
 
 BEGIN, END = b"\xff", b"\xfe"
@@ -72,13 +73,18 @@ def score(docs: DataFrame, model: PpmModel, common_events: int = scoring.COMMON_
     were ``known`` in their full context. A null text scores as an empty one, by its end mark alone. Equal texts score
     alike, repeated rows are returned, and an empty table stays empty.
     """
+    return attach(docs, text_key(), text_scores(docs, model, common_events), are_rare=False)
+
+
+def text_scores(docs: DataFrame, model: PpmModel, common_events: int = scoring.COMMON_EVENTS) -> DataFrame:
+    """The columns of :func:`score` for each distinct text's ``key``, to combine models without moving any text."""
     seen = (
         model.edges.where(F.col("depth") == model.order)
         .join(model.nodes, F.shiftright("path", 8) == F.col("context"))
         .selectExpr("path AS event", "count", "log10(count / (total + successors)) AS log10_probability")
     )
     paths = partial(_paths, order=model.order)
-    scored = scoring.with_log_probability(docs, paths, written(seen), partial(price, model), "ppm", common_events)
+    scored = scoring.log_probabilities(docs, paths, written(seen), partial(price, model), "ppm", common_events)
     return scored.withColumn("bits_per_byte", F.expr("-ppm.log10_probability * log2(10) / ppm.events"))
 
 

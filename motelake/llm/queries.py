@@ -21,7 +21,7 @@ from motelake.llm import (
     toxicity,
     unigram,
 )
-from motelake.llm.corpus import fold, read_table
+from motelake.llm.corpus import attach, fold, read_table, text_key
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     training = docs.where(fold(10) != 0)
     words = unigram.train(training)
-    return unigram.score(ppm.score(docs, ppm.train(training)), words).select(
+    scores = ppm.text_scores(docs, ppm.train(training)).join(unigram.text_scores(docs, words), "key")
+    return attach(docs, text_key(), scores, are_rare=False).select(
         "doc_id",
         (fold(10) == 0).alias("held_out"),
         F.col("unigram.events").alias("n_tokens"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from motelake.llm.arrays import group_sums, lists
 from motelake.llm.batches import Chunks, Columns, map_chunks
-from motelake.llm.corpus import attach, text_key
+from motelake.llm.corpus import text_key
 from motelake.session import written
 
 COMMON_EVENTS = 1_000_000
@@ -42,7 +42,7 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
     return written(partial.groupBy("event").agg(F.sum("count").alias("count")))
 
 
-def with_log_probability(
+def log_probabilities(
     docs: DataFrame,
     events: Events,
     seen: DataFrame,
@@ -50,7 +50,7 @@ def with_log_probability(
     name: str,
     common_events: int = COMMON_EVENTS,
 ) -> DataFrame:
-    """Add the struct ``name``: each text's ``log10_probability``, its ``events``, and how many are ``known``.
+    """Per text ``key``, the struct ``name``: its ``log10_probability``, its ``events``, and how many are ``known``.
 
     ``seen`` has the ``count`` and ``log10_probability`` of each ``event`` of the training texts. ``price_unseen`` adds
     ``log10_probability`` to a table of other events. At most ``common_events`` rows (16 bytes each) go to the tasks.
@@ -84,7 +84,7 @@ def with_log_probability(
     # Decimals add up to the same sum in any order.
     total = F.sum(F.col("log10_probability").cast("decimal(28,12)")).cast("double").alias("log10_probability")
     sums = F.struct(total, F.sum("events").alias("events"), F.sum("known").alias("known"))
-    return attach(docs, text_key(), terms.groupBy("key").agg(sums.alias(name)))
+    return terms.groupBy("key").agg(sums.alias(name))
 
 
 def _commonest(seen: DataFrame, limit: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from motelake.llm import scoring
 from motelake.llm.arrays import Words
+from motelake.llm.corpus import attach, text_key
 
 END = 0
 
@@ -34,6 +35,13 @@ def score(
     docs: DataFrame, model: UnigramModel, smoothing: float = 0.1, common_events: int = scoring.COMMON_EVENTS
 ) -> DataFrame:
     """Add (or replace) the struct ``unigram``. All unseen tokens count as one more word of the vocabulary."""
+    return attach(docs, text_key(), text_scores(docs, model, smoothing, common_events), are_rare=False)
+
+
+def text_scores(
+    docs: DataFrame, model: UnigramModel, smoothing: float = 0.1, common_events: int = scoring.COMMON_EVENTS
+) -> DataFrame:
+    """The struct of :func:`score` for each distinct text's ``key``."""
 
     def log10_probability(count: Column) -> Column:
         return F.log10((count + smoothing) / (model.tokens + smoothing * (model.vocabulary + 1)))
@@ -42,7 +50,7 @@ def score(
         return events.withColumn("log10_probability", log10_probability(F.lit(0)))
 
     seen = model.counts.withColumn("log10_probability", log10_probability(F.col("count")))
-    return scoring.with_log_probability(docs, _tokens, seen, price_unseen, "unigram", common_events)
+    return scoring.log_probabilities(docs, _tokens, seen, price_unseen, "unigram", common_events)
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
