@@ -52,11 +52,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         repeats = findings.where("is_repeat = 1").unionByName(_hidden_repeats(findings.where("is_repeat = 0")))
         found = attach(docs, F.array(F.col("doc_id").cast("long"), version), _per_document(repeats))
 
-    def in_code_points(span: Column) -> Column:
-        start, end = (F.length(_bytes(F.lit(0), span[edge]).cast("string")).alias(edge) for edge in ("start", "end"))
-        return F.struct(start, end, span.origin_id.alias("origin_id"))
-
-    found = found.withColumn("repeated_spans", F.coalesce(F.transform("repeated_spans", in_code_points), F.array()))
+    recounted = spans.in_code_points(F.col("text"), F.col("repeated_spans"))
+    found = found.withColumn("repeated_spans", F.coalesce(recounted, F.array()))
     without_repeats = spans.replace(F.col("text"), F.col("repeated_spans"), lambda _: F.lit(""))
     return found.withColumns({"deduplicated_text": without_repeats, "repeated_by": F.coalesce("repeated_by", F.lit(0))})
 
@@ -107,9 +104,12 @@ def _excerpts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         document = F.col(doc_id).alias("doc_id"), F.col(version).alias("version")
         return F.struct(F.lit(is_own).alias("is_own"), *document, spans.merged(F.col(stretches)).alias("stretches"))
 
+    def pieces_of(data: Column) -> Column:
+        return F.transform("stretches", lambda stretch: F.substr(data, stretch.start + 1, stretch.end - stretch.start))
+
     sides = F.array(request(True, *DOCUMENT, "own"), request(False, "origin_id", "origin_version", "theirs"))
     requests = candidates.select(F.struct(*PAIR, "has_company").alias("pair"), F.inline(sides))
-    pieces = F.transform("stretches", lambda stretch: _bytes(stretch.start, stretch.end))
+    pieces = spans.let(F.col("text").cast("binary"), pieces_of)
     return (
         texts.join(written(requests), list(DOCUMENT))
         .select("pair", "is_own", F.col("stretches.start").alias("starts"), pieces.alias("pieces"))
@@ -179,7 +179,3 @@ def _per_document(repeats: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(span)).alias("repeated_spans"), F.count_if(span.isNull()).alias("repeated_by"))
     )
-
-
-def _bytes(start: Column, end: Column) -> Column:
-    return F.substr(F.col("text").cast("binary"), start + 1, end - start)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from motelake.llm import spans
 from motelake.llm.corpus import attach, spare_name, text_key, whole_text
-from motelake.llm.spans import Detector, let
+from motelake.llm.spans import Cutter, Detector, let
 from motelake.operators.joins import sized_lookup
 from motelake.session import written
 
@@ -128,19 +128,21 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
     """One row per mention: its document, the hash of its ``entity``, and the whole ``terms`` in and around it."""
 
-    def context(padded: Column, mention: Column) -> Column:
+    def context(cut: Cutter, mention: Column) -> Column:
         first = F.greatest(mention.start - policy.context, F.lit(0))
         # One more code point on either side shows whether the outermost terms are cut off.
-        window = F.substr(padded, first + 1, mention.end + policy.context - first + 2)
+        window = cut(first, mention.end + policy.context + 2)
         pieces = F.split(F.lower(window), f"[^{TERM_CHARACTERS}]+")
         terms = let(pieces, lambda each: F.slice(each, 2, F.greatest(F.size(each) - 2, F.lit(0))))
         spelling = F.when(mention.kind.isin("card", "phone"), _digits(mention.value)).otherwise(F.lower(mention.value))
         return F.struct(F.xxhash64(mention.kind, spelling).alias("entity"), F.array_distinct(terms).alias("terms"))
 
-    mentions = let(
-        F.concat(F.lit(" "), whole_text(), F.lit(" ")),
-        lambda padded: F.transform(spans.find(whole_text(), policy.detectors()), lambda each: context(padded, each)),
-    )
+    def in_context(found: Column) -> Column:
+        padded = F.concat(F.lit(" "), whole_text(), F.lit(" "))
+        contexts = spans.with_cutter(padded, lambda cut: F.transform(found, lambda each: context(cut, each)))
+        return F.when(F.size(found) > 0, contexts)
+
+    mentions = let(spans.find(whole_text(), policy.detectors()), in_context)
     numbered = docs.select("text", text_key().alias("key"), F.monotonically_increasing_id().alias("document"))
     return written(numbered.select("key", "document", F.inline(mentions)))
 

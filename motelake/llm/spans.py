@@ -11,6 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK_CHARS = 2048
+
+# Gives the part of a text from a start up to an end.
+Cutter = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -39,6 +44,45 @@ def last_at_most(ordered: Column, is_at_most: Callable[[Column], Column]) -> Col
     return F.aggregate(F.reverse(_doubling_steps(ordered)), F.lit(0), advance)
 
 
+def with_cutter(text: Column, body: Callable[[Cutter], Column]) -> Column:
+    """``body(cut)``, where a call of ``cut`` costs by the length of the part and not by that of the text.
+
+    Spark's ``substr`` counts code points from the very start each time, so a long text is split into blocks first.
+    """
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        numbers = F.sequence((start / BLOCK_CHARS).cast("int"), (end / BLOCK_CHARS).cast("int"))
+        around = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+        return F.substr(around, start % BLOCK_CHARS + 1, end - start)
+
+    split = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0)
+    blocks = F.when(F.octet_length(text) > BLOCK_CHARS, split).otherwise(F.array(text))
+    return let(blocks, lambda bound: body(lambda start, end: cut(bound, start, end)))
+
+
+def in_code_points(text: Column, spans: Column) -> Column:
+    """Recount the ``start`` and ``end`` of ``spans`` from UTF-8 bytes to code points, in one reading of the text."""
+
+    def counts_before(edges: Column, data: Column) -> Column:
+        def since_last(edge: Column, at: Column) -> Column:
+            last = F.coalesce(F.get(edges, at - 1), F.lit(0))
+            return F.length(F.substr(data, last + 1, edge - last).cast("string"))
+
+        return _running(F.transform(edges, since_last), lambda a, b: a + b)
+
+    def recounted(span: Column, edges: Column, counts: Column) -> Column:
+        def position(offset: Column) -> Column:
+            return counts[last_at_most(edges, lambda edge: edge <= offset)]
+
+        return span.withField("start", position(span.start)).withField("end", position(span.end))
+
+    def along(edges: Column) -> Column:
+        counts = let(text.cast("binary"), lambda data: counts_before(edges, data))
+        return let(counts, lambda bound: F.transform(spans, lambda span: recounted(span, edges, bound)))
+
+    return let(F.sort_array(F.concat(spans.start, spans.end)), along)
+
+
 def find(text: Column, detectors: Sequence[Detector]) -> Column:
     """The spans of all detectors, by ``start`` and then by ``rank``, the detector's place in the list.
 
@@ -50,14 +94,16 @@ def find(text: Column, detectors: Sequence[Detector]) -> Column:
 def replace(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """Replace ``spans``, which are sorted by start. Spans that overlap go together, under the first's replacement."""
 
-    def rewrite(reach: Column) -> Column:
+    def rewrite(reach: Column, cut: Cutter) -> Column:
         def up_to(span: Column, index: Column) -> Column:
             done = F.coalesce(F.get(reach, index - 1), F.lit(0))
-            return F.when(span.start >= done, F.concat(F.substr(text, done + 1, span.start - done), replacement(span)))
+            return F.when(span.start >= done, F.concat(cut(done, span.start), replacement(span)))
 
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.array_max(reach) + 1))
+        rest = cut(F.array_max(reach), F.octet_length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    return F.when(F.size(spans) > 0, let(_running(spans.end, F.greatest), rewrite)).otherwise(text)
+    rewritten = with_cutter(text, lambda cut: let(_running(spans.end, F.greatest), lambda reach: rewrite(reach, cut)))
+    return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 
 def merged(spans: Column) -> Column:
