@@ -14,7 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from motelake.llm.corpus import attach, spare_name, text_key
 from motelake.session import written
 
 SHARD_BYTES = 2 << 20
+SHARDS_PER_PASS = 4
 MATCHES = "n_words long, spans array<struct<start:int,end:int,first_word:int,end_word:int>>, items array<string>"
 NONE = -1
 LANE_WINDOWS = 24
@@ -92,26 +93,18 @@ class ItemIndex:
             window_items=pa.array([sorted(owners[window] - {None}) for window in windows], pa.list_(pa.string())),
         )
 
-    def match(self, texts: list[bytes]) -> Columns:
-        """For each text: its number of words, its leaked spans, and the items that they come from."""
-        words = Words.of(texts, ALPHANUMERIC)
-        tokens = pc.index_in(words.strings(), value_set=self.vocabulary).fill_null(NONE).to_numpy()
-        last, window = self._occurrences(*self._stream(tokens, words.bounds))
-        first, end = merge_intervals(last + 1 - self.window_words[window], last + 1)
-
-        text = np.searchsorted(words.bounds, first, "right") - 1
-        in_bytes = np.stack([words.offsets[text], words.starts[first], words.ends[end - 1]])
-        origin, start, stop = code_points_before(words.data, in_bytes)
-        fields = [start - origin, stop - origin, first - words.bounds[text], end - words.bounds[text]]
-        found = pa.StructArray.from_arrays(np.array(fields, np.int32), ["start", "end", "first_word", "end_word"])
-
-        items: list[list[str]] = [[] for _ in texts]
-        by_text = np.searchsorted(last, words.bounds)
+    def search(self, strings: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, dict[int, list[str]]]:
+        """Read the words of some texts, which ``bounds`` divides.
+
+        Returns the first words and the ends of the leaked stretches, and the items of each text that has any.
+        """
+        tokens = pc.index_in(strings, value_set=self.vocabulary).fill_null(NONE).to_numpy()
+        last, window = self._occurrences(*self._stream(tokens, bounds))
+        items, by_text = {}, np.searchsorted(last, bounds)
         for number in np.flatnonzero(np.diff(by_text)):
             own_windows = np.unique(window[by_text[number] : by_text[number + 1]])
             items[number] = self.window_items.take(own_windows).flatten().unique().to_pylist()
-        span_bounds = np.searchsorted(first, words.bounds)
-        return {"n_words": np.diff(words.bounds), "spans": lists(found, span_bounds), "items": items}
+        return np.stack(merge_intervals(last + 1 - self.window_words[window], last + 1)), items
 
     def _lanes(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the stretches of words that can be read independently.
@@ -164,8 +157,32 @@ class ItemIndex:
         return found[:, np.argsort(found[0])]
 
 
+def match(indexes: Sequence[ItemIndex], texts: list[bytes]) -> Columns:
+    """For each text: its number of words, its leaked spans, and the items of all ``indexes`` that they come from."""
+    words = Words.of(texts, ALPHANUMERIC)
+    strings = words.strings()
+    stretches, named = zip(*(index.search(strings, words.bounds) for index in indexes))
+    first, end = merge_intervals(*np.hstack(stretches))
+
+    text = np.searchsorted(words.bounds, first, "right") - 1
+    in_bytes = np.stack([words.offsets[text], words.starts[first], words.ends[end - 1]])
+    origin, start, stop = code_points_before(words.data, in_bytes)
+    fields = [start - origin, stop - origin, first - words.bounds[text], end - words.bounds[text]]
+    found = pa.StructArray.from_arrays(np.array(fields, np.int32), ["start", "end", "first_word", "end_word"])
+    return {
+        "n_words": np.diff(words.bounds),
+        "spans": lists(found, np.searchsorted(first, words.bounds)),
+        "items": [[item for items in named for item in items.get(number, ())] for number in range(len(texts))],
+    }
+
+
 def find_leaks(
-    docs: DataFrame, items: DataFrame, max_words: int = 10, max_coverage: float = 1.0, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    max_words: int = 10,
+    max_coverage: float = 1.0,
+    shard_bytes: int = SHARD_BYTES,
+    shards_per_pass: int = SHARDS_PER_PASS,
 ) -> DataFrame:
     """Add ``n_words``, ``n_leaked``, ``leaked_spans`` and the sorted ``leaked_items``, replacing any such columns.
 
@@ -174,22 +191,28 @@ def find_leaks(
 
     A null or empty text has no words, on either side. An item with a null id is searched for but not named, and items
     that share an id are named once. Texts are read whole, repeated documents are returned, and either table may be
-    empty. Documents are never shuffled for one automaton, which holds about ``shard_bytes`` of items; a larger
-    benchmark takes one more pass per shard, and its shards' spans may overlap.
+    empty.
+
+    An automaton is built for each ``shard_bytes`` of items and takes some twenty times that. A task holds up to
+    ``shards_per_pass`` of them, and a benchmark that fits those needs one reading of the documents and no shuffle.
+    A larger one takes further passes, whose spans may overlap.
     """
-    if max_words < 1 or not 0 < max_coverage <= 1:
-        raise ValueError("max_words must be at least 1, and max_coverage above 0 and at most 1.")
+    if min(max_words, shards_per_pass) < 1 or not 0 < max_coverage <= 1:
+        raise ValueError("max_words and shards_per_pass must be at least 1, and max_coverage above 0 and at most 1.")
 
-    def matches(shard: DataFrame) -> Column:
+    def index_of(shard: DataFrame) -> ItemIndex:
         rows = shard.toArrow()
-        index = ItemIndex.of(rows["item_id"].to_pylist(), as_bytes(rows["text"]), max_words, max_coverage)
-        return per_text(index.match, MATCHES)
+        return ItemIndex.of(rows["item_id"].to_pylist(), as_bytes(rows["text"]), max_words, max_coverage)
+
+    def matches(batch: Sequence[DataFrame]) -> Column:
+        return per_text(partial(match, [index_of(shard) for shard in batch]), MATCHES)
 
-    first, *others = _shards(items, shard_bytes)
+    shards = _shards(items, shard_bytes)
+    first, *others = (shards[at : at + shards_per_pass] for at in range(0, len(shards), shards_per_pass))
     own, more = spare_name(), spare_name()
     found = F.array(own)
     if others:
-        passes = (docs.select(text_key().alias("key"), matches(shard).alias("found")) for shard in others)
+        passes = (docs.select(text_key().alias("key"), matches(batch).alias("found")) for batch in others)
         hits = reduce(DataFrame.union, (written(rows.where("size(found.spans) > 0").distinct()) for rows in passes))
         docs = attach(docs, text_key(), hits.groupBy("key").agg(F.collect_list("found").alias(more)))
         found = F.concat(found, F.coalesce(more, F.array()))

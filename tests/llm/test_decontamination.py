@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from motelake.llm.decontamination import ItemIndex, find_leaks, remove_leaks
+from motelake.llm.decontamination import ItemIndex, find_leaks, match, remove_leaks
 from tests.llm.building import by_id, documents, prose, text, with_clashes, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -48,7 +48,7 @@ def item_table(spark, items):
 def test_the_automaton_finds_every_occurrence_of_every_window(items, texts, max_words, max_coverage):
     items = {str(number): item for number, item in enumerate(items)}
     index = ItemIndex.of(list(items), [item.encode() for item in items.values()], max_words, max_coverage)
-    found = index.match([each.encode() for each in texts])
+    found = match([index], [each.encode() for each in texts])
     for each, n_words, spans, named in zip(texts, found["n_words"], found["spans"].to_pylist(), found["items"]):
         hit = {word for span in spans for word in range(span["first_word"], span["end_word"])}
         assert (n_words, hit, sorted(named)) == brute_force(each, items, max_words, max_coverage)
@@ -58,19 +58,30 @@ def test_a_long_text_of_nothing_but_the_items_words_loses_no_window():
     chance = random.Random(0)
     items = {"long": " ".join(chance.choices("ab", k=60)), "short": "b a a a a b b b"}
     content = " ".join(chance.choices("ab", k=20_000))
-    found = ItemIndex.of(list(items), [item.encode() for item in items.values()], 10, 1).match([content.encode()])
+    found = match([ItemIndex.of(list(items), [item.encode() for item in items.values()], 10, 1)], [content.encode()])
     hit = {word for span in found["spans"][0].as_py() for word in range(span["first_word"], span["end_word"])}
     assert hit == brute_force(content, items)[1]
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 150], ids=["one automaton", "three"])
-def test_documents_get_the_words_and_items_of_a_brute_force_search(spark, shard_bytes):
-    found = find_leaks(documents(spark, TEXTS), item_table(spark, ITEMS), shard_bytes=shard_bytes).drop("text")
+@pytest.mark.parametrize(
+    "sharding",
+    [{}, {"shard_bytes": 150}, {"shard_bytes": 150, "shards_per_pass": 1}, {"shard_bytes": 90, "shards_per_pass": 2}],
+    ids=["one automaton", "three in one pass", "three passes", "two in each pass"],
+)
+def test_documents_get_the_words_and_items_of_a_brute_force_search(spark, sharding):
+    found = find_leaks(documents(spark, TEXTS), item_table(spark, ITEMS), **sharding).drop("text")
     expected = [(n_words, len(hit), named) for n_words, hit, named in (brute_force(each, ITEMS) for each in TEXTS)]
     assert [(row.n_words, row.n_leaked, row.leaked_items) for row in by_id(found)] == expected
     assert [hit for _, hit, _ in expected] == [15, 0, 10, 4, 10, 0, 0] and expected[0][2] == ["10", "2"]
 
 
+def test_automata_that_share_a_pass_need_no_join_and_give_merged_spans(spark):
+    docs, items = documents(spark, [" ".join(QUESTION)]), item_table(spark, ITEMS)
+    found = find_leaks(docs, items, shard_bytes=60, shards_per_pass=20)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(span.first_word, span.end_word) for span in found.first().leaked_spans] == [(0, 30)]
+
+
 def test_spans_are_cut_out_and_documents_that_are_mostly_leaked_go(spark):
     found = find_leaks(documents(spark, TEXTS), item_table(spark, ITEMS))
     kept = {row.doc_id: row.text for row in remove_leaks(found).collect()}
