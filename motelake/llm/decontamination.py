@@ -34,6 +34,7 @@ SHARDS_PER_PASS = 4
 MATCHES = "n_words long, spans array<struct<start:int,end:int,first_word:int,end_word:int>>, items array<string>"
 NONE = -1
 LANE_WINDOWS = 24
+OMISSION = "[…]"
 
 
 @dataclass(frozen=True)
@@ -226,13 +227,15 @@ def find_leaks(
     return docs.withColumn(own, matches(first)).withColumns(results).drop(own, more)
 
 
-def remove_leaks(found: DataFrame, max_leaked_share: float = 0.5) -> DataFrame:
-    """Act on the result of :func:`find_leaks`: put a line break in place of each leaked span of ``text``.
+def remove_leaks(found: DataFrame, max_leaked_share: float = 0.5, mark: str = OMISSION) -> DataFrame:
+    """Act on the result of :func:`find_leaks`: put ``mark`` in place of each leaked span of ``text``.
+
+    The default mark counts as a word. Mere white space would let the words on either side close up into a new leak.
 
     A document with more than ``max_leaked_share`` of its words leaked is dropped, since the rest is likely the answer.
     Clean documents, null and empty texts among them, come back as they are.
     """
-    cleaned = spans.replace(F.col("text"), F.col("leaked_spans"), lambda _: F.lit("\n"))
+    cleaned = spans.replace(F.col("text"), F.col("leaked_spans"), lambda _: F.lit(mark))
     return found.where(F.col("n_leaked") <= max_leaked_share * F.col("n_words")).withColumn("text", cleaned)
 
 

@@ -85,10 +85,19 @@ def test_automata_that_share_a_pass_need_no_join_and_give_merged_spans(spark):
 def test_spans_are_cut_out_and_documents_that_are_mostly_leaked_go(spark):
     found = find_leaks(documents(spark, TEXTS), item_table(spark, ITEMS))
     kept = {row.doc_id: row.text for row in remove_leaks(found).collect()}
-    assert kept[0] == f"𝄞é {text(2, 40)} <\n> {text(3, 40)}"
+    assert kept[0] == f"𝄞é {text(2, 40)} <[…]> {text(3, 40)}"
     assert 2 not in kept and (kept[1], kept[5], kept[6]) == (TEXTS[1], "", None)
 
 
+def test_a_cut_brings_no_new_leak_together(spark):
+    interrupted = " ".join([text(6, 20), *QUESTION[:6], "two words", *QUESTION[6:12], text(7, 20)])
+    items = item_table(spark, ITEMS)
+    found = find_leaks(documents(spark, [interrupted]), items)
+    assert found.first().n_leaked == 2
+    assert find_leaks(remove_leaks(found, mark="\n"), items).first().n_leaked == 12
+    assert find_leaks(remove_leaks(found), items).first().n_leaked == 0
+
+
 def test_repeated_rows_null_ids_and_clashing_columns_pass_through(spark):
     docs = with_clashes(documents(spark, ["two words"] * 3, ids=[1, 1, None]), "n_words", "leaked_items", "found")
     items = item_table(spark, ITEMS)

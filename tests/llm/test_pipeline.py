@@ -41,7 +41,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
     assert changes == {
         "toxicity": dict.fromkeys(range(92, 122), "gone"),
         "near_duplicates": {122: "gone", 123: "gone"},
-        "decontamination": {124: f"{text(200, 60)} \n", 125: "gone"},
+        "decontamination": {124: f"{text(200, 60)} […]", 125: "gone"},
         "personal_data": {126: f"{text(201, 30)} [EMAIL]"},
     }
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
