@@ -7,6 +7,10 @@ information over the entity's information content, both estimated from document
 
     disclosure = ln(P(entity | term) / P(entity)) / -ln P(entity)
 
+Every entity is scored, even that of a single document. A pair that was seen only once is thin evidence, so its
+estimate is smoothed: the share of the entity's documents that lack the term is added to the term's count. One word in
+one of an entity's many documents then counts for less, and a term in just the entity's documents discloses it wholly.
+
 Everything runs in the JVM.
 """
 
@@ -72,13 +76,12 @@ class Policy:
     """What to protect, and how strictly.
 
     A term and an entity occur together if the term lies within ``context`` code points of a mention. The term is
-    revealing if they do so in at least ``min_documents`` documents and its disclosure reaches ``max_disclosure``.
+    revealing if its disclosure reaches ``max_disclosure``.
     ``names`` are further entities, matched as whole words in any case. ``generalise`` maps a lower-cased term to a
     broader one, for instance through a taxonomy, or to null.
     """
 
     max_disclosure: float = 0.95
-    min_documents: int = 2
     context: int = 80
     names: Sequence[str] = ()
     generalise: Callable[[Column], Column] = stem
@@ -120,7 +123,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The evidence behind :func:`sanitise`, for choosing a threshold.
 
-    One row per hashed ``entity`` and ``term`` that occur ``together`` often enough, with their ``disclosure``.
+    One row per hashed ``entity`` and ``term`` that occur ``together``, with their ``disclosure``.
     """
     return _disclosures(docs, _contexts(docs, policy), policy)
 
@@ -164,11 +167,11 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFr
         .agg(F.count_distinct("document").alias("together"))
     )
     information = F.log(total / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
+    doubt = F.when(F.col("together") == 1, 1 - 1 / F.col("with_entity")).otherwise(0)
+    mutual_information = information + F.log(F.col("together") / (F.col("with_term") + doubt))
     is_vague = F.log(total / F.col("with_broader")) < policy.max_disclosure * information
     return (
-        pair_counts.where(F.col("together") >= policy.min_documents)
-        .join(sized_lookup(entity_counts.where(F.col("with_entity") >= policy.min_documents)), "entity")
+        pair_counts.join(sized_lookup(entity_counts), "entity")
         .join(term_counts, "term")
         .join(sized_lookup(broader_counts), "broader", "left")
         .select(

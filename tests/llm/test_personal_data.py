@@ -61,7 +61,8 @@ def test_identifiers_are_those_of_a_plain_search(spark):
 
 def test_disclosure_is_mutual_information_over_the_entitys_information(spark):
     found = {row.term: row.disclosure for row in disclosures(documents(spark, CORPUS)).collect()}
-    assert found["quenby"] == pytest.approx(1) and "onlyonce" not in found
+    assert found["quenby"] == pytest.approx(1) and found["onlyonce"] == pytest.approx(1)
+    assert found["keeper"] == pytest.approx(math.log((1 / 1.5) / (2 / 20)) / -math.log(2 / 20))
     assert found["luthier"] == pytest.approx(math.log((2 / 17) / (2 / 20)) / -math.log(2 / 20))
 
 
@@ -72,7 +73,7 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_documents_stay(spa
         "[EMAIL] is the luthier qu*." + " and so on" * 20 + " Regards, qu*",
         "the [REDACTED] keeper uses [IP]",
         "[IP] hosts [REDACTED] pages",
-        "onlyonce wrote from [EMAIL]",
+        "[REDACTED] [REDACTED] [REDACTED] [EMAIL]",
         *CORPUS[5:],
     ]
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
@@ -87,8 +88,9 @@ def test_listed_names_are_entities_too(spark):
 def test_very_long_runs_neither_stall_nor_overflow_the_search(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 100_000, "+" + "1." * 3 + "(" * 100_000]
     texts = [f"{run} x 192.0.2.{number}" for number, run in enumerate(runs)] + ["a@b" + ".c" * 50_000]
-    rows = by_id(sanitise(documents(spark, texts)).select("doc_id", "sanitised_text"))
-    assert [row.sanitised_text for row in rows] == [f"{run} x [IP]" for run in runs] + ["[EMAIL]"]
+    # Each run also stands in a document without an address, so that it reveals none.
+    rows = by_id(sanitise(documents(spark, texts + runs)).select("doc_id", "sanitised_text"))
+    assert [row.sanitised_text for row in rows] == [f"{run} x [IP]" for run in runs] + ["[EMAIL]"] + runs
 
 
 def test_overlaps_repeated_rows_nulls_and_clashing_columns_pass_through(spark):

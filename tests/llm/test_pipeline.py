@@ -11,10 +11,11 @@ from motelake.session import written
 from tests.llm.building import documents, text, with_clashes
 
 QUESTION = text(900, 25)
-# The insult and the address are made up for the test.
+# The insult, the surname and the address are made up for the test.
 CLEAN = [text(number, 40) for number in range(90)] + [None, ""]
 TOXIC = [f"{text(100 + number, 30)} snarfface" for number in range(30)]
-SPECIAL = [CLEAN[0], CLEAN[1] + " more", f"{text(200, 60)} {QUESTION}", QUESTION, f"{text(201, 30)} kim@example.org"]
+USUAL = " ".join(each.split()[0] for each in CLEAN[:29])
+SPECIAL = [CLEAN[0], CLEAN[1] + " more", f"{text(200, 60)} {QUESTION}", QUESTION, f"{USUAL} Quenby kim@example.org"]
 
 
 def write_corpus(spark, folder, texts):
@@ -42,7 +43,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
         "toxicity": dict.fromkeys(range(92, 122), "gone"),
         "near_duplicates": {122: "gone", 123: "gone"},
         "decontamination": {124: f"{text(200, 60)} […]", 125: "gone"},
-        "personal_data": {126: f"{text(201, 30)} [EMAIL]"},
+        "personal_data": {126: f"{USUAL} [REDACTED] [EMAIL]"},
     }
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * (90 * 40 + 60 + 31), abs=128)
