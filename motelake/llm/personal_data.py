@@ -1,7 +1,7 @@
 """Masking personal data, and the terms that would give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers, and any listed names. Masking
-those is not enough if a term beside them, say a surname or a street, hardly ever appears without them. Following
+those is not enough if a term of the same text, say a surname or a street, hardly ever appears without them. Following
 Sánchez and Batet ("C-sanitized", 2016), the share of an entity that a term discloses is their pointwise mutual
 information over the entity's information content, both estimated from document counts of the whole corpus:
 
@@ -24,15 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motelake.llm import spans
-from motelake.llm.corpus import attach, spare_name, text_key, whole_text
-from motelake.llm.spans import Cutter, Detector, let
+from motelake.llm.corpus import attach, prompt_shuffle_cleanup, spare_name, text_key, whole_text
+from motelake.llm.spans import Detector, let
 from motelake.operators.joins import sized_lookup
+from motelake.operators.layout import computed_once
 from motelake.session import written
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERM = f"[{TERM_CHARACTERS}]+"
 REVEALING = "revealing"
 REMOVED = "[REDACTED]"
+# Keeps rounding from ruling out a term right at the threshold.
+SLACK = 1e-9
 
 
 def _digits(value: Column) -> Column:
@@ -75,14 +78,13 @@ def stem(term: Column) -> Column:
 class Policy:
     """What to protect, and how strictly.
 
-    A term and an entity occur together if the term lies within ``context`` code points of a mention. The term is
-    revealing if its disclosure reaches ``max_disclosure``.
+    A term and an entity occur together in every document that has both, however far apart. The term is revealing if
+    its disclosure reaches ``max_disclosure``.
     ``names`` are further entities, matched as whole words in any case. ``generalise`` maps a lower-cased term to a
     broader one, for instance through a taxonomy, or to null.
     """
 
     max_disclosure: float = 0.95
-    context: int = 80
     names: Sequence[str] = ()
     generalise: Callable[[Column], Column] = stem
 
@@ -97,19 +99,20 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``personal_spans`` (kind, start, end, replacement) and ``sanitised_text``, replacing any such columns.
 
-    An entity becomes its kind, as in ``[EMAIL]``. A revealing term that stands near its entity is changed throughout
-    that document, under the kind ``revealing``: to its generalisation if that is common enough to stay below the
-    threshold, and else to ``[REDACTED]``. A document that mentions no entity is never changed.
+    An entity becomes its kind, as in ``[EMAIL]``. A revealing term is changed throughout each document that has its
+    entity, under the kind ``revealing``: to its generalisation if that is common enough to stay below the threshold,
+    and else to ``[REDACTED]``. A document that mentions no entity is never changed.
 
     A null text has no spans and stays null. Texts are read whole, spans that start together are in the detectors'
     order, each repeated row counts as a document and is returned, and an empty table stays empty.
     """
-    contexts = _contexts(docs, policy)
-    revealing = _disclosures(docs, contexts, policy).where(F.col("disclosure") >= policy.max_disclosure)
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        holders = _holders(docs, policy)
+        pairs, scores = _evidence(docs, holders, _cohorts(holders), policy, only_credible=True)
+        revealing = written(scores.where(F.col("disclosure") >= policy.max_disclosure))
     replacements = spare_name()
     per_text = (
-        contexts.select("key", "entity", F.explode("terms").alias("term"))
-        .join(sized_lookup(revealing.select("entity", "term", "can_generalise")), ["entity", "term"])
+        pairs.join(revealing, ["cohort", "term"])
         .groupBy("key", "term")
         .agg(F.when(F.every("can_generalise"), policy.generalise(F.col("term"))).otherwise(REMOVED).alias("by"))
         .groupBy("key")
@@ -125,57 +128,82 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     One row per hashed ``entity`` and ``term`` that occur ``together``, with their ``disclosure``.
     """
-    return _disclosures(docs, _contexts(docs, policy), policy)
+    holders = _holders(docs, policy)
+    cohorts = _cohorts(holders)
+    _, scores = _evidence(docs, holders, cohorts, policy, only_credible=False)
+    return cohorts.join(scores, "cohort").select("entity", "term", "together", "disclosure", "can_generalise")
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention: its document, the hash of its ``entity``, and the whole ``terms`` in and around it."""
+def _terms() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
 
-    def context(cut: Cutter, mention: Column) -> Column:
-        first = F.greatest(mention.start - policy.context, F.lit(0))
-        # One more code point on either side shows whether the outermost terms are cut off.
-        window = cut(first, mention.end + policy.context + 2)
-        pieces = F.split(F.lower(window), f"[^{TERM_CHARACTERS}]+")
-        terms = let(pieces, lambda each: F.slice(each, 2, F.greatest(F.size(each) - 2, F.lit(0))))
+
+def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
+    """One row per ``document`` with a mention: its text's ``key``, its hashed ``entities`` and all its ``terms``."""
+
+    def entity(mention: Column) -> Column:
         spelling = F.when(mention.kind.isin("card", "phone"), _digits(mention.value)).otherwise(F.lower(mention.value))
-        return F.struct(F.xxhash64(mention.kind, spelling).alias("entity"), F.array_distinct(terms).alias("terms"))
+        return F.xxhash64(mention.kind, spelling)
 
-    def in_context(found: Column) -> Column:
-        padded = F.concat(F.lit(" "), whole_text(), F.lit(" "))
-        contexts = spans.with_cutter(padded, lambda cut: F.transform(found, lambda each: context(cut, each)))
-        return F.when(F.size(found) > 0, contexts)
+    entities = F.array_distinct(F.transform(spans.find(whole_text(), policy.detectors()), entity))
+    holders = docs.select("text", computed_once(entities).alias("entities")).where(F.size("entities") > 0)
+    document = F.monotonically_increasing_id().alias("document")
+    return written(holders.select(document, text_key().alias("key"), "entities", _terms().alias("terms")))
 
-    mentions = let(spans.find(whole_text(), policy.detectors()), in_context)
-    numbered = docs.select("text", text_key().alias("key"), F.monotonically_increasing_id().alias("document"))
-    return written(numbered.select("key", "document", F.inline(mentions)))
 
+def _cohorts(holders: DataFrame) -> DataFrame:
+    """Each ``entity`` with its number of documents, and a hash of their set as its ``cohort``.
+
+    The entities of a cohort have the same scores, so a long list of addresses is paired with its terms only once.
+    """
+    mentions = holders.select("document", F.explode("entities").alias("entity"))
+    cohort = F.bit_xor(F.xxhash64("document")).alias("cohort")
+    return written(mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), cohort))
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
+
+def _evidence(
+    docs: DataFrame, holders: DataFrame, cohorts: DataFrame, policy: Policy, only_credible: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ``cohort`` and ``term`` in each document, and the scores of the distinct pairs.
+
+    ``only_credible`` leaves out terms too common to reach the threshold even if all the entity's documents had them.
+    """
     total = docs.count()
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
     term_counts = written(
-        docs.select(F.explode(terms).alias("term"))
+        docs.select(F.explode(_terms()).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"), policy.generalise(F.col("term")).alias("broader"))
     )
     # A broader term is at least as common as its commonest member, and discloses at most its own information.
     broader_counts = term_counts.groupBy("broader").agg(F.max("with_term").alias("with_broader"))
-    entity_counts = contexts.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
-    pair_counts = (
-        contexts.select("document", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("together"))
-    )
     information = F.log(total / F.col("with_entity"))
+    reach = F.col("with_entity") * F.exp((1 - policy.max_disclosure) * information + SLACK)
+    cohort = F.struct("cohort", "with_entity", (reach if only_credible else F.lit(total)).alias("reach"))
+    held = (
+        holders.select("document", "key", F.explode("entities").alias("entity"))
+        .join(cohorts, "entity")
+        .groupBy("document", "key")
+        .agg(F.collect_set(cohort).alias("cohorts"))
+    )
+    counted = (
+        holders.select("document", F.explode("terms").alias("term"))
+        .join(term_counts, "term")
+        .groupBy("document")
+        .agg(F.collect_list(F.struct("term", "with_term", "broader")).alias("terms"))
+    )
+    credible = F.filter("terms", lambda each: each.with_term <= F.col("reach"))
+    pairs = held.join(counted, "document").select("key", "terms", F.inline("cohorts"))
+    pairs = written(pairs.select("key", "cohort", "with_entity", F.inline(credible)))
+
     doubt = F.when(F.col("together") == 1, 1 - 1 / F.col("with_entity")).otherwise(0)
     mutual_information = information + F.log(F.col("together") / (F.col("with_term") + doubt))
     is_vague = F.log(total / F.col("with_broader")) < policy.max_disclosure * information
-    return (
-        pair_counts.join(sized_lookup(entity_counts), "entity")
-        .join(term_counts, "term")
+    return pairs, (
+        pairs.groupBy("cohort", "term", "with_entity", "with_term", "broader")
+        .agg(F.count("*").alias("together"))
         .join(sized_lookup(broader_counts), "broader", "left")
         .select(
-            "entity",
+            "cohort",
             "term",
             "together",
             F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0)).alias("disclosure"),

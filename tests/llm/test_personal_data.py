@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -79,6 +80,31 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_documents_stay(spa
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark):
+    filler = "and so on " * 30
+    texts = ["Quenby q@example.org"] * 2 + [f"Quenby {filler}q@example.org"] * 2 + [f"Vexley {filler}192.0.2.7"] * 2
+    rows = by_id(sanitise(documents(spark, texts + [filler] * 30)))
+    masked = ["[REDACTED] [EMAIL]"] * 2 + [f"[REDACTED] {filler}[EMAIL]"] * 2 + [f"[REDACTED] {filler}[IP]"] * 2
+    assert [row.sanitised_text for row in rows] == masked + [filler] * 30
+
+
+def test_revealing_terms_are_those_of_scoring_every_pair(spark):
+    chance = random.Random(0)
+    terms = [{f"w{int(chance.paretovariate(0.4))}" for _ in range(40)} for _ in range(200)]
+    entities = [{f"p{int(chance.paretovariate(0.4))}@example.org" for _ in range(n % 4)} for n in range(200)]
+    counts = Counter(each for own in terms + entities for each in own)
+    together = Counter((entity, term) for own, held in zip(terms, entities) for term in own for entity in held)
+
+    def reveals(term, entity):
+        doubt = 1 - 1 / counts[entity] if together[entity, term] == 1 else 0
+        return 1 + math.log(together[entity, term] / (counts[term] + doubt)) / math.log(200 / counts[entity]) >= 0.7
+
+    texts = [" ".join(sorted(own | held)) for own, held in zip(terms, entities)]
+    for row, own, held in zip(by_id(sanitise(documents(spark, texts), Policy(0.7))), terms, entities, strict=True):
+        found = {row.text[span.start : span.end] for span in row.personal_spans if span.kind == "revealing"}
+        assert found == {term for term in own for entity in held if reveals(term, entity)}
+
+
 def test_listed_names_are_entities_too(spark):
     texts = ["Mara O. Lind of vexhollow", "vexhollow's MARA O. LIND", "Mara O. Lindqvist of town", "of", "s", "town"]
     rows = by_id(sanitise(documents(spark, texts), Policy(names=["Mara O. Lind"])))
