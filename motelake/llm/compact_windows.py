@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from motelake.llm.arrays import GOLDEN, Words, expand, mix, run_hashes
+from motelake.llm.arrays import GOLDEN, Words, bounds_of, expand, mix, run_hashes
 
 PLACE_BITS = np.uint64(32)
 PASSAGES_AT_ONCE = 16_384
@@ -88,6 +88,20 @@ class Passages:
         totals = np.append(np.uint64(0), np.cumsum(self.tokens))
         return (totals[self.starts + self.rule.width] - totals[self.starts]).view(np.int64)
 
+    def count(self, is_marked: np.ndarray) -> np.ndarray:
+        """How many of each passage's tokens are marked."""
+        totals = bounds_of(is_marked)
+        return totals[self.starts + self.rule.width] - totals[self.starts]
+
+    def sizes(self) -> np.ndarray:
+        """The number of distinct tokens in each passage."""
+        width, length = self.rule.width, len(self.tokens) + 1
+        order = np.argsort(self.tokens, kind="stable")
+        is_twin = (np.diff(self.tokens[order]) == 0) & (np.diff(order) < width)
+        first, end = np.maximum(order[1:][is_twin] - width + 1, 0), order[:-1][is_twin] + 1
+        twins = np.cumsum(np.bincount(first, minlength=length) - np.bincount(end, minlength=length))
+        return width - twins[self.starts]
+
     def repeats_of(self, origin: Passages) -> tuple[np.ndarray, np.ndarray]:
         """The first and end word of each passage that is similar enough to one of ``origin``, on the full sets.
 

@@ -6,6 +6,8 @@
 3. The stretches of each pair of documents are merged, cut out of both texts, and verified on their shingle sets.
 4. An origin may hold only a part of a passage and so hide two later copies from each other. The passages that
    verification leaves over in such company are therefore matched once more, exactly.
+5. What is still left is compared with all earlier holders of its signature that could be similar enough, in
+   :mod:`motelake.llm.crowded_passages`.
 """
 
 from __future__ import annotations
@@ -23,12 +25,10 @@ from motelake.llm.arrays import expand, merge_intervals, mix
 from motelake.llm.batches import Chunks, Columns, map_chunks
 from motelake.llm.compact_windows import PassageRule, Passages
 from motelake.llm.corpus import attach, prompt_shuffle_cleanup
+from motelake.llm.crowded_passages import DOCUMENT, PAIR, REPEATS, further_repeats
 from motelake.session import staged, written
 
-# The version, a hash of the text, tells apart rows that share an id.
-DOCUMENT = ("doc_id", "version")
-PAIR = (*DOCUMENT, "origin_id", "origin_version")
-FINDINGS = (*PAIR, "start", "end", "is_repeat", "digest")
+FINDINGS = (*REPEATS, "is_repeat", "digest")
 PAIRS_AT_ONCE = 64
 
 
@@ -49,7 +49,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         with staged(_stretches(texts, rule)) as stretches:
             shared = _in_several_documents(stretches, "signature")
         findings = written(_verified(_excerpts(texts, _candidates(shared)), rule))
-        repeats = findings.where("is_repeat = 1").unionByName(_hidden_repeats(findings.where("is_repeat = 0")))
+        known = findings.where("is_repeat = 1").unionByName(_hidden_repeats(findings.where("is_repeat = 0")))
+        known = written(known.select(*REPEATS))
+        repeats = known.union(further_repeats(texts, shared.where("doc_id > origin_id AND rows > 2"), known, rule))
         found = attach(docs, F.array(F.col("doc_id").cast("long"), version), _per_document(repeats))
 
     recounted = spans.in_code_points(F.col("text"), F.col("repeated_spans"))

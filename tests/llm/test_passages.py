@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from motelake.llm import crowded_passages
 from motelake.llm.compact_windows import PassageRule, Passages, compact_windows
 from motelake.llm.passages import remove_repeated_passages
 from motelake.operators.joins import BROADCAST_LIMIT_SETTING
@@ -82,6 +84,28 @@ def test_no_passage_survives_in_two_documents_even_where_an_earlier_one_quotes_a
             assert holders.setdefault(tuple(words[at : at + 50]), row.doc_id) == row.doc_id
 
 
+@pytest.mark.parametrize("block_bytes", [crowded_passages.BLOCK_BYTES, 400], ids=["one tile", "many tiles"])
+def test_earlier_partial_quotes_hide_no_near_copy(spark, monkeypatch, block_bytes):
+    def signatures(words):
+        passages = Passages.of([" ".join(words).encode()], PassageRule())
+        return {passages.signatures(band)[0][0] for band in range(passages.rule.bands)}
+
+    monkeypatch.setattr(crowded_passages, "BLOCK_BYTES", block_bytes)
+    texts, expected = [], {}
+    for family in range(1, 101):
+        passage = prose(1000 + family, 50)
+        changed = with_changes(passage, [5 + family % 40], family)
+        versions = [passage[:38], passage[6:44], passage[12:], passage, changed]
+        texts += [around(5 * family + n, words) for n, words in enumerate(versions)]
+        if signatures(passage) & signatures(changed):
+            expected[len(texts) - 1] = around(5 * family + 4, [])
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+
+    assert sum(bool(row.repeated_spans) for row in rows[4::5]) >= 95
+    assert {doc_id: rows[doc_id].deduplicated_text for doc_id in expected} == expected
+    assert all((row.doc_id % 5, span.origin_id) == (4, row.doc_id - 1) for row in rows for span in row.repeated_spans)
+
+
 def test_a_passage_is_found_in_an_origin_that_first_quotes_a_part_of_it(spark):
     texts = []
     for pair in range(1, 41):
