@@ -93,9 +93,10 @@ def plan_mix(inventory: Inventory, recipe: Recipe) -> DataFrame:
         .join(per_source, "number")
         .select("number", "shard", "seat", block.alias("block"))
     )
+    # Spark takes the seats to be as few as their shards, and would broadcast a row for every block of the mix.
     taken = (
         _pieces(_with_offsets(rows.where("size > 0"), recipe.seed), recipe)
-        .join(seats, ["number", "block"])
+        .join(seats.hint("merge"), ["number", "block"])
         .groupBy("row")
         .agg(
             F.sum("words").alias("taken"),
@@ -103,7 +104,7 @@ def plan_mix(inventory: Inventory, recipe: Recipe) -> DataFrame:
         )
     )
     filled = {"taken": F.coalesce("taken", F.lit(0)), "pieces": F.coalesce("pieces", F.array())}
-    return rows.join(taken, "row", "left").withColumns(filled).drop("row", "number")
+    return rows.join(taken.hint("merge"), "row", "left").withColumns(filled).drop("row", "number")
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return (
         docs.withColumn(identity, identity_of(text_key()))
         .dropDuplicates([identity])
-        .join(wishes, identity)
+        .join(wishes.hint("merge"), identity)
         .withColumns({"text": text, **{name: F.col(wanted)[name] for name in ("epoch", "taken", "pieces")}})
         .drop(identity, wanted)
     )

@@ -70,6 +70,17 @@ def executed_plan(result: DataFrame) -> str:
     return plan.getvalue().partition("== Initial Plan ==")[0]
 
 
+def broadcast_plans(result: DataFrame) -> list[str]:
+    """The part of the executed plan below each broadcast."""
+    steps = [(len(line) - len(line.lstrip(" :+-")), line) for line in executed_plan(result).splitlines()]
+    plans = []
+    for first, (depth, line) in enumerate(steps):
+        if "BroadcastExchange" in line:
+            end = next((at for at in range(first + 1, len(steps)) if steps[at][0] <= depth), len(steps))
+            plans.append("\n".join(below for _, below in steps[first:end]))
+    return plans
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from motelake.llm.corpus import read_table, with_length
 from motelake.session import written
+from tests.comparing import broadcast_plans
 from tests.llm.building import documents, text, with_clashes
 
 QUESTION = text(900, 25)
@@ -51,3 +52,9 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_the_mixing_stage_broadcasts_no_seats_pieces_or_texts(spark):
+    docs = documents(spark, CLEAN, source=["a", "b"] * 46)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert not [plan for plan in broadcast_plans(mixed) if "Generate" in plan or "text#" in plan]
