@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from motelake.llm.arrays import GOLDEN, Words, bounds_of, expand, mix, run_hashes
 
@@ -136,7 +135,8 @@ class Passages:
         return text, self.words.starts[first] - offsets, self.words.ends[end - 1] - offsets
 
     def _token_rows(self, starts: np.ndarray) -> np.ndarray:
-        return sliding_window_view(self.tokens, self.rule.width)[starts]
+        shape = len(self.tokens) - self.rule.width + 1, self.rule.width
+        return np.ndarray(shape, self.tokens.dtype, self.tokens, strides=self.tokens.strides * 2)[starts]
 
 
 def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,7 +174,8 @@ def _jaccard(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The similarity of the sets in corresponding rows."""
 
     def distinct(rows: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1) + 1
+        rows = np.sort(rows, axis=1)
+        return (rows[:, 1:] != rows[:, :-1]).sum(axis=1) + 1
 
     union = distinct(np.hstack([first, second]))
     return (distinct(first) + distinct(second) - union) / union

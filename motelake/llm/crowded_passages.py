@@ -30,6 +30,8 @@ REPEATS = (*PAIR, "start", "end")
 REGION = (*DOCUMENT, "start")
 # The text on one side of a tile.
 BLOCK_BYTES = 1 << 20
+# The pairs of an origin and a word of an open stretch that are held in memory together.
+CELLS_AT_ONCE = 1 << 17
 # Keeps rounding from ruling out a passage right at the threshold.
 SLACK = 1e-9
 
@@ -198,48 +200,100 @@ def _compare_tile(rows: pa.Table, rule: PassageRule) -> Iterator[tuple[int, ...]
     # Two similar sets have at least this share of the sum of their sizes in common.
     share = rule.threshold / (1 + rule.threshold) - SLACK
 
-    order = np.argsort(theirs.tokens, kind="stable")
-    tokens, holders = theirs.tokens[order], theirs.text_of(order)
-    held_from, held_until = (np.searchsorted(tokens, own.tokens, side) for side in ("left", "right"))
+    holdings = _Holdings(own, theirs)
     earlier = np.searchsorted(their_places[:, 0], own_places[:, 0])
-    first_holders = holders.take(held_from, mode="clip")
-    is_old = (held_from < held_until) & (first_holders < np.repeat(earlier, np.diff(own.words.bounds)))
+    is_old = holdings.first_holders() < np.repeat(earlier, np.diff(own.words.bounds))
     is_credible = own.count(is_old) >= share * (own_sizes + their_sizes.min())
     passage_bounds = np.searchsorted(own.starts, own.words.bounds)
 
     @cache
-    def origin(number: int) -> Passages:
-        return Passages.of([their_texts[number]], rule)
+    def alone(text: bytes) -> Passages:
+        return Passages.of([text], rule)
+
+    def is_near(is_held: np.ndarray, words: np.ndarray, sizes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+        """Whether each passage of ``words`` shares enough distinct shingles, given the ``smallest`` other set."""
+        common = _distinct_sums(is_held, own.tokens[words], rule.width)
+        return common >= share * (sizes + np.maximum(smallest, common))
 
     for number in np.unique(own.text_of(own.starts[is_credible])):
         doc_id, version, offset = own_places[number]
-        low, high = own.words.bounds[number], own.words.bounds[number + 1] - rule.shingle_words + 1
-        token, place = expand(held_until[low:high] - held_from[low:high])
-        is_held = np.zeros((len(their_texts), high - low), bool)
-        is_held[holders[held_from[low + token] + place], token] = True
-
+        words = np.arange(own.words.bounds[number], own.words.bounds[number + 1] - rule.shingle_words + 1)
+        sizes = own_sizes[passage_bounds[number] : passage_bounds[number + 1]]
         is_kept = np.frombuffer(kept[number], bool).copy()
-        is_wanted = _window_sums(is_kept, rule.shingle_words) > 0
-        others = np.flatnonzero(is_held[: earlier[number], is_wanted].any(axis=1))
-        sizes = own_sizes[passage_bounds[number] : passage_bounds[number + 1]] + their_sizes[others, None]
-        is_near = _window_sums(is_held[others], rule.width) >= share * sizes
-        others, is_near = others[has_near := is_near.any(axis=1)], is_near[has_near]
-        if not len(others):
+        is_wanted = (_window_sums(is_kept, rule.shingle_words) > 0) & is_old[words]
+        is_hopeful = is_near(is_old[words], words, sizes, their_sizes.min()) & (_window_sums(is_wanted, rule.width) > 0)
+        if not is_hopeful.any():
             continue
-        # An origin can remove only the shingles that it has of the passages that are near to it.
-        in_reach = is_held[others] & (_window_sums(np.pad(is_near, [(0,), (rule.width - 1,)]), rule.width) > 0)
-        stretch = Passages.of([own_texts[number]], rule)
-        while len(useful := np.flatnonzero(in_reach[:, is_wanted].any(axis=1))):
-            other, in_reach[useful[0]] = others[useful[0]], False
-            first, end = merge_intervals(*stretch.repeats_of(origin(other)))
-            for first_word, end_word, _, start, stop in zip(first, end, *stretch.in_bytes(first, end)):
-                if is_kept[first_word:end_word].any():
-                    is_kept[first_word:end_word] = False
-                    yield doc_id, version, *their_places[other, :2], offset + start, offset + stop
-            is_wanted = _window_sums(is_kept, rule.shingle_words) > 0
+        # Only the words of hopeful passages are looked up. Any other window over them is too large to be near.
+        at = np.flatnonzero(_in_windows(is_hopeful, rule.width))
+        words, is_wanted = words[at], is_wanted[at]
+        sizes = np.where(is_hopeful, sizes, np.inf)[at[: len(at) - rule.width + 1]]
+        waiting, step = holdings.holders(words[is_wanted], earlier[number]), max(CELLS_AT_ONCE // len(words), 1)
+        while len(waiting) and is_wanted.any():
+            others, waiting = waiting[:step], waiting[step:]
+            is_held = holdings.table(others, words)
+            # An origin can remove only the shingles that it has of the passages that are near to it.
+            in_reach = is_held & _in_windows(is_near(is_held, words, sizes, their_sizes[others, None]), rule.width)
+            while len(useful := np.flatnonzero(in_reach[:, is_wanted].any(axis=1))):
+                other, in_reach[useful[0]] = others[useful[0]], False
+                stretch = alone(own_texts[number])
+                first, end = merge_intervals(*stretch.repeats_of(alone(their_texts[other])))
+                for first_word, end_word, _, start, stop in zip(first, end, *stretch.in_bytes(first, end)):
+                    if is_kept[first_word:end_word].any():
+                        is_kept[first_word:end_word] = False
+                        is_wanted &= _window_sums(is_kept, rule.shingle_words)[at] > 0
+                        yield doc_id, version, *their_places[other, :2], offset + start, offset + stop
+
+
+class _Holdings:
+    """Which of ``their`` texts hold the token at each of the ``own`` words.
+
+    A text is listed once for a token, however often it repeats it, so no answer pairs the repetitions of two texts.
+    """
+
+    def __init__(self, own: Passages, theirs: Passages):
+        self._texts = len(theirs.words.bounds) - 1
+        order = np.argsort(theirs.tokens, kind="stable")
+        tokens, holders = theirs.tokens[order], theirs.text_of(order)
+        is_first = np.append(True, (tokens[1:] != tokens[:-1]) | (holders[1:] != holders[:-1]))
+        tokens, self._holders = tokens[is_first], holders[is_first]
+        self._keys = np.searchsorted(tokens, tokens) * self._texts + self._holders
+        self._from = np.searchsorted(tokens, own.tokens)
+        self._counts = np.searchsorted(tokens, own.tokens, "right") - self._from
+
+    def first_holders(self) -> np.ndarray:
+        """For each own word, the first text that holds its token, or the number of texts if none does."""
+        return np.where(self._counts > 0, self._holders.take(self._from, mode="clip"), self._texts)
+
+    def holders(self, words: np.ndarray, before: int) -> np.ndarray:
+        """In order, the texts ``before`` a number that hold the token of any of ``words``, all of which are held."""
+        starts, distinct = np.unique(self._from[words], return_index=True)
+        token, place = expand(self._counts[words[distinct]])
+        return np.flatnonzero(np.bincount(self._holders[starts[token] + place])[:before])
+
+    def table(self, texts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A row for each of ``texts`` that says whether it holds the token of each of ``words``."""
+        keys = self._from[words, None] * self._texts + texts
+        return (self._keys.take(np.searchsorted(self._keys, keys), mode="clip") == keys).T & (self._counts[words] > 0)
 
 
 def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
     """The sum of every ``width`` neighbours along the last axis."""
     totals = np.cumsum(values, axis=-1, dtype=np.int32)
     return totals[..., width - 1 :] - (totals - values)[..., : values.shape[-1] - width + 1]
+
+
+def _distinct_sums(is_marked: np.ndarray, tokens: np.ndarray, width: int) -> np.ndarray:
+    """The number of distinct marked tokens among every ``width`` neighbours. Equal tokens must be marked alike."""
+    order = np.argsort(tokens, kind="stable")
+    is_twin = (tokens[order[1:]] == tokens[order[:-1]]) & (order[1:] - order[:-1] < width)
+    enters, leaves = is_marked.copy(), is_marked.copy()
+    enters[..., order[1:][is_twin]] = leaves[..., order[:-1][is_twin]] = False
+    gone = leaves.cumsum(axis=-1, dtype=np.int32) - leaves
+    return enters.cumsum(axis=-1, dtype=np.int32)[..., width - 1 :] - gone[..., : len(tokens) - width + 1]
+
+
+def _in_windows(is_start: np.ndarray, width: int) -> np.ndarray:
+    """Whether each place along the last axis lies in one of the windows of ``width`` that start where marked."""
+    margin = np.zeros((*is_start.shape[:-1], width - 1), bool)
+    return _window_sums(np.concatenate([margin, is_start, margin], axis=-1), width) > 0

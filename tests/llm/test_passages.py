@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,6 +108,48 @@ def test_earlier_partial_quotes_hide_no_near_copy(spark, monkeypatch, block_byte
     assert all((row.doc_id % 5, span.origin_id) == (4, row.doc_id - 1) for row in rows for span in row.repeated_spans)
 
 
+def tile_of(origins: list[str], later: str, kept: list[bool]) -> pa.Table:
+    """Some origins and, after them, an open stretch of which the ``kept`` words are not removed yet."""
+    sides = [*((each, b"") for each in origins), (later, bytes(kept))]
+    return pa.Table.from_pylist(
+        [
+            {"doc_id": number, "version": 0, "start": 0, "text": each.encode(), "kept": flags, "is_open": bool(flags)}
+            for number, (each, flags) in enumerate(sides)
+        ]
+    )
+
+
+def test_texts_that_repeat_one_word_are_compared_in_little_memory():
+    # The stuttering texts are made up for the test.
+    later = " ".join(["la"] * 1000)
+    tile = tile_of([f"{'la ' * 60}end{number}" for number in range(300)], later, [True] * 1000)
+    tracemalloc.start()
+    try:
+        found = list(crowded_passages._compare_tile(tile, PassageRule()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [(300, 0, 0, 0, 0, len(later))]
+    assert peak < 30e6
+
+
+def test_a_much_repeated_shingle_does_not_make_every_origin_worth_a_comparison(monkeypatch):
+    # The stuttering texts are made up for the test.
+    later, compared, repeats_of = f"{text(1, 20)} {' '.join(['la'] * 30)}", [], Passages.repeats_of
+    monkeypatch.setattr(Passages, "repeats_of", lambda own, origin: compared.append(origin) or repeats_of(own, origin))
+    monkeypatch.setattr(crowded_passages, "CELLS_AT_ONCE", 500)
+    tile = tile_of([*(f"{'la ' * 60}end{number}" for number in range(50)), later], later, [True] * 50)
+    assert list(crowded_passages._compare_tile(tile, PassageRule())) == [(51, 0, 50, 0, 0, len(later.encode()))]
+    assert len(compared) == 1
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 5), min_size=8, max_size=40), st.integers(1, 8))
+def test_a_marked_token_counts_once_in_each_window(tokens, width):
+    expected = [len({1, 3, 5} & set(tokens[at : at + width])) for at in range(len(tokens) - width + 1)]
+    assert crowded_passages._distinct_sums(np.array(tokens) % 2 == 1, np.array(tokens), width).tolist() == expected
+
+
 def test_a_passage_is_found_in_an_origin_that_first_quotes_a_part_of_it(spark):
     texts = []
     for pair in range(1, 41):
