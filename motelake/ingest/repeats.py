@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motelake.functions.clock import time_bucket
 from motelake.functions.nulls import present
 from motelake.functions.ordering import ascending
-from motelake.operators.joins import sized_lookup
+from motelake.operators.joins import sieve, sized_lookup
 from motelake.operators.ranking import first_per_key
 from motelake.operators.sequences import count_sessions
 from motelake.schema import BIGINT, READING_COLUMNS, READING_SCHEMA, combined, schema_of
@@ -44,8 +44,9 @@ def deduplicate(readings: DataFrame, within: timedelta = timedelta(seconds=5)) -
     Rows of one unit and counter value are one transmission while each follows the last ``within`` that
     time; after a longer pause the counter has restarted. Rows that lack either value stand alone.
 
-    The transmissions that have several rows are worked out on three columns. Only their earliest rows are ranked,
-    after each task has dropped its own copies; all other rows just pass a lookup.
+    The transmissions that have several rows are worked out on three columns. A sieve picks the rows that may be
+    part of one, so the others are not shuffled even when there are too many transmissions to broadcast. Only the
+    earliest rows are ranked, after each task has dropped its own copies.
     """
     sessions = count_sessions(readings.where(present(*_FRAME)), _FRAME, within).where(F.col("events") > 1)
     # With the minute in the key, a row meets only a few transmissions even if its counter is stuck.
@@ -57,14 +58,16 @@ def deduplicate(readings: DataFrame, within: timedelta = timedelta(seconds=5)) -
         F.col("minute") == time_bucket(_MINUTE),
         F.col("time").between(F.col("start"), F.col("end")),
     ]
-    alone = readings.join(repeated, is_part, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
-    earliest = readings.join(repeated, is_part).where(F.col("time") == F.col("start"))
+    doubtful, alone = sieve(readings, [*map(F.col, _FRAME), time_bucket(_MINUTE)], repeated.select("frame.*", "minute"))
+    earliest = doubtful.join(repeated, is_part, "left").where(F.col("time") == F.coalesce("start", "time"))
 
     instant = [*_FRAME, "time"]
     by_precedence = dict.fromkeys([*TRANSMISSION_COLUMNS, *readings.columns])
     tie_breakers = [column for column in by_precedence if column not in (*instant, "rssi")]
-    candidates = earliest.select(*readings.columns, F.col("events").alias("copies"))
-    return alone.unionByName(first_per_key(candidates, instant, [F.desc_nulls_last("rssi"), *ascending(*tie_breakers)]))
+    once = F.lit(1).cast("bigint")
+    candidates = earliest.select(*readings.columns, F.coalesce("events", once).alias("copies"))
+    best = first_per_key(candidates, instant, [F.desc_nulls_last("rssi"), *ascending(*tie_breakers)])
+    return alone.withColumn("copies", once).unionByName(best)
 
 
 def write_clean_table(store: SensorStore, readings: DataFrame | None = None) -> Table:

@@ -14,6 +14,8 @@ from motelake.session import checkpoint, prepare
 
 BROADCAST_LIMIT_SETTING = "spark.motelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+# A sieve has at most 2 ** _SIEVE_BITS words of 64 bits.
+_SIEVE_BITS = 19
 
 
 def sized_lookup(lookup: DataFrame) -> DataFrame:
@@ -30,6 +32,22 @@ def sized_lookup(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 
+def sieve(rows: DataFrame, key: Sequence[Column], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those whose ``key`` may be a row of ``wanted``, and the rest.
+
+    The wanted keys, which must have the same types, are broadcast as a Bloom filter of bounded size. The more there
+    are, the more other rows land in the first part. A key with a null always lands in the second.
+    """
+    word = F.shiftright("_hash", 64 - _SIEVE_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
+    words = F.broadcast(checkpoint(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    is_whole = ~F.array_contains(F.array(*(part.isNull() for part in key)), True)
+    hashed = rows.withColumn("_hash", F.when(is_whole, F.xxhash64(*key)))
+    passes = [F.col("_word") == word, F.col("_bits").bitwiseAND(bits) == bits]
+    return tuple(hashed.join(words, passes, how).drop("_hash", "_word", "_bits") for how in ("inner", "left_anti"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join on ``keys`` in which null matches null. Keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}

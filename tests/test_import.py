@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from motelake.ingest import radio
 from motelake.ingest.importer import ImportStopped, import_lines, import_log, merge_lines, quarantine
 from motelake.ingest.repeats import deduplicate
+from motelake.operators import joins
 from motelake.schema import LOG_LINE_SCHEMA
 from motelake.sources.files import list_names
 from motelake.sources.logs import read_log
 from motelake.store import Mark, SensorStore
 from tests.building import at, frame, log_lines, readings, series, table_of
-from tests.comparing import assert_same_rows, records, rows
+from tests.comparing import assert_same_rows, executed_plan, records, rows
 
 
 def test_lines_are_numbered_per_file_across_splits(spark, tmp_path_factory, tmp_path, configure):
@@ -133,3 +134,15 @@ def test_a_transmission_lasts_while_rows_follow_within_five_seconds(spark):
     given += [{"time": at(seconds=-2), "rssi": -40}, {"time": at(seconds=-2)}] + [{"frame_counter": None}] * 2
     kept = deduplicate(readings(spark, given, dev_eui="u", frame_counter=7)).select("time", "rssi", "copies")
     assert_same_rows(kept, [(at(seconds=-2), -40, 5), (at(seconds=13.000001), -50, 1)] + [(at(), None, 1)] * 2)
+
+
+@pytest.mark.parametrize("sieve_bits", [19, 1], ids=["roomy sieve", "crowded sieve"])
+def test_single_readings_stay_out_of_a_join_too_large_to_broadcast(spark, configure, monkeypatch, sieve_bits):
+    configure({joins.BROADCAST_LIMIT_SETTING: "0"})
+    monkeypatch.setattr(joins, "_SIEVE_BITS", sieve_bits)
+    given = [{"frame_counter": number} for number in [*range(300), *range(100), None, None]]
+    kept = deduplicate(readings(spark, given, dev_eui="u"))
+    expected = [(number, 2 if number < 100 else 1) for number in range(300)] + [(None, 1)] * 2
+    assert_same_rows(kept.select("frame_counter", "copies"), expected)
+    anti_joins = [step for step in executed_plan(kept).splitlines() if "LeftAnti" in step]
+    assert anti_joins and all("BroadcastHashJoin" in step for step in anti_joins)
