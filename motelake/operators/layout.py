@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from motelake.session import moved_to, session_with
+
+# A write without a shuffle may have this many files open in a task, and must put this many rows in the average file.
+OPEN_FILES = 32
+FILE_ROWS = 5000
+
 
 def computed_once(value: Column) -> Column:
     """Select a costly ``value`` so that later filters use the result instead of repeating the work.
@@ -32,6 +38,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Lay ``rows`` out for a write that is partitioned by ``key``, after one pass over that column.
+
+    If their partitions hold many rows of few values, as those of a long log do of days, they go straight into the
+    files, neither shuffled nor sorted. Rows that are few or scattered are shuffled, so as not to make many small files.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("_task"), key).groupBy("_task", key).count()
+    files, tasks, total = pieces.agg(F.count("*"), F.count_distinct("_task"), F.sum("count")).first()
+    if not files or files > OPEN_FILES * tasks or total < FILE_ROWS * files:
+        return rows.hint("rebalance", key)
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+    return moved_to(rows, session_with(rows.sparkSession, unsorted))
+
+
 def sorted_rows(df: DataFrame, order: Sequence[Column], rare: bool = False) -> DataFrame:
     """Sort unaggregated rows, of which any number may be exact copies.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from motelake.sources import files
@@ -52,6 +53,26 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that is set up like ``spark`` but for ``settings``, which thus reach no job that runs meanwhile."""
+    other = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+        # A reused session also lists the startup settings that came too late for it, and Spark refuses those.
+        with suppress(AnalysisException):
+            other.conf.set(key, value)
+    return other
+
+
+def moved_to(df: DataFrame, other: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application. Nothing is computed."""
+    name = f"moving_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return other.table(f"{other.conf.get('spark.sql.globalTempDatabase')}.{name}").select("*")
+    finally:
+        other.catalog.dropGlobalTempView(name)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, where it outlives any executor."""
     _checkpoint_root(df.sparkSession)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motelake.functions.clock import as_utc
+from motelake.operators.layout import gathered
 from motelake.schema import HOURLY_SCHEMA, LATEST_COLUMNS, ORIGIN_SCHEMA, READING_SCHEMA, combined
 from motelake.session import scratch_folder
 from motelake.sources import files
 from motelake.store.listings import Mark
-from motelake.store.table import Table
+from motelake.store.table import DAY_COLUMN, Table
 
 READINGS_TABLE = "sensor_data"
 HOURLY_TABLE = "sensor_data_hourly"
@@ -116,8 +117,9 @@ class SensorStore:
         """Add readings, however late or repeated, each to the chunk of its day.
 
         A difference from the table's schema that :meth:`fitted` leaves, or a null time, is refused and stores nothing.
+        The times are read once beforehand, so that a large load that comes day by day need not be shuffled.
         """
-        return self.readings.append(self.fitted(readings), mark)
+        return self.readings.append(self.fitted(readings), mark, lambda rows: gathered(rows, DAY_COLUMN))
 
     def fitted(self, readings: DataFrame) -> DataFrame:
         """The readings without arrival columns, and with origin columns exactly if the store tracks them."""

@@ -132,11 +132,13 @@ class Table:
 
         return listings.earlier_paths(self.spark, self.path) + unused(f"{self.path}/data", self._paths(self.folders()))
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
-        """Add ``rows``. If ``mark`` has been reached before, add nothing and return false."""
+    def append(
+        self, rows: DataFrame, mark: Mark | None = None, arrange: Callable[[DataFrame], DataFrame] | None = None
+    ) -> bool:
+        """Add ``rows``, laid out as by :meth:`write`. If ``mark`` has been reached, add nothing and return false."""
         if self.listing().has(mark):
             return False
-        self.publish(self.write(rows), mark=mark)
+        self.publish(self.write(rows, arrange=arrange), mark=mark)
         return True
 
     def overwrite(self, rows: DataFrame) -> None:

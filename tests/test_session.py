@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from motelake.session import checkpoint, prepare, scratch_folder, side_by_side, written
+from motelake.session import checkpoint, moved_to, prepare, scratch_folder, session_with, side_by_side, written
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -39,3 +39,12 @@ def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+def test_rows_move_to_a_session_whose_own_settings_stay_there(spark, configure):
+    inherited, own = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    configure({inherited: "5"})
+    moved = moved_to(spark.range(3), session_with(spark, {own: "7"}))
+    assert [moved.sparkSession.conf.get(key) for key in (inherited, own)] == ["5", "7"]
+    assert spark.conf.get(own, None) is None
+    assert [row.id for row in moved.collect()] == [0, 1, 2]

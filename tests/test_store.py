@@ -146,3 +146,15 @@ def test_a_hot_day_is_written_by_several_tasks(spark, store, configure):
     table = store.side_table("values", schema_of(time=TIMESTAMP, key=STRING), "time")
     table.append(spark.range(0, 20_000, 1, 8).selectExpr("timestamp_seconds(0) AS time", "md5(string(id)) AS key"))
     assert len(table.read().inputFiles()) > 3
+
+
+@pytest.mark.parametrize(("day", "expected_files"), [("id div 20000", 4), ("id % 20", 20)], ids=["log", "scattered"])
+def test_a_large_load_is_shuffled_only_if_its_days_are_scattered(spark, store, day, expected_files):
+    times = spark.range(0, 40_000, 1, 4).selectExpr(f"timestamp_seconds(({day}) * 86400 + id) AS time")
+    given = times.crossJoin(F.broadcast(readings(spark, [{}]).drop("time")))
+    settings = spark.conf.getAll
+    store.append(given)
+    assert len(store.readings.read().inputFiles()) == expected_files
+    assert store.readings.read().exceptAll(given).isEmpty() and store.readings.read().count() == 40_000
+    assert store.readings.read(with_day=True).where("chunk_date != to_date(time)").isEmpty()
+    assert spark.conf.getAll == settings
