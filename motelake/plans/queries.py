@@ -60,13 +60,27 @@ LEFT JOIN (
 ) day ON day.device_name <=> week.device_name
 """
 
+# A join and ORDER BY would each shuffle every reading. One shuffle into ascending ranges of hours brings each to its
+# bucket, and sorting within the ranges then orders the whole result.
 READINGS_IN_THEIR_HOUR = """
-SELECT time, to_date(time) AS day, raw.device_name, raw.dev_place, frequency, adr, vdd, temperature, raw_object,
-       reading_count AS hour_readings, avg_temperature AS hour_avg_temperature
-FROM sensor_data raw
-JOIN sensor_data_hourly hourly
-    ON hour = date_trunc('hour', time) AND hourly.device_name <=> raw.device_name AND hourly.dev_place <=> raw.dev_place
-ORDER BY time
+WITH both_tables AS (
+    SELECT date_trunc('hour', time) AS hour, device_name, dev_place, NULL AS reading_count, NULL AS avg_temperature,
+           time, frequency, adr, vdd, temperature, raw_object
+    FROM sensor_data
+    UNION ALL
+    SELECT hour, device_name, dev_place, reading_count, avg_temperature, NULL, NULL, NULL, NULL, NULL, NULL
+    FROM sensor_data_hourly
+),
+in_buckets AS (
+    SELECT *, max(reading_count) OVER bucket AS hour_readings, max(avg_temperature) OVER bucket AS hour_avg_temperature
+    FROM (SELECT /*+ REPARTITION_BY_RANGE(hour) */ * FROM both_tables)
+    WINDOW bucket AS (PARTITION BY hour, device_name, dev_place)
+)
+SELECT time, to_date(time) AS day, device_name, dev_place, frequency, adr, vdd, temperature, raw_object,
+       hour_readings, hour_avg_temperature
+FROM in_buckets
+WHERE reading_count IS NULL
+SORT BY time
 """
 
 

@@ -9,8 +9,12 @@ import pytest
 from motelake.analytics import queries as analytics
 from motelake.ingest.frames import parse_frames, readings_of
 from motelake.ingest.repeats import deduplicate
+from motelake.plans.queries import READINGS_IN_THEIR_HOUR
+from motelake.plans.views import run_sql
+from motelake.rollups.hourly import rebuild_hourly
 from motelake.sources import dataset
-from tests.comparing import data_dir, executed_plan
+from tests.building import at, readings
+from tests.comparing import data_dir, executed_plan, rows
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +75,14 @@ def test_filters_do_not_repeat_the_parsing_of_a_line(spark):
     plan = executed_plan(frames.where("rssi < -100 AND temperature > 0"))
     # Two typed parses for every line; for a doubtful one, a strict parse and two for the spelling of its texts.
     assert (plan.count("from_json("), plan.count("parseJson(")) == (4, 1)
+
+
+def test_readings_meet_their_hour_and_get_in_order_with_one_shuffle(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    values = [(70, None, None), (30, "", 5.0), (20, None, 1.0), (40, None, 2.0), (10, "a", 7.0)]
+    given = [{"time": at(minutes=minute), "device_name": name, "temperature": value} for minute, name, value in values]
+    store.append(readings(spark, given))
+    rebuild_hourly(store)
+    result = run_sql(store, READINGS_IN_THEIR_HOUR)
+    assert [row[-2:] for row in rows(result)] == [(1, 7.0), (2, 1.5), (1, 5.0), (2, 1.5), (1, None)]
+    assert executed_plan(result).count("Exchange") == 1
