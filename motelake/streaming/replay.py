@@ -13,6 +13,9 @@ from motelake.session import scratch_folder
 
 StartJob = Callable[[str, str], StreamingQuery]
 
+# A compressed file is read by one task, so none is to be long.
+LOG_FILE_LINES = 100_000
+
 
 def deliveries(recording: DataFrame, position: Column, count: int) -> list[DataFrame]:
     """Cut all of ``recording`` into up to ``count`` parts of about equal size, in order of a numeric ``position``."""
@@ -30,12 +33,13 @@ def replay(recording: DataFrame, position: Column, start_job: StartJob, count: i
 
     ``start_job(folder, checkpoint_dir)`` starts a run that ends once it has read what is there, so every
     delivery but the first is handled by a job that has resumed from its checkpoint. Deliveries are Parquet files,
-    or with ``as_log`` text files of the column ``line``.
+    or with ``as_log`` gzipped text files of the column ``line``.
     """
     root = scratch_folder(recording.sparkSession, "replay")
     for delivery in deliveries(recording, position, count):
         if as_log:
-            delivery.select("line").write.mode("append").text(f"{root}/inbox")
+            writer = delivery.select("line").write.mode("append").option("maxRecordsPerFile", LOG_FILE_LINES)
+            writer.text(f"{root}/inbox", compression="gzip")
         else:
             delivery.write.parquet(f"{root}/inbox", mode="append")
         finish(start_job(f"{root}/inbox", f"{root}/checkpoint"))

@@ -11,9 +11,9 @@ from motelake.plans.reports import run_report
 from motelake.rollups.hourly import hourly_rollup, rebuild_hourly
 from motelake.rollups.latest import latest_table
 from motelake.streaming import events, loading, windows
-from motelake.streaming.replay import deliveries, finish
+from motelake.streaming.replay import deliveries, finish, replay
 from motelake.streaming.sources import arrival_stream, log_file_stream
-from tests.building import arrivals, at, frame, readings, series
+from tests.building import arrivals, at, frame, log_lines, readings, series
 from tests.comparing import assert_same_rows, rows
 
 STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
@@ -188,3 +188,15 @@ def test_battery_status_is_remembered_across_a_failure(store, deliver, stopped_b
     deliver(events.start_battery_changes, voltages((3, 3000), (5, 3500), (6, 3200), arrived=6))
     changes = events.battery_change_table(store).read().select("arrival_id", "previous_status", "battery_status")
     assert_same_rows(changes, [(0, None, "Good"), (2, "Good", "Fair"), (6, "Fair", "Low")])
+
+
+def test_a_replayed_log_lands_compressed_and_is_imported_whole(spark, store):
+    lines, landed = [frame(at(seconds=number)) for number in range(600)], []
+
+    def follow(folder, checkpoint_dir):
+        landed.append(spark.read.load(folder, format="binaryFile").agg(F.sum("length")).first()[0])
+        return loading.start_import(log_file_stream(spark, folder), store, checkpoint_dir)
+
+    replay(log_lines(spark, lines), F.col("line_id"), follow, count=1, as_log=True)
+    assert landed[0] < sum(map(len, lines)) / 4
+    assert_same_rows(store.readings.read().select("time"), [(at(seconds=number),) for number in range(600)])
