@@ -22,7 +22,7 @@ import motelake
 from motelake.functions.clock import SECOND, as_utc, is_one_of
 from motelake.maintenance.compaction import uncompacted_sizes, write_compacted
 from motelake.schema import combined, schema_of
-from motelake.session import checkpoint, prepare, side_by_side
+from motelake.session import checkpoint, prepare, session_with, side_by_side
 from motelake.sources import files
 from motelake.store import DAY_COLUMN, SensorStore, Table
 from motelake.store.listings import Folder, Listing
@@ -33,6 +33,8 @@ logger = logging.getLogger(__name__)
 KEEP_BACKUPS_FOR = timedelta(days=7)
 
 _MANIFEST = "manifest.json"
+# The part of a copy that one task restores. It sorts those rows, which take about 15 times as much room in memory.
+_PIECE_BYTES = 16 * 1024 * 1024
 _SUMMARY_SCHEMA = """tables array<struct<
     table_name: string, row_count: bigint, first_date: date, last_date: date, devices: bigint, backup_bytes: bigint
 >>"""
@@ -147,7 +149,8 @@ def restore_store(spark: SparkSession, backup_path: str, store_root: str, confir
     backup.check()
 
     tables = {name: _table_like(backup, name, store_root) for name in backup.tables}
-    writes = [partial(_write_back, backup, name, table) for name, table in tables.items()]
+    in_pieces = Backup(session_with(spark, {"spark.sql.files.maxPartitionBytes": str(_PIECE_BYTES)}), backup_path)
+    writes = [partial(_write_back, in_pieces, name, table) for name, table in tables.items()]
     written = dict(zip(tables, side_by_side(spark, *writes)))
     store = SensorStore(spark, store_root)
     for name, table in store.tables().items():
@@ -230,7 +233,7 @@ def _write_back(backup: Backup, name: str, table: Table) -> list[Folder]:
 def _copy_table(name: str, table: Table, listing: Listing, path: str) -> dict:
     """Copy one version of a table without a shuffle, read the copy back, and return its manifest entry."""
     rows = table.read(listing.folders, with_day=True)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.option("parquet.block.size", _PIECE_BYTES // 2).parquet(path, compression="zstd")
     stored_files = table.spark.read.load(path, format="binaryFile")
     statistics, expected_rows, size = side_by_side(
         table.spark,

@@ -298,3 +298,15 @@ def test_verification_pairs_equal_rows_one_to_one(spark, store, tmp_path):
         (1, 0, 1, 0, False),
         (0, 1, 0, 1, False),
     ]
+
+
+def test_a_restore_takes_a_large_copy_in_pieces(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(backup, "_PIECE_BYTES", 40_000)
+    values = spark.range(0, 100_000, 1, 1).selectExpr("hash(id) AS value")
+    table = store.side_table("values", schema_of(value=INT))
+    table.append(values, arrange=lambda unshuffled: unshuffled)
+    made = backup.backup_store(store, str(tmp_path / "backups"))
+    backup.restore_store(spark, made.path, store.root, confirm=True)
+    sizes = [pq.read_metadata(path).num_rows for path in files_of(table)]
+    assert sum(sizes) == 100_000 and max(sizes) < 25_000
+    assert table.read().exceptAll(values).isEmpty()
