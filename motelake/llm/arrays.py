@@ -86,6 +86,19 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(combined)
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of unsigned 64-bit hashes, which is much faster once they are nearly in order."""
+    order = _rough_order(hashes)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def sorted_search(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``np.searchsorted`` of unsigned 64-bit hashes, which is much faster when they are looked up nearly in order."""
+    order, found = _rough_order(hashes), np.empty(len(hashes), np.int64)
+    found[order] = np.searchsorted(ordered, hashes[order])
+    return found
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several consecutive groups begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -123,3 +136,9 @@ def code_points_before(data: bytes, positions: np.ndarray) -> np.ndarray:
     """Turn byte positions in UTF-8 ``data`` into positions in code points."""
     continuations = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 0b10)
     return positions - np.searchsorted(continuations, positions)
+
+
+def _rough_order(hashes: np.ndarray) -> np.ndarray:
+    """The order by upper bits and then by position: a plain sort with the positions in place of the lowest bits."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    return (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)

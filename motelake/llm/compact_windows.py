@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from motelake.llm.arrays import GOLDEN, Words, bounds_of, expand, mix, run_hashes
+from motelake.llm.arrays import GOLDEN, Words, bounds_of, expand, mix, run_hashes, sorted_search, stable_order
 
 PLACE_BITS = np.uint64(32)
 PASSAGES_AT_ONCE = 16_384
@@ -49,11 +50,27 @@ class Passages:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[bytes], rule: PassageRule) -> Passages:
-        """All shortest passages of the texts."""
+    def of(cls, texts: Sequence[bytes], rule: PassageRule, groups: np.ndarray | None = None) -> Passages:
+        """All shortest passages of the texts. Texts of different ``groups``, if given, have no token in common."""
         words = Words.of(texts)
-        text, place = expand(np.maximum(np.diff(words.bounds) - rule.min_words + 1, 0))
-        return cls(rule, words, run_hashes(words.hashes(), rule.shingle_words), words.bounds[text] + place)
+        hashes, lengths = words.hashes(), np.diff(words.bounds)
+        if groups is not None:
+            hashes ^= np.repeat(mix(groups.view(np.uint64)), lengths)
+        text, place = expand(np.maximum(lengths - rule.min_words + 1, 0))
+        return cls(rule, words, run_hashes(hashes, rule.shingle_words), words.bounds[text] + place)
+
+    def only(self, text: int) -> Passages:
+        """The passages of one text, without the tokens that reach into the next."""
+        words, (first, end) = self.words, self.words.bounds[text : text + 2]
+        edges = words.starts[first:end], words.ends[first:end]
+        words = Words(words.data, words.offsets[text : text + 2], *edges, np.array([0, end - first]))
+        tokens = self.tokens[first : end - self.rule.shingle_words + 1]
+        return Passages(self.rule, words, tokens, np.arange(end - first - self.rule.min_words + 1))
+
+    @cached_property
+    def order(self) -> np.ndarray:
+        """The words by their token, and those of one token from first to last."""
+        return stable_order(self.tokens)
 
     def signatures(self, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each signature that passages have in a band, with the first and end word of the stretch that holds them.
@@ -94,9 +111,10 @@ class Passages:
 
     def sizes(self) -> np.ndarray:
         """The number of distinct tokens in each passage."""
-        width, length = self.rule.width, len(self.tokens) + 1
-        order = np.argsort(self.tokens, kind="stable")
+        width, length, order = self.rule.width, len(self.tokens) + 1, self.order
         is_twin = (np.diff(self.tokens[order]) == 0) & (np.diff(order) < width)
+        if not is_twin.any():
+            return np.full(len(self.starts), width)
         first, end = np.maximum(order[1:][is_twin] - width + 1, 0), order[:-1][is_twin] + 1
         twins = np.cumsum(np.bincount(first, minlength=length) - np.bincount(end, minlength=length))
         return width - twins[self.starts]
@@ -107,21 +125,29 @@ class Passages:
         A passage is lined up with the origin by a shingle that both have. It is trimmed to its outermost shared
         shingles, so that the words next to a repeat are not taken for a part of it.
         """
-        width = self.rule.width
-        distinct, first_places = np.unique(origin.tokens, return_index=True)
-        nearest = np.minimum(np.searchsorted(distinct, self.tokens), len(distinct) - 1)
-        shared = np.flatnonzero(distinct[nearest] == self.tokens)
-        low, high = np.searchsorted(shared, self.starts), np.searchsorted(shared, self.starts + width) - 1
-
-        is_repeat = np.isin(self.digests(), origin.digests(), kind="sort")
+        width, threshold = self.rule.width, self.rule.threshold
+        nearest = np.searchsorted(origin.tokens[origin.order], self.tokens[self.order])
+        first_places = np.empty(len(self.tokens), np.int64)
+        first_places[self.order] = origin.order.take(nearest, mode="clip")
+        is_shared = origin.tokens[first_places] == self.tokens
+        shared, shared_before = np.flatnonzero(is_shared), bounds_of(is_shared)
+        low, high = shared_before[self.starts], shared_before[self.starts + width] - 1
+        counts, sizes, their_sizes = high - low + 1, self.sizes(), origin.sizes()
+        is_hopeful = _best_similarity(counts, sizes, their_sizes.min()) >= threshold
+
+        is_repeat = counts == width
+        digests, their_digests = self.digests()[is_repeat].view(np.uint64), np.sort(origin.digests().view(np.uint64))
+        is_repeat[counts == width] = their_digests.take(sorted_search(their_digests, digests), mode="clip") == digests
         for anchors in ((low + high) // 2, low, high):
-            doubtful = np.flatnonzero(~is_repeat & (high - low + 1 >= self.rule.threshold * width))
+            doubtful = np.flatnonzero(~is_repeat & is_hopeful & (counts >= threshold * width))
             for begin in range(0, len(doubtful), PASSAGES_AT_ONCE):
                 some = doubtful[begin : begin + PASSAGES_AT_ONCE]
                 anchor = shared[anchors[some]]
-                lined_up = first_places[nearest[anchor]] - (anchor - self.starts[some])
-                theirs = origin._token_rows(_nearest(origin.starts, lined_up))
-                is_repeat[some] = _jaccard(self._token_rows(self.starts[some]), theirs) >= self.rule.threshold
+                other = _nearest(origin.starts, first_places[anchor] - (anchor - self.starts[some]))
+                is_in_reach = _best_similarity(counts[some], sizes[some], their_sizes[other]) >= threshold
+                some, other = some[is_in_reach], other[is_in_reach]
+                rows = self._token_rows(self.starts[some]), origin._token_rows(origin.starts[other])
+                is_repeat[some] = _are_similar(*rows, sizes[some], sizes[some] + their_sizes[other], threshold)
         return shared[low[is_repeat]], shared[high[is_repeat]] + self.rule.shingle_words
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
@@ -167,15 +193,24 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
 
 
 def _nearest(choices: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return choices[np.searchsorted((choices[:-1] + choices[1:]) / 2, wanted)]
+    """The position of the nearest of the sorted ``choices``; of two that are as near, the first."""
+    after = np.minimum(np.searchsorted(choices, wanted), len(choices) - 1)
+    return after - ((after > 0) & (choices[after - 1] + choices[after] >= 2 * wanted))
+
 
+def _best_similarity(shared: np.ndarray, sizes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+    """The most that sets of these ``sizes``, with so many ``shared`` tokens, resemble one of at least ``smallest``."""
+    common = np.minimum(shared, sizes)
+    return common / (sizes + np.maximum(smallest - common, 0))
 
-def _jaccard(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The similarity of the sets in corresponding rows."""
 
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        rows = np.sort(rows, axis=1)
-        return (rows[:, 1:] != rows[:, :-1]).sum(axis=1) + 1
+def _are_similar(own: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, total: np.ndarray, least: float) -> np.ndarray:
+    """Whether the sets in corresponding rows reach a Jaccard similarity, given the own ``sizes`` and both in ``total``.
 
-    union = distinct(np.hstack([first, second]))
-    return (distinct(first) + distinct(second) - union) / union
+    Tokens that agree in place usually prove it, so only the other rows are sorted.
+    """
+    common = np.count_nonzero(own == theirs, axis=1) - (own.shape[1] - sizes)
+    unproven = np.flatnonzero(common / (total - common) < least)
+    both = np.sort(np.hstack([own[unproven], theirs[unproven]]), axis=1)
+    common[unproven] = total[unproven] - np.count_nonzero(both[:, 1:] != both[:, :-1], axis=1) - 1
+    return common / (total - common) >= least

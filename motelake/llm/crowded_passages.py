@@ -3,11 +3,13 @@
 1. A signature is *unsettled* while one of its later holders has a stretch that the known repeats do not cover.
 2. A passage can repeat, or be repeated, only if most of its shingles occur in other documents. That rules out texts
    that merely share a line. It is *open* if most occur in earlier ones, and some of those are not removed yet.
-3. Every open stretch meets every distinct stretch of its signature, in tiles of bounded size.
+3. Every open stretch meets every distinct stretch of its signature, in tiles of bounded size. Stretches overlap many
+   times over, so they go by their place until it is known which of them a tile needs, and only those are cut out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -15,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from motelake.llm import spans
-from motelake.llm.arrays import bounds_of, expand, merge_intervals
+from motelake.llm.arrays import Words, bounds_of, expand, merge_intervals, mix, sorted_search, stable_order
 from motelake.llm.batches import Chunks, Columns, as_bytes, map_chunks
 from motelake.llm.compact_windows import PassageRule, Passages
 from motelake.operators.joins import sized_lookup
@@ -30,6 +33,9 @@ REPEATS = (*PAIR, "start", "end")
 REGION = (*DOCUMENT, "start")
 # The text on one side of a tile.
 BLOCK_BYTES = 1 << 20
+# Most tiles have just a few stretches, so they are compared in bundles with about this much text.
+BUNDLE_BYTES = 1 << 19
+STRETCHES_AT_ONCE = 4096
 # The pairs of an origin and a word of an open stretch that are held in memory together.
 CELLS_AT_ONCE = 1 << 17
 # Keeps rounding from ruling out a passage right at the threshold.
@@ -41,7 +47,8 @@ def further_repeats(texts: DataFrame, later: DataFrame, known: DataFrame, rule:
     covered = known.groupBy(*DOCUMENT).agg(spans.merged(F.collect_list(F.struct("start", "end"))).alias("covered"))
     covered = written(covered)
     regions = written(_unsettled_regions(texts, later, covered))
-    return _uncovered(_tile_repeats(written(_credible_stretches(regions, rule)), rule), covered).select(*REPEATS)
+    sides = written(_tile_sides(written(_credible_stretches(regions, rule))))
+    return _uncovered(_tile_repeats(regions, sides, rule), covered).select(*REPEATS)
 
 
 def _uncovered(stretches: DataFrame, covered: DataFrame) -> DataFrame:
@@ -74,51 +81,53 @@ def _first_places(regions: DataFrame, rule: PassageRule) -> DataFrame:
     """Per region, the places of the shingles that are ``new`` there, and of those that stay its document's ``own``."""
 
     def tokens(chunks: Chunks) -> Iterator[Columns]:
+        """Each token once per chunk, with its first place and its last document there."""
         for rows, chunk in chunks:
             passages = Passages.of(chunk, rule)
             bounds = passages.words.bounds
             text, place = expand(np.maximum(np.diff(bounds) - rule.shingle_words + 1, 0))
-            owners = {name: rows[name].take(text) for name in REGION}
-            yield {"token": passages.tokens[bounds[text] + place].view(np.int64), "place": place, **owners}
-
+            found = passages.tokens[bounds[text] + place]
+            order = stable_order(found)
+            is_first = np.append(True, np.diff(found[order]) != 0)
+            first, last = order[is_first], order[np.roll(is_first, -1)]
+            owners = {name: rows[name].take(text[first]) for name in (*REGION, "rank")}
+            last_id = rows["doc_id"].take(text[last])
+            yield {"token": found[first].view(np.int64), "place": place[first], "last_id": last_id, **owners}
+
+    # With one number for the order of regions, Spark aggregates by hash. For the least struct it would sort, twice.
+    ranked = regions.drop("covered").orderBy(*REGION).withColumn("rank", F.monotonically_increasing_id())
+    of_first = (F.min_by(name, "rank").alias(name) for name in ("version", "start", "place"))
+    schema = "token long, doc_id long, version long, start int, place int, rank long, last_id long"
     return (
-        map_chunks(regions.drop("covered"), tokens, "token long, doc_id long, version long, start int, place int")
+        map_chunks(ranked, tokens, schema)
+        .repartition("token")
         .groupBy("token")
-        .agg(F.min(F.struct(*REGION, "place")).alias("first"), F.max("doc_id").alias("last_id"))
-        .select("first.*", "last_id")
+        .agg(F.min("doc_id").alias("doc_id"), *of_first, F.max("last_id").alias("last_id"))
         .groupBy(*REGION)
         .agg(F.collect_list("place").alias("new"), F.expr("collect_list(if(doc_id = last_id, place, null)) AS own"))
     )
 
 
 def _credible_stretches(regions: DataFrame, rule: PassageRule) -> DataFrame:
-    """By ``signature``, the stretches of passages that others share enough of, and whether each ``is_open``."""
-    most_missing = (1 - rule.threshold) * rule.width + SLACK
+    """By ``signature``, the stretches of passages that others share enough of, and whether each ``is_open``.
 
-    def flat(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        return expand(column.value_lengths().fill_null(0).to_numpy())[0], column.flatten()
+    A stretch is given by its region, its ``offset`` there and ``length`` in bytes, and a ``digest`` of those bytes.
+    """
+    most_missing = (1 - rule.threshold) * rule.width + SLACK
 
     def mostly_shared(passages: Passages, unshared: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The passages that have few enough of the ``unshared`` places, and all other places."""
-        text, place = flat(unshared)
+        text, place = _flat(unshared)
         is_missing = np.zeros(len(passages.tokens), bool)
         is_missing[passages.words.bounds[text] + place.to_numpy()] = True
         return passages.starts[passages.count(is_missing) <= most_missing], np.flatnonzero(~is_missing)
 
-    def open_passages(passages: Passages, rows: pa.RecordBatch) -> tuple[np.ndarray, bytes]:
-        """The first word of each open passage, and a byte for every word that says whether it is kept so far."""
-        words = passages.words
+    def open_passages(passages: Passages, rows: pa.RecordBatch) -> np.ndarray:
+        """The first word of each open passage."""
         starts, old = mostly_shared(passages, rows["new"])
         first, last = old[np.searchsorted(old, starts)], old[np.searchsorted(old, starts + rule.width) - 1]
-        text, covered = flat(rows["covered"])
-        low, high = words.offsets[text], words.offsets[text + 1]
-        changes = np.zeros(len(words.starts) + 1, np.int64)
-        for edge, step in (("start", 1), ("end", -1)):
-            at = np.clip(covered.field(edge).to_numpy() - rows["start"].to_numpy()[text] + low, low, high)
-            np.add.at(changes, np.searchsorted(words.starts, at), step)
-        is_kept = np.cumsum(changes) == 0
-        kept_before = bounds_of(is_kept)
-        return starts[kept_before[last + rule.shingle_words] > kept_before[first]], is_kept.tobytes()
+        kept_before = bounds_of(_is_kept(passages.words, rows))
+        return starts[kept_before[last + rule.shingle_words] > kept_before[first]]
 
     def stretches(chunks: Chunks) -> Iterator[Columns]:
         for rows, chunk in chunks:
@@ -127,39 +136,48 @@ def _credible_stretches(regions: DataFrame, rule: PassageRule) -> DataFrame:
             run_starts, run_ends = merge_intervals(starts, starts + rule.min_words)
             region, begin, stop = whole.in_bytes(run_starts, run_ends)
             runs = [chunk[number][low:high] for number, low, high in zip(region, begin, stop)]
-            passages, (opened, kept) = Passages.of(runs, rule), open_passages(whole, rows)
+            passages, opened = Passages.of(runs, rule), open_passages(whole, rows)
             for band in range(rule.bands):
                 signature, first, last = passages.signatures(band)
                 run, start, end = passages.in_bytes(first, last)
                 first, last = np.stack([first, last]) - passages.words.bounds[run] + run_starts[run]
                 before, through = np.searchsorted(opened, [first, last - rule.min_words + 1])
+                pieces = (runs[at][low:high] for at, low, high in zip(run.tolist(), start.tolist(), end.tolist()))
                 yield {
                     "signature": signature,
-                    **{name: rows[name].take(region[run]) for name in DOCUMENT},
-                    "start": rows["start"].to_numpy()[region[run]] + begin[run] + start,
-                    "text": [runs[number][low:high] for number, low, high in zip(run, start, end)],
-                    "kept": [kept[low:high] for low, high in zip(first, last)],
+                    **{name: rows[name].take(region[run]) for name in REGION},
+                    "offset": begin[run] + start,
+                    "length": end - start,
+                    "digest": np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(run)).view(np.int64),
                     "is_open": before < through,
                 }
 
     marked = regions.join(written(_first_places(regions, rule)), list(REGION), "left")
-    schema = "signature long, doc_id long, version long, start long, text binary, kept binary, is_open boolean"
-    return map_chunks(marked, stretches, schema)
+    place = "doc_id long, version long, start int, offset int, length int"
+    return map_chunks(marked, stretches, f"signature long, {place}, digest long, is_open boolean")
 
 
-def _tile_repeats(stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """Let each block of a signature's open stretches meet each block of its distinct ones."""
+def _flat(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of each element of a column of lists, and the elements."""
+    return expand(column.value_lengths().fill_null(0).to_numpy())[0], column.flatten()
 
-    def compare(rows: pa.Table) -> pa.Table:
-        found = np.array(list(_compare_tile(rows, rule)), np.int64).reshape(-1, len(REPEATS))
-        return pa.table(list(found.T.copy()), names=REPEATS)
 
-    def blocks_for(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.octet_length("text"))) / BLOCK_BYTES)
+def _is_kept(words: Words, regions: pa.RecordBatch) -> np.ndarray:
+    """Whether each word of some regions lies outside their ``covered`` spans."""
+    text, covered = _flat(regions["covered"])
+    low, high = words.offsets[text], words.offsets[text + 1]
+    changes = np.zeros(len(words.starts) + 1, np.int64)
+    for edge, step in (("start", 1), ("end", -1)):
+        at = np.clip(covered.field(edge).to_numpy() - regions["start"].to_numpy()[text] + low, low, high)
+        np.add.at(changes, np.searchsorted(words.starts, at), step)
+    return np.cumsum(changes) == 0
 
-    def block(count: str, is_dealt: Column) -> Column:
-        dealt = F.array(F.pmod(F.xxhash64(*REGION), F.col(count)))
-        return F.explode(F.when(is_dealt, dealt).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+def _tile_sides(stretches: DataFrame) -> DataFrame:
+    """The open stretches and the distinct ones before them, with their signature's ``open_blocks`` and ``blocks``."""
+
+    def blocks_for(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("length"))) / BLOCK_BYTES)
 
     is_open = F.col("is_open")
     buckets = stretches.groupBy("signature").agg(
@@ -171,73 +189,119 @@ def _tile_repeats(stretches: DataFrame, rule: PassageRule) -> DataFrame:
     members = written(stretches.join(written(buckets.where("first_id < last_open_id")), "signature"))
     origins = (
         members.where("doc_id < last_open_id")
-        .groupBy("signature", "text", "open_blocks", "blocks")
-        .agg(F.min(F.struct(*REGION)).alias("first"))
-        .select("signature", "text", "open_blocks", "blocks", "first.*", F.lit(False).alias("is_open"))
-        .withColumn("kept", F.lit(b""))
+        .groupBy("signature", "digest", "length", "open_blocks", "blocks")
+        .agg(F.min(F.struct(*REGION, "offset")).alias("first"))
+        .select("signature", "open_blocks", "blocks", "first.*", "length", F.lit(False).alias("is_open"))
     )
+    return origins.union(members.where("is_open AND doc_id > first_id").select(*origins.columns))
+
+
+def _cut_out(regions: DataFrame, sides: DataFrame) -> DataFrame:
+    """The ``sides`` with their own ``start`` and ``text``. Open ones say in a byte per word if it is still ``kept``."""
+    carried = ("signature", "open_blocks", "blocks", "is_open")
+
+    def cut(chunks: Chunks) -> Iterator[Columns]:
+        for rows, chunk in chunks:
+            words, (region_of, wanted) = Words.of(chunk), _flat(rows["sides"])
+            kept = _is_kept(words, rows).tobytes()
+            for begin in range(0, len(wanted), STRETCHES_AT_ONCE):
+                region, some = region_of[begin : begin + STRETCHES_AT_ONCE], wanted.slice(begin, STRETCHES_AT_ONCE)
+                start, length, is_open = (np.asarray(some.field(name)) for name in ("offset", "length", "is_open"))
+                first, end = np.searchsorted(words.starts, words.offsets[region] + [start, start + length])
+                yield {
+                    **{name: some.field(name) for name in carried},
+                    **{name: rows[name].take(region) for name in DOCUMENT},
+                    "start": rows["start"].to_numpy()[region] + start,
+                    "text": [chunk[number][low:high] for number, low, high in zip(region, start, start + length)],
+                    "kept": [kept[low:high] for low, high in zip(first, np.where(is_open, end, first))],
+                }
+
+    by_region = sides.groupBy(*REGION).agg(F.collect_set(F.struct("offset", "length", *carried)).alias("sides"))
+    schema = "signature long, open_blocks long, blocks long, is_open boolean, doc_id long, version long, start long"
+    return map_chunks(regions.join(by_region.hint("merge"), list(REGION)), cut, f"{schema}, text binary, kept binary")
+
+
+def _tile_repeats(regions: DataFrame, sides: DataFrame, rule: PassageRule) -> DataFrame:
+    """Let each block of a signature's open stretches meet each block of its distinct ones."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        found = np.array(list(_compare_tile(rows, rule, rows["tile"].to_numpy())), np.int64).reshape(-1, len(REPEATS))
+        return pa.table(list(found.T.copy()), names=REPEATS)
+
+    def block(count: str, is_dealt: Column) -> Column:
+        dealt = F.array(F.pmod(F.xxhash64(*REGION), F.col(count)))
+        return F.explode(F.when(is_dealt, dealt).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    tiled_bytes = sides.agg(F.expr("sum(length * if(is_open, blocks, open_blocks))")).first()[0] or 1
     return (
-        origins.union(members.where("is_open AND doc_id > first_id").select(*origins.columns))
-        .withColumn("open_block", block("open_blocks", is_open))
-        .withColumn("block", block("blocks", ~is_open))
-        .groupBy("signature", "open_block", "block")
+        _cut_out(regions, sides)
+        .withColumn("open_block", block("open_blocks", F.col("is_open")))
+        .withColumn("block", block("blocks", ~F.col("is_open")))
+        .select(F.xxhash64("signature", "open_block", "block").alias("tile"), *REGION, "text", "kept", "is_open")
+        .withColumn("bundle", F.pmod("tile", F.lit(math.ceil(tiled_bytes / BUNDLE_BYTES))))
+        .groupBy("bundle")
         .applyInArrow(compare, ", ".join(f"{name} long" for name in REPEATS))
     )
 
 
-def _compare_tile(rows: pa.Table, rule: PassageRule) -> Iterator[tuple[int, ...]]:
-    """The ``REPEATS`` of a tile's open stretches. Origins are tried from the first on, and named if they add words."""
-    rows = rows.sort_by([(name, "ascending") for name in REGION])
-    is_open = rows["is_open"].to_numpy()
+def _compare_tile(rows: pa.Table, rule: PassageRule, tile: np.ndarray | int = 0) -> Iterator[tuple[int, ...]]:
+    """The ``REPEATS`` of a tile's open stretches. Origins are tried from the first on, and named if they add words.
+
+    Given the ``tile`` of each row, it compares several tiles at once, each by itself.
+    """
+    is_open, places = rows["is_open"].to_numpy(), np.column_stack([rows[name].to_numpy() for name in REGION])
     if is_open.all() or not is_open.any():
         return
-    places = np.column_stack([rows[name].to_numpy() for name in REGION])
-    own_places, their_places = places[is_open], places[~is_open]
-    own_texts, their_texts = (as_bytes(rows["text"].filter(side)) for side in (is_open, ~is_open))
-    own, theirs = Passages.of(own_texts, rule), Passages.of(their_texts, rule)
-    kept, own_sizes = as_bytes(rows["kept"].filter(is_open)), own.sizes()
+    tiles, tile = np.unique(np.broadcast_to(tile, len(rows)), return_inverse=True)
+    # A document's open stretches come before its origins, so that all origins before them are of earlier documents.
+    order = np.lexsort([places[:, 2], places[:, 1], ~is_open, places[:, 0], tile])
+    own_rows, their_rows = order[is_open[order]], order[~is_open[order]]
+    earlier = np.cumsum(~is_open[order])[is_open[order]]
+    own_places, their_places = places[own_rows], places[their_rows]
+    own_texts, their_texts = (as_bytes(rows["text"].take(side)) for side in (own_rows, their_rows))
+    own, theirs = Passages.of(own_texts, rule, tile[own_rows]), Passages.of(their_texts, rule, tile[their_rows])
     their_sizes = np.minimum.reduceat(theirs.sizes(), np.searchsorted(theirs.starts, theirs.words.bounds[:-1]))
+    tile_sizes = np.full(len(tiles), rule.width)
+    np.minimum.at(tile_sizes, tile[their_rows], their_sizes)
     # Two similar sets have at least this share of the sum of their sizes in common.
     share = rule.threshold / (1 + rule.threshold) - SLACK
 
-    holdings = _Holdings(own, theirs)
-    earlier = np.searchsorted(their_places[:, 0], own_places[:, 0])
-    is_old = holdings.first_holders() < np.repeat(earlier, np.diff(own.words.bounds))
-    is_credible = own.count(is_old) >= share * (own_sizes + their_sizes.min())
-    passage_bounds = np.searchsorted(own.starts, own.words.bounds)
-
-    @cache
-    def alone(text: bytes) -> Passages:
-        return Passages.of([text], rule)
-
-    def is_near(is_held: np.ndarray, words: np.ndarray, sizes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
-        """Whether each passage of ``words`` shares enough distinct shingles, given the ``smallest`` other set."""
-        common = _distinct_sums(is_held, own.tokens[words], rule.width)
+    def is_near(common: np.ndarray, sizes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+        """Whether each passage has enough distinct shingles in ``common``, given the ``smallest`` other set."""
         return common >= share * (sizes + np.maximum(smallest, common))
 
-    for number in np.unique(own.text_of(own.starts[is_credible])):
-        doc_id, version, offset = own_places[number]
+    holdings, own_sizes, origin = _Holdings(own, theirs), own.sizes(), cache(theirs.only)
+    text_of, _ = expand(np.diff(own.words.bounds))
+    is_old = holdings.first_holders() < earlier[text_of]
+    kept = np.frombuffer(b"".join(as_bytes(rows["kept"].take(own_rows))), bool)
+    wanted = _window_sums(kept, rule.shingle_words) > 0
+    wanted &= is_old[: len(wanted)]
+    # A token may be old in one text and new in its neighbour, so those of different texts are counted apart.
+    old = _distinct_sums(is_old, own.tokens ^ mix(text_of.view(np.uint64)), rule.width)[own.starts]
+    hopeful = is_near(old, own_sizes, tile_sizes[tile[own_rows]][text_of[own.starts]])
+    hopeful &= _window_sums(wanted, rule.width)[own.starts] > 0
+    passage_bounds = np.searchsorted(own.starts, own.words.bounds)
+
+    for number in np.flatnonzero(np.logical_or.reduceat(hopeful, passage_bounds[:-1])):
+        stretch, (doc_id, version, offset) = own.only(number), own_places[number]
         words = np.arange(own.words.bounds[number], own.words.bounds[number + 1] - rule.shingle_words + 1)
-        sizes = own_sizes[passage_bounds[number] : passage_bounds[number + 1]]
-        is_kept = np.frombuffer(kept[number], bool).copy()
-        is_wanted = (_window_sums(is_kept, rule.shingle_words) > 0) & is_old[words]
-        is_hopeful = is_near(is_old[words], words, sizes, their_sizes.min()) & (_window_sums(is_wanted, rule.width) > 0)
-        if not is_hopeful.any():
-            continue
+        passages = slice(passage_bounds[number], passage_bounds[number + 1])
+        sizes, is_hopeful = own_sizes[passages], hopeful[passages]
+        is_kept = kept[own.words.bounds[number] : own.words.bounds[number + 1]].copy()
         # Only the words of hopeful passages are looked up. Any other window over them is too large to be near.
         at = np.flatnonzero(_in_windows(is_hopeful, rule.width))
-        words, is_wanted = words[at], is_wanted[at]
+        words, is_wanted = words[at], wanted[words[at]]
         sizes = np.where(is_hopeful, sizes, np.inf)[at[: len(at) - rule.width + 1]]
         waiting, step = holdings.holders(words[is_wanted], earlier[number]), max(CELLS_AT_ONCE // len(words), 1)
         while len(waiting) and is_wanted.any():
             others, waiting = waiting[:step], waiting[step:]
             is_held = holdings.table(others, words)
+            common = _distinct_sums(is_held, own.tokens[words], rule.width)
             # An origin can remove only the shingles that it has of the passages that are near to it.
-            in_reach = is_held & _in_windows(is_near(is_held, words, sizes, their_sizes[others, None]), rule.width)
+            in_reach = is_held & _in_windows(is_near(common, sizes, their_sizes[others, None]), rule.width)
             while len(useful := np.flatnonzero(in_reach[:, is_wanted].any(axis=1))):
                 other, in_reach[useful[0]] = others[useful[0]], False
-                stretch = alone(own_texts[number])
-                first, end = merge_intervals(*stretch.repeats_of(alone(their_texts[other])))
+                first, end = merge_intervals(*stretch.repeats_of(origin(other)))
                 for first_word, end_word, _, start, stop in zip(first, end, *stretch.in_bytes(first, end)):
                     if is_kept[first_word:end_word].any():
                         is_kept[first_word:end_word] = False
@@ -253,13 +317,15 @@ class _Holdings:
 
     def __init__(self, own: Passages, theirs: Passages):
         self._texts = len(theirs.words.bounds) - 1
-        order = np.argsort(theirs.tokens, kind="stable")
-        tokens, holders = theirs.tokens[order], theirs.text_of(order)
+        tokens, holders = theirs.tokens[theirs.order], expand(np.diff(theirs.words.bounds))[0][theirs.order]
         is_first = np.append(True, (tokens[1:] != tokens[:-1]) | (holders[1:] != holders[:-1]))
         tokens, self._holders = tokens[is_first], holders[is_first]
-        self._keys = np.searchsorted(tokens, tokens) * self._texts + self._holders
-        self._from = np.searchsorted(tokens, own.tokens)
-        self._counts = np.searchsorted(tokens, own.tokens, "right") - self._from
+        starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+        counts = np.diff(starts, append=len(tokens))
+        self._keys = np.repeat(starts, counts) * self._texts + self._holders
+        nearest = np.minimum(sorted_search(tokens[starts], own.tokens), len(starts) - 1)
+        self._from = starts[nearest]
+        self._counts = np.where(tokens[self._from] == own.tokens, counts[nearest], 0)
 
     def first_holders(self) -> np.ndarray:
         """For each own word, the first text that holds its token, or the number of texts if none does."""
@@ -285,7 +351,7 @@ def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
 
 def _distinct_sums(is_marked: np.ndarray, tokens: np.ndarray, width: int) -> np.ndarray:
     """The number of distinct marked tokens among every ``width`` neighbours. Equal tokens must be marked alike."""
-    order = np.argsort(tokens, kind="stable")
+    order = stable_order(tokens.view(np.uint64))
     is_twin = (tokens[order[1:]] == tokens[order[:-1]]) & (order[1:] - order[:-1] < width)
     enters, leaves = is_marked.copy(), is_marked.copy()
     enters[..., order[1:][is_twin]] = leaves[..., order[:-1][is_twin]] = False

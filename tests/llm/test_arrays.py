@@ -6,7 +6,15 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from motelake.llm.arrays import ALPHANUMERIC, Words, code_points_before, lists, merge_intervals
+from motelake.llm.arrays import (
+    ALPHANUMERIC,
+    Words,
+    code_points_before,
+    lists,
+    merge_intervals,
+    sorted_search,
+    stable_order,
+)
 from motelake.llm.automaton import SuffixAutomaton
 from tests.llm.building import words_of
 
@@ -52,3 +60,12 @@ def test_the_automaton_reads_exactly_the_substrings(sequences):
     substrings = {each[start:end] for each in sequences for end in range(len(each) + 1) for start in range(end)}
     assert readable(0, "") == substrings | {""}
     assert len(automaton.edges) <= 2 * sum(map(len, sequences)) + 1
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1), max_size=40))
+def test_hashes_are_ordered_and_found_exactly_even_if_only_their_lowest_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    assert stable_order(hashes).tolist() == sorted(range(len(values)), key=values.__getitem__)
+    found = sorted_search(np.sort(hashes[::2]), hashes)
+    assert found.tolist() == [sum(other < value for other in values[::2]) for value in values]

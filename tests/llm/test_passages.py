@@ -48,6 +48,15 @@ def test_every_passage_lies_in_a_stretch_that_bears_its_own_signature(texts):
         assert any(signature == own and first <= at and at + 6 <= end for signature, first, end in stretches)
 
 
+@settings(deadline=None)
+@given(st.text("abcdefg", min_size=8, max_size=8), st.text("abcdefg", min_size=8, max_size=8))
+def test_a_passage_repeats_by_the_similarity_of_the_full_sets(own, theirs):
+    rule = PassageRule(min_words=8, shingle_words=1)
+    passage, origin = (Passages.of([" ".join(words).encode()], rule) for words in (own, theirs))
+    is_similar = len(set(own) & set(theirs)) >= 0.75 * len(set(own + theirs))
+    assert len(passage.repeats_of(origin)[0]) == (is_similar and sum(word in theirs for word in own) >= 6)
+
+
 def test_exact_and_near_repeats_go_and_everything_else_stays(spark):
     texts = [
         around(1, PASSAGE),
@@ -143,6 +152,33 @@ def test_a_much_repeated_shingle_does_not_make_every_origin_worth_a_comparison(m
     assert len(compared) == 1
 
 
+def test_tiles_compared_together_give_what_each_gives_alone():
+    passage, changed = " ".join(PASSAGE), " ".join(with_changes(PASSAGE, [38, 79], "near"))
+    tiles = [
+        tile_of([text(1, 60), passage], changed, [True] * 120),
+        tile_of([text(2, 60), text(3, 60), text(4, 60)], passage, [True] * 120),
+        tile_of([passage], passage, [False] * 120),
+        tile_of([], passage, [True] * 120),
+        tile_of([changed], passage, [False] * 100 + [True] * 20),
+    ]
+    alone = [list(crowded_passages._compare_tile(tile, PassageRule())) for tile in tiles]
+    assert [len(found) for found in alone] == [1, 0, 0, 0, 1]
+    numbers = np.repeat(np.arange(len(tiles)), [len(tile) for tile in tiles])
+    assert list(crowded_passages._compare_tile(pa.concat_tables(tiles), PassageRule(), numbers)) == sum(alone, [])
+
+
+def test_overlapping_stretches_are_stored_without_a_copy_of_the_text_each(spark, monkeypatch):
+    stored, written = [], crowded_passages.written
+    monkeypatch.setattr(crowded_passages, "written", lambda rows: stored.append(written(rows)) or stored[-1])
+    words = prose(7, 600)
+    quotes = [around(at, words[at : at + 38]) for at in range(1, 560, 12)]
+    texts = [*quotes, " ".join(words), " ".join(with_changes(words, range(20, 600, 45), "near"))]
+    assert by_id(remove_repeated_passages(documents(spark, texts)))[-1].repeated_spans
+
+    stored_bytes = sum(len(row.text) for step in stored if "text" in step.columns for row in step.collect())
+    assert 0 < stored_bytes <= sum(len(each.encode()) for each in texts)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 5), min_size=8, max_size=40), st.integers(1, 8))
 def test_a_marked_token_counts_once_in_each_window(tokens, width):
